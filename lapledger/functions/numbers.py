@@ -1,0 +1,14 @@
+"""Integer arithmetic that stays exact over the whole BIGINT range."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def floor_div(value: Column, divisor: int) -> Column:
+    """Divide by a positive integer and round towards minus infinity, without passing through a double."""
+    return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))
+
+
+def whole_second(milliseconds: str = "record_time") -> Column:
+    """The whole second of a race time, which is never negative. Times in one whole second tie."""
+    return F.expr(f"{milliseconds} div 1000")

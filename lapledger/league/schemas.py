@@ -5,6 +5,7 @@ CATALOG = (
     "campaign string, map_name string, map_id string, map_uid string, "
     "source_rank bigint, campaign_pos bigint, map_pos bigint"
 )
+DRIVES = "map_id string, account_id string, driven_at timestamp, record_time bigint"
 PERSONAL_BESTS = "map_id string, account_id string, record_time bigint, driven_at timestamp, record_medal bigint"
 MAP_RECORDS = (
     "map_id string, map_level bigint, map_name string, player_id string, username string, team string, "

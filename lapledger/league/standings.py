@@ -14,11 +14,15 @@ def player_totals(scored: DataFrame) -> DataFrame:
     return scoring.groupBy("campaign", "username").agg(F.sum("points").alias("points"))
 
 
+def credit_teams(totals: DataFrame, roster: DataFrame) -> DataFrame:
+    """Each player total once per `team` of its username. A name under two teams credits both in full."""
+    return skew_join(totals, roster.select("username", "team").dropna(subset="team"), "username")
+
+
 def team_totals(totals: DataFrame, roster: DataFrame) -> DataFrame:
-    """The points and the most valuable player of every team that scored. A name credits each of its teams in full."""
-    members = roster.select("username", "team").dropna(subset="team")
+    """The points and the most valuable player of every team that scored; the lowest username wins a tie."""
     return (
-        skew_join(totals, members, "username")
+        credit_teams(totals, roster)
         .groupBy("campaign", "team")
         .agg(
             F.sum("points").alias("points"),
@@ -33,11 +37,15 @@ def standings_grid(catalog: DataFrame, roster: DataFrame) -> DataFrame:
     return for_each_label(catalog.select("campaign").fillna("").distinct(), team_names(roster))
 
 
+def fill_standings(grid: DataFrame, scored: DataFrame, roster: DataFrame) -> DataFrame:
+    """The totals of each campaign and team of the grid, with 0 points and no MVP where the team did not score."""
+    padded = grid.join(team_totals(player_totals(scored), roster), ["campaign", "team"], "left")
+    return padded.fillna({"points": 0, "mvp": "", "mvp_points": 0})
+
+
 def campaign_standings(scored: DataFrame, catalog: DataFrame, roster: DataFrame) -> DataFrame:
-    """The standings of every team in every campaign, with 0 points and no MVP where it did not score.
+    """The standings of every team in every campaign.
 
     Only teams are padded, after the totals are taken; players times campaigns would grow as a square.
     """
-    totals = team_totals(player_totals(scored), roster)
-    padded = standings_grid(catalog, roster).join(totals, ["campaign", "team"], "left")
-    return padded.fillna({"points": 0, "mvp": "", "mvp_points": 0})
+    return fill_standings(standings_grid(catalog, roster), scored, roster)

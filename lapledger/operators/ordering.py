@@ -96,6 +96,13 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     return shifted.selectExpr(*rows.columns, f"_serial + _shift AS {name}")
 
 
+def number_within(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
+    """Number the rows of each group from 0, and add the `group_size`."""
+    lines = number_rows(rows, [*keys, *order], "_line")
+    groups = lines.groupBy(*keys).agg(F.min("_line").alias("_first_line"), F.count("*").alias("group_size"))
+    return skew_join(lines, groups, keys).selectExpr(*rows.columns, f"_line - _first_line AS {name}", "group_size")
+
+
 def new_lows(rows: DataFrame, keys: Sequence[str], order: Order, value: str) -> DataFrame:
     """The rows whose value is below that of all earlier rows in their group, with the `previous_low` they beat."""
     scanned = over_earlier_rows(rows, keys, order, previous_low=Running.min(value))

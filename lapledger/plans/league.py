@@ -3,7 +3,8 @@
 Queries that store something take the folder as `out`; without one they use a new folder on shared storage.
 """
 
-from dataclasses import KW_ONLY, dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import KW_ONLY, dataclass, field
 from datetime import datetime
 from functools import cached_property
 
@@ -14,10 +15,11 @@ from lapledger.functions.text import map_level
 from lapledger.league import catalog as catalogs
 from lapledger.league import schemas
 from lapledger.league.records import best_records, best_times, distinct_drives, valid_records
-from lapledger.league.roster import build_roster
+from lapledger.league.roster import build_roster, member_accounts
 from lapledger.league.scoring import LEAGUE_RULE, PointsRule, member_entries, score_entries, score_league
 from lapledger.league.standings import campaign_standings
 from lapledger.league.summaries import summarize_catalog
+from lapledger.operators.joins import skew_join
 from lapledger.operators.ordering import number_rows
 from lapledger.sources.tables import read_table
 from lapledger.storage.csv_files import Cached, read_through, store_csv
@@ -25,6 +27,8 @@ from lapledger.storage.folders import materialize, new_folder
 
 # The number of maps in a run with the map limit on.
 MAP_LIMIT = 1000
+# How many entries the first page of each of the service's lists holds.
+FIRST_PAGES = {"official_campaigns": 50, "club_campaigns": 10, "favorite_list": 1000}
 
 
 @dataclass(frozen=True)
@@ -32,8 +36,8 @@ class League:
     """The tables that follow from the inputs in `data_dir`. Each is built when it is first asked for.
 
     With a `store` folder, the roster and the official maps are kept there as CSV and reused by later runs unless
-    `force` is set, and the catalog is written there anew. `training` and `favorites` say whether those maps count,
-    and `max_maps` cuts the catalog.
+    `force` is set, and the catalog is written there anew. `training` and `favorites` say whether those maps count.
+    Nothing is cut unless asked: `list_limits`, such as `FIRST_PAGES`, cuts the lists and `max_maps` the catalog.
     """
 
     spark: SparkSession
@@ -43,19 +47,29 @@ class League:
     force: bool = False
     training: bool = True
     favorites: bool = True
+    list_limits: Mapping[str, int] = field(default_factory=dict)
     max_maps: int | None = None
     rule: PointsRule = LEAGUE_RULE
 
     def table(self, name: str) -> DataFrame:
         """One of the raw inputs."""
-        return read_table(self.spark, self.data_dir, name)
+        rows = read_table(self.spark, self.data_dir, name)
+        return rows.orderBy("list_pos").limit(self.list_limits[name]) if name in self.list_limits else rows
+
+    def _through_store(self, name: str, schema: str, build: Callable[[], DataFrame]) -> Cached:
+        if self.store is None:
+            return Cached(build(), rebuilt=True)
+        return read_through(self.spark, f"{self.store}/{name}", schema, build, self.force)
+
+    @cached_property
+    def cached_roster(self) -> Cached:
+        """The roster, and whether it had to be built."""
+        return self._through_store("roster", schemas.ROSTER, self.build_roster)
 
     @cached_property
     def roster(self) -> DataFrame:
         """One row per name and team, with the account id."""
-        if self.store is None:
-            return materialize(self.build_roster())
-        return read_through(self.spark, f"{self.store}/roster", schemas.ROSTER, self.build_roster, self.force).rows
+        return self.cached_roster.rows if self.store else materialize(self.cached_roster.rows)
 
     def build_roster(self) -> DataFrame:
         """The roster from the inputs, whatever is stored."""
@@ -64,9 +78,7 @@ class League:
     @cached_property
     def official(self) -> Cached:
         """The catalog rows of the official campaigns and of training. A stored copy is returned as it was built."""
-        if self.store is None:
-            return Cached(self.build_official(), rebuilt=True)
-        return read_through(self.spark, f"{self.store}/official_maps", schemas.CATALOG, self.build_official, self.force)
+        return self._through_store("official_maps", schemas.CATALOG, self.build_official)
 
     def build_official(self) -> DataFrame:
         """The official maps from the inputs, whatever is stored."""
@@ -102,6 +114,16 @@ class League:
         """The bests without instant and medal, which is cheaper."""
         return best_times(self.records)
 
+    @property
+    def member_times(self) -> DataFrame:
+        """The best times of the accounts on the roster, each once, on any map."""
+        return skew_join(self.times, member_accounts(self.roster), "account_id")
+
+    @property
+    def counting_times(self) -> DataFrame:
+        """The members' best times on catalog maps, each once however often map or account is listed."""
+        return skew_join(self.member_times, self.catalog.select("map_id").distinct(), "map_id")
+
     @property
     def scored_times(self) -> DataFrame:
         """The scored rows without instant and medal, which is cheaper."""

@@ -68,9 +68,9 @@ def archived_tables(league: League, fetched_before: datetime | None = None) -> d
     return {"map_records": scored, "map_stats": summarize_catalog(scored, league.catalog)}
 
 
-def league_tables(league: League) -> dict[str, DataFrame]:
+def league_tables(league: League, fetched_before: datetime | None = None) -> dict[str, DataFrame]:
     """The four tables by name, in the order of publishing. Those that are written twice are computed once."""
-    tables = archived_tables(league)
+    tables = archived_tables(league, fetched_before)
     return {
         "map_records": tables["map_records"],
         "map_stats": materialize(tables["map_stats"]),
@@ -88,18 +88,20 @@ def refresh(
     force: bool = False,
     target: Target | None = None,
     max_length: int | None = None,
+    fetched_before: datetime | None = None,
     **league_options,
 ) -> RefreshReport:
     """Run one refresh with `out` as its `Home`, publishing to `target` instead of the home's tables if given.
 
     Tables are replaced one at a time, and snapshots are written only after all four. If writing fails, the report
     says why, and the next run repairs the tables with no cleaning by hand. A table that does not pass the checks on
-    types and `max_length` raises before anything is replaced. `league_options` are those of `League`.
+    types and `max_length` raises before anything is replaced. `fetched_before` repeats an earlier run from the
+    records it saw, and `league_options` are those of `League`.
     """
     home = Home(spark, out)
     league = League(spark, data_dir, store=home.store, force=force, **league_options)
     stamp = run_stamp(run_time or datetime.now(UTC))
-    tables = league_tables(league)
+    tables = league_tables(league, fetched_before)
     error = None
     try:
         publish(tables, target or home.tables, max_length)

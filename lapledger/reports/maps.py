@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapledger.functions.numbers import whole_second
-from lapledger.league.roster import member_accounts
 from lapledger.league.scoring import LEAGUE_RULE, second_groups
 from lapledger.league.summaries import map_leaders
 from lapledger.operators.joins import skew_join
@@ -137,7 +136,7 @@ def leaderboard_export(spark: SparkSession, data_dir: str, out: str | None = Non
 def map_stats_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The map summary by id, in which namesakes do not merge and repeated listings do not inflate the field."""
     league = League(spark, data_dir)
-    return summarize_by_id(skew_join(league.times, member_accounts(league.roster), "account_id"), league.catalog)
+    return summarize_by_id(league.member_times, league.catalog)
 
 
 def author_home_advantage(spark: SparkSession, data_dir: str) -> DataFrame:

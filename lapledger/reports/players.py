@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from lapledger.functions.text import is_filled, map_level
 from lapledger.league.catalog import maps_by_campaign
-from lapledger.league.roster import member_accounts
 from lapledger.league.summaries import map_leaders
 from lapledger.operators.joins import for_each_label, skew_join
 from lapledger.operators.ordering import number_rows
@@ -117,13 +116,13 @@ def player_level_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each campaign each member has driven, with the finishers ranked by total time."""
     league = League(spark, data_dir)
-    return completion(skew_join(league.times, member_accounts(league.roster), "account_id"), league.catalog)
+    return completion(league.member_times, league.catalog)
 
 
 def campaign_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """At which difficulty level members give up on each campaign."""
     league = League(spark, data_dir)
-    return level_funnel(skew_join(league.times, member_accounts(league.roster), "account_id"), league.catalog)
+    return level_funnel(league.member_times, league.catalog)
 
 
 def player_rivalries(spark: SparkSession, data_dir: str) -> DataFrame:

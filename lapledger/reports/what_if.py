@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger.functions.numbers import whole_second
-from lapledger.league.roster import member_accounts, team_names
+from lapledger.league.roster import team_names
 from lapledger.league.scoring import LEAGUE_RULE, PointsRule, listing_counts, member_entries, podiums, second_groups
 from lapledger.operators.joins import skew_join
 from lapledger.operators.ordering import number_rows, top_k
@@ -123,9 +123,7 @@ def player_marginal_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_point_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three catalog maps on which the smallest improvement would earn each member more points."""
-    league = League(spark, data_dir)
-    members = skew_join(league.times, member_accounts(league.roster), "account_id")
-    return nearest_targets(skew_join(members, league.catalog.select("map_id").distinct(), "map_id"))
+    return nearest_targets(League(spark, data_dir).counting_times)
 
 
 def balanced_teams(spark: SparkSession, data_dir: str) -> DataFrame:

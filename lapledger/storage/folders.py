@@ -34,7 +34,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute the rows now into a Parquet table that lasts until the application ends.
 
     Unlike a checkpoint, the table has a known size, so Spark can tell whether it is small enough to broadcast,
@@ -42,7 +42,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     folder = new_folder(rows.sparkSession, "interim")
     file_system, path = _locate(rows.sparkSession, folder)
-    stored = store_parquet(rows, folder)
+    stored = store_parquet(rows, folder, *partition_by)
     file_system.deleteOnExit(path)
     return stored
 

@@ -28,7 +28,8 @@ def standalone(sql: str) -> str:
             uses[name] = _uses(definitions()[name])
             pending += uses[name]
     steps = [f"{name} AS (\n{definitions()[name]})" for name in TopologicalSorter(uses).static_order()]
-    return "WITH " + ",\n".join([*steps, f"answer AS (\n{sql}\n)"]) + "\nSELECT * FROM answer"
+    steps.append(f"answer AS (\n{sql}\n)")
+    return USES.sub("", "WITH " + ",\n".join(steps) + "\nSELECT * FROM answer")
 
 
 def definition(name: str) -> str:

@@ -29,16 +29,22 @@ def unexpected_edges(times: DataFrame) -> DataFrame:
     return expected.selectExpr("map_id", "account_id", f"{edge} / sqrt({degrees}) AS edge")
 
 
-def _orthonormal(vectors: DataFrame, axes: list[str]) -> DataFrame:
-    """The same subspace on orthonormal axes, strongest first. Only the axes' inner products leave the cluster."""
+def _on_principal_axes(vectors: DataFrame, axes: list[str], equalize: bool) -> DataFrame:
+    """The vectors turned onto uncorrelated axes, strongest first. Only the axes' inner products leave the cluster.
+
+    `equalize` scales all axes to the same length, so that the next iteration does not lose the weaker ones.
+    """
     products = vectors.selectExpr(*(f"coalesce(sum({a} * {b}), 0)" for i, a in enumerate(axes) for b in axes[: i + 1]))
     gram = np.zeros((len(axes), len(axes)))
     gram[np.tril_indices(len(axes))] = products.first()
     strengths, directions = np.linalg.eigh(gram)
-    real = strengths > strengths[-1] * 1e-12
-    mixes = (directions * np.where(real, 1 / np.sqrt(np.where(real, strengths, 1)), 0)).T[::-1]
-    mixed = (" + ".join(f"{axis} * {weight:.17e}" for axis, weight in zip(axes, mix, strict=True)) for mix in mixes)
-    return vectors.withColumns({axis: F.expr(mix) for axis, mix in zip(axes, mixed, strict=True)})
+    if equalize:
+        directions /= np.sqrt(np.where(strengths > strengths[-1] * 1e-12, strengths, np.inf))
+    turned = {
+        axis: F.expr(" + ".join(f"{old} * {weight:.17e}" for old, weight in zip(axes, direction, strict=True)))
+        for axis, direction in zip(axes, directions.T[::-1], strict=True)
+    }
+    return vectors.withColumns(turned)
 
 
 def style_vectors(times: DataFrame, dimensions: int = 6, iterations: int = 6) -> DataFrame:
@@ -53,9 +59,10 @@ def style_vectors(times: DataFrame, dimensions: int = 6, iterations: int = 6) ->
         prepartitioned(edges, "map_id", salt_by="account_id") as with_map,
         prepartitioned(edges, "account_id", salt_by="map_id") as with_account,
     ):
-        for _ in range(iterations):
+        for remaining in reversed(range(iterations)):
             tastes = with_map(maps).groupBy("account_id").agg(*projections)
-            maps = _orthonormal(checkpoint(with_account(tastes).groupBy("map_id").agg(players, *projections)), axes)
+            maps = checkpoint(with_account(tastes).groupBy("map_id").agg(players, *projections))
+            maps = _on_principal_axes(maps, axes, equalize=remaining > 0)
     length = f"sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)})"
     unit = ", ".join(f"coalesce(try_divide({axis}, length), 0)" for axis in axes)
     return maps.withColumn("length", F.expr(length)).selectExpr("map_id", "players", f"array({unit}) AS style")

@@ -1,6 +1,6 @@
 """Graph algorithms on tables of edges from `source` to `target`. Every iteration ends in a reliable checkpoint."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.operators.joins import skew_join
@@ -12,7 +12,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     """The `rank` of every `node` and its number of `links_in`. Repeated edges all count.
 
     What is not passed along an edge, by damping or because a node has none, is shared by all nodes. Since ranks sum
-    to 1, that share follows from the total passed on, which is observed while the checkpoint is written.
+    to 1, that share follows from the total passed on.
     """
     links = edges.groupBy("source", "target").agg(F.count("*").alias("links"))
     degrees = edges.groupBy("source").agg(F.count("*").alias("degree"))
@@ -24,14 +24,13 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     rank = F.lit(1 / max(size, 1))
     with prepartitioned(checkpoint(shares.unionByName(loops)), "source", salt_by="target") as follow:
         for _ in range(iterations if size else 0):
-            passed_on = Observation()
             received = checkpoint(
                 follow(received.select(F.expr("node AS source"), rank.alias("rank")))
                 .groupBy(F.expr("target AS node"))
                 .agg(F.expr("sum(rank * share) AS amount"), F.expr("sum(links) AS links_in"))
-                .observe(passed_on, F.expr("sum(amount) AS total"))
             )
-            rank = F.col("amount") * damping + (1 - damping * passed_on.get["total"]) / size
+            (passed_on,) = received.agg(F.sum("amount")).collect()[0]
+            rank = F.col("amount") * damping + (1 - damping * passed_on) / size
     return received.select("node", "links_in", rank.alias("rank"))
 
 

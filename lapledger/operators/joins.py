@@ -12,16 +12,21 @@ def skew_join(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how:
     """Join `facts`, in which one key may hold a large share of the rows, to a table with few rows per key.
 
     Adaptive execution cuts an oversized partition into pieces only if both sides of the join come straight from
-    a shuffle and nothing after it relies on its partitioning. A plain join to a per-key aggregate meets neither
-    condition, and leaves the crowded key in one task. Null-safe equality gives the join shuffles of its own, so
-    it can always be split. Spark still broadcasts a side that it has measured to be small.
+    a shuffle and nothing after it relies on its partitioning. A plain join to a per-key aggregate, or next to
+    another join on the same key, shares its shuffle and leaves the crowded key in one task. An extra key column
+    gives this join shuffles of its own, so it can always be split. Spark still broadcasts a side that it has
+    measured to be small.
 
     Null keys match each other. The result has the key columns of `facts`.
     """
-    keys = [on] if isinstance(on, str) else on
-    renamed = {key: f"_lookup_{key}" for key in keys}
-    same_key = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
-    return facts.join(lookup.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+    keys = [on] if isinstance(on, str) else list(on)
+    route = f"hash({', '.join(f'`{key}`' for key in keys)})"
+    renamed = (f"`{name}` AS `_lookup_{name}`" if name in keys else f"`{name}`" for name in lookup.columns)
+    same_key = " AND ".join(["_route = _lookup_route", *(f"`{key}` <=> `_lookup_{key}`" for key in keys)])
+    joined = facts.selectExpr("*", f"{route} AS _route").join(
+        lookup.selectExpr(*renamed, f"{route} AS _lookup_route"), F.expr(same_key), how
+    )
+    return joined.drop("_route", "_lookup_route", *(f"_lookup_{key}" for key in keys))
 
 
 def for_each_label(rows: DataFrame, labels: DataFrame, max_inline: int = MAX_INLINE_LABELS) -> DataFrame:

@@ -70,12 +70,12 @@ def heavy_hitters(rows: DataFrame, key: str, min_share: float) -> DataFrame:
         .groupBy("merge_group")
         .agg(F.expr(f"approx_top_k_accumulate({key}, {tracked}) AS sketch"), F.count("*").alias("size"))
     )
-    merged = partial.selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(size) AS total_rows")
-    return (
-        merged.where("total_rows > 0")
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {most_reported})) AS ({key}, est_rows)", "total_rows")
-        .where(F.col("est_rows") >= F.col("total_rows") * (0.75 * min_share))
+    # Spark cannot combine no sketches at all, and with a constant group it is never asked to.
+    merged = partial.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("size").alias("total_rows")
     )
+    listed = f"inline(approx_top_k_estimate(sketch, {most_reported})) AS ({key}, est_rows)"
+    return merged.selectExpr(listed, "total_rows").where(F.col("est_rows") >= F.col("total_rows") * (0.75 * min_share))
 
 
 def approx_campaign_reach(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

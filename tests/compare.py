@@ -12,14 +12,12 @@ from lapledger.definitions import standalone
 from lapledger.sources.schemas import INPUT_SCHEMAS
 
 
-def run_sql(data_dir: str, sql: str, **frames: DataFrame) -> pa.Table:
-    """Run SQL over the input tables, the definitions on its `-- uses:` line, and any named Spark results."""
+def run_sql(data_dir: str, sql: str) -> pa.Table:
+    """Run SQL over the input tables and the definitions on its `-- uses:` line."""
     with duckdb.connect() as connection:
         for table in INPUT_SCHEMAS:
             path = Path(data_dir, f"{table}.parquet")
             connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}')")
-        for name, frame in frames.items():
-            connection.register(name, frame.toArrow())
         return pa.table(connection.sql(standalone(sql)))
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 
 def floor_div(value: Column, divisor: int) -> Column:
-    """Divide by a positive integer and round towards minus infinity, without passing through a double."""
+    """Divide by a positive integer and take the floor, without passing through a double."""
     return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))
 
 

@@ -34,9 +34,10 @@ def signal_counts(drives: DataFrame) -> DataFrame:
     """Per account, its `drives`, and for each signal how often it occurred and, as `SIGNAL_chances`, could have."""
     drives = checkpoint(drives.select(DRIVE_KEY))
     times = best_times(drives)
+    cuts = F.percentile_approx("record_time", [0.25, 0.5], RANK_ACCURACY)
     norms = checkpoint(
         times.groupBy("map_id")
-        .agg(F.count("*").alias("players"), F.percentile_approx("record_time", [0.25, 0.5], RANK_ACCURACY).alias("cuts"))
+        .agg(F.count("*").alias("players"), cuts.alias("cuts"))
         .where(F.col("players") >= MIN_PLAYERS)
         .selectExpr("map_id", "cuts[0] AS quartile", "cuts[1] AS median")
     )
@@ -44,11 +45,11 @@ def signal_counts(drives: DataFrame) -> DataFrame:
     in_turn = over_earlier_rows(
         drives, ["account_id"], ["driven_at", "record_time", "map_id"], last_finish=Running.max("driven_at")
     )
+    is_fast = f"record_time < {FAST_SHARE}D * quartile"
+    is_sudden = f"record_time < {SUDDEN_SHARE}D * least(previous_low, median)"
     chances = [
-        skew_join(times, norms, "map_id").selectExpr("account_id", f"record_time < {FAST_SHARE}D * quartile AS fast_times"),
-        skew_join(gains, norms, "map_id").selectExpr(
-            "account_id", f"record_time < {SUDDEN_SHARE}D * least(previous_low, median) AS sudden_gains"
-        ),
+        skew_join(times, norms, "map_id").selectExpr("account_id", f"{is_fast} AS fast_times"),
+        skew_join(gains, norms, "map_id").selectExpr("account_id", f"{is_sudden} AS sudden_gains"),
         in_turn.selectExpr("account_id", "unix_millis(driven_at) - unix_millis(last_finish) < record_time AS overlaps"),
     ]
     stacked = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), chances)

@@ -77,7 +77,7 @@ class PaceModel:
 
 def backtest_times(bests: DataFrame, cut: datetime = HOLDOUT_START, min_bests: int = 3) -> DataFrame:
     """Predict the bests from `cut` on from those before it, where map and account each have `min_bests` of those."""
-    bests = checkpoint(bests.select("map_id", "account_id", "record_time", (bests.driven_at < in_utc(cut)).alias("old")))
+    bests = checkpoint(bests.withColumn("old", F.col("driven_at") < in_utc(cut)).drop("driven_at", "record_medal"))
     training = bests.where("old").drop("old")
     regulars = training.groupBy("account_id").count().where(F.col("count") >= min_bests)
     held_out = skew_join(bests.where("NOT old"), regulars, "account_id", "left_semi")

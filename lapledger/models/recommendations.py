@@ -29,7 +29,8 @@ def next_map_rules(histories: DataFrame) -> DataFrame:
     weight = F.sum("weight")
     moves = earlier.join(later, ["account_id", "maps_ago"]).groupBy("map_id", "next_map").agg(weight.alias("weight"))
     rules = skew_join(moves, earlier.groupBy("map_id").agg(weight.alias("total")), "map_id")
-    return rules.selectExpr("map_id", "next_map", "weight / total AS confidence").where(f"confidence >= {MIN_CONFIDENCE}")
+    rules = rules.selectExpr("map_id", "next_map", "weight / total AS confidence")
+    return rules.where(F.col("confidence") >= MIN_CONFIDENCE)
 
 
 def recommend(visits: DataFrame, accounts: DataFrame, picks: int = 10) -> DataFrame:
@@ -41,8 +42,8 @@ def recommend(visits: DataFrame, accounts: DataFrame, picks: int = 10) -> DataFr
     numbered = number_within(visits, ["account_id"], [F.desc("first_driven"), F.desc("map_id")], "maps_ago")
     histories = checkpoint(numbered.select("account_id", "map_id", "maps_ago"))
     asked = skew_join(histories, accounts.select("account_id"), "account_id", "left_semi")
+    # Scores are whole numbers, which add up the same in any order and so keep ties stable.
     by_rules = skew_join(asked.where(F.col("maps_ago") < RECENT_MAPS), next_map_rules(histories), "map_id").selectExpr(
-        # Whole numbers add up to the same score in any order, which keeps ties stable.
         "account_id", "next_map AS map_id", "bigint(1e9 * confidence / pow(2, maps_ago)) AS score"
     )
     chart = number_rows(histories.groupBy("map_id").count(), [F.desc("count"), "map_id"], "chart_place")

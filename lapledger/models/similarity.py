@@ -26,7 +26,7 @@ def _is_enough(shared: str, min_overlap: Fraction) -> str:
 
 
 def _rare_maps_first(visits: DataFrame, min_maps: int) -> DataFrame:
-    """The maps of the accounts that take part, each with the account's number of `maps` and those `left` from it on."""
+    """The maps of the accounts that take part, with the account's number of `maps` and the `maps_left` from there."""
     counted = skew_join(visits.select("account_id", "map_id"), visits.groupBy("map_id").count(), "map_id")
     numbered = number_within(counted, ["account_id"], ["count", "map_id"], "position")
     taking_part = numbered.where(F.col("group_size") >= min_maps)
@@ -41,7 +41,8 @@ def _verify(candidates: DataFrame, sets: DataFrame, min_overlap: Fraction) -> Da
         .groupBy("account_id", "match_id", "maps", "match_maps")
         .agg(F.count("*").alias("shared_maps"))
         .where(_is_enough("shared_maps", min_overlap))
-        .selectExpr("account_id", "match_id", "shared_maps", "shared_maps / (maps + match_maps - shared_maps) AS overlap")
+        .withColumn("overlap", F.expr("shared_maps / (maps + match_maps - shared_maps)"))
+        .drop("maps", "match_maps")
     )
 
 

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapledger.session import fixed_partitions
+
 MAX_INLINE_LABELS = 1000
 
 
@@ -40,7 +42,7 @@ def for_each_label(rows: DataFrame, labels: DataFrame, max_inline: int = MAX_INL
     values = [row[0] for row in labels.limit(max_inline + 1).collect()]
     if len(values) <= max_inline:
         return rows.withColumn(label.name, F.explode(F.lit(values).cast(f"array<{label.dataType.simpleString()}>")))
-    tiles = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tiles = fixed_partitions(rows.sparkSession)
     tiled_rows = rows.withColumn("_tile", F.pmod(F.xxhash64(*rows.columns), F.lit(tiles)))
     tiled_labels = labels.withColumn("_tile", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
     return tiled_rows.repartition(tiles, "_tile").join(tiled_labels.hint("merge"), "_tile").drop("_tile")

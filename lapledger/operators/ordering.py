@@ -86,14 +86,13 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
         .sortWithinPartitions(*order)
         .selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _serial")
     )
-    shifts = (
-        ranges.groupBy("_range")
-        .agg(F.count("*").alias("size"), F.max("_serial").alias("last_serial"))
-        .selectExpr("_range", "sum(size) OVER (ORDER BY _range) - last_serial AS _shift")
-    )
-    # There is one shift per shuffle partition, however many rows there are.
-    shifted = ranges.join(F.broadcast(shifts), "_range")
-    return shifted.selectExpr(*rows.columns, f"_serial + _shift AS {name}")
+    # One row per shuffle partition is collected, however many rows there are.
+    extents = sorted(ranges.groupBy("_range").agg(F.count("*"), F.max("_serial")).collect())
+    shifts, numbered = [0] * (extents[-1][0] + 1 if extents else 0), 0
+    for index, size, last_serial in extents:
+        numbered += size
+        shifts[index] = numbered - last_serial
+    return ranges.selectExpr(*rows.columns, f"_serial + from_json('{shifts}', 'array<bigint>')[_range] AS {name}")
 
 
 def number_within(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:

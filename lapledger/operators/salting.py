@@ -1,4 +1,4 @@
-"""A large table laid out once for many joins on the same key, with its crowded keys salted."""
+"""Salted joins, for where adaptive execution cannot split a crowded key: cached layouts and stateful streams."""
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -6,10 +6,16 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MIN_ROWS_PER_SALT = 200_000
+from lapledger.session import fixed_partitions
 
+MAX_BROADCAST_ROWS = 500_000
+STREAM_SALTS = 16
+MIN_CROWDED_ROWS = 200_000
+# Parts land in partitions by hash, and several to a partition's worth of rows even that out.
+PARTS_PER_SHARE = 4
 
-def crowded_keys(rows: DataFrame, key: str, partitions: int, min_rows: int = MIN_ROWS_PER_SALT) -> dict:
+
+def crowded_keys(rows: DataFrame, key: str, partitions: int, min_rows: int = MIN_CROWDED_ROWS) -> dict:
     """The keys with more rows than an even partition holds, and into how many parts to cut each.
 
     Fewer than `partitions` keys can be that large, which bounds what is collected.
@@ -19,12 +25,12 @@ def crowded_keys(rows: DataFrame, key: str, partitions: int, min_rows: int = MIN
     if total <= even_share:
         return {}
     crowded = rows.groupBy(key).count().where(f"count > {even_share}")
-    return dict(crowded.selectExpr(key, f"int(ceil(count / {even_share}))").collect())
+    return dict(crowded.selectExpr(key, f"int(ceil({PARTS_PER_SHARE} * count / {even_share}))").collect())
 
 
 @contextmanager
 def prepartitioned(
-    rows: DataFrame, key: str, salt_by: str, min_rows: int = MIN_ROWS_PER_SALT
+    rows: DataFrame, key: str, salt_by: str, min_rows: int = MIN_CROWDED_ROWS
 ) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Yield a function that joins `rows` to a table with one row per `key`, and shuffles only that table.
 
@@ -32,7 +38,7 @@ def prepartitioned(
     table, so that a lost part of the cache is cheap to rebuild. The rows of a crowded key are dealt out by the hash
     of `salt_by`, and its row on the other side is repeated to meet them.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = fixed_partitions(rows.sparkSession)
     crowded = crowded_keys(rows, key, partitions, min_rows)
     on = [key]
     if crowded:
@@ -51,3 +57,12 @@ def prepartitioned(
         yield join
     finally:
         laid_out.unpersist()
+
+
+def join_static(stream: DataFrame, lookup: DataFrame, key: str, max_broadcast: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Join distinct streaming rows to a narrow table: by broadcast up to `max_broadcast` rows, and salted beyond."""
+    if lookup.count() <= max_broadcast:
+        return stream.join(F.broadcast(lookup), key)
+    salted = stream.withColumn("_salt", F.pmod(F.hash(*stream.columns), F.lit(STREAM_SALTS)))
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(STREAM_SALTS - 1))))
+    return salted.join(repeated.hint("merge"), [key, "_salt"]).drop("_salt")

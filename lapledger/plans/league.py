@@ -1,6 +1,6 @@
 """A league read from a data folder, and the queries for its main tables.
 
-Queries that store something take the folder as `out`; without one they use a new folder on shared storage.
+Queries that store something do so in a subfolder of `out`; without one they use a new folder on shared storage.
 """
 
 from collections.abc import Callable, Mapping
@@ -23,7 +23,7 @@ from lapledger.operators.joins import skew_join
 from lapledger.operators.ordering import number_rows
 from lapledger.sources.tables import read_table
 from lapledger.storage.csv_files import Cached, read_through, store_csv
-from lapledger.storage.folders import materialize, new_folder
+from lapledger.storage.folders import materialize, output_folder
 
 # The number of maps in a run with the map limit on.
 MAP_LIMIT = 1000
@@ -80,11 +80,15 @@ class League:
         """The catalog rows of the official campaigns and of training. A stored copy is returned as it was built."""
         return self._through_store("official_maps", schemas.CATALOG, self.build_official)
 
+    @property
+    def campaigns(self) -> DataFrame:
+        """The campaigns that count, with their playlists."""
+        training = catalogs.first_listing(self.table("club_campaigns")) if self.training else None
+        return catalogs.league_campaigns(self.table("official_campaigns"), training)
+
     def build_official(self) -> DataFrame:
         """The official maps from the inputs, whatever is stored."""
-        training = catalogs.first_listing(self.table("club_campaigns")) if self.training else None
-        campaigns = catalogs.league_campaigns(self.table("official_campaigns"), training)
-        return catalogs.campaign_maps(campaigns, self.table("map_details"))
+        return catalogs.campaign_maps(self.campaigns, self.table("map_details"))
 
     @cached_property
     def catalog(self) -> DataFrame:
@@ -139,14 +143,14 @@ class League:
 
 def player_data(spark: SparkSession, data_dir: str, out: str | None = None, force: bool = False) -> DataFrame:
     """The league's roster, stored as CSV and reused unless a rebuild is forced."""
-    return League(spark, data_dir, store=out or new_folder(spark, "store"), force=force).roster
+    return League(spark, data_dir, store=output_folder(spark, out, "store"), force=force).roster
 
 
 def official_maps(
     spark: SparkSession, data_dir: str, out: str | None = None, force: bool = False, training: bool = True
 ) -> DataFrame:
     """The maps of the official campaigns and of training, stored as CSV and reused unless a rebuild is forced."""
-    store = out or new_folder(spark, "store")
+    store = output_folder(spark, out, "store")
     return League(spark, data_dir, store=store, force=force, training=training).official.rows
 
 
@@ -158,7 +162,7 @@ def favorite_maps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def map_catalog(spark: SparkSession, data_dir: str, out: str | None = None, force: bool = False) -> DataFrame:
     """The whole catalog of official, training and favorite maps, stored as CSV."""
-    return League(spark, data_dir, store=out or new_folder(spark, "store"), force=force).catalog
+    return League(spark, data_dir, store=output_folder(spark, out, "store"), force=force).catalog
 
 
 def catalog_cap(spark: SparkSession, data_dir: str, max_maps: int = MAP_LIMIT) -> DataFrame:

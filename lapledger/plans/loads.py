@@ -9,7 +9,7 @@ from lapledger.operators.joins import skew_join
 from lapledger.plans.league import League
 from lapledger.sources.responses import judge_responses, unwrap
 from lapledger.sources.tables import read_table
-from lapledger.storage.folders import new_folder, store_parquet
+from lapledger.storage.folders import output_folder, store_parquet
 
 ACCEPTED = "accepted"
 QUARANTINED = "quarantined"
@@ -59,7 +59,7 @@ def record_validation(spark: SparkSession, data_dir: str, out: str | None = None
     judged = judge_records(read_table(spark, data_dir, "race_records")).selectExpr(
         f"if(verdict = '{VALID}', NULL, driven_at) AS raw_driven_at", *TYPED_COLUMNS, "fetched_at", "verdict"
     )
-    stored = store_with_quarantine(judged, VALID, out or new_folder(spark, "records"))
+    stored = store_with_quarantine(judged, VALID, output_folder(spark, out, "validated_records"))
     return stored.where(F.col("status") == QUARANTINED).selectExpr(
         "map_id",
         "account_id",
@@ -73,21 +73,21 @@ def record_validation(spark: SparkSession, data_dir: str, out: str | None = None
 
 def drive_history(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Condense all fetched batches into a stored table that holds each drive once. A rerun replaces it."""
-    return store_parquet(League(spark, data_dir).drives, out or new_folder(spark, "drives"))
+    return store_parquet(League(spark, data_dir).drives, output_folder(spark, out, "drive_history"))
 
 
 def response_validation(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Judge every landed response, and quarantine with their bodies those that must be fetched again."""
     judged = judge_responses(read_table(spark, data_dir, "landed_responses"))
     judged = judged.withColumn("body", F.expr("if(verdict = 'ok', NULL, body)"))
-    stored = store_with_quarantine(judged, "ok", out or new_folder(spark, "responses"))
+    stored = store_with_quarantine(judged, "ok", output_folder(spark, out, "judged_responses"))
     return stored.select("response_id", "endpoint", "verdict", "entries")
 
 
 def load_record_responses(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Load landed record batches into one typed table, quarantining invalid entries and unreadable responses."""
     judged = judge_record_responses(read_table(spark, data_dir, "landed_responses"))
-    stored = store_with_quarantine(judged, VALID, out or new_folder(spark, "landed-records"))
+    stored = store_with_quarantine(judged, VALID, output_folder(spark, out, "landed_records"))
     return stored.where("entry_pos IS NOT NULL").drop("raw_text", "status")
 
 
@@ -95,4 +95,4 @@ def load_campaign_responses(spark: SparkSession, data_dir: str, out: str | None
     """Load landed campaign pages into a table of playlist rows, which shows the maps that still lack details."""
     league = League(spark, data_dir)
     playlists = landed_playlists(league.table("landed_responses"), league.table("map_details"))
-    return store_parquet(playlists, out or new_folder(spark, "playlists"))
+    return store_parquet(playlists, output_folder(spark, out, "landed_playlists"))

@@ -20,7 +20,7 @@ from lapledger.operators.joins import skew_join
 from lapledger.plans.league import League
 from lapledger.plans.loads import landed_records
 from lapledger.sources.responses import unwrap
-from lapledger.storage.folders import materialize, new_folder
+from lapledger.storage.folders import materialize, output_folder
 from lapledger.storage.versioned import KeyedTable
 
 # The schema and the key of each stored table.
@@ -36,7 +36,7 @@ PREVIOUS_PUBLISH = datetime(2024, 12, 1, tzinfo=UTC)
 
 def stored_table(spark: SparkSession, out: str | None, name: str, start: Callable[[], DataFrame]) -> KeyedTable:
     """One of `STORED_TABLES` in `out/NAME`, filled from `start` if it does not exist yet."""
-    table = KeyedTable(spark, f"{out or new_folder(spark, 'merged')}/{name}", *STORED_TABLES[name])
+    table = KeyedTable(spark, output_folder(spark, out, name), *STORED_TABLES[name])
     if table.next_version() == 0:
         table.replace(start())
     return table

@@ -15,8 +15,9 @@ from lapledger.league.catalog import TRAINING_RANK
 from lapledger.league.standings import campaign_standings
 from lapledger.league.summaries import summarize_catalog
 from lapledger.plans.league import League, map_stats
+from lapledger.session import side_by_side
 from lapledger.storage.conform import MAX_TEXT_LENGTH, conform, mark_too_long, require_fit
-from lapledger.storage.folders import checkpoint, materialize, new_folder, store_parquet
+from lapledger.storage.folders import checkpoint, materialize, new_folder, output_folder, store_parquet
 from lapledger.storage.snapshots import Archive, run_stamp
 from lapledger.storage.targets import FolderTarget, Target, publish
 
@@ -34,6 +35,11 @@ class Home:
     spark: SparkSession
     folder: str
 
+    @classmethod
+    def at(cls, spark: SparkSession, out: str | None) -> "Home":
+        """The home in `out`, or in a new folder."""
+        return cls(spark, out or new_folder(spark, "league"))
+
     @property
     def store(self) -> str:
         return f"{self.folder}/store"
@@ -62,21 +68,12 @@ class RefreshReport:
         return self.error is None
 
 
-def archived_tables(league: League, fetched_before: datetime | None = None) -> dict[str, DataFrame]:
-    """The scored table, computed once, and the map summary that follows from it."""
-    scored = materialize(league.scored(fetched_before))
-    return {"map_records": scored, "map_stats": summarize_catalog(scored, league.catalog)}
-
-
 def league_tables(league: League, fetched_before: datetime | None = None) -> dict[str, DataFrame]:
-    """The four tables by name, in the order of publishing. Those that are written twice are computed once."""
-    tables = archived_tables(league, fetched_before)
-    return {
-        "map_records": tables["map_records"],
-        "map_stats": materialize(tables["map_stats"]),
-        "campaign_stats": campaign_standings(tables["map_records"], league.catalog, league.roster),
-        "player_data": league.roster,
-    }
+    """The four tables by name, in the order of publishing. All are computed now, so that publishing only copies."""
+    scored = materialize(league.scored(fetched_before))
+    derived = [summarize_catalog(scored, league.catalog), campaign_standings(scored, league.catalog, league.roster)]
+    summary, standings = side_by_side(league.spark, materialize, derived)
+    return dict(zip(PUBLISHED_TABLES, (scored, summary, standings, league.roster), strict=True))
 
 
 def refresh(
@@ -105,12 +102,12 @@ def refresh(
     error = None
     try:
         publish(tables, target or home.tables, max_length)
-        for name in ARCHIVED_TABLES:
-            home.archive.write(name, stamp, tables[name])
+        side_by_side(spark, lambda name: home.archive.write(name, stamp, tables[name]), ARCHIVED_TABLES)
     except (PySparkException, Py4JJavaError, OSError) as failure:
         error = str(failure)
         log.error("Refresh %s failed: %s", stamp, error)
-    report = RefreshReport(stamp, league.roster.count(), league.catalog.count(), tables["map_records"].count(), error)
+    counts = side_by_side(spark, lambda rows: rows.count(), [league.roster, league.catalog, tables["map_records"]])
+    report = RefreshReport(stamp, *counts, error)
     log.info("%s", report)
     return report
 
@@ -125,7 +122,7 @@ def refresh_all(
     spark: SparkSession, data_dir: str, out: str | None = None, run_time: datetime = SEASON_CLOSING_RUN
 ) -> DataFrame:
     """Run the whole refresh, and measure the four tables and two snapshots that it wrote."""
-    home = Home(spark, out or new_folder(spark, "league"))
+    home = Home.at(spark, out)
     report = refresh(spark, data_dir, home.folder, run_time)
     if not report.succeeded:
         raise RuntimeError(f"Refresh {report.stamp} failed: {report.error}")
@@ -162,14 +159,14 @@ def publish_fitting(
 
 def sink_conform(spark: SparkSession, data_dir: str, out: str | None = None, strict: bool = False) -> DataFrame:
     """Publish the map summary to a target that takes only integers, instants and text of up to 200 characters."""
-    home = Home(spark, out or new_folder(spark, "league"))
+    home = Home.at(spark, out)
     quarantine = f"{home.folder}/quarantine/map_stats"
     return publish_fitting("map_stats", map_stats(spark, data_dir), home.tables, quarantine, strict=strict)
 
 
 def catalog_cache_refresh(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Ask one store for the official maps four times (miss, hit, forced, hit) and describe each answer."""
-    store = out or new_folder(spark, "store")
+    store = output_folder(spark, out, "store")
     calls = [{"training": False}, {"training": True}, {"training": True, "force": True}, {"training": False}]
     answers = []
     for call_no, options in enumerate(calls, start=1):

@@ -1,0 +1,40 @@
+"""What the fetcher should ask the game service next, cut into requests of a size that the service takes."""
+
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lapledger.league.catalog import playlist_entries
+from lapledger.league.roster import named_lines, resolve_names
+from lapledger.operators.ordering import number_within
+from lapledger.plans.league import League
+from lapledger.storage.folders import output_folder, store_parquet
+
+# More keys than this make a request's address too long.
+KEYS_PER_REQUEST = 200
+
+
+def batch_requests(wanted: DataFrame, size: int = KEYS_PER_REQUEST) -> DataFrame:
+    """One row per request for up to `size` of an `endpoint`'s `key`s, in order, URL-encoded and joined by commas."""
+    in_order = "transform(sort_array(collect_list(key)), key -> url_encode(key))"
+    return (
+        number_within(wanted, ["endpoint"], ["key"], "position")
+        .groupBy("endpoint", F.expr(f"position div {size} + 1 AS request_no"))
+        .agg(F.count("*").alias("key_count"), F.expr(f"array_join({in_order}, ',') AS key_list"))
+    )
+
+
+def fetch_requests(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Store the next fetch's requests: ids for unresolved names, details for unknown maps, records for the catalog."""
+    league = League(spark, data_dir)
+    names = named_lines(league.table("team_list")).select("username").distinct()
+    uids = playlist_entries(league.campaigns).select("map_uid").dropna().distinct()
+    wanted = {
+        "accounts": names.join(resolve_names(league.table("account_lookups")), "username", "left_anti"),
+        "details": uids.join(league.table("map_details").select("map_uid").distinct(), "map_uid", "left_anti"),
+        "records": league.catalog.select("map_id").distinct(),
+    }
+    labelled = (keys.toDF("key").withColumn("endpoint", F.lit(endpoint)) for endpoint, keys in wanted.items())
+    requests = batch_requests(reduce(DataFrame.unionByName, labelled))
+    return store_parquet(requests, output_folder(spark, out, "fetch_requests"))

@@ -11,7 +11,7 @@ from lapledger.functions.numbers import floor_div
 from lapledger.functions.text import is_filled
 from lapledger.league.catalog import playlist_entries
 from lapledger.league.records import BEST_KEY, VALID, distinct_drives, judge_records, valid_records
-from lapledger.league.roster import member_accounts, named_lines, resolve_names
+from lapledger.league.roster import lookup_entries, member_accounts, named_lines, resolve_names
 from lapledger.league.scoring import listing_counts
 from lapledger.operators.joins import skew_join
 from lapledger.plans.league import League
@@ -70,6 +70,15 @@ def roster_faults(team_list: DataFrame, lookups: DataFrame) -> DataFrame:
     )
 
 
+def reassigned_names(lookups: DataFrame, times: DataFrame) -> DataFrame:
+    """Each id that a name had before its present one, with the last lookup that gave it and the bests left on it."""
+    owners = lookup_entries(lookups).groupBy("username", F.col("player_id").alias("former_id"))
+    former = skew_join(owners.agg(F.max("lookup_id").alias("last_lookup")), resolve_names(lookups), "username")
+    bests = times.groupBy(F.col("account_id").alias("former_id")).agg(F.count("*").alias("bests_left"))
+    changed = skew_join(former.where("former_id <> player_id"), bests, "former_id", "left").fillna({"bests_left": 0})
+    return changed.select("username", "player_id", "former_id", "last_lookup", "bests_left")
+
+
 def fetch_runs(raw: DataFrame, late_after: int = LATE_AFTER_SECONDS) -> DataFrame:
     """Per fetch run: its rows, and how many were invalid, new, repeated, or new but more than a day old."""
     rows = (
@@ -136,6 +145,12 @@ def roster_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return roster_faults(league.table("team_list"), league.table("account_lookups"))
 
 
+def account_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names that moved to another account, whose earlier records therefore no longer count for them."""
+    league = League(spark, data_dir)
+    return reassigned_names(league.table("account_lookups"), league.times)
+
+
 def fetch_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each fetch run were new, repeated, invalid or late."""
     return fetch_runs(League(spark, data_dir).table("race_records"))

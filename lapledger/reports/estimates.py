@@ -9,7 +9,7 @@ from lapledger.functions.instants import utc_month
 from lapledger.league.catalog import maps_by_campaign
 from lapledger.operators.joins import skew_join
 from lapledger.plans.league import League
-from lapledger.storage.folders import new_folder, store_parquet
+from lapledger.storage.folders import output_folder, store_parquet
 
 # 2^13 HyperLogLog registers: at most 8 KB per sketch, and a standard error of 1.2%.
 REACH_PRECISION = 13
@@ -82,7 +82,7 @@ def approx_campaign_reach(spark: SparkSession, data_dir: str, out: str | None =
     """How many distinct accounts raced each campaign per month and overall, estimated from stored sketches."""
     league = League(spark, data_dir)
     sketches = monthly_reach_sketches(league.records, league.catalog)
-    return reach(store_parquet(sketches, out or new_folder(spark, "reach")))
+    return reach(store_parquet(sketches, output_folder(spark, out, "reach_sketches")))
 
 
 def approx_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,9 +13,10 @@ from lapledger.operators.ordering import number_rows
 from lapledger.operators.ranks import MEDIAN, quantiles
 from lapledger.plans.league import League
 from lapledger.storage.csv_files import store_csv
-from lapledger.storage.folders import checkpoint, new_folder
+from lapledger.storage.folders import checkpoint, output_folder
 
 LEADERBOARD_ORDER = ["map_id", "record_time", "account_id"]
+TOO_FAST = "spread > 0 AND median_time - record_time > try_multiply(spread, 6)"
 
 
 def leaderboards(times: DataFrame) -> DataFrame:
@@ -90,21 +91,20 @@ def time_spread(times: DataFrame) -> DataFrame:
     )
 
 
-def against_typical_time(times: DataFrame, min_players: int) -> DataFrame:
-    """The bests on maps with enough players, with the map's `median_time` and median absolute deviation, `spread`."""
+def typical_times(times: DataFrame, min_players: int = 10) -> DataFrame:
+    """The `median_time` of each map with enough players, and as `spread` the median deviation from it."""
     medians = quantiles(times, ["map_id"], "record_time", median_time=MEDIAN).where(F.col("size") >= min_players)
-    centered = checkpoint(skew_join(times, medians.drop("size"), "map_id"))
-    deviations = centered.selectExpr("map_id", "abs(record_time - median_time) AS deviation")
-    return skew_join(centered, quantiles(deviations, ["map_id"], "deviation", spread=MEDIAN).drop("size"), "map_id")
+    deviations = skew_join(times, checkpoint(medians), "map_id").selectExpr(
+        "map_id", "median_time", "abs(record_time - median_time) AS deviation"
+    )
+    return quantiles(deviations, ["map_id", "median_time"], "deviation", spread=MEDIAN).drop("size")
 
 
-def fast_outliers(times: DataFrame, min_players: int = 10, spreads: int = 6) -> DataFrame:
-    """The bests that lie more than `spreads` median deviations below their map's median."""
-    return (
-        against_typical_time(times, min_players)
-        .where(f"spread > 0 AND median_time - record_time > try_multiply(spread, {spreads})")
-        .withColumn("score", F.expr("(median_time - record_time) / spread"))
-    )
+def fast_outliers(times: DataFrame) -> DataFrame:
+    """The bests that are `TOO_FAST`, with their distance below the median in spreads as `score`."""
+    times = checkpoint(times)
+    flagged = skew_join(times, typical_times(times), "map_id").where(TOO_FAST)
+    return flagged.withColumn("score", F.expr("(median_time - record_time) / spread"))
 
 
 def medal_ranges(drives: DataFrame) -> DataFrame:
@@ -130,7 +130,7 @@ def medal_ranges(drives: DataFrame) -> DataFrame:
 
 def leaderboard_export(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Score every account on every map, and export CSV files that hold the leaderboards in file name order."""
-    return store_csv(leaderboards(League(spark, data_dir).times), out or new_folder(spark, "leaderboards"))
+    return store_csv(leaderboards(League(spark, data_dir).times), output_folder(spark, out, "leaderboards"))
 
 
 def map_stats_by_id(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 -- uses: dated_drives
 WITH marked AS (
-    SELECT *, drive_date - 1 IS DISTINCT FROM lag(drive_date) OVER (PARTITION BY account_id ORDER BY drive_date) AS opens
+    SELECT *,
+           drive_date - 1 IS DISTINCT FROM lag(drive_date) OVER (PARTITION BY account_id ORDER BY drive_date) AS opens
     FROM (SELECT DISTINCT account_id, drive_date FROM dated_drives)
 ), runs AS (
     SELECT account_id, first_day, count(*) AS days, max(drive_date) AS last_day

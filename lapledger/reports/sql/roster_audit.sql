@@ -12,7 +12,11 @@ WITH listed AS (
 ), spellings AS (
     SELECT username, resolves,
            translate(trim(username, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS loose_name
-    FROM (SELECT username, true AS resolves FROM resolved_names UNION SELECT username, player_id IS NOT NULL FROM listed)
+    FROM (
+        SELECT username, true AS resolves FROM resolved_names
+        UNION
+        SELECT username, player_id IS NOT NULL FROM listed
+    )
 ), lookalikes AS (
     SELECT username, min(username) FILTER (resolves) OVER (PARTITION BY loose_name) AS lookalike FROM spellings
 )

@@ -7,7 +7,7 @@ from lapledger.functions.text import is_filled
 from lapledger.league.membership import membership_spells, team_timeline
 from lapledger.operators.ordering import as_of
 from lapledger.plans.league import League
-from lapledger.storage.folders import new_folder, store_parquet
+from lapledger.storage.folders import output_folder, store_parquet
 
 
 def credit_team_at_drive(scored: DataFrame, timeline: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def _timeline(league: League) -> DataFrame:
 def team_membership_history(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store who belonged to which team from when to when."""
     spells = membership_spells(_timeline(League(spark, data_dir)))
-    return store_parquet(spells, out or new_folder(spark, "memberships"))
+    return store_parquet(spells, output_folder(spark, out, "memberships"))
 
 
 def points_by_team_at_drive(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,13 +85,13 @@ def nearest_targets(times: DataFrame, picks: int = 3, rule: PointsRule = LEAGUE_
     chasing = (
         skew_join(times, podiums(times, rule.podium), "map_id").withColumn("ahead", rule.ahead()).where("ahead > 0")
     )
-    targets = chasing.withColumns(
-        {
-            "player_id": F.col("account_id"),
-            "points": rule.points(F.col("field"), F.col("ahead")),
-            "target_time": F.expr(f"(get(podium_times, ahead - 1) div {rule.tie_ms} + 1) * {rule.tie_ms} - 1"),
-        }
-    ).selectExpr("player_id", "map_id", "record_time", "points", "target_time", "record_time - target_time AS needed_ms")
+    targets = chasing.select(
+        F.col("account_id").alias("player_id"),
+        "map_id",
+        "record_time",
+        rule.points(F.col("field"), F.col("ahead")).alias("points"),
+        F.expr(f"(get(podium_times, ahead - 1) div {rule.tie_ms} + 1) * {rule.tie_ms} - 1 AS target_time"),
+    ).withColumn("needed_ms", F.expr("record_time - target_time"))
     picked = top_k(targets, ["player_id"], ["needed_ms", "map_id"], picks, "pick")
     return picked.select("player_id", "pick", *targets.columns[1:])
 

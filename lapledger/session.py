@@ -1,10 +1,14 @@
 """A Spark session with the settings that suit these jobs. Every job also runs on a session of your own."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -13,11 +17,15 @@ SETTINGS = {
     # Unlike the default INT96, this type has min/max statistics, so filters on instants skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Iterative jobs plan the same stages many times; these two settings make that cheaper.
+    # Iterative jobs and streams plan the same stages many times; these settings make that cheaper.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or get a session. Leave `master` out under spark-submit; `settings` override the defaults above."""
@@ -25,6 +33,29 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def fixed_partitions(spark: SparkSession) -> int:
+    """How many partitions to use where adaptive execution cannot adjust them, as for state and cached layouts.
+
+    The session owner's choice holds. Without one, Spark's default is fitted to the number of cores.
+    """
+    configured, cores = int(spark.conf.get(SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is not None:
+        return configured
+    return cores if is_local(spark) else max(configured, cores)
+
+
+def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Run independent Spark jobs at once, so that one uses the cores that another leaves idle."""
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        return [future.result() for future in running]
+
+
 @contextmanager
 def fallback_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Within the block, apply those of `settings` that the session's owner has not chosen a value for."""

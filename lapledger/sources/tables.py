@@ -3,6 +3,7 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lapledger.sources import raw_files
 from lapledger.sources.schemas import INPUT_SCHEMAS
@@ -15,9 +16,9 @@ RAW_FORMS = {
     **{table: ("json", partial(raw_files.read_pages, table=table)) for table in raw_files.PAGED_TABLES},
 }
 
-# A lone small file is scanned by one or two tasks. Tables that are costly to parse are then spread over all cores
-# by one of their columns; larger inputs have splits enough and are left alone.
-SPREAD_BY = {"race_records": "driven_at", "landed_responses": "response_id"}
+# A lone small file is scanned by one or two tasks. Tables that are costly to parse are then dealt to all cores
+# in runs of this many rows; larger inputs have splits enough and are left alone.
+SPREAD_RUNS = {"race_records": 256, "landed_responses": 8}
 SPREAD_BELOW_BYTES = 16 << 20
 
 
@@ -31,6 +32,7 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
             raise FileNotFoundError(f"Found neither {parquet} nor {raw}.")
         return read_raw(spark, raw)
     rows = spark.read.schema(INPUT_SCHEMAS[table]).parquet(parquet)
-    if table in SPREAD_BY and is_file_below(spark, parquet, SPREAD_BELOW_BYTES):
-        return rows.repartition(spark.sparkContext.defaultParallelism, SPREAD_BY[table])
+    if table in SPREAD_RUNS and is_file_below(spark, parquet, SPREAD_BELOW_BYTES):
+        run = F.expr(f"_metadata.row_index div {SPREAD_RUNS[table]}")
+        return rows.withColumn("_run", run).repartition(spark.sparkContext.defaultParallelism, "_run").drop("_run")
     return rows

@@ -10,11 +10,6 @@ from lapledger.sources.responses import unwrap
 from lapledger.sources.tables import read_table
 
 
-def _campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
-    training = catalog.first_listing(read_table(spark, data_dir, "club_campaigns"))
-    return catalog.league_campaigns(read_table(spark, data_dir, "official_campaigns"), training)
-
-
 def listed_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct names and teams of the team list, before the names are resolved."""
     return named_lines(read_table(spark, data_dir, "team_list")).distinct()
@@ -38,12 +33,12 @@ def training_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def counting_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The official campaigns and training, under the names they have in the standings."""
-    return _campaigns(spark, data_dir).drop("playlist")
+    return League(spark, data_dir).campaigns.drop("playlist")
 
 
 def campaign_playlists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every playlist entry of those campaigns, known or not."""
-    return catalog.playlist_entries(_campaigns(spark, data_dir))
+    return catalog.playlist_entries(League(spark, data_dir).campaigns)
 
 
 def landed_map_details(spark: SparkSession, data_dir: str) -> DataFrame:

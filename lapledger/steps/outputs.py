@@ -10,20 +10,20 @@ from lapledger.plans.league import League
 from lapledger.plans.refresh import SEASON_CLOSING_RUN, Home, measure
 from lapledger.storage.conform import conform
 from lapledger.storage.csv_files import store_csv
-from lapledger.storage.folders import new_folder
+from lapledger.storage.folders import output_folder
 from lapledger.storage.snapshots import run_stamp
 from lapledger.storage.targets import publish
 
 
 def stored_roster(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The roster that the next refresh would use, and whether it had to be `rebuilt` for lack of a stored copy."""
-    rows, rebuilt = League(spark, data_dir, store=out or new_folder(spark, "store")).cached_roster
+    rows, rebuilt = League(spark, data_dir, store=output_folder(spark, out, "store")).cached_roster
     return rows.withColumn("rebuilt", F.lit(rebuilt))
 
 
 def exported_bests(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Replace a CSV export of the personal bests."""
-    return store_csv(League(spark, data_dir).bests, out or new_folder(spark, "bests"))
+    return store_csv(League(spark, data_dir).bests, output_folder(spark, out, "personal_bests_csv"))
 
 
 def conformed_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,14 +33,14 @@ def conformed_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def published_roster(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Replace the published roster alone."""
-    tables = Home(spark, out or new_folder(spark, "league")).tables
+    tables = Home.at(spark, out).tables
     publish({"player_data": League(spark, data_dir).build_roster()}, tables)
     return tables.read("player_data")
 
 
 def archived_records(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Archive the scored table alone, under the stamp of the season's closing run."""
-    archive, stamp = Home(spark, out or new_folder(spark, "league")).archive, run_stamp(SEASON_CLOSING_RUN)
+    archive, stamp = Home.at(spark, out).archive, run_stamp(SEASON_CLOSING_RUN)
     archive.write("map_records", stamp, League(spark, data_dir).scored())
     return archive.read("map_records", schemas.MAP_RECORDS, [stamp])
 

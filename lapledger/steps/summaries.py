@@ -27,7 +27,8 @@ def played_maps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leading_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The record that leads each played map name."""
-    return played_maps(spark, data_dir).select("map_name", "campaign", "username", "best_time", "record_medal", "points")
+    played = played_maps(spark, data_dir)
+    return played.select("map_name", "campaign", "username", "best_time", "record_medal", "points")
 
 
 def contested_maps(spark: SparkSession, data_dir: str) -> DataFrame:

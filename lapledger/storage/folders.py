@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from lapledger.session import is_local
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SUCCESS_MARK = "_SUCCESS"
 
@@ -17,7 +19,7 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not configured and context.master.partition("[")[0] != "local":
+        if not configured and not is_local(spark):
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="lapledger-"))
     return context.getCheckpointDir()
@@ -28,6 +30,11 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, out: str | None, name: str) -> str:
+    """Where a job keeps one of its tables: `out/NAME`, or a new folder. `out` itself is never overwritten."""
+    return f"{out}/{name}" if out else new_folder(spark, name)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows now and cut their lineage with a reliable checkpoint."""
     shared_root(rows.sparkSession)

@@ -20,11 +20,12 @@ class DailyClosing(MergedTable):
     the on-time figures of a closed day hold even then. Late drives are also written to `late_drives`.
     """
 
+    name = "daily_closing"
     DRIVE = f"{schemas.DRIVES}, first_fetched timestamp, drive_date date, is_late boolean"
     DAY = "drive_date date, on_time bigint, late bigint, accounts bigint, last_fetched timestamp"
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, out: str | None = None):
+        super().__init__(spark, out)
         self.drives = AppendLog(spark, f"{self.folder}/drives", self.DRIVE)
         self.late_drives = AppendLog(spark, f"{self.folder}/late_drives", f"{schemas.DRIVES}, first_fetched timestamp")
         self.days = KeyedTable(spark, f"{self.folder}/days", self.DAY, ["drive_date"])

@@ -25,7 +25,8 @@ def first_weeks(transfers: DataFrame, drives: DataFrame) -> DataFrame:
     Transfers are not paired with drives. A marker is set among the account's drives at each end of the week, and one
     scan backwards in time tells each marker how many drives lie at or after it, and which is the nearest.
     """
-    markers = transfers.selectExpr("edit_id", "account_id", f"stack(2, edited_at, 1, {WEEK_END}, -1) AS (instant, sign)")
+    both_ends = f"stack(2, edited_at, 1, {WEEK_END}, -1) AS (instant, sign)"
+    markers = transfers.selectExpr("edit_id", "account_id", both_ends)
     timeline = markers.unionByName(
         drives.selectExpr("account_id", "driven_at AS instant", "driven_at"), allowMissingColumns=True
     )
@@ -48,12 +49,13 @@ def first_weeks(transfers: DataFrame, drives: DataFrame) -> DataFrame:
 class TransferDebuts(MergedTable):
     """Every transfer with the drives of its first week. A batch recounts new transfers and those its drives touch."""
 
+    name = "transfer_debuts"
     inputs = ("team_edits", "race_records")
     TRANSFER = "edit_id bigint, username string, team string, account_id string, edited_at timestamp"
     DEBUT = "edit_id bigint, username string, team string, player_id string, drives bigint, first_drive timestamp"
 
-    def __init__(self, lookups: DataFrame, folder: str | None = None):
-        super().__init__(lookups.sparkSession, folder)
+    def __init__(self, lookups: DataFrame, out: str | None = None):
+        super().__init__(lookups.sparkSession, out)
         self.ids = materialize(resolve_names(lookups).withColumnRenamed("player_id", "account_id"))
         self.transfers = AppendLog(self.spark, f"{self.folder}/transfers", self.TRANSFER)
         self.drives = AppendLog(self.spark, f"{self.folder}/drives", schemas.DRIVES)
@@ -66,9 +68,11 @@ class TransferDebuts(MergedTable):
         moves = usable_edits(batch.drop("account_id")).dropna(subset="team")
         new_transfers = self.transfers.append(skew_join(moves, self.ids, "username"), batch_id)
         new_drives = self.drives.append(valid_records(batch).select(DRIVE_KEY).distinct(), batch_id)
-        active = new_drives.groupBy("account_id").agg(F.min("driven_at").alias("first"), F.max("driven_at").alias("last"))
+        active = new_drives.groupBy("account_id").agg(
+            F.min("driven_at").alias("earliest"), F.max("driven_at").alias("latest")
+        )
         touched = skew_join(self.transfers.read(before=batch_id), active, "account_id").where(
-            f"edited_at <= last AND first < {WEEK_END}"
+            f"edited_at <= latest AND earliest < {WEEK_END}"
         )
         due = checkpoint(new_transfers.unionByName(touched.select(new_transfers.columns)).distinct())
         recent = self.drives.read(before=batch_id + 1).where(not_before(due, "edited_at"))

@@ -14,8 +14,10 @@ from lapledger.streaming.live import MergedTable, backfill
 class LiveLeaders(MergedTable):
     """Each map's leader and runner-up. Times only fall, so nobody else can return without a new record."""
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
-        super().__init__(spark, folder)
+    name = "live_leaders"
+
+    def __init__(self, spark: SparkSession, out: str | None = None):
+        super().__init__(spark, out)
         schema = "map_id string, leader_id string, best_time bigint, second_id string, gap bigint, untied boolean"
         self.leaders = KeyedTable(spark, f"{self.folder}/leaders", schema, ["map_id"])
 
@@ -38,14 +40,15 @@ class LeadChanges(MergedTable):
     is called. Batches write the even versions of the tables, and `close_run` the odd ones between them.
     """
 
+    name = "lead_changes"
     LEAD = "lead struct<record_time: bigint, driven_at: timestamp, account_id: string>"
     ANNOUNCEMENT = (
         "map_id string, fetched_at timestamp, leader_id string, best_time bigint, "
         "previous_id string, previous_time bigint"
     )
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, out: str | None = None):
+        super().__init__(spark, out)
         run_best = f"map_id string, fetched_at timestamp, {self.LEAD}"
         self.runs = KeyedTable(spark, f"{self.folder}/runs", run_best, ["map_id", "fetched_at"])
         self.leads = KeyedTable(spark, f"{self.folder}/leads", f"map_id string, {self.LEAD}", ["map_id"])

@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from lapledger.session import fallback_settings
+from lapledger.session import SHUFFLE_PARTITIONS, fallback_settings, fixed_partitions
 from lapledger.sources.schemas import INPUT_SCHEMAS
 from lapledger.sources.tables import read_table
-from lapledger.storage.folders import is_complete, new_folder, replacing
+from lapledger.storage.folders import is_complete, output_folder, replacing
 from lapledger.storage.versioned import KeyedTable
 
 # No row is ever too late, so state has no watermark to end it. RocksDB keeps it on disk and checkpoints its changes.
@@ -29,13 +29,14 @@ Live = TypeVar("Live", bound="LiveTable")
 
 
 class LiveTable(ABC):
-    """A result in `folder` that a streaming query keeps current. Starting it again resumes where it stopped."""
+    """A result in `out/NAME` that a streaming query keeps current. Starting it again resumes where it stopped."""
 
+    name: str
     inputs: tuple[str, ...] = ("race_records",)
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
+    def __init__(self, spark: SparkSession, out: str | None = None):
         self.spark = spark
-        self.folder = folder or new_folder(spark, "live")
+        self.folder = output_folder(spark, out, self.name)
 
     @abstractmethod
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
@@ -48,7 +49,7 @@ class LiveTable(ABC):
     def start(self, *streams: DataFrame, **trigger) -> StreamingQuery:
         """Start the query. Without a trigger it takes what has arrived and stops."""
         writer = self.writer(*streams).option("checkpointLocation", f"{self.folder}/checkpoint")
-        with fallback_settings(self.spark, STATE_SETTINGS):
+        with fallback_settings(self.spark, {**STATE_SETTINGS, SHUFFLE_PARTITIONS: str(fixed_partitions(self.spark))}):
             return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 

@@ -1,7 +1,5 @@
 """Live tables of drives and personal bests."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -16,6 +14,7 @@ from lapledger.streaming.live import LiveTable, backfill, upserts_into
 class IngestedDrives(LiveTable):
     """Every valid drive in the landed responses once, and a quarantine of everything else."""
 
+    name = "ingested_drives"
     inputs = ("landed_responses",)
     DRIVE = (*DRIVE_KEY, "record_medal")
     SCHEMA = (
@@ -45,10 +44,12 @@ class IngestedDrives(LiveTable):
 class LiveBests(LiveTable):
     """Each account's best on each map, and when the pair was last fetched."""
 
-    @cached_property
-    def bests(self) -> KeyedTable:
+    name = "live_bests"
+
+    def __init__(self, spark: SparkSession, out: str | None = None):
+        super().__init__(spark, out)
         schema = f"{schemas.PERSONAL_BESTS}, last_fetched timestamp"
-        return KeyedTable(self.spark, f"{self.folder}/bests", schema, BEST_KEY)
+        self.bests = KeyedTable(spark, f"{self.folder}/bests", schema, BEST_KEY)
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
         return upserts_into(self.bests, best_records(valid_records(records), last_fetched=F.max("fetched_at")))

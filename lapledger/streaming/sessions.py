@@ -45,8 +45,10 @@ def chain_spans(spans: DataFrame) -> DataFrame:
 class PlaySessions(MergedTable):
     """Each account's runs of drives with pauses of at most 30 minutes. A batch recounts only sessions it touches."""
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
-        super().__init__(spark, folder)
+    name = "play_sessions"
+
+    def __init__(self, spark: SparkSession, out: str | None = None):
+        super().__init__(spark, out)
         schema = "account_id string, started_at timestamp, ended_at timestamp, drives bigint, maps bigint"
         self.sessions = KeyedTable(spark, f"{self.folder}/sessions", schema, ["account_id", "started_at"])
         self.drives = AppendLog(spark, f"{self.folder}/drives", schemas.DRIVES)

@@ -10,6 +10,7 @@ from lapledger.league.roster import account_teams
 from lapledger.league.scoring import member_entries, score_entries
 from lapledger.league.standings import fill_standings, standings_grid
 from lapledger.operators.joins import skew_join
+from lapledger.operators.salting import join_static
 from lapledger.plans.league import League
 from lapledger.storage.folders import checkpoint, materialize
 from lapledger.storage.versioned import KeyedTable
@@ -23,10 +24,11 @@ class LiveStandings(MergedTable):
     never regain any except by a new record of its own, and so only the rows with points are kept.
     """
 
+    name = "live_standings"
     SCORER = "map_id string, player_id string, record_time bigint, campaign string, username string, points bigint"
 
-    def __init__(self, league: League, folder: str | None = None):
-        super().__init__(league.spark, folder)
+    def __init__(self, league: League, out: str | None = None):
+        super().__init__(league.spark, out)
         self.league = league
         self.grid = standings_grid(league.catalog, league.roster)
         self.scorers = KeyedTable(self.spark, f"{self.folder}/scorers", self.SCORER, ["map_id"])
@@ -49,14 +51,16 @@ class LiveStandings(MergedTable):
 class TeamActivity(LiveTable):
     """Each team's drives in weeks that start at every UTC midnight."""
 
-    def __init__(self, roster: DataFrame, folder: str | None = None):
-        super().__init__(roster.sparkSession, folder)
+    name = "team_activity"
+
+    def __init__(self, roster: DataFrame, out: str | None = None):
+        super().__init__(roster.sparkSession, out)
         self.teams = materialize(account_teams(roster))
         schema = "window_start timestamp, team string, drives bigint, last_drive timestamp"
         self.weeks = KeyedTable(self.spark, f"{self.folder}/weeks", schema, ["window_start", "team"])
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
-        drives = valid_records(records).select(DRIVE_KEY).distinct().join(self.teams, "account_id")
+        drives = join_static(valid_records(records).select(DRIVE_KEY).distinct(), self.teams, "account_id")
         weeks = drives.groupBy(F.window("driven_at", "7 days", "1 day"), "team").agg(
             F.count("*").alias("drives"), F.max("driven_at").alias("last_drive")
         )

@@ -74,7 +74,7 @@ def golden_league() -> dict[str, list[tuple]]:
     players = {"ann": "p1", "bob": "p2", "cy": "p3", "dee": "p4", "eve": "p5"}
     names = ["Spring - 01", "Spring - 06", "Spring - 25", "Summer - 11", "Training - 05"]
     times = {
-        "m1": [("p1", 45100, 4), ("p3", 45900, 4), ("p2", 46000, 3), ("p4", 47500, 2), ("p5", 50000, 1), ("p9", 900, 4)],
+        "m1": [("p1", 45100, 4), ("p3", 45900, 4), ("p2", 46000, 3), ("p4", 47500, 2), ("p5", 50000, 1), ("p9", 9, 4)],
         "m2": [("p2", 30999, 4), ("p4", 31000, 3)],
         "m5": [("p3", 10000, 4), ("p1", 11200, 3), ("p2", 11800, 3), ("p4", 12000, 2)],
         "m6": [("p4", 60500, 0)],
@@ -157,6 +157,9 @@ def _messy_response(draw: random.Random, records: list[tuple]) -> tuple:
         entries = [draw.choice([{"mapUid": uid()}, {"mapUid": uid()}, {}, None, 5]) for _ in range(draw.randint(0, 4))]
         return {"name": draw.choice(MAP_NAMES), "playlist": draw.choice([entries, entries, entries, None, "none"])}
 
+    def club():
+        return {"campaignId": draw.choice([3918, "7", None]), "campaign": campaign()}
+
     def record_or_junk():
         entry = record_entry(draw.choice([_messy_record(draw), draw.choice(records)]))
         junk = [{"medal": "3"}, {"medal": 2.0}, {"medal": True}, {"recordScore": {"time": 2**63}}, {"recordScore": 7}]
@@ -169,7 +172,7 @@ def _messy_response(draw: random.Random, records: list[tuple]) -> tuple:
         [
             *[("records", None, record_or_junk)] * 3,
             ("official", "campaignList", campaign),
-            ("club", "clubCampaignList", lambda: {"campaignId": draw.choice([3918, "7", None]), "campaign": campaign()}),
+            ("club", "clubCampaignList", club),
             ("details", "mapList", map_entry),
             ("favorites", "mapList", map_entry),
             ("trophies", "mapList", map_entry),
@@ -195,7 +198,8 @@ def messy_league(seed: int) -> dict[str, list[tuple]]:
 
     def lookup_body():
         body = json.dumps({name: draw.choice([*ACCOUNTS, None]) for name in draw.sample([*USERNAMES, ""], 9)})
-        return draw.choice([body] * 12 + [body[:-1] + ', "user0": "p0", "user0": "p3"}', body[:-1], body + "x", "[]", None])
+        repeated_name = body[:-1] + ', "user0": "p0", "user0": "p3"}'
+        return draw.choice([body] * 12 + [repeated_name, body[:-1], body + "x", "[]", None])
 
     records = [_messy_record(draw) for _ in range(450)]
     refetched = [(*row[:4], draw.randint(0, 4), row[5] + timedelta(draw.randint(0, 9))) for row in records[:60]]

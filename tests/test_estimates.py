@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from lapledger.reports import estimates
+from lapledger.reports.outlook import bootstrap_ranks
 from lapledger.reports.what_if import balanced_teams
 from tests.compare import assert_same, rows, run_sql
 from tests.leagues import golden_league, record, write_league
@@ -37,7 +38,8 @@ def sorted_times(data_dir):
 def test_campaign_reach(spark, data_dir):
     exact = """-- uses: dated_drives, map_catalog
         SELECT campaign, coalesce(strftime(drive_month, '%Y-%m'), 'all') AS period, count(DISTINCT account_id) AS n
-        FROM dated_drives JOIN map_catalog USING (map_id) WHERE campaign <> '' GROUP BY campaign, ROLLUP (drive_month)"""
+        FROM dated_drives JOIN map_catalog USING (map_id)
+        WHERE campaign <> '' GROUP BY campaign, ROLLUP (drive_month)"""
     expected = {(row["campaign"], row["period"]): row["n"] for row in run_sql(data_dir, exact).to_pylist()}
     found = rows(estimates.approx_campaign_reach(spark, data_dir))
     assert len(found) == len(expected)
@@ -85,3 +87,18 @@ def test_balanced_teams(request, spark, league):
     assert sum(map(len, teams)) == len(players)
     assert max(map(len, teams)) - min(map(len, teams)) <= 1
     assert max(map(sum, teams)) - min(map(sum, teams)) <= players[-1][0]
+
+
+def test_rank_odds_tell_a_close_race_from_a_lost_one(spark):
+    results = [(f"m{n}", "red" if n % 2 else "blue", 3) for n in range(800)]
+    results += [(f"m{n}", "green", 1) for n in range(400)] + [("m1", None, 3), ("m1", "grey", 0)]
+    scored = spark.createDataFrame(results, "map_id string, team string, points long")
+    odds = {row.team: row for row in bootstrap_ranks(scored).collect()}
+    assert odds.keys() == {"red", "blue", "green"}
+    assert (odds["green"].best_rank, odds["green"].worst_rank, odds["green"].title_chance) == (3, 3, 0)
+    # 400 maps of 3 points have a standard deviation of 60, and nine draws in ten lie within 1.645 of those.
+    for team in (odds["red"], odds["blue"]):
+        assert (team.points, team.best_rank, team.worst_rank) == (1200, 1, 2)
+        assert (team.low_points, team.high_points) == pytest.approx((1101, 1299), abs=25)
+        assert team.title_chance == pytest.approx(0.5, abs=0.1)
+    assert rows(bootstrap_ranks(scored.repartition(3))) == sorted(map(tuple, odds.values()))

@@ -91,7 +91,8 @@ def test_ties_are_by_whole_second(spark):
     members = [(f"user{seat}", f"p{seat}", "red") for seat in range(5)]
     records, catalog, _ = scored(spark, times, [("Cup", name, name) for name in cases], members)
     summary = summarize_catalog(records, catalog)
-    assert rows(summary, "map_name", "points_str", "gap", "untied") == [(name, *case[1:]) for name, case in cases.items()]
+    expected = [(name, *case[1:]) for name, case in cases.items()]
+    assert rows(summary, "map_name", "points_str", "gap", "untied") == expected
 
 
 def test_maps_that_share_a_name_merge_in_the_summary(spark):
@@ -118,7 +119,8 @@ def test_a_player_without_a_team_takes_points_but_credits_nobody(spark):
 def test_teams_attach_by_name_and_the_latest_lookup_decides(spark):
     team_list = spark.createDataFrame([("ann", "red"), ("bob", "blue"), ("cy", "")], INPUT_SCHEMAS["team_list"])
     bodies = ['{"cy": "old", "\\u0061nn": "p1"}', '{"cy": "p3", "ann": null}', '{"bob": "p2", "ann": "cut']
-    lookups = spark.createDataFrame([(n, JUNE, body) for n, body in enumerate(bodies)], INPUT_SCHEMAS["account_lookups"])
+    answers = [(number, JUNE, body) for number, body in enumerate(bodies)]
+    lookups = spark.createDataFrame(answers, INPUT_SCHEMAS["account_lookups"])
     assert rows(build_roster(team_list, lookups)) == [("ann", "p1", "red"), ("cy", "p3", None)]
 
 

@@ -74,7 +74,7 @@ def test_a_long_leaderboard_is_crossed_in_few_iterations(spark, monkeypatch):
 
 
 def test_skill_and_difficulty(spark, messy):
-    bests = [(*pair, math.log(time)) for *pair, time in fetch(messy, "personal_bests", "map_id, account_id, record_time")]
+    bests = fetch(messy, "personal_bests", "map_id, account_id, ln(record_time)")
     skill = defaultdict(float)
     for _ in range(10):
         by_map = grouped((map_id, y - skill[account]) for map_id, account, y in bests)
@@ -138,13 +138,14 @@ def assert_all_matches_found(found, visits):
 
 
 def test_similar_players_misses_no_match(spark, season):
-    assert_all_matches_found(rows(similar_players(spark, season)), fetch(season, "personal_bests", "account_id, map_id"))
+    visits = fetch(season, "personal_bests", "account_id, map_id")
+    assert_all_matches_found(rows(similar_players(spark, season)), visits)
 
 
 def test_later_waves_find_the_matches_of_accounts_in_a_crowd(spark):
     draw = random.Random(3)
     visits = [(f"twin{number}", f"m{track}") for number in range(60) for track in range(12)]
-    visits += [(f"p{number}", f"m{track}") for number in range(60) for track in draw.sample(range(20), draw.randint(9, 13))]
+    visits += [(f"p{n}", f"m{track}") for n in range(60) for track in draw.sample(range(20), draw.randint(9, 13))]
     table = spark.createDataFrame(visits, "account_id string, map_id string")
     assert_all_matches_found(rows(similar_accounts(table, first_wave=2)), visits)
 
@@ -153,7 +154,8 @@ def test_later_waves_find_the_matches_of_accounts_in_a_crowd(spark):
 def test_recommendations_are_new_and_beat_popularity(request, spark, league):
     data_dir = request.getfixturevalue(league)
     drives = sorted(fetch(data_dir, "drive_history", "driven_at, map_id, account_id"))
-    known = {account: list(dict.fromkeys(maps)) for account, maps in grouped((row[2], row[1]) for row in drives).items()}
+    driven = grouped((account, map_id) for _, map_id, account in drives)
+    known = {account: list(dict.fromkeys(maps)) for account, maps in driven.items()}
     hidden = {account: maps.pop() for account, maps in known.items() if len(maps) >= 5}
     players = Counter(map_id for maps in known.values() for map_id in maps)
     chart = sorted(players, key=lambda map_id: (-players[map_id], map_id))
@@ -192,7 +194,8 @@ def test_predicted_times_beat_the_median(request, spark, league):
 def test_return_forecast(spark, season):
     found = predict_player_return(spark, season)
     cases = f"""-- uses: drive_history
-        SELECT account_id, bool_or({HORIZON}) AS returned FROM drive_history GROUP BY ALL HAVING min(driven_at) < {CUT}"""
+        SELECT account_id, bool_or({HORIZON}) AS returned
+        FROM drive_history GROUP BY ALL HAVING min(driven_at) < {CUT}"""
     assert_same(found.drop("probability"), run_sql(season, cases))
     outcomes, scores = zip(*rows(found, "returned", "probability"), strict=True)
     assert area_under_curve(outcomes, scores) > 0.8

@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 from fractions import Fraction
 
 import pytest
@@ -11,7 +12,7 @@ from lapledger.operators.graph import connected_components, page_rank, shortest_
 from lapledger.operators.joins import for_each_label, skew_join
 from lapledger.operators.ordering import Running, as_of, number_rows, number_within, over_earlier_rows, top_k
 from lapledger.operators.ranks import quantiles, with_rank
-from lapledger.operators.salting import crowded_keys, prepartitioned
+from lapledger.operators.salting import crowded_keys, join_static, prepartitioned
 from tests.compare import rows
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
@@ -99,7 +100,7 @@ def test_skew_join_matches_null_keys(table):
 @pytest.mark.parametrize("max_inline", [100, 2])
 def test_padding_is_the_same_inline_and_by_tiles(spark, table, max_inline):
     grid = for_each_label(spark.range(5), table.select("key"), max_inline)
-    assert sorted(rows(grid), key=repr) == sorted({(number, key) for number in range(5) for _, key, _ in DATA}, key=repr)
+    assert Counter(rows(grid)) == Counter({(number, key) for number in range(5) for _, key, _ in DATA})
 
 
 def test_a_crowded_key_is_salted_over_several_partitions(table):
@@ -112,11 +113,19 @@ def test_a_crowded_key_is_salted_over_several_partitions(table):
         assert joined.where("key = 'hot'").select(F.spark_partition_id()).distinct().count() > 1
 
 
+@pytest.mark.parametrize("max_broadcast", [100, 1])
+def test_static_join_is_the_same_broadcast_and_salted(table, max_broadcast):
+    joined = join_static(table, table.groupBy("key").count(), "key", max_broadcast)
+    expected = [(serial, len(values_of(key))) for serial, key, _ in DATA if key is not None]
+    assert rows(joined, "serial", "count") == expected
+    assert largest_partition(joined) < len(values_of("hot"))
+
+
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     chain = random.Random(1).sample(range(100, 250), 150)
     edges = [*zip(chain, chain[1:], strict=False), *((9, leaf) for leaf in range(3, 9)), (1, 2), (2, 1), (50, 50)]
     found = connected_components(spark.createDataFrame(edges, "source int, target int"))
-    assert rows(found) == [(1, 1), (2, 1), *((node, 3) for node in range(3, 10)), *((node, 100) for node in sorted(chain))]
+    assert rows(found) == [(node, min(group)) for group in ([1, 2], range(3, 10), sorted(chain)) for node in group]
 
 
 def test_a_later_shorter_path_replaces_an_earlier_longer_one(spark):

@@ -78,7 +78,7 @@ def test_long_rows_are_quarantined_whole_or_fail_a_strict_publish(spark, tmp_pat
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_exported_files_hold_the_leaderboards_in_name_order(spark, small_season, tmp_path):
     exported = leaderboard_export(spark, small_season, out=str(tmp_path))
-    files = sorted(tmp_path.glob("*.csv"))
+    files = sorted(tmp_path.glob("leaderboards/*.csv"))
     lines = [int(row["line_no"]) for file in files for row in csv.DictReader(file.read_text().splitlines())]
     assert len(files) > 1
     assert lines == list(range(1, exported.count() + 1))

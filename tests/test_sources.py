@@ -33,9 +33,10 @@ def raw_golden(tmp_path):
         return {"mapList": [dict(zip(("uid", "mapId", "name", "author"), row, strict=False)) for row in maps]}
 
     records = [record_entry(row) for row in league["race_records"]]
-    clubs = [{"campaignId": number, "campaign": campaign(*club.values())} for _, number, club in league["club_campaigns"]]
+    clubs = [{"campaignId": key, "campaign": campaign(*club.values())} for _, key, club in league["club_campaigns"]]
     officials = [{"campaignList": [campaign(*row[1:])]} for row in league["official_campaigns"]]
-    (tmp_path / "team_list.csv").write_bytes("".join(f"{name},{team}\r\n" for name, team in league["team_list"]).encode())
+    lines = (f"{name},{team}\r\n" for name, team in league["team_list"])
+    (tmp_path / "team_list.csv").write_bytes("".join(lines).encode())
     write_pages(tmp_path / "account_lookups.json", {"ann": "outdated"}, league["account_lookups"][0][2])
     write_pages(tmp_path / "race_records.json", records[:5], [], records[5:])
     write_pages(tmp_path / "official_campaigns.json", *officials)
@@ -71,7 +72,7 @@ def test_landed_responses_load_from_a_folder_of_files(spark, tmp_path):
     write_pages(tmp_path / "landed_responses.json" / "records", [good, good | {"medal": "gold"}], "[{")
     loaded = load_record_responses(spark, str(tmp_path), out=str(tmp_path / "out"))
     assert rows(loaded, "response_id", "entry_pos", "verdict") == [(1, 0, "valid"), (1, 1, "missing_medal")]
-    quarantine = spark.read.parquet(str(tmp_path / "out" / "status=quarantined"))
+    quarantine = spark.read.parquet(str(tmp_path / "out" / "landed_records" / "status=quarantined"))
     assert rows(quarantine, "response_id", "verdict") == [(1, "missing_medal"), (2, "bad_json")]
     assert rows(quarantine.where("response_id = 2"), "raw_text") == [("[{",)]
 
@@ -79,19 +80,21 @@ def test_landed_responses_load_from_a_folder_of_files(spark, tmp_path):
 def test_valid_records_are_stored_typed(spark, messy, tmp_path):
     record_validation(spark, messy, out=str(tmp_path))
     expected = run_sql(messy, "-- uses: valid_records\nSELECT * FROM valid_records")
-    assert_same(spark.read.parquet(str(tmp_path / "status=accepted")).select(expected.column_names), expected)
+    accepted = spark.read.parquet(str(tmp_path / "validated_records" / "status=accepted"))
+    assert_same(accepted.select(expected.column_names), expected)
 
 
 def test_failed_responses_are_quarantined_with_their_bodies(spark, messy, tmp_path):
     response_validation(spark, messy, out=str(tmp_path))
     failed = "-- uses: judged_responses\nSELECT response_id, body FROM judged_responses WHERE verdict <> 'ok'"
-    quarantine = spark.read.parquet(str(tmp_path / "status=quarantined"))
+    quarantine = spark.read.parquet(str(tmp_path / "judged_responses" / "status=quarantined"))
     assert_same(quarantine.select("response_id", "body"), run_sql(messy, failed))
 
 
 def test_only_one_well_formed_value_is_json(spark):
     good = ["[]", " {} \n", "null", "1e5", '"text"', '{"a": 1, "a": 2}', '[{"a": [null, "]"]}]']
-    bad = [None, "", " ", "[1,]", "[1]]", "[1] x", "1, 2", "{}{}", "{'a': 1}", "[NaN]", "[01]", '["a\nb"]', '"open', "[[1]"]
+    bad = [None, "", " ", "[1,]", "[1]]", "[1] x", "1, 2", "{}{}", "{'a': 1}", "[NaN]"]
+    bad += ["[01]", '["a\nb"]', '"open', "[[1]"]
     texts = spark.createDataFrame([(text,) for text in good + bad], "text string")
     assert {row.text: row.ok for row in texts.withColumn("ok", is_json(texts.text)).collect()} == {
         text: text in good for text in good + bad

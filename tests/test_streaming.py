@@ -2,7 +2,7 @@
 
 import random
 from concurrent.futures import ThreadPoolExecutor
-from datetime import UTC, datetime, timedelta
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -137,6 +137,6 @@ def test_a_run_that_spans_two_batches_is_announced_once(spark, tmp_path):
 
 def test_a_closed_day_keeps_its_figures_when_an_old_fetch_turns_up(spark, tmp_path):
     live = DailyClosing(spark)
-    deliver(live, tmp_path, "first", [record("a", "p1", 1), record("a", "p1", 1, driven=datetime(2024, 7, 1, tzinfo=UTC))])
+    deliver(live, tmp_path, "first", [record("a", "p1", 1), record("a", "p1", 1, driven=JUNE + timedelta(30))])
     deliver(live, tmp_path, "stray", [record("a", "p2", 1)])
     assert rows(live.read())[0] == (JUNE.date(), 1, 1, 1)

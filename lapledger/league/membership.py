@@ -29,7 +29,7 @@ def team_timeline(team_list: DataFrame, edits: DataFrame) -> DataFrame:
 
 def membership_spells(timeline: DataFrame) -> DataFrame:
     """One row per unbroken spell of a name in a team, from `valid_from` up to `valid_to`; null bounds are open."""
-    steps = over_earlier_rows(timeline, ["username"], ["instant"], previous=Running.max(F.struct("instant", "teams")))
+    steps = over_earlier_rows(timeline, ["username"], ["instant"], previous=Running.max("struct(instant, teams)"))
     joined = "array_except(teams, coalesce(previous.teams, array()))"
     left = "array_except(previous.teams, teams)"
     moves = steps.selectExpr("username", "instant", f"stack(2, {joined}, 1, {left}, 0) AS (moved, joins)").selectExpr(

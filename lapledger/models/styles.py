@@ -1,71 +1,48 @@
 """Driving styles of maps, learned from who is unusually fast or slow on them.
 
-The vectors are the leading singular vectors of the table of accounts by maps, found by subspace iteration. Each
-step is a join and a sum, so a crowded map or a busy account is split like any other key.
+An account's edge on a map is modelled as the product of the account's taste and the map's style, and fitted by
+alternating least squares. MLlib's version gathers all ratings of one item in one task. Here the normal equations
+are plain sums, so a crowded map or a busy account is split like any other key.
 """
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapledger.models.pace import PaceModel
-from lapledger.operators.joins import skew_join
+from lapledger.models.pace import PLAUSIBLE_DEVIATION, PaceModel
+from lapledger.operators.regression import ridge_per_group
 from lapledger.operators.salting import prepartitioned
 from lapledger.plans.league import League
 from lapledger.storage.folders import checkpoint
 
-# No time counts as more than about 10% off what was expected.
-MAX_EDGE = 0.1
-# Added to the number of bests when weighting, so that maps and accounts with very few do not dominate.
-DEGREE_PADDING = 10
+# Edges are counted in steps of 4% of the expected time, and none counts as more than two and a half of those.
+USUAL_EDGE = 0.04
+MAX_EDGES = 2.5
+PENALTY = 6.0
 
 
 def unexpected_edges(times: DataFrame) -> DataFrame:
-    """How much faster each best is than its map and account let expect, weighted down where either has many bests."""
-    accounts = times.groupBy("account_id").agg(F.count("*").alias("account_bests"))
-    edge = f"greatest(least(ln(predicted_time / record_time), {MAX_EDGE}), -{MAX_EDGE})"
-    degrees = f"(map_bests + {DEGREE_PADDING}D) * (account_bests + {DEGREE_PADDING})"
-    expected = skew_join(PaceModel(times).predict(times), accounts, "account_id")
-    return expected.selectExpr("map_id", "account_id", f"{edge} / sqrt({degrees}) AS edge")
-
-
-def _on_principal_axes(vectors: DataFrame, axes: list[str], equalize: bool) -> DataFrame:
-    """The vectors turned onto uncorrelated axes, strongest first. Only the axes' inner products leave the cluster.
-
-    `equalize` scales all axes to the same length, so that the next iteration does not lose the weaker ones.
-    """
-    products = vectors.selectExpr(*(f"coalesce(sum({a} * {b}), 0)" for i, a in enumerate(axes) for b in axes[: i + 1]))
-    gram = np.zeros((len(axes), len(axes)))
-    gram[np.tril_indices(len(axes))] = products.first()
-    strengths, directions = np.linalg.eigh(gram)
-    if equalize:
-        directions /= np.sqrt(np.where(strengths > strengths[-1] * 1e-12, strengths, np.inf))
-    turned = {
-        axis: F.expr(" + ".join(f"{old} * {weight:.17e}" for old, weight in zip(axes, direction, strict=True)))
-        for axis, direction in zip(axes, directions.T[::-1], strict=True)
-    }
-    return vectors.withColumns(turned)
+    """How much faster each best is than its map and its account let expect. An implausible time has no edge."""
+    gains = PaceModel(times).predict(times).withColumn("gain", F.expr("ln(predicted_time / record_time)"))
+    edge = f"greatest(least(gain / {USUAL_EDGE}, {MAX_EDGES}), -{MAX_EDGES})"
+    return gains.selectExpr("map_id", "account_id", f"if(abs(gain) > {PLAUSIBLE_DEVIATION}, 0, {edge}) AS edge")
 
 
 def style_vectors(times: DataFrame, dimensions: int = 6, iterations: int = 6) -> DataFrame:
     """Per map, its `players` and a `style` of length 1, or all zeros if its times hold no surprise."""
     axes = [f"axis_{index}" for index in range(dimensions)]
-    projections = [F.expr(f"sum(edge * {axis}) AS {axis}") for axis in axes]
     edges = checkpoint(unexpected_edges(checkpoint(times)))
-    players = F.count("*").alias("players")
-    maps = edges.groupBy("map_id").agg(players)
+    maps = edges.groupBy("map_id").agg(F.count("*").alias("size"))
     maps = maps.withColumns({axis: F.expr(f"hash(map_id, '{axis}') / pow(2, 31)") for axis in axes})
     with (
         prepartitioned(edges, "map_id", salt_by="account_id") as with_map,
         prepartitioned(edges, "account_id", salt_by="map_id") as with_account,
     ):
-        for remaining in reversed(range(iterations)):
-            tastes = with_map(maps).groupBy("account_id").agg(*projections)
-            maps = checkpoint(with_account(tastes).groupBy("map_id").agg(players, *projections))
-            maps = _on_principal_axes(maps, axes, equalize=remaining > 0)
-    length = f"sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)})"
+        for _ in range(iterations):
+            tastes = ridge_per_group(with_map(maps), "account_id", axes, "edge", PENALTY)
+            maps = checkpoint(ridge_per_group(with_account(tastes), "map_id", axes, "edge", PENALTY))
+    length = F.sqrt(F.expr(" + ".join(f"{axis} * {axis}" for axis in axes)))
     unit = ", ".join(f"coalesce(try_divide({axis}, length), 0)" for axis in axes)
-    return maps.withColumn("length", F.expr(length)).selectExpr("map_id", "players", f"array({unit}) AS style")
+    return maps.withColumn("length", length).selectExpr("map_id", "size AS players", f"array({unit}) AS style")
 
 
 def maps_like(styles: DataFrame, map_id: str, count: int = 10) -> DataFrame:

@@ -22,7 +22,7 @@ def skew_join(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how:
     Null keys match each other. The result has the key columns of `facts`.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    route = f"hash({', '.join(f'`{key}`' for key in keys)})"
+    route = f"hash(`{'`, `'.join(keys)}`)"
     renamed = (f"`{name}` AS `_lookup_{name}`" if name in keys else f"`{name}`" for name in lookup.columns)
     same_key = " AND ".join(["_route = _lookup_route", *(f"`{key}` <=> `_lookup_{key}`" for key in keys)])
     joined = facts.selectExpr("*", f"{route} AS _route").join(

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lapledger.operators.joins import skew_join
@@ -22,26 +22,26 @@ def top_k(rows: DataFrame, keys: Sequence[str], order: Order, k: int, position:
 
 
 class Running(NamedTuple):
-    """An aggregate that can be continued from one slice of a group to the next."""
+    """An aggregate that can take its own result as a value, and so be continued from one slice to the next."""
 
-    value: Column | str
-    aggregate: Callable[[Column | str], Column]
-    combine: Callable[[Column, Column], Column]
+    value: Column
+    aggregate: Callable[[str], Column]
+    if_none: int | None = None
 
     @classmethod
-    def sum(cls, value: Column | str) -> "Running":
-        """The sum of the earlier values; 0 if there are none."""
-        return cls(value, F.sum, lambda left, right: F.coalesce(left, F.lit(0)) + F.coalesce(right, F.lit(0)))
+    def sum(cls, value: str) -> "Running":
+        """The sum of an expression over the earlier rows; 0 if there are none."""
+        return cls(F.expr(value), F.sum, 0)
 
     @classmethod
-    def min(cls, value: Column | str) -> "Running":
-        """The least earlier value; null if there is none."""
-        return cls(value, F.min, F.least)
+    def min(cls, value: str) -> "Running":
+        """The least value of an expression in the earlier rows; null if there is none."""
+        return cls(F.expr(value), F.min)
 
     @classmethod
-    def max(cls, value: Column | str) -> "Running":
-        """The greatest earlier value; null if there is none."""
-        return cls(value, F.max, F.greatest)
+    def max(cls, value: str) -> "Running":
+        """The greatest value of an expression in the earlier rows; null if there is none."""
+        return cls(F.expr(value), F.max)
 
 
 def over_earlier_rows(
@@ -49,29 +49,31 @@ def over_earlier_rows(
 ) -> DataFrame:
     """Add aggregates over the rows that come before each row in its group.
 
-    Groups are cut into consecutive slices. Each slice is scanned by itself and continues from the totals of the
-    slices before it, so only one row per slice ever meets the rest of its group. `slice_by` must not fall as
-    `order` rises. Without it, Spark's range partitioner picks slices of even size from the data.
+    Groups are cut into consecutive slices. Each slice is scanned by itself, behind one extra row that holds the
+    totals of the slices before it, so only one row per slice ever meets the rest of its group. `slice_by` must not
+    fall as `order` rises. Without it, Spark's range partitioner picks slices of even size from the data.
     """
     if slice_by is None:
         sliced = checkpoint(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
     else:
         sliced = rows.withColumn("_slice", slice_by)
-    slice_keys = [*keys, "_slice"]
-    earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    earlier_rows = Window.partitionBy(*slice_keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    carries = {f"_carried_{name}": running for name, running in columns.items()}
+    sliced = sliced.withColumns({name: running.value for name, running in columns.items()} | {"_is_row": F.lit(True)})
+
+    def so_far(window: WindowSpec) -> dict[str, Column]:
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        return {name: running.aggregate(name).over(earlier) for name, running in columns.items()}
 
     carried = (
-        sliced.groupBy(slice_keys)
-        .agg(*(running.aggregate(running.value).alias(carry) for carry, running in carries.items()))
-        .withColumns({carry: running.aggregate(carry).over(earlier_slices) for carry, running in carries.items()})
+        sliced.groupBy(*keys, "_slice")
+        .agg(*(running.aggregate(name).alias(name) for name, running in columns.items()))
+        .withColumns(so_far(Window.partitionBy(*keys).orderBy("_slice")) | {"_is_row": F.lit(False)})
+        .dropna("all", subset=list(columns))
+    )
+    scanned = sliced.unionByName(carried, allowMissingColumns=True).withColumns(
+        so_far(Window.partitionBy(*keys, "_slice").orderBy("_is_row", *order))
     )
-    continued = {
-        name: running.combine(F.col(f"_carried_{name}"), running.aggregate(running.value).over(earlier_rows))
-        for name, running in columns.items()
-    }
-    return skew_join(sliced, carried, slice_keys).withColumns(continued).drop("_slice", *carries)
+    filled = {name: F.coalesce(name, F.lit(running.if_none)) for name, running in columns.items()}
+    return scanned.where("_is_row").withColumns(filled).drop("_slice", "_is_row")
 
 
 def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:

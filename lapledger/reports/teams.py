@@ -85,26 +85,25 @@ def count_duels(entries: DataFrame) -> DataFrame:
     """Wins, draws and losses of every team against every other, over all pairs of their entries on shared maps.
 
     No pair of players is formed. Entries are counted per map, team and second, and each count is multiplied by
-    how many of the opponent's entries are faster, level or slower.
+    how many of the opponent's entries are slower or level. A team's losses are its opponent's wins.
     """
     cells = entries.groupBy("map_id", "team", whole_second().alias("second")).agg(F.count("*").alias("size"))
-    opponents = cells.groupBy("map_id", F.col("team").alias("opponent")).agg(F.sum("size").alias("opponent_size"))
     theirs = F.expr("sum(if(team = opponent, size, 0))")
-    by_second = Window.partitionBy("map_id", "opponent").orderBy("second")
-    facing = skew_join(cells, opponents, "map_id").withColumns(
-        {"level": theirs.over(by_second.rangeBetween(0, 0)), "not_slower": theirs.over(by_second)}
-    )
+    not_faster = Window.partitionBy("map_id", "opponent").orderBy(F.desc("second"))
+    slower = not_faster.rangeBetween(Window.unboundedPreceding, -1)
     per_map = (
-        facing.where("team <> opponent")
+        cells.withColumn("teams", F.expr("collect_set(team) OVER (PARTITION BY map_id)"))
+        .selectExpr(*cells.columns, "explode(teams) AS opponent")
+        .withColumns({"not_faster": theirs.over(not_faster), "slower": F.coalesce(theirs.over(slower), F.lit(0))})
+        .where("team <> opponent")
         .groupBy("map_id", "team", "opponent")
-        .agg(
-            F.expr("sum(size * (opponent_size - not_slower)) AS wins"),
-            F.expr("sum(size * level) AS draws"),
-            F.expr("sum(size * (not_slower - level)) AS losses"),
-        )
+        .agg(F.expr("sum(size * slower) AS wins"), F.expr("sum(size * (not_faster - slower)) AS draws"))
+    )
+    pairs = per_map.groupBy("team", "opponent").agg(
+        F.count("*").alias("maps"), F.sum("wins").alias("wins"), F.sum("draws").alias("draws")
     )
-    sums = (F.sum(outcome).alias(outcome) for outcome in ("wins", "draws", "losses"))
-    return per_map.groupBy("team", "opponent").agg(F.count("*").alias("maps"), *sums)
+    decided = "sum(wins) OVER (PARTITION BY least(team, opponent), greatest(team, opponent))"
+    return pairs.withColumn("losses", F.expr(f"{decided} - wins"))
 
 
 def monthly_standings(

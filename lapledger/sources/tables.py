@@ -18,7 +18,7 @@ RAW_FORMS = {
 
 # A lone small file is scanned by one or two tasks. Tables that are costly to parse are then dealt to all cores
 # in runs of this many rows; larger inputs have splits enough and are left alone.
-SPREAD_RUNS = {"race_records": 256, "landed_responses": 8}
+SPREAD_RUNS = {"race_records": 256, "landed_responses": 8, "account_lookups": 8}
 SPREAD_BELOW_BYTES = 16 << 20
 
 

@@ -34,7 +34,7 @@ def first_weeks(transfers: DataFrame, drives: DataFrame) -> DataFrame:
         timeline,
         ["account_id"],
         [F.desc("instant"), F.asc_nulls_first("edit_id")],
-        from_here=Running.sum(F.expr("int(driven_at IS NOT NULL)")),
+        from_here=Running.sum("int(driven_at IS NOT NULL)"),
         nearest=Running.min("driven_at"),
     )
     weeks = (

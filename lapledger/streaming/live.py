@@ -20,6 +20,7 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 # The column by which each input's rows arrive.
 ARRIVAL_TIMES = {"race_records": "fetched_at", "landed_responses": "fetched_at", "team_edits": "edited_at"}

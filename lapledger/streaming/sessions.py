@@ -75,7 +75,7 @@ class PlaySessions(MergedTable):
     def _count(sessions: DataFrame, drives: DataFrame) -> DataFrame:
         """Add the sessions' distinct drives and maps. The log repeats a drive that came in several batches."""
         slots = sessions.withColumn("slot", F.explode(F.sequence(_slot("started_at"), _slot("ended_at"))))
-        members = drives.distinct().withColumn("slot", _slot("driven_at")).join(slots, ["account_id", "slot"])
+        members = drives.withColumn("slot", _slot("driven_at")).join(slots, ["account_id", "slot"]).distinct()
         return members.groupBy(sessions.columns).agg(
             F.count("*").alias("drives"), F.count_distinct("map_id").alias("maps")
         )

@@ -5,6 +5,7 @@ import random
 from collections import Counter
 from fractions import Fraction
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from lapledger.operators.graph import connected_components, page_rank, shortest_
 from lapledger.operators.joins import for_each_label, skew_join
 from lapledger.operators.ordering import Running, as_of, number_rows, number_within, over_earlier_rows, top_k
 from lapledger.operators.ranks import quantiles, with_rank
+from lapledger.operators.regression import ridge_per_group
 from lapledger.operators.salting import crowded_keys, join_static, prepartitioned
 from tests.compare import rows
 
@@ -121,6 +123,18 @@ def test_static_join_is_the_same_broadcast_and_salted(table, max_broadcast):
     assert largest_partition(joined) < len(values_of("hot"))
 
 
+def test_ridge_coefficients_equal_those_of_a_direct_solve(spark):
+    samples = {key: np.random.default_rng(size).normal(size=(size, 4)) for key, size in (("hot", 90), ("lone", 1))}
+    samples["flat"] = np.zeros((5, 4))
+    data = [(key, *sample) for key, matrix in samples.items() for sample in matrix.tolist()]
+    table = spark.createDataFrame(data, "key string, a double, b double, c double, y double")
+    for key, size, *coefficients in rows(ridge_per_group(table, "key", ["a", "b", "c"], "y", penalty=0.5)):
+        x, y = samples[key][:, :3], samples.pop(key)[:, 3]
+        assert size == len(y)
+        assert coefficients == pytest.approx(np.linalg.solve(x.T @ x + 0.5 * np.eye(3), x.T @ y))
+    assert not samples
+
+
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     chain = random.Random(1).sample(range(100, 250), 150)
     edges = [*zip(chain, chain[1:], strict=False), *((9, leaf) for leaf in range(3, 9)), (1, 2), (2, 1), (50, 50)]

@@ -101,7 +101,7 @@ def test_refresh_command_fails_when_the_database_cannot_be_reached(command, gold
 def test_run_and_list_commands(spark, command, golden, tmp_path, capsys):
     assert command("list") == 0
     assert "campaign_stats" in capsys.readouterr().out
-    assert command("run", "player_data", golden, "--out", tmp_path / "store", "--save", tmp_path / "result") == 0
+    assert command("run", "player_data", golden, "--out", tmp_path, "--save", tmp_path / "result") == 0
     assert spark.read.parquet(str(tmp_path / "result")).count() == 5
     assert list((tmp_path / "store" / "roster").glob("*.csv"))
     with pytest.raises(SystemExit, match="no query"):

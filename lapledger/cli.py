@@ -77,8 +77,7 @@ def _run(arguments: argparse.Namespace) -> int:
 
 
 def _list(_: argparse.Namespace) -> int:
-    for name, query in find_queries().items():
-        print(f"{name:28}{inspect.getdoc(query).splitlines()[0]}")
+    print("".join(f"{name:28}{query.__doc__.splitlines()[0]}\n" for name, query in find_queries().items()), end="")
     return 0
 
 

@@ -1,18 +1,18 @@
 """How long maps take and how fast players are: a time is modelled as a map's factor times an account's."""
 
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger.functions.instants import in_utc
+from lapledger.league.season import HOLDOUT_START
 from lapledger.operators.joins import skew_join
 from lapledger.operators.ranks import MEDIAN, quantiles
 from lapledger.operators.salting import prepartitioned
 from lapledger.plans.league import League
 from lapledger.storage.folders import checkpoint
 
-HOLDOUT_START = datetime(2024, 11, 1, tzinfo=UTC)
 # Times further than this from their map's median, in natural logarithms, are crashes or cheats and teach nothing.
 PLAUSIBLE_DEVIATION = 0.4
 CHECKPOINT_EVERY = 3
@@ -92,6 +92,6 @@ def skill_difficulty_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return skill_and_difficulty(League(spark, data_dir).times)
 
 
-def predict_record_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bests of the season's last two months as predicted from the earlier ones, beside the map's median."""
-    return backtest_times(League(spark, data_dir).bests)
+def predict_record_time(spark: SparkSession, data_dir: str, cut: datetime = HOLDOUT_START) -> DataFrame:
+    """The bests from the cut on as predicted from the earlier ones, beside the map's median."""
+    return backtest_times(League(spark, data_dir).bests, cut)

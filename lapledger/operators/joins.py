@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapledger.session import fixed_partitions
+from lapledger.session import fixed_partitions, splits_skewed_joins
 
+SALTS = 16
+MAX_BROADCAST_ROWS = 500_000
 MAX_INLINE_LABELS = 1000
 
 
@@ -16,21 +18,32 @@ def skew_join(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how:
     Adaptive execution cuts an oversized partition into pieces only if both sides of the join come straight from
     a shuffle and nothing after it relies on its partitioning. A plain join to a per-key aggregate, or next to
     another join on the same key, shares its shuffle and leaves the crowded key in one task. An extra key column
-    gives this join shuffles of its own, so it can always be split. Spark still broadcasts a side that it has
-    measured to be small.
+    gives this join shuffles of its own, so it can always be split. In a stream, or with adaptive execution off,
+    that column is a salt instead, and the lookup is repeated for each of its values. Either way Spark still
+    broadcasts a side that it knows to be small.
 
-    Null keys match each other. The result has the key columns of `facts`.
+    Null keys match each other. The result has the key columns of `facts`. `how` is inner or one of the left joins.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    route = f"hash(`{'`, `'.join(keys)}`)"
+    if splits_skewed_joins(facts.sparkSession) and not facts.isStreaming:
+        route = lookup_route = f"hash(`{'`, `'.join(keys)}`)"
+    else:
+        route, lookup_route = f"pmod(hash(*), {SALTS})", f"explode(sequence(0, {SALTS - 1}))"
     renamed = (f"`{name}` AS `_lookup_{name}`" if name in keys else f"`{name}`" for name in lookup.columns)
     same_key = " AND ".join(["_route = _lookup_route", *(f"`{key}` <=> `_lookup_{key}`" for key in keys)])
     joined = facts.selectExpr("*", f"{route} AS _route").join(
-        lookup.selectExpr(*renamed, f"{route} AS _lookup_route"), F.expr(same_key), how
+        lookup.selectExpr(*renamed, f"{lookup_route} AS _lookup_route"), F.expr(same_key), how
     )
     return joined.drop("_route", "_lookup_route", *(f"_lookup_{key}" for key in keys))
 
 
+def join_static(stream: DataFrame, lookup: DataFrame, key: str, max_broadcast: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Join streaming rows to a narrow table: by broadcast up to `max_broadcast` rows, and salted beyond."""
+    if lookup.count() <= max_broadcast:
+        return stream.join(F.broadcast(lookup), key)
+    return skew_join(stream, lookup.dropna(subset=key), key)
+
+
 def for_each_label(rows: DataFrame, labels: DataFrame, max_inline: int = MAX_INLINE_LABELS) -> DataFrame:
     """Repeat each row for every distinct value of the one column of `labels`, such as each team or level.
 

@@ -5,7 +5,7 @@ after a stop or with the same input, is safe. The queries fill their table first
 """
 
 from collections.abc import Callable
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from lapledger.league.membership import usable_edits
 from lapledger.league.records import BEST_KEY, best_records, record_order
 from lapledger.league.roster import named_lines
 from lapledger.league.scoring import LEAGUE_RULE, PointsRule, score_league
+from lapledger.league.season import LAST_MONTH_START
 from lapledger.league.standings import player_totals
 from lapledger.operators.joins import skew_join
 from lapledger.plans.league import League
@@ -31,7 +32,6 @@ STORED_TABLES = {
     "player_totals": ("campaign string, username string, points bigint", ["campaign", "username"]),
     "team_list": ("username string, team string, edit_id bigint, edited_at timestamp, removed boolean", ["username"]),
 }
-PREVIOUS_PUBLISH = datetime(2024, 12, 1, tzinfo=UTC)
 
 
 def stored_table(spark: SparkSession, out: str | None, name: str, start: Callable[[], DataFrame]) -> KeyedTable:
@@ -153,7 +153,7 @@ def incremental_rescore(spark: SparkSession, data_dir: str, out: str | None = No
 
 
 def publish_changes(
-    spark: SparkSession, data_dir: str, out: str | None = None, previous_run: datetime = PREVIOUS_PUBLISH
+    spark: SparkSession, data_dir: str, out: str | None = None, previous_run: datetime = LAST_MONTH_START
 ) -> DataFrame:
     """Publish the player totals by applying only what changed since the previous run, and return those changes."""
     league = League(spark, data_dir)

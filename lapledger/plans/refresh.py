@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger.league import schemas
-from lapledger.league.catalog import TRAINING_RANK
+from lapledger.league.season import CLOSING_RUN
 from lapledger.league.standings import campaign_standings
 from lapledger.league.summaries import summarize_catalog
 from lapledger.plans.league import League, map_stats
 from lapledger.session import side_by_side
 from lapledger.storage.conform import MAX_TEXT_LENGTH, conform, mark_too_long, require_fit
-from lapledger.storage.folders import checkpoint, materialize, new_folder, output_folder, store_parquet
+from lapledger.storage.folders import materialize, new_folder, store_parquet
 from lapledger.storage.snapshots import Archive, run_stamp
 from lapledger.storage.targets import FolderTarget, Target, publish
 
@@ -25,7 +25,6 @@ log = logging.getLogger(__name__)
 
 PUBLISHED_TABLES = ("map_records", "map_stats", "campaign_stats", "player_data")
 ARCHIVED_TABLES = {"map_records": schemas.MAP_RECORDS, "map_stats": schemas.MAP_STATS}
-SEASON_CLOSING_RUN = datetime(2025, 1, 1, 4, tzinfo=UTC)
 
 
 @dataclass(frozen=True)
@@ -119,7 +118,7 @@ def measure(name: str, rows: DataFrame) -> DataFrame:
 
 
 def refresh_all(
-    spark: SparkSession, data_dir: str, out: str | None = None, run_time: datetime = SEASON_CLOSING_RUN
+    spark: SparkSession, data_dir: str, out: str | None = None, run_time: datetime = CLOSING_RUN
 ) -> DataFrame:
     """Run the whole refresh, and measure the four tables and two snapshots that it wrote."""
     home = Home.at(spark, out)
@@ -162,22 +161,3 @@ def sink_conform(spark: SparkSession, data_dir: str, out: str | None = None, str
     home = Home.at(spark, out)
     quarantine = f"{home.folder}/quarantine/map_stats"
     return publish_fitting("map_stats", map_stats(spark, data_dir), home.tables, quarantine, strict=strict)
-
-
-def catalog_cache_refresh(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Ask one store for the official maps four times (miss, hit, forced, hit) and describe each answer."""
-    store = output_folder(spark, out, "store")
-    calls = [{"training": False}, {"training": True}, {"training": True, "force": True}, {"training": False}]
-    answers = []
-    for call_no, options in enumerate(calls, start=1):
-        rows, rebuilt = League(spark, data_dir, store=store, **options).official
-        description = rows.selectExpr(
-            f"bigint({call_no}) AS call_no",
-            f"{rebuilt} AS rebuilt",
-            "count(*) AS row_count",
-            f"count_if(source_rank = {TRAINING_RANK}) AS training_rows",
-            "count(DISTINCT map_id) AS maps",
-        )
-        # Taken now, because a later call may overwrite the copy.
-        answers.append(checkpoint(description))
-    return reduce(DataFrame.unionByName, answers)

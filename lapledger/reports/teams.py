@@ -10,11 +10,10 @@ from lapledger.functions.numbers import whole_second
 from lapledger.league.catalog import maps_by_campaign
 from lapledger.league.roster import account_teams, team_names
 from lapledger.league.scoring import LEAGUE_RULE, listing_counts, member_entries, second_groups
+from lapledger.league.season import SEASON_MONTHS, SEASON_START
 from lapledger.operators.joins import for_each_label, skew_join
 from lapledger.plans.league import League, campaign_stats
 
-SEASON_START = date(2024, 1, 1)
-SEASON_MONTHS = 12
 MEDALS = (4, 3, 2, 1, 0)
 ROLLUP_COLUMNS = ("campaign", "team", "map_level")
 ROLLUP_GRAINS = {
@@ -156,7 +155,7 @@ def team_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_duels(skew_join(entries, listing_counts(league.catalog), "map_id"))
 
 
-def standings_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def standings_history(spark: SparkSession, data_dir: str, start: date = SEASON_START) -> DataFrame:
     """The overall team standings as they stood at the end of each month of the season."""
     league = League(spark, data_dir)
-    return monthly_standings(league.records, league.catalog, league.roster)
+    return monthly_standings(league.records, league.catalog, league.roster, start)

@@ -9,11 +9,11 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+SKEW_SETTINGS = {"spark.sql.adaptive.enabled": "true", "spark.sql.adaptive.skewJoin.enabled": "true"}
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    **SKEW_SETTINGS,
     # Unlike the default INT96, this type has min/max statistics, so filters on instants skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -38,6 +38,11 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def splits_skewed_joins(spark: SparkSession) -> bool:
+    """Whether adaptive execution will cut up an oversized partition of a join."""
+    return all(spark.conf.get(setting).lower() == "true" for setting in SKEW_SETTINGS)
+
+
 def fixed_partitions(spark: SparkSession) -> int:
     """How many partitions to use where adaptive execution cannot adjust them, as for state and cached layouts.
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger.league import schemas
+from lapledger.league.season import CLOSING_RUN
 from lapledger.plans.league import League
-from lapledger.plans.refresh import SEASON_CLOSING_RUN, Home, measure
+from lapledger.plans.refresh import Home, measure
 from lapledger.storage.conform import conform
 from lapledger.storage.csv_files import store_csv
 from lapledger.storage.folders import output_folder
@@ -40,7 +41,7 @@ def published_roster(spark: SparkSession, data_dir: str, out: str | None = None)
 
 def archived_records(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Archive the scored table alone, under the stamp of the season's closing run."""
-    archive, stamp = Home.at(spark, out).archive, run_stamp(SEASON_CLOSING_RUN)
+    archive, stamp = Home.at(spark, out).archive, run_stamp(CLOSING_RUN)
     archive.write("map_records", stamp, League(spark, data_dir).scored())
     return archive.read("map_records", schemas.MAP_RECORDS, [stamp])
 

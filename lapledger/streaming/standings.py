@@ -9,8 +9,7 @@ from lapledger.league.records import DRIVE_KEY, best_times, valid_records
 from lapledger.league.roster import account_teams
 from lapledger.league.scoring import member_entries, score_entries
 from lapledger.league.standings import fill_standings, standings_grid
-from lapledger.operators.joins import skew_join
-from lapledger.operators.salting import join_static
+from lapledger.operators.joins import join_static, skew_join
 from lapledger.plans.league import League
 from lapledger.storage.folders import checkpoint, materialize
 from lapledger.storage.versioned import KeyedTable

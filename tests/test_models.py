@@ -11,10 +11,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from lapledger.league.season import HOLDOUT_START
 from lapledger.models import network
 from lapledger.models.cheating import cheat_risk_scores
 from lapledger.models.forecasts import predict_lead_loss, predict_player_return
-from lapledger.models.pace import HOLDOUT_START, predict_record_time, skill_difficulty_fit
+from lapledger.models.pace import predict_record_time, skill_difficulty_fit
 from lapledger.models.ratings import monthly_player_ratings, team_strength
 from lapledger.models.recommendations import recommend_maps
 from lapledger.models.segments import player_segments

@@ -10,11 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapledger.operators.graph import connected_components, page_rank, shortest_distances
-from lapledger.operators.joins import for_each_label, skew_join
+from lapledger.operators.joins import for_each_label, join_static, skew_join
 from lapledger.operators.ordering import Running, as_of, number_rows, number_within, over_earlier_rows, top_k
 from lapledger.operators.ranks import quantiles, with_rank
 from lapledger.operators.regression import ridge_per_group
-from lapledger.operators.salting import crowded_keys, join_static, prepartitioned
+from lapledger.operators.salting import crowded_keys, prepartitioned
 from tests.compare import rows
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
@@ -94,9 +94,17 @@ def test_as_of_takes_the_change_at_the_same_instant(spark):
     assert states == ["start", "five", None, None, "two", None]
 
 
-def test_skew_join_matches_null_keys(table):
-    joined = skew_join(table, table.groupBy("key").count(), "key")
-    assert rows(joined) == [(*row, len(values_of(row[1]))) for row in DATA]
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_skew_join_keeps_every_row_once_and_matches_null_keys(table, configure, adaptive):
+    configure({"spark.sql.adaptive.enabled": adaptive})
+    lookup = table.groupBy("key").count().where("NOT key <=> 'a'")
+    joined = {how: skew_join(table, lookup, "key", how) for how in ("inner", "left", "left_semi", "left_anti")}
+    counted = [(*row, None if row[1] == "a" else len(values_of(row[1]))) for row in DATA]
+    assert rows(joined["left"]) == counted
+    assert rows(joined["inner"]) == [row for row in counted if row[1] != "a"]
+    assert rows(joined["left_semi"]) == [row for row in DATA if row[1] != "a"]
+    assert rows(joined["left_anti"]) == [row for row in DATA if row[1] == "a"]
+    assert adaptive == "true" or largest_partition(joined["inner"]) < len(values_of("hot"))
 
 
 @pytest.mark.parametrize("max_inline", [100, 2])
@@ -116,11 +124,16 @@ def test_a_crowded_key_is_salted_over_several_partitions(table):
 
 
 @pytest.mark.parametrize("max_broadcast", [100, 1])
-def test_static_join_is_the_same_broadcast_and_salted(table, max_broadcast):
-    joined = join_static(table, table.groupBy("key").count(), "key", max_broadcast)
+def test_a_stream_joins_evenly_by_broadcast_and_salted(spark, table, tmp_path, max_broadcast):
+    table.write.parquet(f"{tmp_path}/in")
+    stream = spark.readStream.schema(table.schema).parquet(f"{tmp_path}/in")
+    joining = join_static(stream, table.groupBy("key").count(), "key", max_broadcast)
+    writer = joining.withColumn("task", F.spark_partition_id()).writeStream.trigger(availableNow=True)
+    writer.start(f"{tmp_path}/out", checkpointLocation=f"{tmp_path}/checkpoint").awaitTermination()
+    joined = spark.read.parquet(f"{tmp_path}/out")
     expected = [(serial, len(values_of(key))) for serial, key, _ in DATA if key is not None]
     assert rows(joined, "serial", "count") == expected
-    assert largest_partition(joined) < len(values_of("hot"))
+    assert max(Counter(rows(joined, "task")).values()) < len(values_of("hot"))
 
 
 def test_ridge_coefficients_equal_those_of_a_direct_solve(spark):

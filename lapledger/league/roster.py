@@ -26,7 +26,7 @@ def named_lines(lines: DataFrame) -> DataFrame:
 
 def build_roster(team_list: DataFrame, lookups: DataFrame) -> DataFrame:
     """One row per listed name and team, with the name's account id. Names without an id drop out."""
-    members = named_lines(team_list).distinct()
+    members = named_lines(team_list).select("username", "team").distinct()
     return members.join(resolve_names(lookups), "username").select("username", "player_id", "team")
 
 

@@ -49,26 +49,22 @@ def podiums(entries: DataFrame, size: int = LEAGUE_RULE.podium) -> DataFrame:
     return fastest.groupBy("map_id").agg(F.expr(f"array({places}) AS podium_times"), F.count("*").alias("field"))
 
 
+def count_ahead(groups: DataFrame, contest: Sequence[str]) -> DataFrame:
+    """To groups of `tied` entries in a `second`, add the entries `ahead` in faster seconds and the whole `field`."""
+    by_second = Window.partitionBy(*contest).orderBy("second")
+    faster = by_second.rangeBetween(Window.unboundedPreceding, -1)
+    everyone = by_second.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    tied = F.sum("tied")
+    return groups.withColumns({"ahead": F.coalesce(tied.over(faster), F.lit(0)), "field": tied.over(everyone)})
+
+
 def second_groups(entries: DataFrame, contest: Sequence[str] = ("map_id",), split_by: Sequence[str] = ()) -> DataFrame:
-    """A leaderboard condensed to one row per whole `second`, and per value of `split_by`.
+    """A leaderboard condensed to one row per whole `second` and value of `split_by`, with the counts of `count_ahead`.
 
-    `tied` counts the row's entries, `ahead` those in faster seconds and `field` all of the contest, whose best time
-    is `fastest`. However many players a map has, only its distinct seconds meet in one task.
+    However many players a map has, only its distinct seconds meet in one task.
     """
-    so_far = Window.partitionBy(*contest).orderBy("second")
-    faster = so_far.rangeBetween(Window.unboundedPreceding, -1)
-    everyone = so_far.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (
-        entries.groupBy(*contest, whole_second().alias("second"), *split_by)
-        .agg(F.count("*").alias("tied"), F.min("record_time").alias("fastest"))
-        .withColumns(
-            {
-                "ahead": F.coalesce(F.sum("tied").over(faster), F.lit(0)),
-                "field": F.sum("tied").over(everyone),
-                "fastest": F.min("fastest").over(everyone),
-            }
-        )
-    )
+    groups = entries.groupBy(*contest, whole_second().alias("second"), *split_by)
+    return count_ahead(groups.agg(F.count("*").alias("tied"), F.min("record_time").alias("fastest")), contest)
 
 
 def listing_counts(catalog: DataFrame) -> DataFrame:

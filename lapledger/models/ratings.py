@@ -102,6 +102,7 @@ def rate_season(records: DataFrame) -> DataFrame:
     results = materialize(monthly_results(records), "month")
     start = {"contests": F.lit(0).cast("bigint"), "rating": F.lit(START_RATING), "peak": F.lit(START_RATING)}
     ratings = checkpoint(results.select("account_id").distinct().withColumns(start))
+    # Each month starts from the ratings of the last. Only the list of months is collected.
     for (month,) in sorted(results.select("month").distinct().collect()):
         ratings = checkpoint(rate_month(ratings, results.where(F.col("month") == month)))
     return ratings

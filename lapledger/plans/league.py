@@ -35,6 +35,8 @@ FIRST_PAGES = {"official_campaigns": 50, "club_campaigns": 10, "favorite_list":
 class League:
     """The tables that follow from the inputs in `data_dir`. Each is built when it is first asked for.
 
+    `inputs` supplies, by name, any input table that comes from elsewhere.
+
     With a `store` folder, the roster and the official maps are kept there as CSV and reused by later runs unless
     `force` is set, and the catalog is written there anew. `training` and `favorites` say whether those maps count.
     Nothing is cut unless asked: `list_limits`, such as `FIRST_PAGES`, cuts the lists and `max_maps` the catalog.
@@ -43,6 +45,7 @@ class League:
     spark: SparkSession
     data_dir: str
     _: KW_ONLY
+    inputs: Mapping[str, DataFrame] = field(default_factory=dict)
     store: str | None = None
     force: bool = False
     training: bool = True
@@ -53,7 +56,7 @@ class League:
 
     def table(self, name: str) -> DataFrame:
         """One of the raw inputs."""
-        rows = read_table(self.spark, self.data_dir, name)
+        rows = self.inputs[name] if name in self.inputs else read_table(self.spark, self.data_dir, name)
         return rows.orderBy("list_pos").limit(self.list_limits[name]) if name in self.list_limits else rows
 
     def _through_store(self, name: str, schema: str, build: Callable[[], DataFrame]) -> Cached:

@@ -21,7 +21,8 @@ TOO_FAST = "spread > 0 AND median_time - record_time > try_multiply(spread, 6)"
 
 def leaderboards(times: DataFrame) -> DataFrame:
     """Every best with its rank, points and distance to the lead, numbered and sorted by map, time and account."""
-    placed = skew_join(times.withColumn("second", whole_second()), second_groups(times), ["map_id", "second"])
+    groups = second_groups(times).withColumn("fastest", F.expr("min(fastest) OVER (PARTITION BY map_id)"))
+    placed = skew_join(times.withColumn("second", whole_second()), groups, ["map_id", "second"])
     lines = placed.withColumn("points", LEAGUE_RULE.points(F.col("field"), F.col("ahead"))).selectExpr(
         "map_id",
         "account_id",

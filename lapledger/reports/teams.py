@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from lapledger.functions.instants import utc_month
 from lapledger.functions.numbers import whole_second
 from lapledger.league.catalog import maps_by_campaign
+from lapledger.league.records import BEST_KEY
 from lapledger.league.roster import account_teams, team_names
-from lapledger.league.scoring import LEAGUE_RULE, listing_counts, member_entries, second_groups
+from lapledger.league.scoring import LEAGUE_RULE, count_ahead, listing_counts, member_entries
 from lapledger.league.season import SEASON_MONTHS, SEASON_START
 from lapledger.operators.joins import for_each_label, skew_join
 from lapledger.plans.league import League, campaign_stats
@@ -105,20 +106,35 @@ def count_duels(entries: DataFrame) -> DataFrame:
     return pairs.withColumn("losses", F.expr(f"{decided} - wins"))
 
 
+def _seconds_held(dated: DataFrame, roster: DataFrame, months: int) -> DataFrame:
+    """Per map and team, how many entries (`tied`) had a `second` as their best from month `since` to month `until`."""
+    best_by = ", ".join(f"min(second) FILTER (WHERE month <= {month})" for month in range(months))
+    bests = dated.withColumn("second", whole_second()).groupBy(BEST_KEY).agg(F.expr(f"array({best_by}) AS by_month"))
+    return (
+        member_entries(bests, roster)
+        .withColumn("second", F.expr("explode(array_compact(array_distinct(by_month)))"))
+        .withColumn("since", F.expr("int(array_position(by_month, second) - 1)"))
+        .withColumn("until", F.expr(f"int({months} - array_position(reverse(by_month), second))"))
+        .groupBy("map_id", "team", "second", "since", "until")
+        .agg(F.count("*").alias("tied"))
+    )
+
+
 def monthly_standings(
     records: DataFrame, catalog: DataFrame, roster: DataFrame, start: date = SEASON_START, months: int = SEASON_MONTHS
 ) -> DataFrame:
     """Every team's points and rank as they stood at the end of each month, from one pass over the records."""
     first_month = f"DATE '{start.replace(day=1)}'"
     dated = records.withColumn("month", F.months_between(utc_month("driven_at"), F.expr(first_month)).cast("int"))
-    best_by = ", ".join(f"min(record_time) FILTER (WHERE month <= {month})" for month in range(months))
-    bests = dated.groupBy("map_id", "account_id").agg(F.expr(f"array({best_by}) AS best_by_month"))
-    standing = (
-        member_entries(bests, roster)
-        .selectExpr("map_id", "team", "posexplode(best_by_month) AS (month, record_time)")
-        .where("record_time IS NOT NULL")
+    # The counts are repeated for their months only after the last shuffle.
+    leading = (
+        _seconds_held(dated, roster, months)
+        .repartition("map_id")
+        .withColumn("month", F.expr("explode(sequence(since, until))"))
+        .withColumn("step", F.expr("dense_rank() OVER (PARTITION BY map_id, month ORDER BY second)"))
+        .where(f"step <= {LEAGUE_RULE.podium}")
     )
-    groups = second_groups(standing, ["map_id", "month"], ["team"]).where(f"ahead < {LEAGUE_RULE.podium}")
+    groups = count_ahead(leading, ["map_id", "month"])
     points = LEAGUE_RULE.points(F.expr("field * listings"), F.expr("ahead * listings")) * F.expr("tied * listings")
     totals = groups.join(listing_counts(catalog), "map_id").groupBy("month", "team").agg(F.sum(points).alias("points"))
     calendar = records.sparkSession.range(months, numPartitions=1).selectExpr("int(id) AS month")

@@ -55,6 +55,7 @@ class LeadChanges(MergedTable):
         self.log = AppendLog(spark, f"{self.folder}/announcements", self.ANNOUNCEMENT)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
+        self._finish_closing()
         version = 2 * batch_id
         arrived = valid_records(batch).selectExpr(
             "map_id", "fetched_at", "struct(record_time, driven_at, account_id) AS lead"
@@ -68,13 +69,18 @@ class LeadChanges(MergedTable):
         """Declare the newest run complete and announce it. Call this only after the query has caught up and stopped."""
         version = self.runs.next_version()
         if version % 2:
-            last_run = self._open_run(version)
-            self._announce(last_run, version)
-            self.runs.replace(last_run.limit(0), version)
+            self.runs.replace(self.runs.read().limit(0), version)
+        self._finish_closing()
 
     def read(self) -> DataFrame:
         return self.log.read()
 
+    def _finish_closing(self) -> None:
+        """Announce a run that was declared complete, unless that is done. A stop may have come in between."""
+        version = self.leads.next_version()
+        if version % 2 and self.runs.next_version() == version + 1:
+            self._announce(self._open_run(version), version)
+
     def _open_run(self, version: int) -> DataFrame:
         runs = self.runs.read(before=version)
         return runs.where(F.col("fetched_at") == runs.agg(F.max("fetched_at")).scalar())

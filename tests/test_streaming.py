@@ -3,6 +3,7 @@
 import random
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -135,6 +136,16 @@ def test_a_run_that_spans_two_batches_is_announced_once(spark, tmp_path):
     assert rows(live.read(), "best_time", "leader_id", "previous_id") == [(3000, "p1", "p2"), (4000, "p2", None)]
 
 
+def test_a_stop_while_closing_a_run_doubles_no_announcement(spark, tmp_path):
+    live = LeadChanges(spark)
+    deliver(live, tmp_path, "first", [record("a", "p1", 5000)])
+    with mock.patch.object(live.leads, "upsert", side_effect=OSError("made-up outage")), pytest.raises(OSError):
+        live.close_run()
+    deliver(live, tmp_path, "second", [record("a", "p2", 4000, driven=JUNE + timedelta(1))])
+    live.close_run()
+    assert rows(live.read(), "leader_id", "previous_id") == [("p1", None), ("p2", "p1")]
+
+
 def test_a_closed_day_keeps_its_figures_when_an_old_fetch_turns_up(spark, tmp_path):
     live = DailyClosing(spark)
     deliver(live, tmp_path, "first", [record("a", "p1", 1), record("a", "p1", 1, driven=JUNE + timedelta(30))])

@@ -94,6 +94,7 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     for index, size, last_serial in extents:
         numbered += size
         shifts[index] = numbered - last_serial
+    # As JSON text, thousands of shifts reach the plan as a single constant.
     return ranges.selectExpr(*rows.columns, f"_serial + from_json('{shifts}', 'array<bigint>')[_range] AS {name}")
 
 
@@ -119,5 +120,7 @@ def as_of(events: DataFrame, changes: DataFrame, keys: Sequence[str], instant: s
     timeline = events.unionByName(
         changes.select(*keys, instant, F.struct(instant, value).alias("_change")), allowMissingColumns=True
     ).withColumn("_is_event", F.isnull("_change"))
-    scanned = over_earlier_rows(timeline, keys, [instant, "_is_event"], _latest=Running.max("_change"))
+    # The hash lets many events at one instant fall into several slices.
+    order = [instant, "_is_event", F.hash(*events.columns)]
+    scanned = over_earlier_rows(timeline, keys, order, _latest=Running.max("_change"))
     return scanned.where("_is_event").select(*events.columns, f"_latest.{value}")

@@ -18,7 +18,7 @@ def credit_team_at_drive(scored: DataFrame, timeline: DataFrame) -> DataFrame:
     records = scored.where(is_filled("campaign")).selectExpr(
         "campaign", "map_id", "username", "timestamp AS instant", "points"
     )
-    credited = as_of(records.distinct().drop("map_id"), timeline, ["username"], "instant", "teams")
+    credited = as_of(records.distinct(), timeline, ["username"], "instant", "teams")
     return (
         credited.withColumn("team", F.explode_outer("teams"))
         .fillna({"team": ""})

@@ -4,8 +4,9 @@ JSON files hold one response each. Their names, in text order, give the order of
 modification times stand for the time of fetching.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from lapledger.operators.ordering import number_rows
@@ -29,18 +30,18 @@ def read_team_csv(spark: SparkSession, location: str) -> DataFrame:
 
 def read_lookup_files(spark: SparkSession, location: str) -> DataFrame:
     """The name service's answers, each a JSON object from username to account id."""
-    return _numbered(_bodies(spark, location), "lookup_id").select("lookup_id", "fetched_at", "body")
+    return _numbered(_bodies(spark.read, location), "lookup_id").select("lookup_id", "fetched_at", "body")
 
 
 def read_response_files(spark: SparkSession, location: str, endpoint: str | None = None) -> DataFrame:
     """Responses that are yet to be judged. Unless `endpoint` is given, each file's folder is named for its own."""
-    return _numbered(_bodies(spark, location), "response_id").select(
-        "response_id",
-        (F.lit(endpoint) if endpoint else F.expr("split_part(file, '/', -2)")).alias("endpoint"),
-        "fetched_at",
-        F.lit(HTTP_OK).alias("http_status"),
-        "body",
-    )
+    return _as_responses(_numbered(_bodies(spark.read, location), "response_id"), endpoint)
+
+
+def watch_response_files(spark: SparkSession, location: str, endpoint: str | None = None, **options: str) -> DataFrame:
+    """The same as a stream of files that keep landing. A response's id is then the hash of its path."""
+    bodies = _bodies(spark.readStream.options(**options), location)
+    return _as_responses(bodies.withColumn("response_id", F.xxhash64("file")), endpoint)
 
 
 def read_pages(spark: SparkSession, location: str, table: str) -> DataFrame:
@@ -51,7 +52,7 @@ def read_pages(spark: SparkSession, location: str, table: str) -> DataFrame:
     """
     endpoint = PAGED_TABLES[table]
     columns = StructType.fromDDL(INPUT_SCHEMAS[table]).names
-    pages = _bodies(spark, location).withColumns({"endpoint": F.lit(endpoint), "http_status": F.lit(HTTP_OK)})
+    pages = _bodies(spark.read, location).withColumns({"endpoint": F.lit(endpoint), "http_status": F.lit(HTTP_OK)})
     entries = unwrap(pages, endpoint, keep_unreadable=True).where(
         "assert_true(fault IS NULL, concat('Unreadable page ', file, ': ', fault)) IS NULL"
     )
@@ -61,13 +62,19 @@ def read_pages(spark: SparkSession, location: str, table: str) -> DataFrame:
     return entries.select(columns)
 
 
-def _bodies(spark: SparkSession, location: str) -> DataFrame:
-    files = spark.read.text(location, wholetext=True, recursiveFileLookup=True)
+def _bodies(reader: DataFrameReader | DataStreamReader, location: str) -> DataFrame:
+    files = reader.text(location, wholetext=True, recursiveFileLookup=True)
     return files.selectExpr(
         "_metadata.file_path AS file", "_metadata.file_modification_time AS fetched_at", "value AS body"
     )
 
 
+def _as_responses(bodies: DataFrame, endpoint: str | None) -> DataFrame:
+    asked = F.lit(endpoint) if endpoint else F.expr("split_part(file, '/', -2)")
+    answered = bodies.withColumns({"endpoint": asked, "http_status": F.lit(HTTP_OK)})
+    return answered.select("response_id", "endpoint", "fetched_at", "http_status", "body")
+
+
 def _numbered(bodies: DataFrame, name: str) -> DataFrame:
     """Number the files in name order; only their names are sorted."""
     return bodies.join(number_rows(bodies.select("file"), ["file"], name), "file")

@@ -1,5 +1,6 @@
 """Live tables end up the same however their input is cut, ordered and interrupted."""
 
+import json
 import random
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
@@ -10,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from lapledger.definitions import definitions
 from lapledger.plans.league import League
+from lapledger.sources.raw_files import watch_response_files
 from lapledger.storage import versioned
 from lapledger.streaming.closing import DailyClosing
 from lapledger.streaming.debuts import TransferDebuts
@@ -19,7 +21,7 @@ from lapledger.streaming.records import IngestedDrives, LiveBests
 from lapledger.streaming.sessions import PlaySessions
 from lapledger.streaming.standings import LiveStandings, TeamActivity
 from tests.compare import assert_same, rows, run_sql
-from tests.leagues import JUNE, messy_league, record, write_table
+from tests.leagues import JUNE, messy_league, record, record_entry, write_table
 
 LIVE_TABLES = {
     "stream_record_ingest": lambda league, folder: IngestedDrives(league.spark, folder),
@@ -116,6 +118,16 @@ def test_a_repeated_backfill_doubles_nothing(spark, messy, tmp_path):
     assert_same(live.read(), run_sql(messy, definitions()["stream_record_ingest"]))
 
 
+def test_drives_are_ingested_straight_from_json_files(spark, tmp_path):
+    first, second = (record_entry(record("a", account, 5000)) for account in ("p1", "p2"))
+    live = IngestedDrives(spark)
+    for name, body in (("one", json.dumps([first])), ("two", json.dumps([first, second], indent=1)), ("cut", "[{")):
+        (tmp_path / f"{name}.json").write_text(body)
+        live.start(watch_response_files(spark, str(tmp_path), "records")).awaitTermination()
+    assert rows(live.read(), "account_id") == [("p1",), ("p2",)]
+    assert rows(live.quarantine(), "verdict", "raw_text") == [("bad_json", "[{")]
+
+
 def test_a_late_drive_joins_two_sessions(spark, tmp_path):
     live, half_hour = PlaySessions(spark), timedelta(minutes=30)
     deliver(live, tmp_path, "first", [record("a", "p1", 1, driven=JUNE + steps * half_hour) for steps in (0, 2)])

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lapledger.functions.numbers import floor_div
+from lapledger.functions.integers import floor_div
 
 # Official maps are named "CAMPAIGN - 07", and every five numbers form one difficulty level.
 NUMBER_SEPARATOR = " - "

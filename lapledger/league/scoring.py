@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapledger.functions.numbers import whole_second
+from lapledger.functions.integers import whole_second
 from lapledger.functions.text import map_level
 from lapledger.operators.joins import skew_join
 from lapledger.operators.ordering import top_k

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger.functions.instants import utc_month
-from lapledger.functions.numbers import whole_second
+from lapledger.functions.integers import whole_second
 from lapledger.league.catalog import maps_by_campaign
 from lapledger.league.roster import account_teams
 from lapledger.league.scoring import second_groups

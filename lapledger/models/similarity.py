@@ -18,6 +18,12 @@ from lapledger.storage.folders import checkpoint
 MIN_OVERLAP = Fraction(3, 5)
 FIRST_WAVE = 64
 WAVE_GROWTH = 8
+# Two accounts share no more maps than either has left from their rarest common one. Each map also sets a bit in
+# its account's mask, and a bit that the other mask lacks stands for at least one map that is not shared.
+MOST_SHARED = (
+    "least(maps_left, match_maps_left, "
+    "maps - bit_count(mask & ~match_mask), match_maps - bit_count(match_mask & ~mask))"
+)
 
 
 def _is_enough(shared: str, min_overlap: Fraction) -> str:
@@ -59,23 +65,23 @@ def similar_accounts(
     its matches. A crowd of look-alikes is thus done after one small wave, and still no match is missed.
     """
     sets = checkpoint(_rare_maps_first(visits, min_maps))
+    masks = sets.groupBy("account_id").agg(F.expr("bit_or(shiftleft(1L, pmod(hash(map_id), 64))) AS mask"))
     rarest = sets.where(f"maps_left * {min_overlap.denominator} >= maps * {min_overlap.numerator}")
-    index = checkpoint(
-        skew_join(rarest, rarest.groupBy("map_id").count(), "map_id").selectExpr(
-            "map_id",
-            "account_id AS match_id",
-            "maps AS match_maps",
-            "maps_left AS match_maps_left",
-            "pmod(xxhash64(account_id, map_id), count) AS turn",
-        )
+    rarest = checkpoint(skew_join(skew_join(rarest, rarest.groupBy("map_id").count(), "map_id"), masks, "account_id"))
+    index = rarest.selectExpr(
+        "map_id",
+        "account_id AS match_id",
+        "maps AS match_maps",
+        "maps_left AS match_maps_left",
+        "mask AS match_mask",
+        "floor(count * (hash(account_id) / pow(2, 32) + 0.5D)) AS turn",
     )
     last_turn = index.selectExpr("coalesce(max(turn), 0)").first()[0]
 
     def meet(searching: DataFrame, start: int, end: int) -> DataFrame:
         wave = index.where(F.col("turn").between(start, end - 1))
-        candidates = skew_join(searching, wave, "map_id").where(
-            f"account_id <> match_id AND {_is_enough('least(maps_left, match_maps_left)', min_overlap)}"
-        )
+        possible = f"account_id <> match_id AND {_is_enough(MOST_SHARED, min_overlap)}"
+        candidates = skew_join(searching.drop("count"), wave, "map_id").where(possible)
         return _verify(candidates.select("account_id", "match_id", "maps", "match_maps").distinct(), sets, min_overlap)
 
     def closest(found: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger.functions.instants import MICROS_PER_SECOND
-from lapledger.functions.numbers import floor_div
+from lapledger.functions.integers import floor_div
 from lapledger.functions.text import is_filled
 from lapledger.league.catalog import playlist_entries
 from lapledger.league.records import BEST_KEY, VALID, distinct_drives, judge_records, valid_records

@@ -5,7 +5,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lapledger.functions.numbers import whole_second
+from lapledger.functions.integers import whole_second
 from lapledger.league.scoring import LEAGUE_RULE, second_groups
 from lapledger.league.summaries import map_leaders
 from lapledger.operators.joins import skew_join

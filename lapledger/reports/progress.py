@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapledger.functions.instants import epoch_day
-from lapledger.functions.numbers import whole_second
+from lapledger.functions.integers import whole_second
 from lapledger.league.records import BEST_KEY, DRIVE_KEY
 from lapledger.league.scoring import LEAGUE_RULE
 from lapledger.operators.joins import skew_join

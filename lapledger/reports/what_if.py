@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapledger.functions.numbers import whole_second
+from lapledger.functions.integers import whole_second
 from lapledger.league.roster import team_names
 from lapledger.league.scoring import LEAGUE_RULE, PointsRule, listing_counts, member_entries, podiums, second_groups
 from lapledger.operators.joins import skew_join

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapledger.functions.numbers import whole_second
+from lapledger.functions.integers import whole_second
 from lapledger.league.records import BEST_KEY, TYPED_COLUMNS, judge_records
 from lapledger.league.scoring import member_entries, podiums, second_groups
 from lapledger.operators.joins import skew_join

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapledger.functions.instants import MICROS_PER_SECOND
-from lapledger.functions.numbers import floor_div
+from lapledger.functions.integers import floor_div
 from lapledger.league import schemas
 from lapledger.league.records import DRIVE_KEY, valid_records
 from lapledger.storage.folders import checkpoint

@@ -71,6 +71,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location in full, with its scheme, as a process with another working directory or default store needs it."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def is_file_below(spark: SparkSession, location: str, size: int) -> bool:
     """Whether `location` is a single file of fewer than `size` bytes."""
     file_system, path = _locate(spark, location)

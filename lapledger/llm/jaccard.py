@@ -1,26 +1,34 @@
 """An exact Jaccard self-join of texts on word shingles, by adaptive prefixes with several matches.
 
-With all sets in one order, two sets that share `o` shingles share `m` of them within their first `size - o + m`.
-Each text takes the `m` that its shingles' frequencies make cheapest, and only a text that meets it `m` times there
-is compared in full (Wang, Li and Feng, "Can We Beat the Prefix Filtering?", 2012).
+Two texts can be similar only if their prefixes share a shingle. Each such shingle is given to a cell, which is named
+after the most original text that has it, and a text visits the cells of its prefix. Near copies thus meet in one or
+two cells however many shingles they share, and are filtered and compared there. No candidate pair is ever shuffled.
 """
 
+from collections.abc import Callable, Iterator
+from itertools import chain, groupby, islice
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from lapledger.llm.arrays import Lists
 from lapledger.llm.columns import unused_name, whole_text
+from lapledger.llm.prefixes import MAX_MATCHES, OrderedSet, all_links, linked_groups
 from lapledger.llm.shingles import CHUNK_BYTES, digest_of, ordered_sets
 from lapledger.operators.graph import connected_components
 from lapledger.operators.joins import MAX_BROADCAST_ROWS, skew_join
 from lapledger.storage.folders import materialize
 
-MAX_MATCHES = 8
-# What it costs to verify one shingle of a candidate, as a share of the cost of scanning one index entry.
-VERIFY_COST = 0.1
-# An index list is cut into tiles of about this many probes, so that a long one is spread over many tasks.
-TILE_PROBES = 256
-# Trying hubs first stops paying when the pairs left are no more than this many for each index entry.
-PAIRS_PER_ENTRY = 4
+# About this many texts of a crowded cell join each of its blocks, and tie the blocks' groups together.
+SEEDS = 8
+BATCH_ROWS = 10_000
+TILE = ["cell", "block", "other_block"]
+
+Search = Callable[[list[OrderedSet], list[bool], int], Iterator[tuple]]
 
 
 class JaccardJoin:
@@ -29,7 +37,7 @@ class JaccardJoin:
     Words are runs of anything but ASCII white space, with A to Z in lower case. A text with fewer words than `width`
     is one shingle. A null text, or one without words, has none and links with nothing. Equal texts are one node, named
     by their lowest integer `key`. Rows that share a key are one document, and a row without a key links with nothing.
-    Other columns are ignored. `chunk_bytes` is how much text one task holds at a time.
+    Other columns are ignored. `chunk_bytes` is about how much text, or how much of the sets, a task holds at a time.
     """
 
     def __init__(
@@ -49,8 +57,11 @@ class JaccardJoin:
         self._documents = materialize(texts.selectExpr("node AS doc_id", "digest", "octet_length(text) AS bytes"))
         total_bytes = self._documents.agg(F.sum("bytes")).first()[0] or 0
         self._sets = materialize(ordered_sets(texts, total_bytes, width, percent, chunk_bytes))
-        self._linkable = self._sets.where("node IS NOT NULL AND size(shared) > 0")
-        self._prefixes = materialize(adaptive_prefixes(self._linkable, percent))
+        self._linkable = self._sets.where("node IS NOT NULL AND matches > 0").select(*OrderedSet._fields)
+        self._visits = materialize(cell_visits(self._linkable, percent))
+        blocks = F.expr(f"int(least(ceil(sum(bytes) / {chunk_bytes}), ceil(count(*) / {SEEDS}))) AS blocks")
+        cells = self._visits.groupBy("cell").agg(blocks, F.count("*").alias("visitors"))
+        self._crowded = materialize(cells.where("blocks > 1"))
 
     def members(self) -> DataFrame:
         """Every input row as `doc_id`, with its `n_shingles` and the `node` that stands for all copies of its text."""
@@ -59,106 +70,97 @@ class JaccardJoin:
 
     def links(self) -> DataFrame:
         """All links between nodes, as `source` below `target` with their `similarity`. A group has up to its square."""
-        entries = self._entries().withColumn("label", F.col("node"))
-        return self._verify(self._across_labels(entries, _index_lists(entries)))
+        visits = self._in_blocks().withColumn("partner", F.expr("explode(sequence(0, blocks - 1))"))
+        sides = "least(block, partner) AS block", "greatest(block, partner) AS other_block"
+        tiles = visits.selectExpr("cell", *sides, "node", "false AS is_seed")
+        return self._search(tiles, _links, "source long, target long, similarity double").drop("cell").distinct()
 
     def components(self) -> DataFrame:
         """Every input row as `doc_id`, with its `n_shingles` and as `component_id` the lowest key that links reach.
 
-        A link inside a known component changes nothing, so most need not be found. First every text is compared
-        only with the hub of each index list that it is on, which joins up groups of near copies at linear cost. That
-        is repeated while it pays. Then all pairs that are left across components are tried, which makes it exact.
+        A link inside a known group changes nothing, so most are never looked for. A cell that is too crowded for one
+        task is searched in blocks, each together with the cell's seeds. Whatever that leaves outside the cell's
+        largest group is then searched against every block, which makes the result exact.
         """
-        labels = self._prefixes.selectExpr("node", "node AS label").limit(0)
-        pairs_before = float("inf")
-        while True:
-            entries = self._entries(labels)
-            lists = _index_lists(entries)
-            pairs, size = lists.agg(F.expr("sum(double(entries) * strays)"), F.sum("entries")).first()
-            if not pairs:
-                break
-            is_last = pairs <= PAIRS_PER_ENTRY * size or 2 * pairs > pairs_before
-            candidates = self._across_labels(entries, lists) if is_last else self._with_hubs(entries, lists)
-            known = labels.selectExpr("node AS source", "label AS target")
-            edges = known.unionByName(self._verify(candidates).drop("similarity"))
-            labels, pairs_before = connected_components(edges).withColumnRenamed("component", "label"), pairs
-            if is_last:
-                break
-        labelled = skew_join(self.members(), labels, "node", "left")
-        return labelled.selectExpr("doc_id", "n_shingles", "coalesce(label, node) AS component_id")
-
-    def _entries(self, labels: DataFrame | None = None) -> DataFrame:
-        """The inverted index: a row for each `token` of each prefix, with the `rest` of the set from there on."""
-        prefixes = self._prefixes
-        if labels is not None:
-            prefixes = prefixes.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-        entries = prefixes.selectExpr("*", "posexplode(prefix) AS (place, token)")
-        entries = entries.withColumn("rest", F.expr("n_shared - place")).drop("prefix", "place", "n_shared")
-        # Only the smaller set of a pair is looked up, and it needs at least the overlap that its equal would.
-        return entries.withColumn("indexed", F.expr(f"rest + {MAX_MATCHES} > {self._overlap('size', 'size')}"))
-
-    def _overlap(self, size: str, other_size: str) -> str:
-        """The fewest shingles that two sets of these sizes must share."""
-        return f"({self.percent} * ({size} + {other_size}) + {99 + self.percent}) div {100 + self.percent}"
-
-    def _with_hubs(self, entries: DataFrame, lists: DataFrame) -> DataFrame:
-        met = skew_join(entries, lists.selectExpr("token", "hub AS other"), "token")
-        return self._matched_enough(met.where("label <> other.label"))
-
-    def _across_labels(self, entries: DataFrame, lists: DataFrame) -> DataFrame:
-        """The candidates among all pairs with different labels. Pairs within a list's largest label are never formed."""
-        tiles = f"int(ceil(entries / {TILE_PROBES})) AS tiles"
-        entries = skew_join(entries, lists.selectExpr("token", "largest", "least_size", tiles), "token")
-        entries = materialize(entries.withColumn("is_stray", F.expr("label <> largest")).drop("largest"))
-        probes = entries.where(f"rest + matches > {self._overlap('size', 'least_size')}")
-        probes = probes.withColumn("tile", F.expr("pmod(hash(node), tiles)"))
-        targets = entries.where("indexed").selectExpr(
-            "token",
-            "struct(node, label, size, rest) AS other",
-            "explode(sequence(0, tiles - 1)) AS tile",
-            "explode(if(is_stray, array(true, false), array(true))) AS probe_is_stray",
+        is_seed = F.expr(f"blocks > 1 AND (is_host OR pmod(xxhash64(node), visitors) < {SEEDS})")
+        joins = "explode(if(is_seed, sequence(0, blocks - 1), array(block))) AS block"
+        visits = self._in_blocks().withColumn("is_seed", is_seed)
+        found = "source long, target long, seed long"
+        tiles = visits.selectExpr("cell", joins, "0 AS other_block", "node", "is_seed")
+        groups = materialize(self._search(tiles, _groups, found))
+        if not self._crowded.isEmpty():
+            groups = groups.union(self._search(self._against_strays(groups), _groups, found))
+        labelled = skew_join(self.members(), connected_components(groups), "node", "left")
+        return labelled.selectExpr("doc_id", "n_shingles", "coalesce(component, node) AS component_id")
+
+    def _in_blocks(self) -> DataFrame:
+        visits = skew_join(self._visits, self._crowded, "cell", "left").fillna({"blocks": 1})
+        return visits.withColumn("block", F.expr("pmod(hash(node), blocks)"))
+
+    def _against_strays(self, groups: DataFrame) -> DataFrame:
+        """Tiles in which each block of a crowded cell meets each block of the texts outside its largest group."""
+        seeded = groups.where("seed IS NOT NULL").selectExpr("cell", "seed", "target AS node")
+        largest = seeded.groupBy("cell", "seed").count().groupBy("cell").agg(F.expr("max(struct(count, seed)).seed seed"))
+        settled = skew_join(seeded, largest, ["cell", "seed"]).select("cell", "node")
+        visits = self._in_blocks().where("blocks > 1")
+        strays = materialize(visits.join(settled.distinct(), ["cell", "node"], "left_anti"))
+        shares = strays.groupBy("cell").agg(F.expr("int(ceil(count(*) / max(visitors) * max(blocks))) AS stray_blocks"))
+        everyone = skew_join(visits, shares, "cell").selectExpr(
+            "cell", "block", "explode(sequence(0, stray_blocks - 1)) AS other_block", "node"
         )
-        met = probes.join(targets.withColumnRenamed("probe_is_stray", "is_stray"), ["token", "tile", "is_stray"])
-        is_smaller = "other.size < size OR other.size = size AND other.node < node"
-        return self._matched_enough(met.where("label <> other.label").where(is_smaller))
-
-    def _matched_enough(self, met: DataFrame) -> DataFrame:
-        """The pairs that meet as often as the probing text asks, within the prefixes that their two sizes allow."""
-        sizes_fit = f"100 * least(size, other.size) >= {self.percent} * greatest(size, other.size)"
-        in_prefixes = f"least(rest, other.rest) + matches > {self._overlap('size', 'other.size')}"
-        meetings = met.where(sizes_fit).where(in_prefixes).groupBy("node", F.expr("other.node AS partner"), "matches")
-        return meetings.count().where("count >= matches").select("node", "partner")
-
-    def _verify(self, candidates: DataFrame) -> DataFrame:
-        sets = self._linkable.select("node", "size", "shared")
-        partners = sets.toDF("partner", "other_size", "other_shared")
-        pairs = skew_join(skew_join(candidates, sets, "node"), partners, "partner")
-        # The generator keeps the intersection from being computed once for the filter and again for the result.
-        compared = pairs.selectExpr("*", "explode(array(size(array_intersect(shared, other_shared)))) AS common")
-        return compared.where(f"common >= {self._overlap('size', 'other_size')}").selectExpr(
-            "least(node, partner) AS source",
-            "greatest(node, partner) AS target",
-            "common / (size + other_size - common) AS similarity",
+        outsiders = skew_join(strays, shares, "cell").selectExpr(
+            "cell", "explode(sequence(0, blocks - 1))", "int(pmod(xxhash64(node), stray_blocks))", "node"
         )
+        return everyone.union(outsiders).distinct().withColumn("is_seed", F.lit(False))
+
+    def _search(self, tiles: DataFrame, search: Search, columns: str) -> DataFrame:
+        """Bring the sets to their tiles, and search one tile after the other, its most original texts first."""
+        percent, schema = self.percent, StructType.fromDDL(f"cell long, {columns}")
+
+        def rows_of(batch: pa.RecordBatch) -> Iterator[tuple]:
+            plain = batch.drop_columns("shared").to_pydict()
+            sets = map(OrderedSet, plain["node"], plain["size"], plain["matches"], Lists.of_arrow(batch["shared"]).each())
+            return zip(zip(*(plain[name] for name in TILE)), sets, plain["is_seed"])
+
+        def results(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+            for (cell, _, _), rows in groupby(chain.from_iterable(map(rows_of, batches)), key=itemgetter(0)):
+                _, sets, seeds = zip(*rows)
+                yield from ((cell, *result) for result in search(sets, seeds, percent))
+
+        def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            found = results(batches)
+            while some := list(islice(found, BATCH_ROWS)):
+                yield pa.record_batch(list(zip(*some)), schema=to_arrow_schema(schema))
+
+        dealt = skew_join(tiles, self._linkable, "node").repartition(*TILE)
+        return dealt.sortWithinPartitions(*TILE, F.expr("-size(shared) / size"), "node").mapInArrow(in_batches, schema)
 
 
-def adaptive_prefixes(sets: DataFrame, percent: int) -> DataFrame:
-    """Each set's number of `matches`, and the shared shingles of the longest `prefix` that any partner may ask of it.
+def cell_visits(sets: DataFrame, percent: int) -> DataFrame:
+    """The cells that each `node` must visit, with the `bytes` that it brings and whether it is the cell's host.
 
-    A prefix for `m` matches scans the index lists of its shingles, and at most one in `m` of their entries can become
-    a candidate to verify. The cheapest `m` is taken, so a prefix grows through rare shingles and stops at a common one.
+    A shingle's cell is named after the text with the fewest shingles of its own, as an original has among its edited
+    copies. The smaller set of a pair needs at least the overlap that its equal would, so a shingle that lies too
+    deep in every set to allow that, like those of a common passage, causes no visit.
     """
-    basic = f"int(size(shared) - ({percent} * size + 99) div 100)"
-    scanned = "aggregate(slice(frequencies, 1, basic + m), 0L, (total, frequency) -> total + frequency - 1)"
-    choices = f"sequence(1, least({MAX_MATCHES}, size(shared) - basic))"
-    costs = f"transform({choices}, m -> struct({scanned} * (1 + {VERIFY_COST}D * size / m) AS cost, m))"
-    return sets.withColumn("basic", F.expr(basic)).selectExpr(
-        "node",
-        "size",
-        "size(shared) AS n_shared",
-        f"array_min({costs}).m AS matches",
-        f"slice(shared, 1, basic + {MAX_MATCHES}) AS prefix",
+
+    def overlap(other_size: str) -> str:
+        return f"({percent} * (size + {other_size}) + {99 + percent}) div {100 + percent}"
+
+    rank = "shiftleft(bigint(1023 * (1 - size(shared) / size)), 53) | shiftrightunsigned(xxhash64(node), 11) AS rank"
+    prefix = f"slice(shared, 1, int(size(shared) - ({percent} * size + 99) div 100) + {MAX_MATCHES}) AS prefix"
+    entries = (
+        sets.selectExpr("node", "size", "size(shared) AS n_shared", rank, prefix)
+        .selectExpr("node", "size", "n_shared", "rank", "posexplode(prefix) AS (place, shingle)")
+        .withColumn("reach", F.expr(f"n_shared - place + {MAX_MATCHES}"))
     )
+    lists = entries.groupBy("shingle").agg(
+        F.expr("min(rank) AS cell"),
+        F.expr("count(*) AS entries"),
+        F.expr(f"min(size) FILTER (WHERE reach > {overlap('size')}) AS least_size"),
+    )
+    visits = skew_join(entries, lists.where("entries > 1"), "shingle").where(f"reach > {overlap('least_size')}")
+    return visits.selectExpr("cell", "node", "8L * n_shared + 256 AS bytes", "rank = cell AS is_host").distinct()
 
 
 def drop_near_copies(documents: DataFrame, text: str = "text", key: str = "doc_id", **options: int) -> DataFrame:
@@ -179,21 +181,15 @@ def drop_near_copies(documents: DataFrame, text: str = "text", key: str = "doc_i
     return kept.drop(name, mark)
 
 
-def _index_lists(entries: DataFrame) -> DataFrame:
-    """The lists that hold several labels: their `entries`, the `largest` label, the `strays` outside it, and a `hub`.
+def _links(sets: list[OrderedSet], _: list[bool], percent: int) -> Iterator[tuple]:
+    for first, second, similarity in all_links(sets, percent):
+        if sets[first].node != sets[second].node:
+            yield *sorted([sets[first].node, sets[second].node]), similarity
 
-    The hub is the entry that comes earliest in its own set, as that of the original among its edited copies does.
-    """
-    by_label = entries.groupBy("token", "label").agg(
-        F.count("*").alias("entries"),
-        F.expr("min(if(indexed, size, NULL)) AS least_size"),
-        F.expr("min(struct(1 - rest / size AS depth, node, label, size, rest)) AS hub"),
-    )
-    lists = by_label.groupBy("token").agg(
-        F.expr("sum(entries) AS entries"),
-        F.expr("sum(entries) - max(entries) AS strays"),
-        F.expr("max(struct(entries, label)).label AS largest"),
-        F.expr("min(least_size) AS least_size"),
-        F.expr("min(hub) AS hub"),
-    )
-    return materialize(lists.where("strays > 0 AND least_size IS NOT NULL"))
+
+def _groups(sets: list[OrderedSet], seeds: list[bool], percent: int) -> Iterator[tuple]:
+    """Each member of each group with the group's lowest node, and with its most original seed if it has any."""
+    for group in linked_groups(sets, percent):
+        lowest = min(sets[place].node for place in group)
+        seed = next((sets[place].node for place in sorted(group) if seeds[place]), None)
+        yield from ((lowest, sets[place].node, seed) for place in group)

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from lapledger.llm.arrays import Lists, extend_hashes, factorize, offsets_of, split_words, to_list
 from lapledger.llm.columns import expose_package, slices
+from lapledger.llm.prefixes import cheapest_matches
 from lapledger.session import fixed_partitions
 
 CHUNK_BYTES = 8 << 20
-SETS = "node long, digest binary, size long, shared array<long>, frequencies array<long>"
+SETS = "node long, digest binary, size long, matches int, shared array<long>"
 
 
 def digest_of(text: Column) -> Column:
@@ -45,9 +46,9 @@ def shingle_sets(texts: pa.Array, width: int) -> Lists:
 def ordered_sets(texts: DataFrame, total_bytes: int, width: int, percent: int, chunk_bytes: int) -> DataFrame:
     """One row for each distinct `digest` among rows of `node`, `digest` and `text`, named by its lowest node.
 
-    It has the set's `size`, and its `shared` shingles, which other texts may have too, with their `frequencies`, in
-    one order for the whole corpus. A text of which less than `percent` is shared can resemble no other, and has none
-    listed. Shingles are counted by a part of their hash, so a frequency may be too high but never too low.
+    It has the fields of an `OrderedSet`. A text of which less than `percent` is shared can resemble no other, and has
+    no shingles listed and 0 `matches`. Shingles are counted by a part of their hash, so a frequency may be too high
+    but is never too low.
     """
     spark = texts.sparkSession
     expose_package(spark)
@@ -121,12 +122,16 @@ def _order_chunk(chunk: pa.Table, returned: pa.Table, width: int, buckets: int,
     listed = (places >= 0) & np.repeat(may_link, sets.lengths)
     shared, frequencies = sets.where(listed), _unpack(returned["counts"], np.uint32).values[places[listed]]
     order = np.lexsort((frequencies, shared.owners))
+    matches = [
+        cheapest_matches(own, size, percent) if len(own) else 0
+        for own, size in zip(shared.holding(frequencies[order]).each(), sets.lengths.tolist())
+    ]
     return pa.table(
         {
             "node": chunk["node"],
             "digest": chunk["digest"],
             "size": sets.lengths,
             "shared": shared.holding(shared.values[order].view(np.int64)).to_arrow(),
-            "frequencies": shared.holding(frequencies[order].astype(np.int64)).to_arrow(),
+            "matches": pa.array(matches, pa.int32()),
         }
     )

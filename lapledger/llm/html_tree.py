@@ -181,18 +181,34 @@ def _furniture_signs(tag: str, attributes: dict[str, str], in_article: bool) ->
 
 
 def _without_furniture(nodes: list[Node]) -> list[Node]:
-    """Link up the nodes that stay. A doubtful one stays if it wraps the page's `main` or its first `article`."""
-    dropped: set[Node] = set()
-    for node in nodes:
-        if node.is_furniture or node.parent in dropped:
-            dropped.add(node)
-    landmarks = (node for tag in ("main", "article") for node in nodes if node.tag == tag and node not in dropped)
-    wrapper = next(landmarks, None)
-    while wrapper:
-        wrapper.may_be_furniture, wrapper = False, wrapper.parent
+    """Link up the nodes that stay."""
+    nodes = _pruned(nodes, {node for node in nodes if node.is_furniture})
+    doubtful = {node for node in nodes if node.may_be_furniture}
+    nodes = _pruned(nodes, doubtful - _article_wrappers(nodes)) if doubtful else nodes
     for node in nodes[1:]:
-        if node in dropped or node.may_be_furniture or node.parent in dropped:
+        node.parent.children.append(node)
+    return nodes
+
+
+def _pruned(nodes: list[Node], dropped: set[Node]) -> list[Node]:
+    for node in nodes:
+        if node.parent in dropped:
             dropped.add(node)
-        else:
-            node.parent.children.append(node)
     return [node for node in nodes if node not in dropped]
+
+
+def _article_wrappers(nodes: list[Node]) -> set[Node]:
+    """The elements around the longest `article` or the `main`; without those, around a title and most of the text."""
+    chars, titled = dict.fromkeys(nodes, 0), set()
+    for node in reversed(nodes[1:]):
+        chars[node.parent] += chars[node] + node.chars - node.link_chars
+        if node.tag == "h1" or node in titled:
+            titled.add(node.parent)
+    landmarks = [node for node in nodes if node.tag == "article"] or [node for node in nodes if node.tag == "main"]
+    if not landmarks:
+        return {node for node in titled if 2 * chars[node] > chars[nodes[0]]}
+    wrappers, wrapper = set(), max(landmarks, key=chars.get)
+    while wrapper:
+        wrappers.add(wrapper)
+        wrapper = wrapper.parent
+    return wrappers

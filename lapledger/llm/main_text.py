@@ -69,8 +69,8 @@ def _content_roots(nodes: list[Node], density: dict[Node, float]) -> set[Node]:
     """The subtree with the greatest density sum, and the other parts of the same text.
 
     The threshold is the lowest density on the way from that subtree up to the body. Every node that can be reached
-    from the body without falling below it offers its own subtree of greatest sum. Those built like the first are
-    further sections of the article, while a dense notice or sidebar is not.
+    from the body without falling below it offers the subtree of greatest sum under each of its children. Those built
+    like the first are further sections of the article, while a dense notice or sidebar is not.
     """
     sums = {node: sum(density[child] for child in node.children) for node in nodes}
     peaks: dict[Node, Node] = {}
@@ -87,8 +87,7 @@ def _content_roots(nodes: list[Node], density: dict[Node, float]) -> set[Node]:
     while reached:
         node = reached.pop()
         if density[node] >= threshold and node not in roots:
-            if _are_alike(offered := whole_texts[peaks[node]], main):
-                roots.add(offered)
+            roots.update(part for child in node.children if _are_alike(part := whole_texts[peaks[child]], main))
             reached += node.children
     return roots | _headings_before(roots, nodes)
 

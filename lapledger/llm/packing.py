@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lapledger.llm.arrays import offsets_of
 from lapledger.llm.columns import unused_name
 from lapledger.llm.packing_plan import Pattern, plan_packing
+from lapledger.llm.tokens import ID_TYPE
 from lapledger.operators.ordering import number_rows
 from lapledger.storage.folders import materialize
 
@@ -15,15 +16,15 @@ CAPACITY = 4096
 
 
 def cut_pieces(documents: DataFrame, capacity: int = CAPACITY, ids: str = "ids", key: str = "doc_id") -> DataFrame:
-    """Cut each array of ids into full pieces and a last shorter one: `doc_id`, `piece`, `start`, `length`, `ids`.
+    """Cut packed ids into full pieces and a last shorter one: `doc_id`, `piece`, `start`, `length` and `ids`.
 
-    A document that fits stays whole, and one with a null or empty array has no piece. Other columns are left out.
+    A document that fits stays whole, and one whose ids are null or empty has no piece. Other columns are left out.
     """
-    rows = documents.select(F.col(key).alias("doc_id"), F.col(ids).alias("ids")).where("size(ids) > 0")
-    starts = f"sequence(0, size(ids) - 1, {capacity})"
-    pieces = f"posexplode(transform({starts}, start -> slice(ids, start + 1, {capacity}))) AS (piece, ids)"
-    return rows.selectExpr("doc_id", pieces).selectExpr(
-        "doc_id", "piece", f"piece * {capacity}L AS start", "bigint(size(ids)) AS length", "ids"
+    rows = documents.select(F.col(key).alias("doc_id"), F.col(ids).alias("ids")).where("length(ids) > 0")
+    size = capacity * ID_TYPE.itemsize
+    pieces = f"transform(sequence(1, length(ids), {size}), first -> substring(ids, first, {size}))"
+    return rows.selectExpr("doc_id", f"posexplode({pieces}) AS (piece, ids)").selectExpr(
+        "doc_id", "piece", f"piece * {capacity}L AS start", f"length(ids) div {ID_TYPE.itemsize} AS length", "ids"
     )
 
 
@@ -64,9 +65,8 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     """
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     sequences = placed.groupBy("sequence_id").agg(pieces)
-    return sequences.selectExpr(
-        "sequence_id", "flatten(pieces.ids) AS ids", "pieces.offset AS offsets", "pieces.doc_id AS doc_ids"
-    )
+    joined = "aggregate(pieces.ids, X'', (so_far, piece) -> concat(so_far, piece)) AS ids"
+    return sequences.selectExpr("sequence_id", joined, "pieces.offset AS offsets", "pieces.doc_id AS doc_ids")
 
 
 def _slots(patterns: list[Pattern]) -> np.ndarray:

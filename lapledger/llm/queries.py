@@ -14,7 +14,7 @@ from lapledger.llm.pieces import PieceCodec, encode_pieces
 from lapledger.llm.quality import fit_quality, judge_quality
 from lapledger.llm.records import read_records, write_records
 from lapledger.llm.tables import read_corpus_table, trusted_documents
-from lapledger.llm.tokens import TextEncoder, ids_crc32, tokenize
+from lapledger.llm.tokens import ID_TYPE, TextEncoder, tokenize
 from lapledger.llm.urls import ALLOW, BLOCK, ListedRule, judge_urls, mine_rules, path_of
 from lapledger.operators.joins import skew_join
 from lapledger.storage.folders import output_folder
@@ -61,8 +61,8 @@ def token_records(
     """Store the documents' token ids as binary records, and describe each document as it is read back from them."""
     folder = output_folder(spark, out, "token_records")
     write_records(read_corpus_table(spark, data_dir, "documents"), folder, word_encoder(tokenizer_dir))
-    stored = read_records(spark, folder).withColumn("n_tokens", F.size("ids").cast("long"))
-    return stored.select("doc_id", "start", "n_tokens", ids_crc32("ids").alias("ids_crc32"))
+    described = f"length(ids) div {ID_TYPE.itemsize} AS n_tokens", "crc32(ids) AS ids_crc32"
+    return read_records(spark, folder).selectExpr("doc_id", "start", *described)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,4 +116,4 @@ def word_encoder(tokenizer_dir: str | None = None) -> TextEncoder:
 def packing_manifest(documents: DataFrame, encoder: TextEncoder) -> DataFrame:
     """Every piece with its place. A checksum stands for its ids, which therefore need not be shuffled."""
     pieces = cut_pieces(tokenize(documents, encoder))
-    return pack_pieces(pieces.withColumn("ids_crc32", ids_crc32("ids")).drop("ids"))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))

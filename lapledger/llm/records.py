@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from lapledger.llm.arrays import Lists, offsets_of
 from lapledger.llm.columns import expose_package, slices, whole_text
-from lapledger.llm.tokens import TextEncoder
+from lapledger.llm.tokens import ID_TYPE, TextEncoder, pack_ids
 from lapledger.storage.folders import exists, is_complete, qualified, replacing
 
 LENGTH, CHECKSUM, HEADER = struct.Struct("<Q"), struct.Struct("<I"), struct.Struct("<q?B")
@@ -36,7 +36,7 @@ BATCH_IDS = 1 << 20
 
 MANIFEST = "shard int, n_records long, n_tokens long"
 INDEX = "shard int, offset long, size long, start long, n_tokens long"
-RECORDS = "doc_id long, start long, ids array<int>"
+RECORDS = "doc_id long, start long, ids binary"
 
 
 class CorruptRecords(ValueError):
@@ -88,7 +88,7 @@ def write_records(
         raise FileExistsError(f"{folder} exists already.")
     expose_package(spark)
     location, shared = qualified(spark, folder), spark.sparkContext.broadcast(encoder)
-    id_type = "<u2" if encoder.id_limit <= 1 << 16 else "<u4"
+    id_type = "<u2" if encoder.largest_id < 1 << 16 else "<u4"
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[Record]:
         for batch in batches:
@@ -108,7 +108,7 @@ def write_records(
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Every record in stored order: its key as `doc_id`, its `ids`, and as `start` the number of ids before it."""
+    """Every record in stored order: its key as `doc_id`, its packed `ids`, and as `start` how many ids precede it."""
     location = qualified(spark, folder)
 
     def scan(shards: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Record]]:
@@ -201,11 +201,11 @@ def _in_batches(records: Iterator[tuple[int, Record]]) -> Iterator[pa.RecordBatc
             start, (key, ids) = found
             keys.append(key)
             starts.append(start)
-            lists.append(ids.astype(np.int32))
+            lists.append(ids)
             held += len(ids)
         if not keys:
             return
-        columns = [pa.array(keys, pa.int64()), pa.array(starts, pa.int64()), Lists.of(lists, np.int32).to_arrow()]
+        columns = [pa.array(keys, pa.int64()), pa.array(starts, pa.int64()), pack_ids(Lists.of(lists, ID_TYPE))]
         yield pa.record_batch(columns, ["doc_id", "start", "ids"])
 
 

@@ -1,7 +1,10 @@
-"""Token ids from a vocabulary of the `tokenizers` library, which is asked only once about each frequent word."""
+"""Token ids from a vocabulary of the `tokenizers` library, which is asked only once about each frequent word.
+
+In tables, a sequence is one binary value of little-endian unsigned 32-bit ids. Spark cuts, joins and checksums that
+as it is, and a trainer reads it with `numpy.frombuffer`.
+"""
 
 import json
-import zlib
 from array import array
 from collections.abc import Callable, Iterable, Sequence
 from functools import cached_property
@@ -19,6 +22,7 @@ from lapledger.llm.columns import with_text_columns
 
 CACHED_WORDS = 500_000
 LONGEST_CACHED_WORD = 48
+ID_TYPE = np.dtype("<u4")
 
 # The preparation steps of word-end vocabularies. Under them a word's ids depend neither on its neighbours nor on
 # the case of ASCII letters, and no token reaches from a letter into punctuation.
@@ -70,7 +74,6 @@ class TextEncoder:
 
     def __init__(self, definition: bytes, end_id: int):
         self.definition, self.end_id = definition, end_id
-        self.id_limit = max(*Tokenizer.from_buffer(definition).get_vocab().values(), end_id) + 1
         self.is_wordwise = _is_wordwise(json.loads(definition))
 
     def __getstate__(self) -> dict:
@@ -84,8 +87,13 @@ class TextEncoder:
         return Lists.of([np.array(ids, np.int32) for ids in encoded], np.int32).appended(self.end_id)
 
     def id_column(self, texts: pa.Array) -> list[pa.Array]:
-        """The same as an Arrow column."""
-        return [self.encode(texts).to_arrow()]
+        """The same as a column of packed ids."""
+        return [pack_ids(self.encode(texts))]
+
+    @property
+    def largest_id(self) -> int:
+        """The largest id that can occur."""
+        return max(*self._library.get_vocab().values(), self.end_id)
 
     @cached_property
     def _library(self) -> Tokenizer:
@@ -105,17 +113,20 @@ class TextEncoder:
 
 
 def tokenize(documents: DataFrame, encoder: TextEncoder, text: str = "text") -> DataFrame:
-    """Add the `ids` of each whole text, replacing a column of that name. A null or empty text has only the end id."""
-    return with_text_columns(documents, text, encoder.id_column, "ids array<int>")
+    """Add the packed `ids` of each whole text, replacing a column of that name. A null text has only the end id."""
+    return with_text_columns(documents, text, encoder.id_column, "ids binary")
 
 
-def ids_crc32(ids: str) -> Column:
-    """The unsigned CRC-32 of an array of ids, taken as little-endian unsigned 32-bit integers."""
+def pack_ids(ids: Lists) -> pa.Array:
+    """One binary value for each list."""
+    return ids.holding(ids.values.astype(ID_TYPE)).to_binary().cast(pa.binary())
 
-    def checksums(lists: pa.Array) -> pa.Array:
-        return pa.array([zlib.crc32(each.astype("<u4")) for each in Lists.of_arrow(lists).each()], pa.int64())
 
-    return F.arrow_udf(checksums, "long")(ids)
+def unpack_ids(ids: str) -> Column:
+    """Packed ids as an array of numbers, for reading them in SQL."""
+    digits = (f"hex(substring({ids}, place + {byte}, 1))" for byte in range(ID_TYPE.itemsize, 0, -1))
+    places = f"slice(sequence(0, length({ids}), {ID_TYPE.itemsize}), 1, int(length({ids}) div {ID_TYPE.itemsize}))"
+    return F.expr(f"transform({places}, place -> bigint(conv(concat({', '.join(digits)}), 16, 10)))")
 
 
 def _is_wordwise(definition: dict) -> bool:

@@ -1,11 +1,11 @@
-"""Graph algorithms on tables of edges from `source` to `target`. Every iteration ends in a reliable checkpoint."""
+"""Graph algorithms on tables of edges from `source` to `target`. Every iteration ends on shared storage."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.operators.joins import skew_join
 from lapledger.operators.salting import prepartitioned
-from lapledger.storage.folders import checkpoint
+from lapledger.storage.folders import checkpoint, materialize
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
@@ -38,12 +38,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """The `component` of every `node` that is linked to another, named by its lowest node. Direction is ignored.
 
     This is the alternating star algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
-    The number of edges never grows, and a long chain takes a logarithmic number of iterations.
+    The number of edges never grows, and a long chain takes a logarithmic number of iterations. Each is stored as a
+    table, whose size is known. A checkpoint would hand on Spark's estimate of it, which every self-join squares until
+    planning alone takes minutes.
     """
     links = edges.selectExpr("greatest(source, target) AS high", "least(source, target) AS low").where("high <> low")
-    links = checkpoint(links.distinct())
+    links = materialize(links.distinct())
     while not _are_stars(links):
-        links = checkpoint(_small_star(_large_star(links)))
+        links = materialize(_small_star(_large_star(links)))
     members = links.selectExpr("high AS node", "low AS component")
     return members.unionByName(links.selectExpr("low AS node", "low AS component").distinct())
 

@@ -51,6 +51,7 @@ def _refresh(arguments: argparse.Namespace) -> int:
         force=arguments.force,
         target=target,
         max_length=arguments.max_length,
+        quarantine=arguments.quarantine,
         training=arguments.training,
         favorites=arguments.favorites,
         list_limits=FIRST_PAGES if arguments.first_pages else {},
@@ -99,6 +100,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--podium", type=int, default=LEAGUE_RULE.podium, help="points for a win")
     command.add_argument("--tie-ms", type=int, default=LEAGUE_RULE.tie_ms, help="width of a tie in milliseconds")
     command.add_argument("--max-length", type=int, help="fail before publishing if any text is longer")
+    command.add_argument("--quarantine", action="store_true", help="set such rows aside and go on instead")
     command.add_argument("--jdbc-url", help="publish to this database instead of OUT/tables")
 
     command = commands.add_parser("run", help="run one query")

@@ -8,10 +8,14 @@ from lapledger.league.roster import team_names
 from lapledger.operators.joins import for_each_label, skew_join
 
 
+def raced_totals(scored: DataFrame) -> DataFrame:
+    """The points of every username in each named campaign that it raced, even if they are 0."""
+    return scored.where(is_filled("campaign")).groupBy("campaign", "username").agg(F.sum("points").alias("points"))
+
+
 def player_totals(scored: DataFrame) -> DataFrame:
-    """The points of every username that scored in a named campaign."""
-    scoring = scored.where(is_filled("campaign")).where("points > 0")
-    return scoring.groupBy("campaign", "username").agg(F.sum("points").alias("points"))
+    """Only the totals above 0, which come from a few rows of each map."""
+    return raced_totals(scored.where("points > 0"))
 
 
 def credit_teams(totals: DataFrame, roster: DataFrame) -> DataFrame:

@@ -1,13 +1,12 @@
 """Who leads each map, who is second, and by how much."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lapledger.league.scoring import LEAGUE_RULE, PointsRule
 from lapledger.operators.joins import skew_join
 from lapledger.operators.ordering import top_k
 
-FINISHING_ORDER = ["map_id", "record_time", "player_id", "campaign", "username"]
-
 
 def _at(position: int, column: str) -> Column:
     return F.expr(f"max({column}) FILTER (WHERE position = {position})")
@@ -28,40 +27,72 @@ def map_leaders(bests: DataFrame) -> DataFrame:
     )
 
 
-def first_two_by_name(scored: DataFrame) -> DataFrame:
-    """The first two scored rows under each map name, with their `position`."""
-    return top_k(scored.where("map_name IS NOT NULL"), ["map_name"], FINISHING_ORDER, 2)
+def leaderboard_digests(entries: DataFrame, catalog: DataFrame, rule: PointsRule, per_listing: bool) -> DataFrame:
+    """Per played map, all that its summary needs: its first two entries as `heads`, and the `runs` of equal points.
+
+    Each task passes on two entries and one count per second of each map, and no entry is joined to anything. With
+    `per_listing`, the entries come repeated for each listing of their map, as in the scored table.
+    """
+    entry = ["record_time", "player_id", "username", "team", "record_medal"]
+    place = F.dense_rank().over(Window.partitionBy("map_id").orderBy(*entry))
+    heads = entries.withColumn("place", place).where("place <= 2").select("map_id", F.struct(*entry).alias("head"))
+    seconds = entries.groupBy("map_id", F.expr(f"record_time div {rule.tie_ms} AS second")).count()
+    parts = heads.unionByName(seconds, True).unionByName(catalog.selectExpr("map_id", "true AS listing"), True)
+    by_second = "sort_array(collect_list(struct(second, count)) FILTER (WHERE count > 0))"
+    maps = parts.groupBy("map_id").agg(
+        F.collect_set("head").alias("heads"),
+        F.expr(f"slice({by_second}, 1, {rule.podium}) AS seconds"),
+        F.sum("count").alias("field"),
+        F.count("listing").alias("listings"),
+    )
+    copies, repeats = (F.lit(1), "listings") if per_listing else (F.col("listings"), "1")
+    sizes = [f"coalesce(get(seconds, {place}).count, 0)" for place in range(rule.podium)]
+    runs = [
+        F.struct(
+            rule.points(F.col("field") * copies, F.expr(" + ".join(["0", *sizes[:place]])) * copies).alias("points"),
+            F.expr(f"({size}) div {repeats} AS size"),
+        )
+        for place, size in enumerate([*sizes, " - ".join(["field", *sizes])])
+    ]
+    played = maps.where("field > 0 AND listings > 0")
+    return played.select("map_id", "heads", F.expr("seconds[0].second AS best_second"), F.array(runs).alias("runs"))
 
 
-def points_lists(scored: DataFrame) -> DataFrame:
-    """Per map name, all points in finishing order as `points_str`, such as `3,3,1,0,0`.
+def boards_by_name(
+    entries: DataFrame, catalog: DataFrame, rule: PointsRule = LEAGUE_RULE, per_listing: bool = False
+) -> DataFrame:
+    """Per played map name, its first two scored rows as `heads`, and all points in finishing order as `points_str`.
 
-    Points never rise down a leaderboard, so the text is spelled out from one count per map and points value.
+    Points never rise down a leaderboard, so a text such as `3,3,1,0,0` is spelled out from the runs of each listing.
     """
-    runs = scored.where("map_name IS NOT NULL").groupBy("map_name", "map_id", "points").agg(F.count("*").alias("size"))
-    in_order = "sort_array(collect_list(struct(map_id, -points AS descending, points, size)))"
+    named = catalog.where("map_name IS NOT NULL").select("map_id", "map_name", "campaign")
+    listed = skew_join(named, leaderboard_digests(entries, catalog, rule, per_listing), "map_id")
+    points = f"runs[int(head.record_time div {rule.tie_ms} > best_second)].points"
+    row = f"map_id, head.record_time, head.player_id, campaign, head.username, head.record_medal, {points} AS points"
+    run = "map_id, -run.points AS descending, run.points, run.size"
+    heads = f"sort_array(flatten(collect_list(transform(heads, head -> struct({row})))))"
+    runs = f"sort_array(flatten(collect_list(transform(filter(runs, run -> run.size > 0), run -> struct({run})))))"
     spelled = "run -> concat(repeat(concat(run.points, ','), int(run.size - 1)), run.points)"
-    return runs.groupBy("map_name").agg(F.expr(f"array_join(transform({in_order}, {spelled}), ',') AS points_str"))
+    return listed.groupBy("map_name").agg(
+        F.expr(f"slice({heads}, 1, 2) AS heads"), F.expr(f"array_join(transform({runs}, {spelled}), ',') AS points_str")
+    )
 
 
-def summarize_played(scored: DataFrame) -> DataFrame:
+def summarize_played(boards: DataFrame) -> DataFrame:
     """One summary per played map name. Maps that share a name merge in id order, so a gap can be negative."""
-    heads = (
-        first_two_by_name(scored)
-        .groupBy("map_name")
-        .agg(
-            _at(1, "campaign").alias("campaign"),
-            _at(1, "username").alias("username"),
-            _at(1, "record_time").alias("best_time"),
-            _at(1, "record_medal").alias("record_medal"),
-            _at(1, "points").alias("points"),
-            _at(2, "username").alias("second_user"),
-            (_at(2, "record_time") - _at(1, "record_time")).alias("gap"),
-            (F.count("*") > 1).alias("multi_user"),
-            (_at(1, "points") > F.coalesce(_at(2, "points"), F.lit(0))).alias("untied"),
-        )
+    return boards.selectExpr("*", "heads[0] AS leader", "get(heads, 1) AS second").selectExpr(
+        "map_name",
+        "leader.campaign",
+        "leader.username",
+        "leader.record_time AS best_time",
+        "leader.record_medal",
+        "leader.points",
+        "second.username AS second_user",
+        "second.record_time - leader.record_time AS gap",
+        "second IS NOT NULL AS multi_user",
+        "leader.points > coalesce(second.points, 0) AS untied",
+        "points_str",
     )
-    return heads.join(points_lists(scored), "map_name")
 
 
 def with_unplayed(summaries: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -69,6 +100,11 @@ def with_unplayed(summaries: DataFrame, catalog: DataFrame) -> DataFrame:
     return skew_join(catalog.select("map_name", "campaign"), summaries, ["map_name", "campaign"], "left")
 
 
-def summarize_catalog(scored: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The published map summary. Missing text is empty; missing numbers and flags stay null."""
-    return with_unplayed(summarize_played(scored), catalog).fillna("")
+def summarize_catalog(
+    rows: DataFrame, catalog: DataFrame, rule: PointsRule = LEAGUE_RULE, per_listing: bool = True
+) -> DataFrame:
+    """The published map summary of the scored table or, without `per_listing`, straight from the members' entries.
+
+    Missing text is empty; missing numbers and flags stay null.
+    """
+    return with_unplayed(summarize_played(boards_by_name(rows, catalog, rule, per_listing)), catalog).fillna("")

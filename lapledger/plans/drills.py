@@ -13,20 +13,20 @@ from lapledger.league.catalog import TRAINING_RANK
 from lapledger.league.season import CLOSING_RUN, MID_SEASON
 from lapledger.plans.league import League
 from lapledger.plans.refresh import PUBLISHED_TABLES, Home, measure, refresh
-from lapledger.storage.folders import checkpoint, new_folder
+from lapledger.storage.folders import Draft, checkpoint, new_folder
 from lapledger.storage.targets import FolderTarget
 
 
 @dataclass(frozen=True)
 class InterruptedTarget(FolderTarget):
-    """A target whose storage goes away when the write of one table begins."""
+    """A target whose storage goes away when the turn of one table comes."""
 
     fails_at: str
 
-    def replace(self, table: str, rows: DataFrame) -> None:
+    def adopt(self, table: str, draft: Draft) -> None:
         if table == self.fails_at:
             raise OSError(f"The drill stopped the run before {table}.")
-        super().replace(table, rows)
+        super().adopt(table, draft)
 
 
 def refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,8 @@ FIRST_PAGES = {"official_campaigns": 50, "club_campaigns": 10, "favorite_list":
 class League:
     """The tables that follow from the inputs in `data_dir`. Each is built when it is first asked for.
 
-    `inputs` supplies, by name, any input table that comes from elsewhere.
+    `inputs` supplies, by name, any input table that comes from elsewhere. `stored_bests` takes the place of the
+    fetched records, for a run that only scores.
 
     With a `store` folder, the roster and the official maps are kept there as CSV and reused by later runs unless
     `force` is set, and the catalog is written there anew. `training` and `favorites` say whether those maps count.
@@ -46,6 +47,7 @@ class League:
     data_dir: str
     _: KW_ONLY
     inputs: Mapping[str, DataFrame] = field(default_factory=dict)
+    stored_bests: DataFrame | None = None
     store: str | None = None
     force: bool = False
     training: bool = True
@@ -114,7 +116,12 @@ class League:
     @property
     def bests(self) -> DataFrame:
         """Each account's best record on each map."""
-        return best_records(self.records)
+        return best_records(self.records) if self.stored_bests is None else self.stored_bests
+
+    @property
+    def entries(self) -> DataFrame:
+        """The bests of the members, once per roster row, on any map."""
+        return member_entries(self.bests, self.roster)
 
     @property
     def times(self) -> DataFrame:
@@ -138,10 +145,10 @@ class League:
 
     def scored(self, fetched_before: datetime | None = None) -> DataFrame:
         """The scored fact table, or the one that a run at `fetched_before` would have computed."""
-        records = self.records
+        bests = self.bests
         if fetched_before is not None:
-            records = records.where(records.fetched_at < in_utc(fetched_before))
-        return score_league(best_records(records), self.catalog, self.roster, self.rule)
+            bests = best_records(self.records.where(self.records.fetched_at < in_utc(fetched_before)))
+        return score_league(bests, self.catalog, self.roster, self.rule)
 
 
 def player_data(spark: SparkSession, data_dir: str, out: str | None = None, force: bool = False) -> DataFrame:
@@ -187,7 +194,7 @@ def map_records(spark: SparkSession, data_dir: str, max_maps: int | None = None)
 def map_stats(spark: SparkSession, data_dir: str, max_maps: int | None = None) -> DataFrame:
     """Leader, runner-up, gap and all points of every catalog map, played or not."""
     league = League(spark, data_dir, max_maps=max_maps)
-    return summarize_catalog(league.scored(), league.catalog)
+    return summarize_catalog(league.entries, league.catalog, per_listing=False)
 
 
 def campaign_stats(spark: SparkSession, data_dir: str, max_maps: int | None = None) -> DataFrame:

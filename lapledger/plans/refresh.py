@@ -1,6 +1,7 @@
 """The scheduled refresh: compute the four league tables, publish them, and archive snapshots on success."""
 
 import logging
+from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import reduce
@@ -11,15 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger.league import schemas
+from lapledger.league.scoring import LEAGUE_RULE, PointsRule
 from lapledger.league.season import CLOSING_RUN
 from lapledger.league.standings import campaign_standings
 from lapledger.league.summaries import summarize_catalog
 from lapledger.plans.league import League, map_stats
 from lapledger.session import side_by_side
 from lapledger.storage.conform import MAX_TEXT_LENGTH, conform, mark_too_long, require_fit
-from lapledger.storage.folders import materialize, new_folder, store_parquet
+from lapledger.storage.csv_files import write_csv
+from lapledger.storage.folders import Draft, materialize, new_folder, replacing, shared_root, store_parquet
 from lapledger.storage.snapshots import Archive, run_stamp
-from lapledger.storage.targets import FolderTarget, Target, publish
+from lapledger.storage.targets import FolderTarget, Target
 
 log = logging.getLogger(__name__)
 
@@ -47,19 +50,28 @@ class Home:
     def tables(self) -> FolderTarget:
         return FolderTarget(self.spark, f"{self.folder}/tables")
 
+    @property
+    def quarantine(self) -> FolderTarget:
+        return FolderTarget(self.spark, f"{self.folder}/quarantine")
+
     @property
     def archive(self) -> Archive:
         return Archive(self.spark, f"{self.folder}/archive")
 
+    def run_catalog(self, stamp: str) -> str:
+        """Where the catalog of an archived run is kept, so that the run can be scored again."""
+        return f"{self.store}/run_catalogs/{stamp}"
+
 
 @dataclass(frozen=True)
 class RefreshReport:
-    """What a refresh computed, and the error that stopped its publishing, if any."""
+    """What a refresh computed, the rows of each table that it set aside, and the error that stopped it, if any."""
 
     stamp: str
     players: int
     maps: int
     records: int
+    quarantined: dict[str, int]
     error: str | None
 
     @property
@@ -67,12 +79,64 @@ class RefreshReport:
         return self.error is None
 
 
-def league_tables(league: League, fetched_before: datetime | None = None) -> dict[str, DataFrame]:
-    """The four tables by name, in the order of publishing. All are computed now, so that publishing only copies."""
-    scored = materialize(league.scored(fetched_before))
-    derived = [summarize_catalog(scored, league.catalog), campaign_standings(scored, league.catalog, league.roster)]
-    summary, standings = side_by_side(league.spark, materialize, derived)
-    return dict(zip(PUBLISHED_TABLES, (scored, summary, standings, league.roster), strict=True))
+class Publication(ExitStack):
+    """The four tables of one run on their way to a target.
+
+    Each is written once, as a draft. The other tables and the snapshots are computed from the draft of the scored
+    table, and a folder target takes the drafts over by renaming them. Drafts that are left go when the block ends.
+    """
+
+    def __init__(self, home: Home, target: Target | None = None):
+        super().__init__()
+        self.home, self.target = home, target or home.tables
+        self._drafts: dict[str, Draft] = {}
+        self._schemas: dict[str, str] = {}
+
+    def compute(self, scored: DataFrame, catalog: DataFrame, roster: DataFrame, rule: PointsRule = LEAGUE_RULE) -> None:
+        """Write the drafts. A column of a type that a target cannot take raises TypeError."""
+        self._stage("map_records", scored)
+        derived = {
+            "map_stats": summarize_catalog(self.scored, catalog, rule),
+            "campaign_stats": campaign_standings(self.scored, catalog, roster),
+            "player_data": roster,
+        }
+        side_by_side(self.home.spark, lambda table: self._stage(table, derived[table]), derived)
+
+    def read(self, table: str) -> DataFrame:
+        """All rows of a table, as a target holds them."""
+        return self.home.spark.read.schema(self._schemas[table]).parquet(self._drafts[table].folder)
+
+    @property
+    def scored(self) -> DataFrame:
+        """The scored table. No id is ever null, so a null there stands for an empty one."""
+        return self.read("map_records").fillna("", ["map_id", "player_id"])
+
+    def publish(self, table: str, max_length: int | None = None) -> int:
+        """Replace one table. Rows with text over `max_length` go to the quarantine instead, and are counted."""
+        set_aside = 0
+        if max_length is not None:
+            marked = mark_too_long(self.read(table), max_length)
+            self.home.quarantine.replace(table, marked.where("too_long IS NOT NULL"))
+            set_aside = self.home.quarantine.read(table).count()
+        if set_aside:
+            self.target.replace(table, marked.where("too_long IS NULL").drop("too_long"))
+        elif isinstance(self.target, FolderTarget):
+            self.target.adopt(table, self._drafts[table])
+        else:
+            self.target.replace(table, self.read(table))
+        return set_aside
+
+    def archive(self, stamp: str) -> None:
+        """Write both snapshots, with every row. The summary gets back its flags and its empty texts."""
+        flags = {name: F.col(name) == 1 for name in ("multi_user", "untied")}
+        summary = self.read("map_stats").withColumns(flags).fillna("")
+        self.home.archive.write_run(stamp, {"map_stats": summary, "map_records": self.scored})
+
+    def _stage(self, table: str, rows: DataFrame) -> None:
+        rows, spark = conform(rows), self.home.spark
+        parent = self.target.folder if isinstance(self.target, FolderTarget) else shared_root(spark)
+        self._drafts[table], self._schemas[table] = self.enter_context(Draft(spark, parent)), rows.schema.toDDL()
+        replacing(rows).parquet(self._drafts[table].folder)
 
 
 def refresh(
@@ -84,37 +148,64 @@ def refresh(
     force: bool = False,
     target: Target | None = None,
     max_length: int | None = None,
+    quarantine: bool = False,
     fetched_before: datetime | None = None,
     **league_options,
 ) -> RefreshReport:
     """Run one refresh with `out` as its `Home`, publishing to `target` instead of the home's tables if given.
 
-    Tables are replaced one at a time, and snapshots are written only after all four. If writing fails, the report
-    says why, and the next run repairs the tables with no cleaning by hand. A table that does not pass the checks on
-    types and `max_length` raises before anything is replaced. `fetched_before` repeats an earlier run from the
-    records it saw, and `league_options` are those of `League`.
+    All four tables are computed and checked before the first is replaced, and snapshots are written only after the
+    last. If a write fails, the report says why, every table in a folder is still readable, and the next run repairs
+    the rest with no cleaning by hand.
+
+    Text over `max_length` raises before anything is replaced. With `quarantine`, its rows go whole to the home's
+    quarantine instead; they still count in the other tables and the snapshots. `fetched_before` repeats an earlier
+    run from the records it saw, and `league_options` are those of `League`.
     """
+    if quarantine and max_length is None:
+        raise ValueError("A quarantine needs a max_length.")
     home = Home(spark, out)
     league = League(spark, data_dir, store=home.store, force=force, **league_options)
     stamp = run_stamp(run_time or datetime.now(UTC))
-    tables = league_tables(league, fetched_before)
-    error = None
+    scored = league.scored(fetched_before)
+    counts, quarantined, error = [0, 0, 0], {}, None
     try:
-        publish(tables, target or home.tables, max_length)
-        side_by_side(spark, lambda name: home.archive.write(name, stamp, tables[name]), ARCHIVED_TABLES)
+        with Publication(home, target) as run:
+            run.compute(scored, league.catalog, league.roster, league.rule)
+            counts = side_by_side(spark, lambda rows: rows.count(), [league.roster, league.catalog, run.scored])
+            for table in PUBLISHED_TABLES if max_length is not None and not quarantine else ():
+                require_fit(table, run.read(table), max_length)
+            for table in PUBLISHED_TABLES:
+                quarantined[table] = run.publish(table, max_length if quarantine else None)
+            write_csv(league.catalog, home.run_catalog(stamp))
+            run.archive(stamp)
     except (PySparkException, Py4JJavaError, OSError) as failure:
         error = str(failure)
         log.error("Refresh %s failed: %s", stamp, error)
-    counts = side_by_side(spark, lambda rows: rows.count(), [league.roster, league.catalog, tables["map_records"]])
-    report = RefreshReport(stamp, *counts, error)
+    report = RefreshReport(stamp, *counts, quarantined, error)
     log.info("%s", report)
     return report
 
 
-def measure(name: str, rows: DataFrame) -> DataFrame:
-    """One row with the table's name, its number of rows and the sum of its points."""
+def require_success(report: RefreshReport) -> RefreshReport:
+    """The report, unless its run failed."""
+    if not report.succeeded:
+        raise RuntimeError(f"Refresh {report.stamp} failed: {report.error}")
+    return report
+
+
+def measure(name: str, rows: DataFrame, *also: str) -> DataFrame:
+    """One row with the table's name, its number of rows, the sum of its points, and any further aggregates."""
     points = "coalesce(sum(points), 0)" if "points" in rows.columns else "0"
-    return rows.selectExpr(f"'{name}' AS table_name", "count(*) AS row_count", f"bigint({points}) AS points_sum")
+    return rows.selectExpr(f"'{name}' AS table_name", "count(*) AS row_count", f"bigint({points}) AS points_sum", *also)
+
+
+def written_by(home: Home, stamp: str) -> dict[tuple[str, str], DataFrame]:
+    """What a reader finds after a run, by kind of target and table name."""
+    tables = {("table", name): home.tables.read(name) for name in PUBLISHED_TABLES}
+    for name, schema in ARCHIVED_TABLES.items():
+        tables["snapshot", name] = home.archive.read(name, schema, [stamp]).drop("stamp")
+    return tables
 
 
 def refresh_all(
@@ -122,17 +213,31 @@ def refresh_all(
 ) -> DataFrame:
     """Run the whole refresh, and measure the four tables and two snapshots that it wrote."""
     home = Home.at(spark, out)
-    report = refresh(spark, data_dir, home.folder, run_time)
-    if not report.succeeded:
-        raise RuntimeError(f"Refresh {report.stamp} failed: {report.error}")
-    written = [("table", None, name, home.tables.read(name)) for name in PUBLISHED_TABLES]
-    for name, schema in ARCHIVED_TABLES.items():
-        written.append(("snapshot", report.stamp, name, home.archive.read(name, schema, [report.stamp])))
+    stamp = require_success(refresh(spark, data_dir, home.folder, run_time)).stamp
+    measured = (measure(name, rows, f"'{kind}' AS target") for (kind, name), rows in written_by(home, stamp).items())
+    return reduce(DataFrame.unionByName, measured).selectExpr(
+        "target", "table_name", f"if(target = 'snapshot', '{stamp}', NULL) AS stamp", "row_count", "points_sum"
+    )
+
+
+def refresh_with_quarantine(
+    spark: SparkSession, data_dir: str, out: str | None = None, run_time: datetime = CLOSING_RUN
+) -> DataFrame:
+    """Run the whole refresh for a target with 200 characters of text, and measure tables, quarantines and snapshots."""
+    home = Home.at(spark, out)
+    report = refresh(spark, data_dir, home.folder, run_time, max_length=MAX_TEXT_LENGTH, quarantine=True)
+    written = written_by(home, require_success(report).stamp)
+    written |= {("quarantine", name): home.quarantine.read(name).drop("too_long") for name in PUBLISHED_TABLES}
+
+    def longest_text(rows: DataFrame) -> str:
+        lengths = ", ".join(f"max(length({name}))" for name, kind in rows.dtypes if kind == "string")
+        return f"greatest(0L, {lengths}) AS longest_text"
+
     measured = (
-        measure(name, rows).withColumns({"target": F.lit(kind), "stamp": F.lit(stamp).cast("string")})
-        for kind, stamp, name, rows in written
+        measure(name, rows, longest_text(rows), f"'{kind}' AS target") for (kind, name), rows in written.items()
     )
-    return reduce(DataFrame.unionByName, measured).select("target", "table_name", "stamp", "row_count", "points_sum")
+    columns = "target", "table_name", "row_count", "points_sum", "longest_text"
+    return reduce(DataFrame.unionByName, measured).select(*columns)
 
 
 def publish_fitting(

@@ -3,11 +3,10 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lapledger.sources import raw_files
 from lapledger.sources.schemas import INPUT_SCHEMAS
-from lapledger.storage.folders import exists, is_file_below
+from lapledger.storage.folders import exists
 
 RAW_FORMS = {
     "team_list": ("csv", raw_files.read_team_csv),
@@ -16,23 +15,21 @@ RAW_FORMS = {
     **{table: ("json", partial(raw_files.read_pages, table=table)) for table in raw_files.PAGED_TABLES},
 }
 
-# A lone small file is scanned by one or two tasks. Tables that are costly to parse are then dealt to all cores
-# in runs of this many rows; larger inputs have splits enough and are left alone.
-SPREAD_RUNS = {"race_records": 256, "landed_responses": 8, "account_lookups": 8}
-SPREAD_BELOW_BYTES = 16 << 20
+
+def locate_table(spark: SparkSession, data_dir: str, table: str) -> str:
+    """`TABLE.parquet` or, where that is missing, the raw `TABLE.csv` or `TABLE.json`; each may be a folder."""
+    parquet = f"{data_dir}/{table}.parquet"
+    if table not in RAW_FORMS or exists(spark, parquet):
+        return parquet
+    raw = f"{data_dir}/{table}.{RAW_FORMS[table][0]}"
+    if not exists(spark, raw):
+        raise FileNotFoundError(f"Found neither {parquet} nor {raw}.")
+    return raw
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read `TABLE.parquet` or, where that is missing, the raw `TABLE.csv` or `TABLE.json`; each may be a folder."""
-    parquet = f"{data_dir}/{table}.parquet"
-    if table in RAW_FORMS and not exists(spark, parquet):
-        extension, read_raw = RAW_FORMS[table]
-        raw = f"{data_dir}/{table}.{extension}"
-        if not exists(spark, raw):
-            raise FileNotFoundError(f"Found neither {parquet} nor {raw}.")
-        return read_raw(spark, raw)
-    rows = spark.read.schema(INPUT_SCHEMAS[table]).parquet(parquet)
-    if table in SPREAD_RUNS and is_file_below(spark, parquet, SPREAD_BELOW_BYTES):
-        run = F.expr(f"_metadata.row_index div {SPREAD_RUNS[table]}")
-        return rows.withColumn("_run", run).repartition(spark.sparkContext.defaultParallelism, "_run").drop("_run")
-    return rows
+    """Read an input table in the form that it has."""
+    location = locate_table(spark, data_dir, table)
+    if location.endswith(".parquet"):
+        return spark.read.schema(INPUT_SCHEMAS[table]).parquet(location)
+    return RAW_FORMS[table][1](spark, location)

@@ -3,4 +3,3 @@ SELECT campaign, username, sum(points)::BIGINT AS points
 FROM map_records
 WHERE campaign <> ''
 GROUP BY campaign, username
-HAVING sum(points) > 0

@@ -1,2 +1,2 @@
--- uses: sink_conform
-SELECT map_name, campaign, best_time, record_medal, points, gap, multi_user, untied FROM sink_conform
+-- uses: map_stats
+SELECT map_name, campaign, best_time, record_medal, points, gap, multi_user, untied FROM map_stats

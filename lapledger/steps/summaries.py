@@ -6,23 +6,28 @@ from pyspark.sql import functions as F
 from lapledger.league import standings, summaries
 from lapledger.operators.ordering import number_rows
 from lapledger.plans.league import League, campaign_stats, map_stats
-from lapledger.storage.conform import conform
+
+
+def _boards(league: League) -> DataFrame:
+    return summaries.boards_by_name(league.entries, league.catalog)
 
 
 def front_runners(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first two rows under each map name."""
-    first_two = summaries.first_two_by_name(League(spark, data_dir).scored_times)
-    return first_two.select("map_name", "position", "map_id", "username", "record_time", "points")
+    first_two = _boards(League(spark, data_dir)).selectExpr("map_name", "posexplode(heads) AS (ahead, head)")
+    return first_two.selectExpr(
+        "map_name", "ahead + 1L AS position", "head.map_id", "head.username", "head.record_time", "head.points"
+    )
 
 
 def points_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """All points given under each map name, in finishing order."""
-    return summaries.points_lists(League(spark, data_dir).scored_times)
+    return _boards(League(spark, data_dir)).drop("heads")
 
 
 def played_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summaries of the played map names, before they are attached to the catalog."""
-    return summaries.summarize_played(League(spark, data_dir).scored())
+    return summaries.summarize_played(_boards(League(spark, data_dir)))
 
 
 def leading_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +54,7 @@ def outright_leads(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every catalog row with its summary, which is all null for an unplayed map."""
     league = League(spark, data_dir)
-    return summaries.with_unplayed(summaries.summarize_played(league.scored()), league.catalog)
+    return summaries.with_unplayed(summaries.summarize_played(_boards(league)), league.catalog)
 
 
 def summary_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,13 +64,13 @@ def summary_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def summary_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The numbers and flags of the map summary as the nullable integers that are published."""
-    return conform(map_stats(spark, data_dir)).drop("username", "second_user", "points_str")
+    """The numbers and flags of the map summary as integers and booleans, which are null for an unplayed map."""
+    return map_stats(spark, data_dir).drop("username", "second_user", "points_str")
 
 
 def campaign_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The points of every player who scored in a campaign."""
-    return standings.player_totals(League(spark, data_dir).scored_times)
+    """The points of every player who raced in a campaign, even if they are 0."""
+    return standings.raced_totals(League(spark, data_dir).scored_times)
 
 
 def highest_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,25 +86,21 @@ def member_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def team_credits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The player totals from which each team's points in a campaign are summed."""
-    league = League(spark, data_dir)
-    credits = standings.credit_teams(standings.player_totals(league.scored_times), league.roster)
-    return credits.select("campaign", "team", "username", "points")
-
-
-def _team_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every campaign and team with the totals of its players who raced there; name and points are null if none did."""
     league = League(spark, data_dir)
-    return standings.team_totals(standings.player_totals(league.scored_times), league.roster)
+    credits = standings.credit_teams(standings.raced_totals(league.scored_times), league.roster)
+    return standings.standings_grid(league.catalog, league.roster).join(credits, ["campaign", "team"], "left")
 
 
-def scoring_teams(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The points of every team that scored in a campaign."""
-    return _team_totals(spark, data_dir).select("campaign", "team", "points")
+def team_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The points of every team in every campaign; 0 where it did not score."""
+    return campaign_stats(spark, data_dir).select("campaign", "team", "points")
 
 
 def top_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most valuable player of every team that scored in a campaign."""
-    return _team_totals(spark, data_dir).drop("points")
+    league = League(spark, data_dir)
+    return standings.team_totals(standings.player_totals(league.scored_times), league.roster).drop("points")
 
 
 def standings_rows(spark: SparkSession, data_dir: str) -> DataFrame:

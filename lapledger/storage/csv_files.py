@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapledger.storage.folders import is_complete, replacing
+from lapledger.storage.folders import is_complete, replace_folder, replacing
 
 log = logging.getLogger(__name__)
 
@@ -25,9 +25,14 @@ DIALECT = {
 NULL_TEXT = "\ufdd0null\ufdd1"
 
 
+def csv_writer(rows: DataFrame) -> Callable[[str], None]:
+    """What writes the rows to a folder as CSV files with a header."""
+    return replacing(rows).options(**DIALECT, header=True).csv
+
+
 def write_csv(rows: DataFrame, folder: str) -> None:
-    """Replace `folder` by CSV files with a header."""
-    replacing(rows).options(**DIALECT).csv(folder, header=True)
+    """Replace `folder` by CSV files with a header. If that fails, the folder stays as it was."""
+    replace_folder(rows.sparkSession, folder, csv_writer(rows))
 
 
 def read_csv(spark: SparkSession, location: str | list[str], schema: str, **options: str) -> DataFrame:

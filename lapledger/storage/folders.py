@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Mapping
+from typing import Self
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -9,6 +11,7 @@ from lapledger.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SUCCESS_MARK = "_SUCCESS"
+REPLACED = "_replaced"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -54,6 +57,59 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     return stored
 
 
+class Draft:
+    """A new `folder` inside `parent` that readers overlook. Unless it is switched in, it goes when its block ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.spark = spark
+        self._own = f"{parent}/_draft-{uuid.uuid4().hex}"
+        self.folder = f"{self._own}/rows"
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *failure) -> None:
+        file_system, path = _locate(self.spark, self._own)
+        file_system.delete(path, True)
+
+
+def switch_in(drafts: Mapping[str, Draft]) -> None:
+    """Put each finished draft in the place of its folder by renaming it. If one rename fails, all are undone.
+
+    What was there before is kept among the `replaced_copies`.
+    """
+    undo = []
+    try:
+        for folder, draft in drafts.items():
+            parent, _, name = folder.rpartition("/")
+            retire = [(folder, f"{parent}/{REPLACED}/{name}/{uuid.uuid4().hex}")] if exists(draft.spark, folder) else []
+            for source, destination in [*retire, (draft.folder, folder)]:
+                move(draft.spark, source, destination)
+                undo.append((draft.spark, destination, source))
+    except BaseException:
+        for step in reversed(undo):
+            move(*step)
+        raise
+    for folder, draft in drafts.items():
+        draft.folder = folder
+
+
+def replace_folder(spark: SparkSession, folder: str, write: Callable[[str], None]) -> None:
+    """Fill `folder` by `write`. If it exists, the new copy is written beside it, so a failure leaves the old one."""
+    if not exists(spark, folder):
+        return write(folder)
+    folder = qualified(spark, folder)
+    with Draft(spark, folder.rpartition("/")[0]) as draft:
+        write(draft.folder)
+        switch_in({folder: draft})
+
+
+def replaced_copies(spark: SparkSession, folder: str) -> list[str]:
+    """The earlier contents of a folder. The library does not read them again; they are yours to remove."""
+    parent, _, name = folder.rpartition("/")
+    return [f"{parent}/{REPLACED}/{name}/{copy}" for copy in children(spark, f"{parent}/{REPLACED}/{name}")]
+
+
 def replacing(rows: DataFrame) -> DataFrameWriter:
     """A writer that replaces its target and marks it as complete once every file is in place."""
     return rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
@@ -61,7 +117,8 @@ def replacing(rows: DataFrame) -> DataFrameWriter:
 
 def store_parquet(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
     """Replace the Parquet table in `folder`, and return what a reader now finds there."""
-    replacing(rows).parquet(folder, partitionBy=list(partition_by) or None)
+    writer = replacing(rows).partitionBy(*partition_by) if partition_by else replacing(rows)
+    replace_folder(rows.sparkSession, folder, writer.parquet)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
@@ -77,10 +134,73 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
-def is_file_below(spark: SparkSession, location: str, size: int) -> bool:
-    """Whether `location` is a single file of fewer than `size` bytes."""
+def is_folder(spark: SparkSession, location: str) -> bool:
+    """Whether there is a folder at `location`."""
+    file_system, path = _locate(spark, location)
+    return file_system.isDirectory(path)
+
+
+def stored_bytes(spark: SparkSession, location: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    file_system, path = _locate(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
+def children(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder that Spark would read, in text order; none if there is no such folder."""
+    file_system, path = _locate(spark, folder)
+    names = (status.getPath().getName() for status in file_system.listStatus(path)) if file_system.exists(path) else ()
+    return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
+def folders_with(spark: SparkSession, root: str, suffix: str) -> list[str]:
+    """The folders at any depth in `root` that hold data files with the suffix, leaving out unfinished writes."""
+    file_system, path = _locate(spark, root)
+    if not file_system.exists(path):
+        return []
+    below, entries = [], file_system.listStatusIterator(path)
+    while entries.hasNext():
+        entry = entries.next()
+        name = entry.getPath().getName()
+        if entry.isFile() and name.endswith(suffix):
+            return [root]
+        if entry.isDirectory() and (name == REPLACED or not name.startswith(("_", "."))):
+            below.append(f"{root}/{name}")
+    return [folder for child in sorted(below) for folder in folders_with(spark, child, suffix)]
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder unless it exists."""
+    file_system, path = _locate(spark, folder)
+    file_system.mkdirs(path)
+
+
+def move(spark: SparkSession, source: str, destination: str) -> None:
+    """Rename a file or folder to a name that is still free."""
+    file_system, path = _locate(spark, destination)
+    file_system.mkdirs(path.getParent())
+    if file_system.exists(path) or not file_system.rename(_locate(spark, source)[1], path):
+        raise OSError(f"Could not move {source} to {destination}.")
+
+
+def write_note(spark: SparkSession, location: str, text: str) -> None:
+    """Create a small text file, which appears whole or not at all."""
+    with Draft(spark, location.rpartition("/")[0]) as draft:
+        file_system, path = _locate(spark, draft.folder)
+        stream = file_system.create(path)
+        stream.write(text.encode())
+        stream.close()
+        move(spark, draft.folder, location)
+
+
+def read_note(spark: SparkSession, location: str) -> str:
+    """The text of a small file."""
     file_system, path = _locate(spark, location)
-    return file_system.isFile(path) and file_system.getFileStatus(path).getLen() < size
+    stream = file_system.open(path)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:

@@ -1,13 +1,16 @@
 """A history of runs: one CSV snapshot per table and run stamp."""
 
+from collections.abc import Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lapledger.functions.instants import in_utc
+from lapledger.session import side_by_side
 from lapledger.storage.csv_files import read_csv, write_csv
-from lapledger.storage.folders import complete_partitions
+from lapledger.storage.folders import Draft, complete_partitions, switch_in
 
 # Stamps in this format sort in time order.
 STAMP_FORMAT = "%Y-%m-%d-%H-%M-%S"
@@ -27,7 +30,18 @@ class Archive:
 
     def write(self, table: str, stamp: str, rows: DataFrame) -> None:
         """Archive the rows. A repeated stamp replaces its own snapshot and no other."""
-        write_csv(rows, f"{self.folder}/{table}/stamp={stamp}")
+        self.write_run(stamp, {table: rows})
+
+    def write_run(self, stamp: str, tables: Mapping[str, DataFrame]) -> None:
+        """Archive several tables under one stamp, which shows only once all of them are written."""
+        with ExitStack() as stack:
+            drafts = {table: stack.enter_context(Draft(self.spark, self.folder)) for table in tables}
+            side_by_side(self.spark, lambda table: write_csv(tables[table], drafts[table].folder), tables)
+            switch_in({self.location(table, stamp): draft for table, draft in drafts.items()})
+
+    def location(self, table: str, stamp: str) -> str:
+        """The folder of one snapshot."""
+        return f"{self.folder}/{table}/stamp={stamp}"
 
     def stamps(self, table: str) -> list[str]:
         """The table's stamps, oldest first."""
@@ -38,7 +52,6 @@ class Archive:
         stamps = self.stamps(table) if stamps is None else stamps
         if not stamps:
             raise FileNotFoundError(f"There is no snapshot of {table} in {self.folder}.")
-        root = f"{self.folder}/{table}"
-        folders = [f"{root}/stamp={stamp}" for stamp in stamps]
-        rows = read_csv(self.spark, folders, f"{schema}, stamp string", basePath=root)
+        folders = [self.location(table, stamp) for stamp in stamps]
+        rows = read_csv(self.spark, folders, f"{schema}, stamp string", basePath=f"{self.folder}/{table}")
         return rows.select("stamp", *rows.columns[:-1])

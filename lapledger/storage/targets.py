@@ -7,7 +7,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from lapledger.storage.conform import conform, require_fit
-from lapledger.storage.folders import replacing
+from lapledger.storage.folders import Draft, store_parquet, switch_in
 
 
 class Target(Protocol):
@@ -22,13 +22,17 @@ class Target(Protocol):
 
 @dataclass(frozen=True)
 class FolderTarget:
-    """One Parquet table per name, in `folder/NAME`."""
+    """One Parquet table per name, in `folder/NAME`. A write that fails leaves the table as it was."""
 
     spark: SparkSession
     folder: str
 
     def replace(self, table: str, rows: DataFrame) -> None:
-        replacing(rows).parquet(f"{self.folder}/{table}")
+        store_parquet(rows, f"{self.folder}/{table}")
+
+    def adopt(self, table: str, draft: Draft) -> None:
+        """Make a finished draft on the same file system the table, without copying it."""
+        switch_in({f"{self.folder}/{table}": draft})
 
     def read(self, table: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/{table}")

@@ -7,6 +7,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lapledger.definitions import standalone
 from lapledger.sources.schemas import INPUT_SCHEMAS
@@ -26,6 +27,11 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     return _sorted_rows((frame.select(*columns) if columns else frame).toArrow())
 
 
+def failing(frame: DataFrame) -> DataFrame:
+    """The same columns, but computing them stops the job."""
+    return frame.where(F.raise_error("made-up outage").isNull())
+
+
 def assert_same(frame: DataFrame, expected: pa.Table) -> None:
     """Fail unless both have the same columns and the same rows in any order. Doubles may differ by rounding."""
     actual = frame.toArrow()

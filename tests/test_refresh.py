@@ -5,22 +5,25 @@ import json
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from lapledger import cli
-from lapledger.plans.refresh import Home, publish_fitting, refresh
+from lapledger.plans.refresh import PUBLISHED_TABLES, Home, publish_fitting, refresh
 from lapledger.reports.maps import leaderboard_export
+from lapledger.sources.tables import read_table
+from lapledger.storage import snapshots
 from lapledger.storage.targets import FolderTarget
-from tests.compare import rows
+from tests.compare import failing, rows
 from tests.leagues import JUNE, golden_league, record, write_league
 
 
 class LosesConnection(FolderTarget):
     """Fails at the third table."""
 
-    def replace(self, table, rows):
+    def adopt(self, table, draft):
         if table == "campaign_stats":
             raise OSError("made-up outage")
-        super().replace(table, rows)
+        super().adopt(table, draft)
 
 
 @pytest.fixture
@@ -54,6 +57,47 @@ def test_a_failed_run_leaves_no_snapshot_and_the_restart_repairs_the_tables(spar
     assert home.archive.stamps("map_stats") == [first.stamp, restart.stamp]
 
 
+def test_a_failure_inside_a_write_leaves_every_table_readable(spark, golden, tmp_path):
+    home = Home(spark, str(tmp_path))
+    refresh(spark, golden, home.folder, JUNE)
+    before = [rows(home.tables.read(table)) for table in PUBLISHED_TABLES]
+    broken = {"race_records": failing(read_table(spark, golden, "race_records"))}
+    assert "made-up outage" in refresh(spark, golden, home.folder, JUNE, inputs=broken).error
+    with pytest.raises(Exception, match="outage"):
+        home.tables.replace("player_data", failing(spark.range(3)))
+    assert [rows(home.tables.read(table)) for table in PUBLISHED_TABLES] == before
+    assert not list(tmp_path.rglob("_draft-*"))
+
+
+@pytest.mark.parametrize("column", ["points_str", "map_level"])
+def test_a_stamp_shows_only_if_both_snapshots_were_written(spark, golden, tmp_path, monkeypatch, column):
+    write = snapshots.write_csv
+    monkeypatch.setattr(snapshots, "write_csv", lambda f, to: write(failing(f) if column in f.columns else f, to))
+    assert not refresh(spark, golden, str(tmp_path), JUNE).succeeded
+    assert list((tmp_path / "archive").iterdir()) == []
+
+
+def test_each_table_is_written_to_parquet_once(spark, golden, tmp_path, monkeypatch):
+    written, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: written.append(path) or write(self, path))
+    assert refresh(spark, golden, str(tmp_path), JUNE).succeeded
+    assert len(written) == len(PUBLISHED_TABLES)
+
+
+def test_refresh_command_sets_long_rows_aside_once(spark, command, season, tmp_path, capsys):
+    home = Home(spark, str(tmp_path))
+    with pytest.raises(ValueError, match="200 characters"):
+        command("refresh", season, tmp_path, "--max-length", 200)
+    assert list((tmp_path / "tables").iterdir()) == []
+    for _ in range(2):
+        assert command("refresh", season, tmp_path, "--max-length", 200, "--quarantine") == 0
+        report = json.loads(capsys.readouterr().out)
+        set_aside = home.quarantine.read("map_stats")
+        assert 0 < report["quarantined"]["map_stats"] == set_aside.count()
+        assert set_aside.count() + home.tables.read("map_stats").count() == report["maps"]
+    assert max(len(text or "") for (text,) in rows(set_aside, "points_str")) > 200
+
+
 def test_stored_inputs_are_reused_unless_forced_but_favorites_are_always_read(spark, golden, tmp_path):
     league = golden_league()
     league["team_list"].pop()
@@ -87,7 +131,7 @@ def test_exported_files_hold_the_leaderboards_in_name_order(spark, small_season,
 def test_refresh_command_reports_and_publishes_for_a_database(spark, command, golden, tmp_path, capsys):
     assert command("refresh", golden, tmp_path, "--run-time", "2024-06-02T05:00+02:00", "--max-maps", 5) == 0
     report = {"succeeded": True, "stamp": "2024-06-02-03-00-00", "players": 5, "maps": 5, "records": 11, "error": None}
-    assert json.loads(capsys.readouterr().out) == report
+    assert json.loads(capsys.readouterr().out) == report | {"quarantined": dict.fromkeys(PUBLISHED_TABLES, 0)}
     summary = Home(spark, str(tmp_path)).tables.read("map_stats").where("campaign = 'Spring'")
     assert rows(summary, "username", "multi_user", "untied") == [(None, None, None), ("ann", 1, 0), ("bob", 1, 1)]
 

@@ -1,114 +1,164 @@
-"""Parquet tables that take appends and upserts without rewriting what is already stored.
+"""Partitioned Parquet tables in which a write, and a read on its behalf, touch only the partitions of their rows.
 
-Every write goes to a new numbered folder and counts only once it is complete. A write that stops therefore
-leaves the table as it was, and writing a version that exists does nothing. A stream that numbers its writes by
-batch id gets exactly-once output from that.
+A write goes to `version=N/part=P`, and counts once the note `commits/N` says which versions now make up each part.
+A write that stops therefore leaves the table as it was, and writing a version that exists does nothing. A stream
+that numbers its writes by batch id gets exactly-once output from that.
 """
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lapledger.functions.instants import MICROS_PER_DAY
+from lapledger.functions.integers import floor_div
 from lapledger.operators.joins import skew_join
-from lapledger.storage.folders import complete_partitions, is_complete, replacing
+from lapledger.session import fixed_partitions
+from lapledger.storage.folders import Draft, children, exists, read_note, replacing, store_parquet, write_note
 
-FULL = "full"
-CHANGES = "changes"
+PERIOD_MICROS = 28 * MICROS_PER_DAY
+
+
+class Layout(NamedTuple):
+    """A table as of one write: its number of buckets, and the versions that hold the rows of each part."""
+
+    buckets: int
+    parts: dict[str, list[int]]
+
+
+def periods_between(start: str, end: str) -> Column:
+    """A row for each period from one instant to another, with an instant in it. For reading a range `near` them."""
+    periods = F.sequence(*(floor_div(F.unix_micros(F.expr(instant)), PERIOD_MICROS) for instant in (start, end)))
+    return F.explode(F.transform(periods, lambda period: F.timestamp_micros(period * PERIOD_MICROS)))
 
 
 class VersionedFolder:
-    """What both kinds of table share: a declared schema and numbered writes."""
+    """What both kinds of table share: a declared schema, numbered writes, and parts.
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str):
-        self.spark = spark
-        self.folder = folder
-        self.schema = schema
-        self.fields = StructType.fromDDL(schema)
+    A row's part is its hash bucket by the columns `bucket_by`, and the four-week period of its instant `dated_by`.
+    The first write fixes the number of buckets, by default at the session's number of shuffle partitions.
+    """
 
-    def next_version(self) -> int:
-        """One more than the newest complete version; 0 for a table that was never written."""
-        return max([*self._versions(FULL), *self._versions(CHANGES)], default=-1) + 1
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        bucket_by: Sequence[str] = (),
+        dated_by: str | None = None,
+        buckets: int | None = None,
+    ):
+        self.spark, self.folder, self.schema = spark, folder, schema
+        self.fields = StructType.fromDDL(schema)
+        self.bucket_by, self.dated_by = list(bucket_by), dated_by
+        self._first_layout = Layout(buckets or fixed_partitions(spark), {})
 
-    def _path(self, kind: str, version: int) -> str:
-        return f"{self.folder}/{kind}/version={version}"
+    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those just before a version. `near` opens only the parts that its rows would be in."""
+        layout = self._layout(before)
+        wanted = layout.parts if near is None or not layout.parts else self._parts_of(near, layout)
+        return self._scan(layout, wanted)
 
-    def _versions(self, kind: str, before: int | None = None) -> list[int]:
-        versions = map(int, complete_partitions(self.spark, f"{self.folder}/{kind}", "version"))
-        return sorted(version for version in versions if before is None or version < before)
+    def has(self, version: int) -> bool:
+        """Whether that write is complete."""
+        return exists(self.spark, f"{self.folder}/commits/{version}")
 
-    def _write(self, rows: DataFrame, kind: str, version: int | None) -> int:
-        version = self.next_version() if version is None else version
-        if not is_complete(self.spark, self._path(kind, version)):
-            replacing(rows).parquet(self._path(kind, version))
-        return version
+    def next_version(self) -> int:
+        """One more than the newest complete version; 0 for a table that was never written."""
+        return max(map(int, children(self.spark, f"{self.folder}/commits")), default=-1) + 1
 
-    def _scan(self, kind: str, versions: Sequence[int]) -> DataFrame:
-        if not versions:
-            return self.spark.createDataFrame([], self.fields).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*(self._path(kind, version) for version in versions))
+    def superseded(self) -> list[str]:
+        """The folders that neither a reader nor a repeat of the last write needs. They are yours to remove."""
+        newest = self.next_version() - 1
+        layouts = self._layout(newest), self._layout(newest + 1)
+        needed = {path for layout in layouts for path in self._paths(layout, layout.parts)}
+        written = (self._path(version, part) for version in range(newest) for part in self._written_parts(version))
+        return [path for path in written if path not in needed]
+
+    def _layout(self, before: int | None) -> Layout:
+        """Found by stepping back from `before`, so that a batch never lists the table's history."""
+        for version in reversed(range(self.next_version() if before is None else before)):
+            if self.has(version):
+                return Layout(*json.loads(read_note(self.spark, f"{self.folder}/commits/{version}")))
+        return self._first_layout
+
+    def _part(self, layout: Layout) -> Column:
+        period = [floor_div(F.unix_micros(self.dated_by), PERIOD_MICROS)] if self.dated_by else []
+        bucket = F.pmod(F.xxhash64(*self.bucket_by), layout.buckets) if self.bucket_by else F.lit(0)
+        return F.concat_ws("_", *period, bucket)
+
+    def _parts_of(self, rows: DataFrame, layout: Layout) -> list[str]:
+        """At most one name per bucket and period is collected."""
+        return [part for (part,) in rows.select(self._part(layout)).distinct().collect()]
+
+    def _path(self, version: int, part: str) -> str:
+        return f"{self.folder}/version={version}/part={part}"
+
+    def _paths(self, layout: Layout, parts: Iterable[str]) -> list[str]:
+        return [self._path(version, part) for part in parts for version in layout.parts.get(part, ())]
+
+    def _written_parts(self, version: int) -> list[str]:
+        return [name.removeprefix("part=") for name in children(self.spark, f"{self.folder}/version={version}")]
+
+    def _scan(self, layout: Layout, parts: Iterable[str]) -> DataFrame:
+        if paths := self._paths(layout, parts):
+            return self.spark.read.schema(self.schema).parquet(*paths)
+        return self.spark.createDataFrame([], self.fields).limit(0)
+
+    def _write(self, rows: DataFrame, version: int, layout: Layout, replaced: Iterable[str]) -> None:
+        """Store the rows, which take the place of what the `replaced` parts held and add to the other parts."""
+        dealt = rows.select(*self.fields.names, self._part(layout).alias("part")).hint("rebalance", "part")
+        replacing(dealt).parquet(f"{self.folder}/version={version}", partitionBy="part")
+        parts = {part: layout.parts[part] for part in layout.parts.keys() - set(replaced)}
+        parts |= {part: [*parts.get(part, ()), version] for part in self._written_parts(version)}
+        write_note(self.spark, f"{self.folder}/commits/{version}", json.dumps(Layout(layout.buckets, parts)))
 
 
 class AppendLog(VersionedFolder):
-    """A table that only grows."""
+    """A table that only grows. A part that has gathered `COMPACT_AFTER` writes is rewritten as one."""
 
-    def append(self, rows: DataFrame, version: int | None = None) -> DataFrame:
-        """Add the rows, and return them as stored."""
-        return self._scan(CHANGES, [self._write(rows.select(self.fields.names), CHANGES, version)])
+    COMPACT_AFTER = 16
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """All rows, or those written before a version."""
-        return self._scan(CHANGES, self._versions(CHANGES, before))
+    def append(self, rows: DataFrame, version: int | None = None) -> None:
+        """Add the rows."""
+        version = self.next_version() if version is None else version
+        if not self.has(version):
+            layout = self._layout(version)
+            crowded = [part for part, versions in layout.parts.items() if len(versions) >= self.COMPACT_AFTER]
+            self._write(rows.select(self.fields.names).union(self._scan(layout, crowded)), version, layout, crowded)
 
 
 class KeyedTable(VersionedFolder):
-    """A table in which a write replaces all rows of the keys it names.
+    """A table in which a write replaces all rows of the keys it names. It is bucketed by the keys, or some of them."""
 
-    An upsert costs as much as its own rows. Readers lay the changes over the last full copy, and after
-    `compact_after` upserts a new full copy is written.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], compact_after: int = 16):
-        super().__init__(spark, folder, schema)
+    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], **layout):
+        super().__init__(spark, folder, schema, **{"bucket_by": keys, **layout})
         self.keys = list(keys)
-        self.compact_after = compact_after
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make the rows the table's whole contents."""
-        self._write(rows.select(self.fields.names), FULL, version)
+        version = self.next_version() if version is None else version
+        if not self.has(version):
+            layout = self._layout(version)
+            self._write(rows, version, layout, layout.parts)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
-        """Replace the rows of every key in `rows`. A row whose optional `deleted` flag is true only clears its key."""
-        deleted = "deleted" if "deleted" in rows.columns else "false AS deleted"
-        version = self._write(rows.selectExpr(*self.fields.names, deleted), CHANGES, version)
-        if len(self._current(version + 1)[1]) >= self.compact_after:
-            self.replace(self.read(version + 1), version)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current contents, or those just before a version was written."""
-        full, changed = self._current(before)
-        base = self._scan(FULL, full)
-        if not changed:
-            return base
-        changes = (
-            self.spark.read.schema(f"{self.schema}, deleted boolean, version bigint")
-            .option("basePath", f"{self.folder}/{CHANGES}")
-            .parquet(*(self._path(CHANGES, version) for version in changed))
-        )
-        newest = changes.groupBy(self.keys).agg(F.max("version").alias("version"))
-        if len(changed) > 1:
-            changes = skew_join(changes, newest, [*self.keys, "version"], "left_semi")
-        untouched = skew_join(base, newest.select(self.keys), self.keys, "left_anti")
-        return untouched.unionByName(changes.where("NOT deleted").select(self.fields.names))
+        """Replace the rows of every key in `rows`. A row whose optional `deleted` flag is true only clears its key.
 
-    def superseded(self) -> list[str]:
-        """The folders that neither a reader nor a repeat of the last write needs. They are yours to remove."""
-        full, _ = self._current(self.next_version() - 1)
-        oldest_needed = full[0] if full else 0
-        return [self._path(kind, old) for kind in (FULL, CHANGES) for old in self._versions(kind, oldest_needed)]
-
-    def _current(self, before: int | None) -> tuple[list[int], list[int]]:
-        """The newest full copy, if any, and the changes made since."""
-        full = self._versions(FULL, before)[-1:]
-        return full, [version for version in self._versions(CHANGES, before) if not full or version > full[0]]
+        The rows are computed once, as a stateful stream requires.
+        """
+        version = self.next_version() if version is None else version
+        if self.has(version):
+            return
+        layout = self._layout(version)
+        changes = rows.selectExpr(*self.fields.names, "deleted" if "deleted" in rows.columns else "false AS deleted")
+        if not layout.parts:
+            return self._write(changes.where("NOT deleted"), version, layout, ())
+        with Draft(self.spark, self.folder) as draft:
+            changes = store_parquet(changes, draft.folder)
+            touched = self._parts_of(changes, layout)
+            kept = skew_join(self._scan(layout, touched), changes.select(self.keys).distinct(), self.keys, "left_anti")
+            self._write(kept.union(changes.where("NOT deleted").drop("deleted")), version, layout, touched)

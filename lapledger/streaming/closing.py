@@ -8,7 +8,7 @@ from lapledger.league import schemas
 from lapledger.league.records import DRIVE_KEY, valid_records
 from lapledger.storage.folders import checkpoint
 from lapledger.storage.versioned import AppendLog, KeyedTable
-from lapledger.streaming.live import MergedTable, backfill, not_before
+from lapledger.streaming.live import MergedTable, replay_in_order
 
 GRACE_DAYS = 7
 
@@ -21,27 +21,30 @@ class DailyClosing(MergedTable):
     """
 
     name = "daily_closing"
+    in_order = True
     DRIVE = f"{schemas.DRIVES}, first_fetched timestamp, drive_date date, is_late boolean"
     DAY = "drive_date date, on_time bigint, late bigint, accounts bigint, last_fetched timestamp"
 
     def __init__(self, spark: SparkSession, out: str | None = None):
         super().__init__(spark, out)
-        self.drives = AppendLog(spark, f"{self.folder}/drives", self.DRIVE)
-        self.late_drives = AppendLog(spark, f"{self.folder}/late_drives", f"{schemas.DRIVES}, first_fetched timestamp")
-        self.days = KeyedTable(spark, f"{self.folder}/days", self.DAY, ["drive_date"])
+        self.drives = AppendLog(spark, f"{self.folder}/drives", self.DRIVE, ["account_id"], "driven_at")
+        late = f"{schemas.DRIVES}, first_fetched timestamp"
+        self.late_drives = AppendLog(spark, f"{self.folder}/late_drives", late, dated_by="first_fetched")
+        self.days = KeyedTable(spark, f"{self.folder}/days", self.DAY, [])
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        days, known = self.days.read(before=batch_id), self.drives.read(before=batch_id)
         arrived = checkpoint(valid_records(batch).groupBy(DRIVE_KEY).agg(F.min("fetched_at").alias("first_fetched")))
-        unseen = arrived.join(known.where(not_before(arrived, "driven_at")), DRIVE_KEY, "left_anti")
+        days, known = self.days.read(before=batch_id), self.drives.read(before=batch_id, near=arrived)
+        unseen = arrived.join(known, DRIVE_KEY, "left_anti")
         now = F.greatest("first_fetched", days.agg(F.max("last_fetched")).scalar())
         judged = {"drive_date": utc_date("driven_at"), "is_late": epoch_day(now) > epoch_day("driven_at") + GRACE_DAYS}
-        new = self.drives.append(unseen.withColumns(judged), batch_id)
+        new = checkpoint(unseen.withColumns(judged))
+        self.drives.append(new, batch_id)
         self.late_drives.append(new.where("is_late"), batch_id)
 
         visit = ["drive_date", "account_id"]
         punctual = new.where("NOT is_late")
-        counted = known.where("NOT is_late").where(F.col("drive_date") >= punctual.agg(F.min("drive_date")).scalar())
+        counted = known.where("NOT is_late")
         first_visits = punctual.select(visit).distinct().join(counted.select(visit).distinct(), visit, "left_anti")
         added_drives = new.selectExpr(
             "drive_date", "bigint(NOT is_late) AS on_time", "bigint(is_late) AS late", "first_fetched AS last_fetched"
@@ -63,4 +66,4 @@ class DailyClosing(MergedTable):
 
 def stream_daily_closing(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Close each race day a week after it ends, and send records that come later to a side table."""
-    return backfill(DailyClosing(spark, out), data_dir).read()
+    return replay_in_order(DailyClosing, spark, data_dir, out).read()

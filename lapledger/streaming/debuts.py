@@ -13,8 +13,8 @@ from lapledger.operators.joins import skew_join
 from lapledger.operators.ordering import Running, over_earlier_rows
 from lapledger.sources.tables import read_table
 from lapledger.storage.folders import checkpoint, materialize
-from lapledger.storage.versioned import AppendLog, KeyedTable
-from lapledger.streaming.live import MergedTable, backfill, not_before
+from lapledger.storage.versioned import AppendLog, KeyedTable, periods_between
+from lapledger.streaming.live import MergedTable, backfill
 
 WEEK_END = f"timestamp_micros(unix_micros(edited_at) + {7 * MICROS_PER_DAY})"
 
@@ -57,8 +57,8 @@ class TransferDebuts(MergedTable):
     def __init__(self, lookups: DataFrame, out: str | None = None):
         super().__init__(lookups.sparkSession, out)
         self.ids = materialize(resolve_names(lookups).withColumnRenamed("player_id", "account_id"))
-        self.transfers = AppendLog(self.spark, f"{self.folder}/transfers", self.TRANSFER)
-        self.drives = AppendLog(self.spark, f"{self.folder}/drives", schemas.DRIVES)
+        self.transfers = AppendLog(self.spark, f"{self.folder}/transfers", self.TRANSFER, ["account_id"])
+        self.drives = AppendLog(self.spark, f"{self.folder}/drives", schemas.DRIVES, ["account_id"], "driven_at")
         self.debuts = KeyedTable(self.spark, f"{self.folder}/debuts", self.DEBUT, ["edit_id"])
 
     def writer(self, edits: DataFrame, records: DataFrame) -> DataStreamWriter:
@@ -66,16 +66,19 @@ class TransferDebuts(MergedTable):
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         moves = usable_edits(batch.drop("account_id")).dropna(subset="team")
-        new_transfers = self.transfers.append(skew_join(moves, self.ids, "username"), batch_id)
-        new_drives = self.drives.append(valid_records(batch).select(DRIVE_KEY).distinct(), batch_id)
+        new_transfers = checkpoint(skew_join(moves, self.ids, "username").select(self.transfers.fields.names))
+        new_drives = checkpoint(valid_records(batch).select(DRIVE_KEY).distinct())
+        self.transfers.append(new_transfers, batch_id)
+        self.drives.append(new_drives, batch_id)
         active = new_drives.groupBy("account_id").agg(
             F.min("driven_at").alias("earliest"), F.max("driven_at").alias("latest")
         )
-        touched = skew_join(self.transfers.read(before=batch_id), active, "account_id").where(
+        touched = skew_join(self.transfers.read(before=batch_id, near=new_drives), active, "account_id").where(
             f"edited_at <= latest AND earliest < {WEEK_END}"
         )
         due = checkpoint(new_transfers.unionByName(touched.select(new_transfers.columns)).distinct())
-        recent = self.drives.read(before=batch_id + 1).where(not_before(due, "edited_at"))
+        weeks = due.select("account_id", periods_between("edited_at", WEEK_END).alias("driven_at"))
+        recent = self.drives.read(before=batch_id, near=weeks).unionByName(new_drives)
         drives = skew_join(recent, due.select("account_id").distinct(), "account_id").distinct()
         self.debuts.upsert(first_weeks(due, drives).withColumnRenamed("account_id", "player_id"), batch_id)
 

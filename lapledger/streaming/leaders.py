@@ -8,7 +8,7 @@ from lapledger.league.summaries import map_leaders
 from lapledger.operators.ordering import top_k
 from lapledger.storage.folders import checkpoint
 from lapledger.storage.versioned import AppendLog, KeyedTable
-from lapledger.streaming.live import MergedTable, backfill
+from lapledger.streaming.live import MergedTable, backfill, replay_in_order
 
 
 class LiveLeaders(MergedTable):
@@ -25,7 +25,7 @@ class LiveLeaders(MergedTable):
         fastest = top_k(best_times(valid_records(batch)), ["map_id"], ["record_time", "account_id"], 2)
         challengers = checkpoint(fastest.drop("position"))
         both = "stack(2, leader_id, best_time, second_id, best_time + gap) AS (account_id, record_time)"
-        challenged = self.leaders.read(before=batch_id).join(challengers, "map_id", "left_semi")
+        challenged = self.leaders.read(before=batch_id, near=challengers).join(challengers, "map_id", "left_semi")
         holders = challenged.selectExpr("map_id", both).dropna()
         self.leaders.upsert(map_leaders(best_times(holders.unionByName(challengers))), batch_id)
 
@@ -41,6 +41,7 @@ class LeadChanges(MergedTable):
     """
 
     name = "lead_changes"
+    in_order = True
     LEAD = "lead struct<record_time: bigint, driven_at: timestamp, account_id: string>"
     ANNOUNCEMENT = (
         "map_id string, fetched_at timestamp, leader_id string, best_time bigint, "
@@ -50,13 +51,13 @@ class LeadChanges(MergedTable):
     def __init__(self, spark: SparkSession, out: str | None = None):
         super().__init__(spark, out)
         run_best = f"map_id string, fetched_at timestamp, {self.LEAD}"
-        self.runs = KeyedTable(spark, f"{self.folder}/runs", run_best, ["map_id", "fetched_at"])
+        self.runs = KeyedTable(spark, f"{self.folder}/runs", run_best, [])
         self.leads = KeyedTable(spark, f"{self.folder}/leads", f"map_id string, {self.LEAD}", ["map_id"])
-        self.log = AppendLog(spark, f"{self.folder}/announcements", self.ANNOUNCEMENT)
+        self.log = AppendLog(spark, f"{self.folder}/announcements", self.ANNOUNCEMENT, dated_by="fetched_at")
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        self._finish_closing()
         version = 2 * batch_id
+        self._finish_closing(version - 1)
         arrived = valid_records(batch).selectExpr(
             "map_id", "fetched_at", "struct(record_time, driven_at, account_id) AS lead"
         )
@@ -67,18 +68,17 @@ class LeadChanges(MergedTable):
 
     def close_run(self) -> None:
         """Declare the newest run complete and announce it. Call this only after the query has caught up and stopped."""
-        version = self.runs.next_version()
-        if version % 2:
+        if written := self.runs.next_version():
+            version = written if written % 2 else written - 1
             self.runs.replace(self.runs.read().limit(0), version)
-        self._finish_closing()
+            self._finish_closing(version)
 
     def read(self) -> DataFrame:
         return self.log.read()
 
-    def _finish_closing(self) -> None:
+    def _finish_closing(self, version: int) -> None:
         """Announce a run that was declared complete, unless that is done. A stop may have come in between."""
-        version = self.leads.next_version()
-        if version % 2 and self.runs.next_version() == version + 1:
+        if self.runs.has(version) and not self.leads.has(version):
             self._announce(self._open_run(version), version)
 
     def _open_run(self, version: int) -> DataFrame:
@@ -87,7 +87,7 @@ class LeadChanges(MergedTable):
 
     def _announce(self, runs: DataFrame, version: int) -> None:
         earlier_runs = Window.partitionBy("map_id").orderBy("fetched_at").rowsBetween(Window.unboundedPreceding, -1)
-        held = self.leads.read(before=version).withColumnRenamed("lead", "held")
+        held = self.leads.read(before=version, near=runs).withColumnRenamed("lead", "held")
         improved = (
             runs.join(held, "map_id", "left")
             .withColumn("previous", F.least("held", F.min("lead").over(earlier_runs)))
@@ -112,6 +112,6 @@ def stream_map_leaders(spark: SparkSession, data_dir: str, out: str | None = Non
 
 def stream_lead_changes(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Announce after each fetch run the maps that have a new leader."""
-    changes = backfill(LeadChanges(spark, out), data_dir)
+    changes = replay_in_order(LeadChanges, spark, data_dir, out)
     changes.close_run()
     return changes.read()

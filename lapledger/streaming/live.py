@@ -1,18 +1,16 @@
 """What all live tables share: starting and resuming their query, and filling them from stored history."""
 
 from abc import ABC, abstractmethod
-from itertools import pairwise
+from itertools import count, zip_longest
 from typing import TypeVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lapledger.session import SHUFFLE_PARTITIONS, fallback_settings, fixed_partitions
-from lapledger.sources.schemas import INPUT_SCHEMAS
-from lapledger.sources.tables import read_table
-from lapledger.storage.folders import is_complete, output_folder, replacing
+from lapledger.storage.folders import exists, output_folder
 from lapledger.storage.versioned import KeyedTable
+from lapledger.streaming.inbox import BATCH_BYTES, Inbox
 
 # No row is ever too late, so state has no watermark to end it. RocksDB keeps it on disk and checkpoints its changes.
 STATE_SETTINGS = {
@@ -22,9 +20,6 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-# The column by which each input's rows arrive.
-ARRIVAL_TIMES = {"race_records": "fetched_at", "landed_responses": "fetched_at", "team_edits": "edited_at"}
-DELIVERIES = 3
 
 Live = TypeVar("Live", bound="LiveTable")
 
@@ -34,6 +29,8 @@ class LiveTable(ABC):
 
     name: str
     inputs: tuple[str, ...] = ("race_records",)
+    # Whether the result depends on the rows coming in their order of arrival.
+    in_order = False
 
     def __init__(self, spark: SparkSession, out: str | None = None):
         self.spark = spark
@@ -73,7 +70,7 @@ def upserts_into(table: KeyedTable, aggregate: DataFrame) -> DataStreamWriter:
     """A query that stores the rows of a streaming aggregate as they change."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        if batch_id < table.next_version():
+        if table.has(batch_id):
             # Stored before a stop. The batch must run all the same, for its state to be committed.
             batch.write.format("noop").mode("append").save()
         else:
@@ -82,38 +79,36 @@ def upserts_into(table: KeyedTable, aggregate: DataFrame) -> DataStreamWriter:
     return aggregate.writeStream.outputMode("update").foreachBatch(store)
 
 
-def not_before(rows: DataFrame, column: str) -> Column:
-    """A filter on `driven_at` that skips the stored drives older than every value of a column."""
-    return F.col("driven_at") >= rows.agg(F.min(column)).scalar()
+def backfill(live: Live, data_dir: str, batch_bytes: int = BATCH_BYTES) -> Live:
+    """Run all of the stored inputs that a live table has not yet seen through it, and return the table.
 
+    Batches hold about `batch_bytes`. Call it again after a stop, or when the inputs have grown.
+    """
+    inboxes = [Inbox(live.spark, live.folder, data_dir, table, live.in_order, batch_bytes) for table in live.inputs]
 
-def watch(spark: SparkSession, folder: str, table: str, **options: str) -> DataFrame:
-    """The Parquet files of an input table as they land in a folder or below it."""
-    return spark.readStream.schema(INPUT_SCHEMAS[table]).options(recursiveFileLookup="true", **options).parquet(folder)
-
+    def catch_up() -> None:
+        live.start(*(inbox.stream() for inbox in inboxes)).awaitTermination()
 
-def split_by_arrival(rows: DataFrame, arrival: str, parts: int) -> list[DataFrame]:
-    """All rows, cut into consecutive periods of equal length."""
-    first, last = rows.selectExpr(*(f"coalesce(unix_micros({end}({arrival})), 0)" for end in ("min", "max"))).first()
-    bounds = [f"timestamp_micros({first + (last + 1 - first) * part // parts})" for part in range(parts + 1)]
-    return [rows.where(f"{arrival} >= {start} AND {arrival} < {end}") for start, end in pairwise(bounds)]
+    is_due = True
+    for _ in zip_longest(*(inbox.deliveries() for inbox in inboxes)):
+        catch_up()
+        is_due = False
+    if is_due:
+        catch_up()
+    return live
 
 
-def backfill(live: Live, data_dir: str, deliveries: int = DELIVERIES) -> Live:
-    """Replay stored history through a live table in order of arrival, and return the table.
+def replay_in_order(kind: type[Live], spark: SparkSession, data_dir: str, out: str | None = None) -> Live:
+    """Backfill a table whose result depends on the order of arrival.
 
-    The history lands in `inbox/TABLE` of the table's folder, one period at a time, and the query is resumed from
-    its checkpoint for each. Later files can be added to the same inbox.
+    Such a table cannot take in rows that arrived before some that it has seen. If the inputs have gained any, their
+    history is replayed into a new table in `out/replay-N`, and the old one is left as it was.
     """
-    periods = {
-        table: split_by_arrival(read_table(live.spark, data_dir, table), ARRIVAL_TIMES[table], deliveries)
-        for table in live.inputs
-    }
-    for delivery in range(deliveries):
-        for table, parts in periods.items():
-            landing = f"{live.folder}/inbox/{table}/history-{delivery}"
-            if not is_complete(live.spark, landing):
-                replacing(parts[delivery]).parquet(landing)
-        streams = (watch(live.spark, f"{live.folder}/inbox/{table}", table) for table in live.inputs)
-        live.start(*streams).awaitTermination()
-    return live
+    live = kind(spark, out)
+    for number in count(1) if out else ():
+        successor = kind(spark, f"{out}/replay-{number}")
+        inboxes = (Inbox(spark, live.folder, data_dir, table, in_order=True) for table in live.inputs)
+        if not exists(spark, successor.folder) and not any(inbox.rewrites_history() for inbox in inboxes):
+            break
+        live = successor
+    return backfill(live, data_dir)

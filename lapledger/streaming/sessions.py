@@ -8,8 +8,8 @@ from lapledger.functions.integers import floor_div
 from lapledger.league import schemas
 from lapledger.league.records import DRIVE_KEY, valid_records
 from lapledger.storage.folders import checkpoint
-from lapledger.storage.versioned import AppendLog, KeyedTable
-from lapledger.streaming.live import MergedTable, backfill, not_before
+from lapledger.storage.versioned import AppendLog, KeyedTable, periods_between
+from lapledger.streaming.live import MergedTable, backfill
 
 MAX_PAUSE_MICROS = 30 * 60 * MICROS_PER_SECOND
 
@@ -50,20 +50,24 @@ class PlaySessions(MergedTable):
     def __init__(self, spark: SparkSession, out: str | None = None):
         super().__init__(spark, out)
         schema = "account_id string, started_at timestamp, ended_at timestamp, drives bigint, maps bigint"
-        self.sessions = KeyedTable(spark, f"{self.folder}/sessions", schema, ["account_id", "started_at"])
-        self.drives = AppendLog(spark, f"{self.folder}/drives", schemas.DRIVES)
+        keys = ["account_id", "started_at"]
+        self.sessions = KeyedTable(spark, f"{self.folder}/sessions", schema, keys, bucket_by=["account_id"])
+        self.drives = AppendLog(spark, f"{self.folder}/drives", schemas.DRIVES, ["account_id"], "driven_at")
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self.drives.append(valid_records(batch).select(DRIVE_KEY).distinct(), batch_id)
+        arrived = checkpoint(valid_records(batch).select(DRIVE_KEY).distinct())
+        self.drives.append(arrived, batch_id)
         fresh = arrived.groupBy("account_id", _slot("driven_at")).agg(
             F.min("driven_at").alias("started_at"), F.max("driven_at").alias("ended_at")
         )
-        held = self.sessions.read(before=batch_id).join(arrived.select("account_id").distinct(), "account_id")
+        accounts = arrived.select("account_id").distinct()
+        held = self.sessions.read(before=batch_id, near=accounts).join(accounts, "account_id")
         span = ["account_id", "started_at", "ended_at"]
         spans = fresh.selectExpr(*span, "true AS fresh").unionByName(held.selectExpr(*span, "false AS fresh"))
         chained = checkpoint(chain_spans(spans))
         changed = chained.selectExpr("account_id", "chain_start AS started_at", "chain_end AS ended_at").distinct()
-        drives = self.drives.read(before=batch_id + 1).where(not_before(chained, "chain_start"))
+        covered = changed.select("account_id", periods_between("started_at", "ended_at").alias("driven_at"))
+        drives = self.drives.read(before=batch_id, near=covered).unionByName(arrived)
         absorbed = chained.where("NOT fresh").selectExpr(*span, "true AS deleted")
         recounted = self._count(changed, drives).withColumn("deleted", F.lit(False))
         self.sessions.upsert(recounted.unionByName(absorbed, allowMissingColumns=True), batch_id)

@@ -20,7 +20,8 @@ class LiveStandings(MergedTable):
     """The campaign standings over all records so far, for a roster and a catalog that stand still.
 
     One record can change every score on its map, so the maps in a batch are scored again. A row without points can
-    never regain any except by a new record of its own, and so only the rows with points are kept.
+    never regain any except by a new record of its own, and so only the rows with points are kept. The first batch
+    after a start writes every campaign's rows, and later ones only those of the campaigns that they touch.
     """
 
     name = "live_standings"
@@ -30,21 +31,36 @@ class LiveStandings(MergedTable):
         super().__init__(league.spark, out)
         self.league = league
         self.grid = standings_grid(league.catalog, league.roster)
-        self.scorers = KeyedTable(self.spark, f"{self.folder}/scorers", self.SCORER, ["map_id"])
-        self.standings = KeyedTable(self.spark, f"{self.folder}/standings", schemas.CAMPAIGN_STATS, self.grid.columns)
+        keys = ["campaign", "map_id"]
+        self.scorers = KeyedTable(self.spark, f"{self.folder}/scorers", self.SCORER, keys, bucket_by=["campaign"])
+        self.standings = KeyedTable(self.spark, f"{self.folder}/standings", schemas.CAMPAIGN_STATS, ["campaign"])
+        self._has_whole_grid = False
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         league = self.league
         arrived = checkpoint(best_times(valid_records(batch)))
-        touched = skew_join(self.scorers.read(before=batch_id), arrived.select("map_id").distinct(), "map_id")
-        held = touched.selectExpr("map_id", "player_id AS account_id", "record_time")
+        listed = skew_join(league.catalog, arrived.select("map_id").distinct(), "map_id")
+        touched = checkpoint(listed.select(self.scorers.keys).distinct())
+        scorers = skew_join(self.scorers.read(before=batch_id, near=touched), touched, self.scorers.keys)
+        held = scorers.selectExpr("map_id", "player_id AS account_id", "record_time")
         entries = member_entries(best_times(held.unionByName(arrived)), league.roster)
         self.scorers.upsert(score_entries(entries, league.catalog, league.rule).where("points > 0"), batch_id)
-        scorers = self.scorers.read(before=batch_id + 1)
-        self.standings.replace(fill_standings(self.grid, scorers, league.roster), batch_id)
+        if self.standings.has(batch_id):
+            return
+        if self._has_whole_grid:
+            campaigns = touched.select("campaign").distinct()
+            scorers = skew_join(self.scorers.read(before=batch_id + 1, near=campaigns), campaigns, "campaign")
+            grid = self.grid.join(campaigns, "campaign")
+            self.standings.upsert(fill_standings(grid, scorers, league.roster), batch_id)
+        else:
+            scorers = self.scorers.read(before=batch_id + 1)
+            self.standings.replace(fill_standings(self.grid, scorers, league.roster), batch_id)
+            self._has_whole_grid = True
 
     def read(self) -> DataFrame:
-        return self.standings.read()
+        if self.standings.has(0):
+            return self.standings.read()
+        return fill_standings(self.grid, self.scorers.read(before=0), self.league.roster)
 
 
 class TeamActivity(LiveTable):

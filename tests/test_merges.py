@@ -31,7 +31,7 @@ def test_published_totals_end_up_equal_to_the_new_ones(spark, messy, tmp_path):
     assert rows(table.read()) == expected
 
 
-def test_rescoring_writes_only_the_touched_maps_and_equals_a_full_run(spark, golden, tmp_path):
+def test_rescoring_writes_only_the_touched_buckets_and_equals_a_full_run(spark, golden, tmp_path):
     landed = [record("m2", "p5", 29000), record("m2", "p2", 99000), record("m3", "p1", 5000), record("m9", "p1", 1)]
     arrivals = League(spark, write_league(tmp_path / "landed", race_records=landed)).records
     everything = golden_league()
@@ -43,7 +43,8 @@ def test_rescoring_writes_only_the_touched_maps_and_equals_a_full_run(spark, gol
         ("m2", "p5", None, 29000, None, 3),
         ("m3", "p1", None, 5000, None, 1),
     ]
-    assert rows(spark.read.parquet(f"{table.folder}/changes").select("map_id").distinct()) == [("m2",), ("m3",)]
+    touched = table.read(near=spark.createDataFrame([("m2",), ("m3",)], "map_id string"))
+    assert sorted(spark.read.parquet(f"{table.folder}/version=1").inputFiles()) == sorted(touched.inputFiles())
     assert rows(merges.rescore_maps(table, arrivals, league.catalog, league.roster)) == []
     assert rows(table.read()) == rows(League(spark, write_league(tmp_path / "all", **everything)).scored())
 

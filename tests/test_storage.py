@@ -8,25 +8,19 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import DataFrameWriter
-from pyspark.sql import functions as F
 
 from lapledger.storage.conform import conform, mark_too_long
 from lapledger.storage.csv_files import read_csv, read_through, store_csv, write_csv
-from lapledger.storage.folders import new_folder, shared_root
+from lapledger.storage.folders import Draft, new_folder, replaced_copies, shared_root, store_parquet, switch_in
 from lapledger.storage.snapshots import Archive, run_stamp
 from lapledger.storage.targets import FolderTarget, JdbcTarget, publish
 from lapledger.storage.versioned import AppendLog, KeyedTable
-from tests.compare import rows
+from tests.compare import failing, rows
 from tests.leagues import AWKWARD_TEXT, JUNE
 
 PAIR = "key string, value bigint"
 
 
-def failing(frame):
-    """The same columns, but computing them stops the job."""
-    return frame.where(F.raise_error("made-up outage").isNull())
-
-
 def test_csv_keeps_awkward_text_nulls_and_instants(spark, tmp_path):
     values = [(text, text, 7, True, JUNE + timedelta(microseconds=1)) for text in [*AWKWARD_TEXT, "", "x" * 2_000_000]]
     values += [(None,) * 5, ("first", "last", None, False, None)]
@@ -56,12 +50,15 @@ def test_read_through_builds_on_a_miss_after_a_stop_and_when_forced(spark, tmp_p
         ask(lambda: failing(spark.range(9)))
     assert ask(lambda: spark.range(1)) == (1, True)
     assert ask(lambda: pytest.fail("A hit must not build.")) == (1, False)
+    with pytest.raises(Exception, match="outage"):
+        ask(lambda: failing(spark.range(9)), force=True)
+    assert ask(lambda: pytest.fail("A failed rebuild must leave the copy.")) == (1, False)
     assert ask(lambda: spark.range(0), force=True) == (0, True)
     assert ask(lambda: spark.range(3)) == (0, False)
 
 
-def test_keyed_table_replaces_groups_deletes_keys_and_compacts(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), PAIR, ["key"], compact_after=3)
+def test_keyed_table_replaces_groups_and_deletes_keys(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIR, ["key"], buckets=1)
     assert rows(table.read()) == []
     table.replace(spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), (None, 4)], PAIR))
     steps = [
@@ -74,8 +71,37 @@ def test_keyed_table_replaces_groups_deletes_keys_and_compacts(spark, tmp_path):
         table.upsert(spark.createDataFrame(changes, f"{PAIR}, deleted boolean"))
         assert rows(table.read()) == expected
     assert rows(table.read(before=2)) == steps[0][1]
-    unneeded = ["full/version=0", "changes/version=1", "changes/version=2"]
-    assert table.superseded() == [f"{tmp_path}/{folder}" for folder in unneeded]
+    assert table.superseded() == [f"{tmp_path}/version={version}/part=0" for version in range(3)]
+
+
+def test_an_upsert_rewrites_only_the_buckets_of_its_keys(spark, tmp_path):
+    everything = [(str(key), key) for key in range(100)]
+    KeyedTable(spark, str(tmp_path), PAIR, ["key"], buckets=10).replace(spark.createDataFrame(everything, PAIR))
+    table, change = KeyedTable(spark, str(tmp_path), PAIR, ["key"], buckets=3), spark.createDataFrame([("0", 7)], PAIR)
+    table.upsert(change)
+    assert [len(list(tmp_path.glob(f"version={version}/part=*"))) for version in (0, 1)] == [10, 1]
+    assert rows(table.read()) == sorted([("0", 7), *everything[1:]])
+    assert ("0", 7) in rows(table.read(near=change)) and len(table.read(near=change).inputFiles()) == 1
+
+
+def test_a_log_folds_its_small_writes_together(spark, tmp_path):
+    log = AppendLog(spark, str(tmp_path), PAIR)
+    log.COMPACT_AFTER = 2
+    for value in range(5):
+        log.append(spark.createDataFrame([("a", value)], PAIR))
+        assert len(log.read().inputFiles()) <= 2
+    assert rows(log.read()) == [("a", value) for value in range(5)]
+
+
+def test_a_switch_that_fails_half_way_is_undone(spark, tmp_path):
+    first, second = (str(tmp_path / name) for name in ("first", "second"))
+    store_parquet(spark.range(1), first)
+    with Draft(spark, str(tmp_path)) as written, Draft(spark, str(tmp_path)) as missing, pytest.raises(Exception):
+        spark.range(2).write.parquet(written.folder)
+        switch_in({first: written, second: missing})
+    assert spark.read.parquet(first).count() == 1 and replaced_copies(spark, first) == []
+    assert store_parquet(spark.range(3), first).count() == 3
+    assert spark.read.parquet(*replaced_copies(spark, first)).count() == 1
 
 
 def test_a_stopped_write_is_invisible_and_a_repeated_one_does_nothing(spark, tmp_path):
@@ -98,6 +124,8 @@ def test_a_repeated_stamp_replaces_only_its_own_snapshot(spark, tmp_path):
         archive.write("scores", stamp, spark.createDataFrame([("a", value)], PAIR))
     with pytest.raises(Exception, match="outage"):
         archive.write("scores", "2024-03", failing(spark.createDataFrame([("a", 4)], PAIR)))
+    with pytest.raises(Exception, match="outage"):
+        archive.write("scores", "2024-02", failing(spark.createDataFrame([("a", 4)], PAIR)))
     assert archive.stamps("scores") == ["2024-01", "2024-02"]
     assert rows(archive.read("scores", PAIR)) == [("2024-01", "a", 2), ("2024-02", "a", 3)]
 

@@ -2,26 +2,30 @@
 
 import json
 import random
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from lapledger.cli import find_queries
 from lapledger.definitions import definitions
 from lapledger.plans.league import League
 from lapledger.sources.raw_files import watch_response_files
 from lapledger.storage import versioned
 from lapledger.streaming.closing import DailyClosing
 from lapledger.streaming.debuts import TransferDebuts
+from lapledger.streaming.inbox import ARRIVAL_TIMES, watch
 from lapledger.streaming.leaders import LeadChanges, LiveLeaders
-from lapledger.streaming.live import backfill, watch
+from lapledger.streaming.live import LiveTable, backfill
 from lapledger.streaming.records import IngestedDrives, LiveBests
 from lapledger.streaming.sessions import PlaySessions
 from lapledger.streaming.standings import LiveStandings, TeamActivity
-from tests.compare import assert_same, rows, run_sql
-from tests.leagues import JUNE, messy_league, record, record_entry, write_table
+from tests.compare import assert_same, failing, rows, run_sql
+from tests.leagues import JUNE, messy_league, playlist, record, record_entry, write_league, write_table
 
 LIVE_TABLES = {
     "stream_record_ingest": lambda league, folder: IngestedDrives(league.spark, folder),
@@ -46,6 +50,13 @@ def deliver(live, inbox, name, records):
     catch_up(live, inbox)
 
 
+def stop_in_the_middle_of_a_batch(live, inbox):
+    """The file sink has no write of the library's to stop at, so its tasks fail once the batch has been planned."""
+    with pytest.raises(StreamingQueryException, match="made-up outage"):
+        live.start(*(failing(watch(live.spark, str(inbox / table), table)) for table in live.inputs)).awaitTermination()
+    return 1
+
+
 def rough_ride(league, name, folder):
     """Feed three uneven deliveries, restarting as often as the query stops. Returns the table and the stops."""
     tables, draw, stops = messy_league(seed=1), random.Random(name), 0
@@ -58,6 +69,8 @@ def rough_ride(league, name, folder):
         for table in live.inputs:
             size = len(tables[table])
             write_table(folder / table / f"{start}.parquet", table, tables[table][int(start * size) : int(end * size)])
+        if start and isinstance(live, IngestedDrives):
+            stops += stop_in_the_middle_of_a_batch(live, folder)
         while True:
             try:
                 catch_up(live, folder)
@@ -73,12 +86,11 @@ def rough_rides(spark, messy, tmp_path_factory):
     """All live tables, run side by side. In the second batch, the query is stopped after every single write."""
     write, stopped = versioned.VersionedFolder._write, set()
 
-    def write_then_stop(table, frame, kind, version):
-        written = write(table, frame, kind, version)
+    def write_then_stop(table, frame, version, *parts):
+        write(table, frame, version, *parts)
         if version and table.folder not in stopped:
             stopped.add(table.folder)
             raise OSError("made-up outage")
-        return written
 
     league = League(spark, messy)
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(max_workers=5) as pool:
@@ -89,7 +101,7 @@ def rough_rides(spark, messy, tmp_path_factory):
 @pytest.mark.parametrize("name", LIVE_TABLES)
 def test_stops_and_order_of_arrival_do_not_matter(rough_rides, messy, name):
     live, stops = rough_rides[name].result()
-    assert stops > 0 or isinstance(live, IngestedDrives)
+    assert stops > 0
     if isinstance(live, LeadChanges):
         live.close_run()
     assert_same(live.read(), run_sql(messy, definitions()[name]))
@@ -112,6 +124,80 @@ def test_each_fault_is_in_the_quarantine_once(rough_rides, messy):
     assert_same(live.quarantine().select("response_id", "entry_pos", "verdict"), run_sql(messy, faults))
 
 
+def stop_grow_and_resume(spark, name, folder):
+    """Stop the query on a part of its inputs, let it finish on more of them, and then run it on all."""
+    tables, query = messy_league(seed=1), find_queries()[name]
+    for share in (0.4, 0.7, 1):
+        streamed = {table: tables[table][: int(share * len(tables[table]))] for table in ARRIVAL_TIMES}
+        data_dir = write_league(folder / "input", **tables | streamed)
+        if share == 0.4:
+            with pytest.raises(OSError, match="made-up outage"):
+                query(spark, data_dir, str(folder / "out"))
+        else:
+            result = query(spark, data_dir, str(folder / "out"))
+    return result
+
+
+@pytest.fixture(scope="module")
+def resumed(spark, tmp_path_factory):
+    """All stream queries, run side by side. Each is stopped once, after its first batch."""
+    start, starts = LiveTable.start, Counter()
+
+    def start_or_stop(live, *streams):
+        starts[live.name] += 1
+        if starts[live.name] == 2:
+            raise OSError("made-up outage")
+        return start(live, *streams)
+
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(max_workers=5) as pool:
+        patch.setattr(LiveTable, "start", start_or_stop)
+        folders = {name: tmp_path_factory.mktemp(name) for name in reversed(LIVE_TABLES)}
+        return {name: pool.submit(stop_grow_and_resume, spark, name, folder) for name, folder in folders.items()}
+
+
+@pytest.mark.parametrize("name", LIVE_TABLES)
+def test_a_query_resumed_on_grown_inputs_equals_a_fresh_one(resumed, messy, name):
+    assert_same(resumed[name].result(), run_sql(messy, definitions()[name]))
+
+
+@pytest.mark.parametrize(("name", "copied"), [("stream_map_leaders", 0), ("stream_lead_changes", 1)])
+def test_only_the_new_files_of_a_folder_are_read(spark, messy, tmp_path, name, copied):
+    records = messy_league(seed=1)["race_records"]
+    for is_late in (False, True):
+        part = [row for row in records if (row[5] >= JUNE) == is_late]
+        write_table(tmp_path / "in put" / "race_records.parquet" / f"{is_late}.parquet", "race_records", part)
+        result = find_queries()[name](spark, str(tmp_path / "in put"), str(tmp_path / "out"))
+    assert_same(result, run_sql(messy, definitions()[name]))
+    landed = sum(pq.read_metadata(file).num_rows for file in tmp_path.glob("out/**/inbox/**/*.parquet"))
+    assert landed == copied * len(records)
+
+
+@pytest.mark.parametrize("name", ["stream_campaign_stats", "stream_play_sessions", "stream_map_leaders"])
+def test_a_batch_of_one_late_record_reads_and_writes_only_its_own_parts(spark, tmp_path, monkeypatch, name):
+    numbers = range(24)
+    history = [record(f"m{n}", f"p{n}", 9000) for n in numbers]
+    history += [record(f"m{n}", f"p{23 - n}", 8000, driven=JUNE + timedelta(80)) for n in numbers]
+    late = record("m0", "p1", 1000, driven=JUNE + timedelta(minutes=5), fetched=JUNE + timedelta(200))
+    data_dir = write_league(
+        tmp_path / "input",
+        race_records=[*history, late],
+        team_list=[(f"user{n}", "red") for n in numbers],
+        account_lookups=[(1, JUNE, json.dumps({f"user{n}": f"p{n}" for n in numbers}))],
+        official_campaigns=[(n, f"Cup {n}", playlist(f"u{n}")) for n in numbers],
+        map_details=[(f"u{n}", f"m{n}", f"Map {n}") for n in numbers],
+    )
+    live = LIVE_TABLES[name](League(spark, data_dir), str(tmp_path / "out"))
+    deliver(live, tmp_path, "history", history)
+    opened, paths = set(), versioned.VersionedFolder._paths
+    monkeypatch.setattr(versioned.VersionedFolder, "_paths", lambda *args: opened.update(paths(*args)) or paths(*args))
+    deliver(live, tmp_path, "late", [late])
+    for table in (commits.parent for commits in tmp_path.glob("out/*/*/commits")):
+        assert len(list(table.glob("version=0/part=*"))) > 4
+        assert len(list(table.glob("version=1/part=*"))) == 1
+        assert len({path.rpartition("/")[2] for path in opened if path.startswith(str(table))}) == 1
+    assert_same(live.read(), run_sql(data_dir, definitions()[name]))
+
+
 def test_a_repeated_backfill_doubles_nothing(spark, messy, tmp_path):
     for _ in range(2):
         live = backfill(IngestedDrives(spark, str(tmp_path)), messy)

@@ -5,6 +5,8 @@ Three things are counted per account, each out of its chances to occur:
 - `fast_times`: bests far below what the map's field manages;
 - `sudden_gains`: improvements that cut a large part off an already ordinary time;
 - `overlaps`: drives that last longer than the time since the account finished the one before.
+
+Times are judged against the other times of their map, however few. A small field is a weak witness and weighs less.
 """
 
 from functools import reduce
@@ -13,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger.league.records import BEST_KEY, DRIVE_KEY, best_times
+from lapledger.league.summaries import map_leaders
 from lapledger.operators.joins import skew_join
 from lapledger.operators.ordering import Running, new_lows, over_earlier_rows
 from lapledger.plans.league import League
@@ -21,8 +24,9 @@ from lapledger.storage.folders import checkpoint
 
 # How much each signal's evidence counts. Clocks and uploads also cause overlaps, so those count least.
 SIGNAL_WEIGHTS = {"fast_times": 1.0, "sudden_gains": 0.5, "overlaps": 0.25}
-MIN_PLAYERS = 5
-# A best is too fast below this share of the map's first quartile.
+# A time that is judged against this many others counts half; against more, it counts more.
+HALF_WEIGHT_RIVALS = 2
+# A best is too fast below this share of the map's first quartile, or of the runner-up if that is slower.
 FAST_SHARE = 0.75
 # A gain is sudden if the new time is below this share of both the previous best and the map's median.
 SUDDEN_SHARE = 0.8
@@ -31,15 +35,21 @@ EVEN_RISK_EVIDENCE = 5.0
 
 
 def signal_counts(drives: DataFrame) -> DataFrame:
-    """Per account, its `drives`, and for each signal how often it occurred and, as `SIGNAL_chances`, could have."""
+    """Per account, its `drives`, and for each signal its count, its `SIGNAL_weight`, and the weight of its chances."""
     drives = checkpoint(drives.select(DRIVE_KEY))
     times = best_times(drives)
     cuts = F.percentile_approx("record_time", [0.25, 0.5], RANK_ACCURACY)
+    # In a small field the leader is the quartile, and must not be the measure of their own time.
     norms = checkpoint(
         times.groupBy("map_id")
-        .agg(F.count("*").alias("players"), cuts.alias("cuts"))
-        .where(F.col("players") >= MIN_PLAYERS)
-        .selectExpr("map_id", "cuts[0] AS quartile", "cuts[1] AS median")
+        .agg((F.count("*") - 1).alias("rivals"), cuts.alias("cuts"))
+        .join(map_leaders(times), "map_id")
+        .selectExpr(
+            "map_id",
+            "greatest(cuts[0], best_time + gap) AS quartile",
+            "greatest(cuts[1], best_time + gap) AS median",
+            f"rivals / (rivals + {HALF_WEIGHT_RIVALS}) AS weight",
+        )
     )
     gains = new_lows(drives, BEST_KEY, ["driven_at", "record_time"], "record_time").dropna(subset="previous_low")
     in_turn = over_earlier_rows(
@@ -47,33 +57,34 @@ def signal_counts(drives: DataFrame) -> DataFrame:
     )
     is_fast = f"record_time < {FAST_SHARE}D * quartile"
     is_sudden = f"record_time < {SUDDEN_SHARE}D * least(previous_low, median)"
+    overlaps = "unix_millis(driven_at) - unix_millis(last_finish) < record_time"
     chances = [
-        skew_join(times, norms, "map_id").selectExpr("account_id", f"{is_fast} AS fast_times"),
-        skew_join(gains, norms, "map_id").selectExpr("account_id", f"{is_sudden} AS sudden_gains"),
-        in_turn.selectExpr("account_id", "unix_millis(driven_at) - unix_millis(last_finish) < record_time AS overlaps"),
+        skew_join(times, norms, "map_id").selectExpr("account_id", "weight", f"{is_fast} AS fast_times"),
+        skew_join(gains, norms, "map_id").selectExpr("account_id", "weight", f"{is_sudden} AS sudden_gains"),
+        in_turn.selectExpr("account_id", "1D AS weight", f"{overlaps} AS overlaps"),
     ]
     stacked = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), chances)
-    counts = stacked.groupBy("account_id").agg(
+    return stacked.groupBy("account_id").agg(
+        (F.count("overlaps") + 1).alias("drives"),
         *(F.count_if(signal).alias(signal) for signal in SIGNAL_WEIGHTS),
-        *(F.count(signal).alias(f"{signal}_chances") for signal in SIGNAL_WEIGHTS),
+        *(F.expr(f"sum(if({signal}, weight, 0)) AS {signal}_weight") for signal in SIGNAL_WEIGHTS),
+        *(F.expr(f"sum(if({signal} IS NULL, 0, weight)) AS {signal}_chances") for signal in SIGNAL_WEIGHTS),
     )
-    return counts.withColumn("drives", F.col("overlaps_chances") + 1)
 
 
 def _evidence(signal: str, usual_rate: float) -> Column:
     """The binomial log-likelihood ratio of the account's own rate against the league's; 0 unless it is higher."""
-    hits, chances = F.col(signal), F.col(f"{signal}_chances")
+    hits, chances = F.col(f"{signal}_weight"), F.col(f"{signal}_chances")
     rate = F.try_divide(hits, chances)
-    for_misses = F.when(hits < chances, (chances - hits) * F.log((1 - rate) / (1 - usual_rate))).otherwise(0.0)
+    for_misses = F.when(rate < 1, (chances - hits) * F.log((1 - rate) / (1 - usual_rate))).otherwise(0.0)
     return F.when(rate > usual_rate, hits * F.log(rate / usual_rate) + for_misses).otherwise(0.0)
 
 
 def risk_scores(counts: DataFrame) -> DataFrame:
     """Each account's `risk` from 0 to 1, by how far its signals exceed the league's rates, and its `main_signal`."""
     counts = checkpoint(counts)
-    rates = counts.selectExpr(
-        *(f"coalesce((sum({signal}) + 1) / (sum({signal}_chances) + 2), 0.5) AS {signal}" for signal in SIGNAL_WEIGHTS)
-    ).first()
+    rate = "coalesce((sum({0}_weight) + 1) / (sum({0}_chances) + 2), 0.5) AS {0}"
+    rates = counts.selectExpr(*map(rate.format, SIGNAL_WEIGHTS)).first()
     evidence = {signal: _evidence(signal, rates[signal]) * weight for signal, weight in SIGNAL_WEIGHTS.items()}
     total = sum(evidence.values())
     strongest = F.greatest(*(F.struct(amount, F.lit(signal).alias("signal")) for signal, amount in evidence.items()))

@@ -1,19 +1,23 @@
-"""Which maps to try next, learned from the order in which players take up maps."""
+"""Which maps to try next, learned from the order in which players take up maps.
+
+Maps that players take up one after the other are joined into series, and those into longer ones. Every map of an
+account's history speaks for the series that it is in, the older ones less, and a series passes that on to its maps
+by their shares of its players.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger.league.records import BEST_KEY
+from lapledger.operators.graph import connected_components
 from lapledger.operators.joins import skew_join
-from lapledger.operators.ordering import number_rows, number_within, top_k
+from lapledger.operators.ordering import number_within, top_k
 from lapledger.plans.league import League
-from lapledger.storage.folders import checkpoint
+from lapledger.storage.folders import checkpoint, materialize
 
-# A map leads to the next two that a player takes up, and a player's last three maps speak for the next.
-STEPS_AHEAD = 2
-RECENT_MAPS = 3
-# A rule "this map leads to that one" must hold at least this often, so a map has at most 50 rules.
-MIN_CONFIDENCE = 0.02
+SERIES_LEVELS = 3
+# Each wider level of series says this many times less about what a player likes.
+LEVEL_DISCOUNT = 4
 
 
 def first_visits(records: DataFrame) -> DataFrame:
@@ -21,44 +25,53 @@ def first_visits(records: DataFrame) -> DataFrame:
     return records.groupBy(BEST_KEY).agg(F.min("driven_at").alias("first_driven"))
 
 
-def next_map_rules(histories: DataFrame) -> DataFrame:
-    """Per map, the `confidence` with which each `next_map` follows it. `maps_ago` is 0 for an account's newest."""
-    earlier = histories.withColumn("steps", F.expr(f"explode(sequence(1, {STEPS_AHEAD}))")).where("maps_ago >= steps")
-    earlier = earlier.selectExpr("account_id", "map_id", "maps_ago - steps AS maps_ago", "1 / steps AS weight")
-    later = histories.selectExpr("account_id", "maps_ago", "map_id AS next_map")
-    weight = F.sum("weight")
-    moves = earlier.join(later, ["account_id", "maps_ago"]).groupBy("map_id", "next_map").agg(weight.alias("weight"))
-    rules = skew_join(moves, earlier.groupBy("map_id").agg(weight.alias("total")), "map_id")
-    rules = rules.selectExpr("map_id", "next_map", "weight / total AS confidence")
-    return rules.where(F.col("confidence") >= MIN_CONFIDENCE)
+def map_series(histories: DataFrame, levels: int = SERIES_LEVELS) -> DataFrame:
+    """Each map's `players` and its `series` at each level. `maps_ago` is 0 for an account's newest map.
+
+    At each level, every series joins the one with which it trades the largest share of players. A last level holds
+    all maps.
+    """
+    later = histories.selectExpr("account_id", "maps_ago + 1 AS maps_ago", "map_id AS next_map")
+    both_ways = "stack(2, map_id, next_map, next_map, map_id) AS (source, target)"
+    moves = histories.join(later, ["account_id", "maps_ago"]).selectExpr(both_ways, "1L AS moves")
+    maps = histories.groupBy("map_id").agg(F.count("*").alias("players")).withColumn("series", F.array("map_id"))
+    for _ in range(levels):
+        between = moves.where("source <> target").groupBy("source", "target")
+        moves = materialize(between.agg(F.sum("moves").alias("moves")))
+        traffic = moves.groupBy("target").agg(F.sum("moves").alias("traffic"))
+        closest = F.expr("max(struct(moves / sqrt(traffic), target)).target AS target")
+        joined = connected_components(skew_join(moves, traffic, "target").groupBy("source").agg(closest))
+        for end in ("source", "target"):
+            moves = skew_join(moves, joined.toDF(end, "joined"), end).drop(end).withColumnRenamed("joined", end)
+        maps = skew_join(maps.withColumn("node", F.element_at("series", -1)), joined, "node", "left")
+        maps = maps.selectExpr("map_id", "players", "array_append(series, coalesce(component, node)) AS series")
+    levelled = f"posexplode(array_append(slice(series, 2, {levels}), '')) AS (level, series)"
+    return maps.selectExpr("map_id", "players", levelled)
 
 
 def recommend(visits: DataFrame, accounts: DataFrame, picks: int = 10) -> DataFrame:
-    """For each of the accounts, `picks` maps that it has not driven: by the rules first, then by popularity.
+    """For each of the accounts, the `picks` maps that it has not driven and that score highest over their series.
 
-    An account with n maps finds enough new ones among the n + `picks` most popular. Each of its maps therefore
-    brings one of those along, and no account is compared with the whole catalog.
+    An account with n maps in a series finds that series' best new ones among the n + `picks` most played. Each of
+    its maps therefore brings one of those along, and no account is compared with the whole catalog.
     """
+    series = ["level", "series"]
     numbered = number_within(visits, ["account_id"], [F.desc("first_driven"), F.desc("map_id")], "maps_ago")
-    histories = checkpoint(numbered.select("account_id", "map_id", "maps_ago"))
-    asked = skew_join(histories, accounts.select("account_id"), "account_id", "left_semi")
-    # Scores are whole numbers, which add up the same in any order and so keep ties stable.
-    by_rules = skew_join(asked.where(F.col("maps_ago") < RECENT_MAPS), next_map_rules(histories), "map_id").selectExpr(
-        "account_id", "next_map AS map_id", "bigint(1e9 * confidence / pow(2, maps_ago)) AS score"
-    )
-    chart = number_rows(histories.groupBy("map_id").count(), [F.desc("count"), "map_id"], "chart_place")
-    places = F.expr(f"explode(sequence(if(maps_ago = 0, 1, maps_ago + {picks + 1}), maps_ago + {picks + 1}))")
-    by_chart = skew_join(asked.select("account_id", places.alias("chart_place")), chart, "chart_place").selectExpr(
-        "account_id", "map_id", "0L AS score", "chart_place"
-    )
-    candidates = (
-        by_rules.unionByName(by_chart, allowMissingColumns=True)
-        .groupBy(BEST_KEY)
-        .agg(F.sum("score").alias("score"), F.min("chart_place").alias("chart_place"))
-        .join(histories, BEST_KEY, "left_anti")
-    )
-    order = [F.desc("score"), F.asc_nulls_last("chart_place"), "map_id"]
-    return top_k(candidates, ["account_id"], order, picks, "pick").select("account_id", "pick", "map_id")
+    histories = materialize(numbered.select("account_id", "map_id", "maps_ago"))
+    members = materialize(map_series(histories))
+    charts = number_within(members, series, [F.desc("players"), "map_id"], "place")
+    charts = materialize(skew_join(charts, members.groupBy(series).agg(F.sum("players").alias("all_players")), series))
+    asked = skew_join(skew_join(histories, accounts.select("account_id"), "account_id", "left_semi"), members, "map_id")
+    # Tastes and scores are whole numbers, which add up the same in any order and so keep ties stable.
+    taste = F.expr("sum(ceil(1e12 / pow(maps_ago + 1, 2))) AS taste")
+    tastes = materialize(asked.groupBy("account_id", *series).agg(taste, F.count("*").alias("driven")))
+    wanted = tastes.withColumn("place", F.expr(f"explode(sequence(0, driven + {picks - 1}))"))
+    offered = skew_join(wanted, charts, [*series, "place"]).select(BEST_KEY).distinct()
+    in_series = skew_join(offered.join(histories, BEST_KEY, "left_anti"), charts, "map_id")
+    score = F.expr(f"sum(ceil(taste * (players / all_players) / pow({LEVEL_DISCOUNT}, level))) AS score")
+    candidates = skew_join(in_series, tastes, ["account_id", *series]).groupBy(BEST_KEY).agg(score)
+    best = top_k(candidates, ["account_id"], [F.desc("score"), "map_id"], picks, "pick")
+    return best.select("account_id", "pick", "map_id")
 
 
 def backtest_recommendations(records: DataFrame, min_maps: int = 5) -> DataFrame:

@@ -1,29 +1,28 @@
-"""Opponents who have raced largely the same maps, found exactly without comparing all pairs.
+"""Opponents who have raced largely the same maps, found without comparing all pairs.
 
-Candidates come from the prefix and position filters of Xiao et al., "Efficient Similarity Joins for Near Duplicate
-Detection" (2008): with each account's maps ordered from rare to common, two accounts can only match if they share
-one of their first few. The most crowded maps come last, and so they seldom bring accounts together.
+Accounts meet only if they agree in a whole band of MinHash values, which sharing a few popular maps does not bring
+about. There are enough bands that a pair right at the least overlap is missed once in two hundred times, and a
+closer one far less often. Every pair that is returned has been checked exactly.
 """
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger.operators.joins import skew_join
-from lapledger.operators.ordering import number_within, top_k
+from lapledger.operators.ordering import top_k
 from lapledger.plans.league import League
 from lapledger.storage.folders import checkpoint
 
 MIN_OVERLAP = Fraction(3, 5)
-FIRST_WAVE = 64
+BAND_WIDTH = 6
+MISS_RATE = 0.005
+FIRST_WAVE = 8
 WAVE_GROWTH = 8
-# Two accounts share no more maps than either has left from their rarest common one. Each map also sets a bit in
-# its account's mask, and a bit that the other mask lacks stands for at least one map that is not shared.
-MOST_SHARED = (
-    "least(maps_left, match_maps_left, "
-    "maps - bit_count(mask & ~match_mask), match_maps - bit_count(match_mask & ~mask))"
-)
+# Each map sets a bit in its account's mask, and a bit that the other mask lacks stands for a map that is not shared.
+MOST_SHARED = "least(maps - bit_count(mask & ~match_mask), match_maps - bit_count(match_mask & ~mask))"
 
 
 def _is_enough(shared: str, min_overlap: Fraction) -> str:
@@ -31,12 +30,16 @@ def _is_enough(shared: str, min_overlap: Fraction) -> str:
     return f"({shared}) * {min_overlap.denominator} >= (maps + match_maps - ({shared})) * {min_overlap.numerator}"
 
 
-def _rare_maps_first(visits: DataFrame, min_maps: int) -> DataFrame:
-    """The maps of the accounts that take part, with the account's number of `maps` and the `maps_left` from there."""
-    counted = skew_join(visits.select("account_id", "map_id"), visits.groupBy("map_id").count(), "map_id")
-    numbered = number_within(counted, ["account_id"], ["count", "map_id"], "position")
-    taking_part = numbered.where(F.col("group_size") >= min_maps)
-    return taking_part.selectExpr("account_id", "map_id", "group_size AS maps", "group_size - position AS maps_left")
+def band_buckets(sets: DataFrame, min_overlap: Fraction = MIN_OVERLAP) -> DataFrame:
+    """Each account's `bucket` in every band in which it has company, with the bucket's `count` of accounts."""
+    agreement = float(min_overlap) ** BAND_WIDTH
+    bands = math.ceil(math.log(MISS_RATE, 1 - agreement)) if agreement < 1 else 1
+    lowest = ", ".join(f"min(xxhash64(map_hash, band, {place}))" for place in range(BAND_WIDTH))
+    banded = sets.selectExpr("account_id", "xxhash64(map_id) AS map_hash").selectExpr(
+        "*", f"explode(sequence(1, {bands})) AS band"
+    )
+    buckets = checkpoint(banded.groupBy("account_id", "band").agg(F.expr(f"xxhash64({lowest}) AS bucket")).drop("band"))
+    return skew_join(buckets, buckets.groupBy("bucket").count().where("count > 1"), "bucket")
 
 
 def _verify(candidates: DataFrame, sets: DataFrame, min_overlap: Fraction) -> DataFrame:
@@ -61,18 +64,19 @@ def similar_accounts(
 ) -> DataFrame:
     """`matches` matching accounts for each account, or all it has. `visits` has one row per account and map.
 
-    The accounts listed under a map are met in waves of growing size, and an account stops searching once it has
-    its matches. A crowd of look-alikes is thus done after one small wave, and still no match is missed.
+    The accounts in a bucket are met in waves of growing size, and an account stops searching once it has its
+    matches. A crowd of look-alikes is thus done after one small wave, and no bucket is cut short for the others.
     """
-    sets = checkpoint(_rare_maps_first(visits, min_maps))
-    masks = sets.groupBy("account_id").agg(F.expr("bit_or(shiftleft(1L, pmod(hash(map_id), 64))) AS mask"))
-    rarest = sets.where(f"maps_left * {min_overlap.denominator} >= maps * {min_overlap.numerator}")
-    rarest = checkpoint(skew_join(skew_join(rarest, rarest.groupBy("map_id").count(), "map_id"), masks, "account_id"))
-    index = rarest.selectExpr(
-        "map_id",
+    sizes = visits.groupBy("account_id").agg(
+        F.count("*").alias("maps"), F.expr("bit_or(shiftleft(1L, pmod(hash(map_id), 64))) AS mask")
+    )
+    sizes = checkpoint(sizes.where(F.col("maps") >= min_maps))
+    sets = checkpoint(skew_join(visits.select("account_id", "map_id"), sizes, "account_id", "left_semi"))
+    listed = checkpoint(band_buckets(sets, min_overlap).join(sizes, "account_id"))
+    index = listed.selectExpr(
+        "bucket",
         "account_id AS match_id",
         "maps AS match_maps",
-        "maps_left AS match_maps_left",
         "mask AS match_mask",
         "floor(count * (hash(account_id) / pow(2, 32) + 0.5D)) AS turn",
     )
@@ -81,17 +85,17 @@ def similar_accounts(
     def meet(searching: DataFrame, start: int, end: int) -> DataFrame:
         wave = index.where(F.col("turn").between(start, end - 1))
         possible = f"account_id <> match_id AND {_is_enough(MOST_SHARED, min_overlap)}"
-        candidates = skew_join(searching.drop("count"), wave, "map_id").where(possible)
+        candidates = skew_join(searching.drop("count"), wave, "bucket").where(possible)
         return _verify(candidates.select("account_id", "match_id", "maps", "match_maps").distinct(), sets, min_overlap)
 
     def closest(found: DataFrame) -> DataFrame:
         return checkpoint(top_k(found, ["account_id"], [F.desc("overlap"), "match_id"], matches))
 
     met = first_wave
-    kept = closest(meet(rarest, 0, met))
+    kept = closest(meet(listed, 0, met))
     while met <= last_turn:
         served = kept.where(F.col("position") == matches).select("account_id")
-        found = meet(skew_join(rarest, served, "account_id", "left_anti"), met, met * WAVE_GROWTH)
+        found = meet(skew_join(listed, served, "account_id", "left_anti"), met, met * WAVE_GROWTH)
         kept = closest(kept.drop("position").unionByName(found).distinct())
         met *= WAVE_GROWTH
     return kept.drop("position")

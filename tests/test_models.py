@@ -17,9 +17,9 @@ from lapledger.models.cheating import cheat_risk_scores
 from lapledger.models.forecasts import predict_lead_loss, predict_player_return
 from lapledger.models.pace import predict_record_time, skill_difficulty_fit
 from lapledger.models.ratings import monthly_player_ratings, team_strength
-from lapledger.models.recommendations import recommend_maps
+from lapledger.models.recommendations import recommend, recommend_maps
 from lapledger.models.segments import player_segments
-from lapledger.models.similarity import similar_accounts, similar_players
+from lapledger.models.similarity import band_buckets, similar_accounts, similar_players
 from lapledger.models.styles import map_style_vectors, maps_like, style_vectors
 from lapledger.operators import graph
 from tests.compare import assert_same, rows, run_sql
@@ -151,6 +151,25 @@ def test_later_waves_find_the_matches_of_accounts_in_a_crowd(spark):
     assert_all_matches_found(rows(similar_accounts(table, first_wave=2)), visits)
 
 
+def test_sharing_popular_maps_brings_few_accounts_together(spark):
+    draw, accounts = random.Random(4), 1500
+    visits = [(f"p{n}", f"m{track}") for n in range(accounts) for track in draw.sample(range(50), 12)]
+    buckets = band_buckets(spark.createDataFrame(visits, "account_id string, map_id string"))
+    # All but one in fifty of these pairs share a map.
+    assert buckets.selectExpr("sum(count - 1)").first()[0] < 0.015 * accounts**2
+
+
+def test_even_the_oldest_maps_of_an_account_decide_its_picks(spark):
+    histories = {f"{cup}-{n}": [f"{cup}{track}" for track in range(4)] for cup in "abcfg" for n in range(12)}
+    histories |= {f"{cups}-{n}": [f"{cup}{n}" for cup in cups] for cups in ("af", "bg") for n in range(4)}
+    since = histories["c-0"]
+    histories |= {"once-f": ["f0", "f1", *since], "once-g": ["g0", "g1", *since]}
+    visits = [(who, track, JUNE + timedelta(day)) for who, maps in histories.items() for day, track in enumerate(maps)]
+    visits = spark.createDataFrame(visits, "account_id string, map_id string, first_driven timestamp")
+    picks = recommend(visits, visits.where("account_id LIKE 'once%'"), picks=2)
+    assert rows(picks, "account_id", "map_id") == [(f"once-{cup}", f"{cup}{track}") for cup in "fg" for track in (2, 3)]
+
+
 @pytest.mark.parametrize("league", ["season", "messy"])
 def test_recommendations_are_new_and_beat_popularity(request, spark, league):
     data_dir = request.getfixturevalue(league)
@@ -286,3 +305,16 @@ def test_planted_cheats_get_the_highest_risk(spark, tmp_path):
         ("speeder", "fast_times"),
     ]
     assert rows(found.where("account_id IN ('champion', 'newcomer')"), "risk", "main_signal") == [(0.0, None)] * 2
+
+
+def test_a_cheat_who_keeps_to_maps_of_two_to_four_players_gets_the_highest_risk(spark, tmp_path):
+    draw, records = random.Random(2), []
+    for track in range(120):
+        driven = JUNE + timedelta(hours=track)
+        rivals = draw.sample(range(40), 1 + track % 3)
+        records += [record(f"m{track}", f"p{rival}", draw.randint(38_000, 46_000), driven=driven) for rival in rivals]
+        last = ("cheat", 1) if track < 15 else ("honest", draw.randint(36_000, 40_000))
+        records.append(record(f"m{track}", *last, driven=driven))
+    found = cheat_risk_scores(spark, write_league(tmp_path, race_records=records))
+    *others, highest = rows(found, "risk", "account_id")
+    assert highest[1] == "cheat" and highest[0] > 0.5 > others[-1][0]

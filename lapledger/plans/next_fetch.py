@@ -1,27 +1,87 @@
 """What the fetcher should ask the game service next, cut into requests of a size that the service takes."""
 
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger.league.catalog import playlist_entries
 from lapledger.league.roster import named_lines, resolve_names
-from lapledger.operators.ordering import number_within
+from lapledger.operators.ordering import Running, number_rows, number_within, over_earlier_rows
 from lapledger.plans.league import League
 from lapledger.storage.folders import output_folder, store_parquet
 
-# More keys than this make a request's address too long.
 KEYS_PER_REQUEST = 200
+# The service refuses an address of this many characters.
+URL_LIMIT = 8000
+# What the fetcher may put around a list of keys.
+ADDRESS_ALLOWANCE = 300
+NAME_SERVICE = "https://names.example/ids?"
+# Names are packed in runs that fill this many requests. Each run may leave its last one part empty.
+REQUESTS_PER_RUN = 32
 
 
-def batch_requests(wanted: DataFrame, size: int = KEYS_PER_REQUEST) -> DataFrame:
-    """One row per request for up to `size` of an `endpoint`'s `key`s, in order, URL-encoded and joined by commas."""
-    in_order = "transform(sort_array(collect_list(key)), key -> url_encode(key))"
-    return (
-        number_within(wanted, ["endpoint"], ["key"], "position")
-        .groupBy("endpoint", F.expr(f"position div {size} + 1 AS request_no"))
-        .agg(F.count("*").alias("key_count"), F.expr(f"array_join({in_order}, ',') AS key_list"))
+def percent_encode(text: str) -> Column:
+    """Every UTF-8 byte as %XX, apart from ASCII letters, digits and `-._~`."""
+    encoded = F.url_encode(text)
+    for form_style, plain in (("+", "%20"), ("*", "%2A"), ("%7E", "~")):
+        encoded = F.replace(encoded, F.lit(form_style), F.lit(plain))
+    return encoded
+
+
+def fill_requests(items: DataFrame, run: Sequence[str], room: int) -> DataFrame:
+    """Cut each run of rows into lists of `items` whose `part`s, joined by one character, have at most `room`.
+
+    A run is taken in order of `key`, and a new list begins whenever the next part does not fit. A part that is too
+    long by itself gets a list of its own. The caller keeps the runs short, since each is gathered in one row.
+    """
+    runs = items.groupBy(*run).agg(F.expr("sort_array(collect_list(struct(key, part))) AS items"))
+    nothing_yet = f"named_struct('firsts', cast(array() AS array<int>), 'used', {room}, 'seen', 0)"
+    step = f"""(so_far, item) -> if(
+        so_far.used + 1 + length(item.part) <= {room},
+        struct(so_far.firsts, so_far.used + 1 + length(item.part) AS used, so_far.seen + 1 AS seen),
+        struct(array_append(so_far.firsts, so_far.seen) AS firsts, length(item.part) AS used, so_far.seen + 1 AS seen)
+    )"""
+    cut = "(first, place) -> slice(items, first + 1, coalesce(get(done.firsts, place + 1), done.seen) - first)"
+    lists = f"aggregate(items, {nothing_yet}, {step}, done -> transform(done.firsts, {cut}))"
+    return runs.selectExpr(*run, f"explode({lists}) AS items")
+
+
+def batch_requests(
+    wanted: DataFrame, size: int = KEYS_PER_REQUEST, room: int = URL_LIMIT - ADDRESS_ALLOWANCE - 1
+) -> DataFrame:
+    """One row per request for an `endpoint`'s `key`s, in order, URL-encoded and joined by commas.
+
+    A list has at most `size` keys and `room` characters. A key that is longer than that has no `request_no`.
+    """
+    numbered = number_within(wanted, ["endpoint"], ["key"], "position")
+    items = numbered.selectExpr("endpoint", f"position div {size} AS run", "key", "url_encode(key) AS part")
+    lists = fill_requests(items, ["endpoint", "run"], room).selectExpr(
+        "endpoint", "items[0].key AS first", "bigint(size(items)) AS key_count", "array_join(items.part, ',') key_list"
+    )
+    requests = number_within(lists, ["endpoint"], [F.length("key_list") > room, "first"], "place")
+    return requests.selectExpr(
+        "endpoint", f"if(length(key_list) <= {room}, place + 1, NULL) AS request_no", "key_count", "key_list"
+    )
+
+
+def name_requests(names: DataFrame, prefix: str = NAME_SERVICE) -> DataFrame:
+    """The requests that ask for each distinct `username`: `request_no`, the whole `url`, and the `items` in it.
+
+    A name that fits in no address has a row of its own without number and address.
+    """
+    room = URL_LIMIT - 1 - len(prefix)
+    part = F.concat(F.lit("displayName[]="), percent_encode("username"))
+    items = names.select(F.col("username").alias("key"), part.alias("part"))
+    needed = Running.sum(f"if(length(part) <= {room}, length(part) + 1, 0)")
+    run = f"if(length(part) <= {room}, string(before div {REQUESTS_PER_RUN * (room + 1)}), part)"
+    runs = over_earlier_rows(items, [], ["key"], before=needed).withColumn("run", F.expr(run))
+    lists = fill_requests(runs, ["run"], room).withColumn("fits", F.expr(f"length(items[0].part) <= {room}"))
+    numbered = number_rows(lists, [F.desc("fits"), F.expr("items[0].key")], "request_no")
+    url = F.concat(F.lit(prefix), F.array_join("items.part", "&"))
+    return numbered.withColumn("url", url).selectExpr(
+        "if(fits, request_no, NULL) AS request_no", "if(fits, url, NULL) AS url", "items"
     )
 
 
@@ -38,3 +98,13 @@ def fetch_requests(spark: SparkSession, data_dir: str, out: str | None = None) -
     labelled = (keys.toDF("key").withColumn("endpoint", F.lit(endpoint)) for endpoint, keys in wanted.items())
     requests = batch_requests(reduce(DataFrame.unionByName, labelled))
     return store_parquet(requests, output_folder(spark, out, "fetch_requests"))
+
+
+def name_lookup_requests(
+    spark: SparkSession, data_dir: str, out: str | None = None, prefix: str = NAME_SERVICE
+) -> DataFrame:
+    """Store the name service requests of a forced roster rebuild, and tell each listed name which one holds it."""
+    names = named_lines(League(spark, data_dir).table("team_list")).select("username").distinct()
+    stored = store_parquet(name_requests(names, prefix), output_folder(spark, out, "name_requests"))
+    measured = stored.withColumn("url_length", F.length("url").cast("bigint"))
+    return measured.selectExpr("inline(items) AS (username, parameter)", "request_no", "url_length")

@@ -6,10 +6,12 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapledger.functions.text import is_filled
 from lapledger.league.catalog import maps_by_campaign
 from lapledger.league.records import best_times
 from lapledger.league.roster import team_names
 from lapledger.league.scoring import LEAGUE_RULE, listing_counts, member_entries, score_entries
+from lapledger.league.standings import credit_teams
 from lapledger.operators.joins import skew_join
 from lapledger.plans.league import League
 from lapledger.reports.maps import TOO_FAST, typical_times
@@ -35,11 +37,17 @@ def credible_records(records: DataFrame) -> DataFrame:
     return judged.where(f"({TOO_FAST}) IS NOT TRUE").select(records.columns)
 
 
-def compare_totals(scored: DataFrame, rescored: DataFrame, roster: DataFrame) -> DataFrame:
-    """Every team's points and rank from the rows with that team, as they are and as they would be."""
-    before = scored.groupBy("team").agg(F.sum("points").alias("points"))
-    after = rescored.groupBy("team").agg(F.sum("points").alias("new_points"))
-    teams = team_names(roster).distinct().join(before, "team", "left").join(after, "team", "left").fillna(0)
+def team_points_by_map(scored: DataFrame, roster: DataFrame) -> DataFrame:
+    """What each map adds to each team's total in the standings. Every team also has a row of 0 without a map."""
+    counting = scored.where(is_filled("campaign")).where("points > 0").select("map_id", "username", "points")
+    earned = credit_teams(counting, roster).groupBy("map_id", "team").agg(F.sum("points").alias("points"))
+    return earned.unionByName(team_names(roster).distinct().withColumn("points", F.lit(0)), allowMissingColumns=True)
+
+
+def compare_totals(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Every team's total and rank as they are and as they would be, from two results of `team_points_by_map`."""
+    both = before.unionByName(after.withColumnRenamed("points", "new_points"), allowMissingColumns=True)
+    teams = both.groupBy("team").agg(F.sum("points").alias("points"), F.sum("new_points").alias("new_points")).fillna(0)
     # These windows see one row per team.
     return teams.selectExpr(
         "*",
@@ -48,14 +56,12 @@ def compare_totals(scored: DataFrame, rescored: DataFrame, roster: DataFrame) ->
     )
 
 
-def bootstrap_ranks(scored: DataFrame, resamples: int = 200) -> DataFrame:
+def bootstrap_ranks(per_map: DataFrame, resamples: int = 200) -> DataFrame:
     """How each team's points and rank vary when the maps are drawn anew with replacement; bounds hold in 90%.
 
     This is a Poisson bootstrap: a hash of map and resample says how often the map counts, so all resamples are
     summed in one pass and come out the same on every run.
     """
-    per_map = scored.where("team IS NOT NULL AND points > 0").groupBy("map_id", "team")
-    per_map = per_map.agg(F.sum("points").alias("points"))
     copies = " + ".join(f"int(chance >= {step}D)" for step in POISSON_STEPS)
     seasons = (
         per_map.withColumn("resample", F.expr(f"explode(sequence(1, {resamples}))"))
@@ -83,9 +89,11 @@ def standings_without_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the teams' points and ranks would change if the referees struck all implausibly fast times."""
     league = League(spark, data_dir)
     entries = member_entries(best_times(credible_records(league.records)), league.roster)
-    return compare_totals(league.scored_times, score_entries(entries, league.catalog), league.roster)
+    scorings = league.scored_times, score_entries(entries, league.catalog)
+    return compare_totals(*(team_points_by_map(scored, league.roster) for scored in scorings))
 
 
 def team_rank_odds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of the ranking of the scoring teams is owed to which maps happen to be in the catalog."""
-    return bootstrap_ranks(League(spark, data_dir).scored_times)
+    """How much of the ranking of the teams is owed to which maps happen to be in the catalog."""
+    league = League(spark, data_dir)
+    return bootstrap_ranks(team_points_by_map(league.scored_times, league.roster))

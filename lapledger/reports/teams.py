@@ -126,10 +126,9 @@ def monthly_standings(
     """Every team's points and rank as they stood at the end of each month, from one pass over the records."""
     first_month = f"DATE '{start.replace(day=1)}'"
     dated = records.withColumn("month", F.months_between(utc_month("driven_at"), F.expr(first_month)).cast("int"))
-    # The counts are repeated for their months only after the last shuffle.
+    # The limit also runs before the shuffle, so each task passes on only its leading seconds of a map and month.
     leading = (
         _seconds_held(dated, roster, months)
-        .repartition("map_id")
         .withColumn("month", F.expr("explode(sequence(since, until))"))
         .withColumn("step", F.expr("dense_rank() OVER (PARTITION BY map_id, month ORDER BY second)"))
         .where(f"step <= {LEAGUE_RULE.podium}")

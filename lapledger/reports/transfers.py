@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from lapledger.functions.text import is_filled
 from lapledger.league.membership import membership_spells, team_timeline
-from lapledger.league.scoring import member_entries, score_entries
 from lapledger.operators.ordering import as_of
 from lapledger.plans.league import League
 from lapledger.plans.merges import merge_team_edits
-from lapledger.reports.outlook import compare_totals
+from lapledger.reports.outlook import compare_totals, team_points_by_map
 from lapledger.storage.folders import output_folder, store_parquet
 
 
@@ -51,5 +50,4 @@ def standings_after_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the teams' points and ranks would change if the pending edits were applied to the team list."""
     league = League(spark, data_dir)
     edited = League(spark, data_dir, inputs={"team_list": merge_team_edits(spark, data_dir).drop("edit_id")})
-    rescored = score_entries(member_entries(league.times, edited.roster), edited.catalog)
-    return compare_totals(league.scored_times, rescored, league.roster.unionByName(edited.roster))
+    return compare_totals(*(team_points_by_map(each.scored_times, each.roster) for each in (league, edited)))

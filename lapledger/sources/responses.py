@@ -1,7 +1,8 @@
 """The game service's JSON responses, judged and unwrapped into the columns of the input tables.
 
 Lists are first split into the text of their entries, and each entry is then read by itself, so that one entry of
-the wrong type cannot spoil its neighbours.
+the wrong type cannot spoil its neighbours. That split takes the quotes off an entry that is a string, which could
+then pass for the object that it spells. With the escapes blanked out, only a real object still has quotes in it.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,8 +15,10 @@ from lapledger.sources.schemas import ENTRY_SCHEMAS, LIST_FIELDS, PLAYLIST_ENTRY
 HTTP_OK = 200
 
 
-def _playlist(entries: str) -> str:
-    return f"transform({entries}, item -> named_struct('map_uid', from_json(item, '{PLAYLIST_ENTRY}').mapUid))"
+def _playlist(field: str) -> str:
+    has_fields = f"contains(get(unescaped.{field}, place), '\"') IS NOT FALSE"
+    uid = f"if({has_fields}, from_json(item, '{PLAYLIST_ENTRY}').mapUid, NULL)"
+    return f"transform(entry.{field}, (item, place) -> named_struct('map_uid', {uid}))"
 
 
 MAP_COLUMNS = ["entry.uid AS map_uid", "entry.mapId AS map_id", "entry.name AS map_name"]
@@ -27,22 +30,38 @@ ENTRY_COLUMNS = {
         "named_struct('time_ms', entry.recordScore.time) AS record_score",
         "entry.medal AS medal",
     ],
-    "official": ["entry.name AS campaign_name", f"{_playlist('entry.playlist')} AS playlist"],
+    "official": ["entry.name AS campaign_name", f"{_playlist('playlist')} AS playlist"],
     "club": [
         "entry.campaignId AS campaign_id",
-        f"struct(entry.campaign.name AS campaign_name, {_playlist('entry.campaign.playlist')} AS playlist) AS campaign",
+        f"struct(entry.campaign.name AS campaign_name, {_playlist('campaign.playlist')} AS playlist) AS campaign",
     ],
     "details": MAP_COLUMNS,
     "favorites": [*MAP_COLUMNS, "entry.author AS author"],
 }
 
 
-def _listed(endpoint: str) -> Column:
+def _without_escapes(text: str) -> Column:
+    """JSON of the same shape whose strings hold no quotes; null if the text has no escape anyway."""
+    return F.when(F.contains(text, F.lit("\\")), F.regexp_replace(text, r"\\.", "_"))
+
+
+def _listed(endpoint: str, body: Column | str = "body") -> Column:
     """The text of each entry in a well-formed body; null if no array stands where the endpoint has its list."""
     field = LIST_FIELDS[endpoint]
     if field is None:
-        return F.from_json("body", "array<string>", STRICT)
-    return F.from_json("body", f"{field} array<string>", STRICT)[field]
+        return F.from_json(body, "array<string>", STRICT)
+    return F.from_json(body, f"{field} array<string>", STRICT)[field]
+
+
+def _entries(endpoint: str) -> Column:
+    """The same with their quotes put back on the strings that would otherwise be read as objects."""
+
+    def as_json(entry: Column, unescaped: Column) -> Column:
+        quoted = F.regexp_extract(F.to_json(F.array(entry)), r"(?s)^\[(.*)\]$", 1)
+        return F.when(entry.contains('"') & ~unescaped.contains('"'), quoted).otherwise(entry)
+
+    unescaped = F.coalesce(_listed(endpoint, _without_escapes("body")), F.array())
+    return F.zip_with(_listed(endpoint), unescaped, as_json)
 
 
 def _transport_fault() -> Column:
@@ -71,7 +90,7 @@ def unwrap(responses: DataFrame, endpoint: str, keep_unreadable: bool = False) -
     """
     kept = [name for name in responses.columns if name not in ("body", "http_status")]
     listed = responses.where(F.col("endpoint") == endpoint).withColumn(
-        "listed", F.when(_transport_fault().isNull(), _listed(endpoint))
+        "listed", F.when(_transport_fault().isNull(), _entries(endpoint))
     )
     unreadable = F.isnull("listed")
     entries = listed.select(
@@ -83,6 +102,7 @@ def unwrap(responses: DataFrame, endpoint: str, keep_unreadable: bool = False) -
     return (
         entries.where("entry_pos IS NOT NULL OR fault IS NOT NULL" if keep_unreadable else "entry_pos IS NOT NULL")
         .withColumn("entry", once(F.from_json("entry_text", ENTRY_SCHEMAS[endpoint], STRICT)))
+        .withColumn("unescaped", F.from_json(_without_escapes("entry_text"), ENTRY_SCHEMAS[endpoint], STRICT))
         .selectExpr(
             *kept,
             "bigint(entry_pos) AS entry_pos",

@@ -91,10 +91,11 @@ def test_balanced_teams(request, spark, league):
 
 def test_rank_odds_tell_a_close_race_from_a_lost_one(spark):
     results = [(f"m{n}", "red" if n % 2 else "blue", 3) for n in range(800)]
-    results += [(f"m{n}", "green", 1) for n in range(400)] + [("m1", None, 3), ("m1", "grey", 0)]
+    results += [(f"m{n}", "green", 1) for n in range(400)] + [(None, "grey", 0)]
     scored = spark.createDataFrame(results, "map_id string, team string, points long")
     odds = {row.team: row for row in bootstrap_ranks(scored).collect()}
-    assert odds.keys() == {"red", "blue", "green"}
+    assert odds.keys() == {"red", "blue", "green", "grey"}
+    assert odds["grey"] == ("grey", 0, 0, 0, 4, 4, 0)
     assert (odds["green"].best_rank, odds["green"].worst_rank, odds["green"].title_chance) == (3, 3, 0)
     # 400 maps of 3 points have a standard deviation of 60, and nine draws in ten lie within 1.645 of those.
     for team in (odds["red"], odds["blue"]):

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from lapledger.functions.instants import parse_instant
 from lapledger.functions.json_text import is_json
 from lapledger.plans.league import map_catalog, map_records
-from lapledger.plans.loads import load_record_responses, record_validation, response_validation
+from lapledger.plans.loads import load_campaign_responses, load_record_responses, record_validation, response_validation
 from lapledger.sources.tables import read_table
 from tests.compare import assert_same, rows, run_sql
-from tests.leagues import golden_league, record_entry
+from tests.leagues import JUNE, golden_league, record_entry, write_league
 
 
 def write_pages(folder, *pages):
@@ -111,3 +111,21 @@ def test_only_strict_iso_text_names_an_instant(spark, configure, ansi):
     texts = spark.createDataFrame([(text,) for text in good + bad], "text string")
     parsed = dict(rows(texts.withColumn("instant", parse_instant(F.col("text")))))
     assert parsed == dict.fromkeys(bad) | dict.fromkeys(good, datetime(2024, 2, 29, 12, tzinfo=UTC))
+
+
+def test_a_string_that_spells_an_entry_is_not_one(spark, tmp_path):
+    entry = {"mapId": "m", "accountId": 'p"\\', "timestamp": JUNE.isoformat(), "recordScore": {"time": 5}, "medal": 1}
+    spelled = json.dumps(json.dumps(entry))
+    respelled = spelled.replace(r'\"m', r"\u0022m")
+    body = f"[{spelled}, {json.dumps(entry)}, {respelled}]"
+    campaign = {"name": "Cup", "playlist": [json.dumps({"mapUid": "u1"}), {"mapUid": "u2"}]}
+    page = json.dumps({"campaignList": [json.dumps(campaign), campaign]})
+    landed = [(1, "records", JUNE, 200, body), (2, "official", JUNE, 200, page)]
+    data_dir = write_league(tmp_path, landed_responses=landed)
+    assert rows(load_record_responses(spark, data_dir), "entry_pos", "account_id", "verdict") == [
+        (0, None, "missing_id"),
+        (1, 'p"\\', "valid"),
+        (2, None, "missing_id"),
+    ]
+    playlists = load_campaign_responses(spark, data_dir).where("map_uid IS NOT NULL")
+    assert rows(playlists, "campaign_pos", "map_pos", "map_uid") == [(1, 1, "u2")]

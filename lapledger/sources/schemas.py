@@ -17,6 +17,7 @@ INPUT_SCHEMAS = {
     "favorite_list": "list_pos bigint, map_uid string, map_id string, map_name string, author string",
     "landed_responses": "response_id bigint, endpoint string, fetched_at timestamp, http_status int, body string",
     "team_edits": "edit_id bigint, edited_at timestamp, edit_kind string, username string, team string",
+    "erasure_requests": "request_id bigint, requested_at timestamp, account_id string",
 }
 
 # The field of a response that holds its list, by endpoint. A records response is the list itself.

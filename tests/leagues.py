@@ -37,6 +37,7 @@ COLUMNS = {
         "body": TEXT,
     },
     "team_edits": {"edit_id": NUMBER, "edited_at": INSTANT, "edit_kind": TEXT, "username": TEXT, "team": TEXT},
+    "erasure_requests": {"request_id": NUMBER, "requested_at": INSTANT, "account_id": TEXT},
 }
 JUNE = datetime(2024, 6, 1, 10, tzinfo=UTC)
 
@@ -229,4 +230,5 @@ def messy_league(seed: int) -> dict[str, list[tuple]]:
                 for number in range(90)
             ]
         ),
+        "erasure_requests": [(number, JUNE, who) for number, who in enumerate(["p3", "p3", "p8", "", None, "nobody"])],
     }

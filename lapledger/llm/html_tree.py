@@ -14,7 +14,9 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 RAW_TEXT = set("iframe noembed noframes script style textarea title".split())
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 FRAME = {"html", "head", "body"}
-FURNITURE = set("aside audio button canvas dialog footer label menu nav noscript object select svg template video".split())
+FURNITURE = set(
+    "aside audio button canvas dialog footer label menu nav noscript object select svg template video".split()
+)
 ENDS_PARAGRAPH = HEADINGS | set(
     "address article aside blockquote details div dl fieldset figure footer form header hr main menu nav ol p pre "
     "section table ul".split()

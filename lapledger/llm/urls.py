@@ -105,10 +105,11 @@ def judge_urls(
     the one with more support. A URL that is null or has no `://` has an empty host and path and gets the default.
     Every row is kept, and columns with the new names are replaced.
     """
-    tokens, best = unused_name(pages, "tokens"), unused_name(pages, "best")
-    rows = pages.withColumn(tokens, url_tokens(url))
-    matches = _best_rules(rows.select(F.col(tokens).alias("tokens")).distinct(), mined).toDF(tokens, best)
-    judged = skew_join(rows, matches, tokens, "left").withColumns({"host": host_of(url), "path": path_of(url)})
+    best = unused_name(pages, "best")
+    rows = pages.select(F.struct("*").alias("page"), url_tokens(url).alias("tokens"))
+    matches = _best_rules(rows.select("tokens").distinct(), mined).toDF("tokens", best)
+    judged = skew_join(rows, matches, "tokens", "left").select("page.*", best)
+    judged = judged.withColumns({"host": host_of(url), "path": path_of(url)})
     rule = _longest_listed(listed)
     decision = {
         "rule": rule["name"],
@@ -116,7 +117,7 @@ def judge_urls(
         "confidence": F.col(best)["confidence"],
         "verdict": F.coalesce(rule["verdict"], F.col(best)["verdict"], F.lit(default)),
     }
-    return judged.withColumns(decision).drop(tokens, best)
+    return judged.withColumns(decision).drop(best)
 
 
 def _url_part(url: str, part: int) -> Column:

@@ -100,7 +100,8 @@ class JaccardJoin:
     def _against_strays(self, groups: DataFrame) -> DataFrame:
         """Tiles in which each block of a crowded cell meets each block of the texts outside its largest group."""
         seeded = groups.where("seed IS NOT NULL").selectExpr("cell", "seed", "target AS node")
-        largest = seeded.groupBy("cell", "seed").count().groupBy("cell").agg(F.expr("max(struct(count, seed)).seed seed"))
+        sizes = seeded.groupBy("cell", "seed").count()
+        largest = sizes.groupBy("cell").agg(F.expr("max(struct(count, seed)).seed AS seed"))
         settled = skew_join(seeded, largest, ["cell", "seed"]).select("cell", "node")
         visits = self._in_blocks().where("blocks > 1")
         strays = materialize(visits.join(settled.distinct(), ["cell", "node"], "left_anti"))
@@ -118,8 +119,8 @@ class JaccardJoin:
         percent, schema = self.percent, StructType.fromDDL(f"cell long, {columns}")
 
         def rows_of(batch: pa.RecordBatch) -> Iterator[tuple]:
-            plain = batch.drop_columns("shared").to_pydict()
-            sets = map(OrderedSet, plain["node"], plain["size"], plain["matches"], Lists.of_arrow(batch["shared"]).each())
+            plain, shared = batch.drop_columns("shared").to_pydict(), Lists.of_arrow(batch["shared"])
+            sets = map(OrderedSet, plain["node"], plain["size"], plain["matches"], shared.each())
             return zip(zip(*(plain[name] for name in TILE)), sets, plain["is_seed"])
 
         def results(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:

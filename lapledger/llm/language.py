@@ -5,6 +5,7 @@ Data Compression Scheme", 1990). The statistics are frozen after training, so a
 other text.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,6 +23,9 @@ UNDETERMINED = "und"
 ALPHABET = 256
 MAX_ORDER = 6
 MAX_LANGUAGES = 1000
+# Spark applies a limit per group before the shuffle only up to this size, so a larger sample is drawn in lots.
+LOT_SIZE = 1000
+HIGHEST_DRAW = 2**63 - 1
 SPACE = ord(" ")
 FOLDED_BYTES = np.array([byte if byte in LETTERS or byte >= 0x80 else SPACE for byte in range(ALPHABET)], np.uint8)
 
@@ -132,7 +136,7 @@ def train_languages(
 ) -> LanguageModel:
     """Learn the languages of the documents that have a label.
 
-    Each language learns from the whole texts of its `max_documents` documents with the lowest hash of `key`. The
+    Each language learns from the whole texts of at most `max_documents` documents, drawn by the hash of `key`. The
     model holds at most `max_grams` grams, the most frequent of each language in equal shares, which bounds what is
     collected and broadcast. A language whose texts hold nothing to count is not learned.
     """
@@ -141,8 +145,11 @@ def train_languages(
     labelled = documents.select(
         F.col(label).cast("string").alias("lang"), F.xxhash64(key).alias("draw"), whole_text(text).alias("text")
     ).where("lang IS NOT NULL")
-    drawn = top_k(labelled.select("lang", "draw"), ["lang"], ["draw"], max_documents)
-    last_draws = drawn.groupBy("lang").agg(F.max("draw")).limit(MAX_LANGUAGES + 1).collect()
+    lots = math.ceil(max_documents / LOT_SIZE)
+    draws = labelled.select("lang", "draw", F.pmod("draw", lots).alias("lot"))
+    drawn = top_k(draws, ["lang", "lot"], ["draw"], max_documents // lots)
+    first_full = F.min(F.when(F.col("position") == max_documents // lots, F.col("draw")).otherwise(HIGHEST_DRAW))
+    last_draws = drawn.groupBy("lang").agg(first_full).limit(MAX_LANGUAGES + 1).collect()
     if len(last_draws) > MAX_LANGUAGES:
         raise ValueError(f"Column {label} names more than {MAX_LANGUAGES} languages.")
     if not last_draws:

@@ -1,5 +1,6 @@
 """Licence scans: a trained classifier names the licence family of each paragraph, and a template confirms it."""
 
+import math
 import random
 import re
 from collections.abc import Sequence
@@ -178,10 +179,12 @@ def _word_grams(texts: pa.Array) -> tuple[Lists, Lists]:
 
 
 def _sample_prose(documents: DataFrame, text: str, templates: Templates, size: int) -> list[str]:
-    """The paragraphs with the lowest hash, among those of up to 2,000 characters, without any that are notices."""
-    paragraphs = documents.select(F.explode(F.split(whole_text(text), PARAGRAPH_END)).alias("text"))
-    drawn = paragraphs.where("length(text) BETWEEN 1 AND 2000").orderBy(F.xxhash64("text")).limit(size)
-    sample = drawn.toArrow()["text"].unique()
+    """Paragraphs of up to 2,000 characters, drawn by hash from about as many texts, without any that are notices."""
+    stride = math.ceil(documents.count() / size) or 1
+    texts = documents.select(whole_text(text).alias("text")).where(F.pmod(F.xxhash64("text"), stride) == 0)
+    paragraphs = texts.select(F.explode(F.split("text", PARAGRAPH_END)).alias("text")).distinct()
+    drawn = paragraphs.where("length(text) BETWEEN 1 AND 2000").orderBy(F.hash("text"), "text").limit(size)
+    sample = drawn.toArrow()["text"].combine_chunks()
     closest = [templates.similarities(each).max() for each in templates.features(sample).each()]
     return [paragraph for paragraph, similarity in zip(to_list(sample), closest) if similarity < MIN_SIMILARITY / 2]
 

@@ -14,7 +14,7 @@ VECTORS = "vec_id long, embedding array<double>"
 
 
 @pytest.mark.parametrize(
-    ("clusters", "settings"), [(1, ForestSettings()), (200, ForestSettings(trees=8, candidates=200, block_size=50))]
+    ("clusters", "settings"), [(1, ForestSettings()), (200, ForestSettings(candidates=400, block_size=100))]
 )
 def test_recall_and_exact_scores(spark, clusters, settings):
     draw = np.random.default_rng(1)

@@ -26,7 +26,8 @@ TABLES = "documents", "labels", "pages", "embeddings"
 
 
 def read(folder, table, *columns):
-    return sorted(zip(*pq.read_table(f"{folder}/{table}.parquet", columns=columns).to_pydict().values(), strict=True))
+    values = pq.read_table(f"{folder}/{table}.parquet", columns=list(columns)).to_pydict().values()
+    return sorted(zip(*values, strict=True))
 
 
 def checksum(ids):

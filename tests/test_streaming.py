@@ -191,7 +191,7 @@ def test_a_batch_of_one_late_record_reads_and_writes_only_its_own_parts(spark, t
     opened, paths = set(), versioned.VersionedFolder._paths
     monkeypatch.setattr(versioned.VersionedFolder, "_paths", lambda *args: opened.update(paths(*args)) or paths(*args))
     deliver(live, tmp_path, "late", [late])
-    for table in (commits.parent for commits in tmp_path.glob("out/*/*/commits")):
+    for table in (first.parent for first in tmp_path.glob("out/*/*/version=0")):
         assert len(list(table.glob("version=0/part=*"))) > 4
         assert len(list(table.glob("version=1/part=*"))) == 1
         assert len({path.rpartition("/")[2] for path in opened if path.startswith(str(table))}) == 1

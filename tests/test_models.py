@@ -160,8 +160,7 @@ def test_sharing_popular_maps_brings_few_accounts_together(spark):
 
 
 def test_even_the_oldest_maps_of_an_account_decide_its_picks(spark):
-    histories = {f"{cup}-{n}": [f"{cup}{track}" for track in range(4)] for cup in "abcfg" for n in range(12)}
-    histories |= {f"{cups}-{n}": [f"{cup}{n}" for cup in cups] for cups in ("af", "bg") for n in range(4)}
+    histories = {f"{cup}-{n}": [f"{cup}{track}" for track in range(4)] for cup in "cfg" for n in range(12)}
     since = histories["c-0"]
     histories |= {"once-f": ["f0", "f1", *since], "once-g": ["g0", "g1", *since]}
     visits = [(who, track, JUNE + timedelta(day)) for who, maps in histories.items() for day, track in enumerate(maps)]

@@ -160,11 +160,12 @@ def test_the_outlook_covers_every_team_and_starts_from_the_published_totals(spar
     unchanged = [(team, total, total, rank, rank) for team, total, rank in published]
     assert rows(outlook.standings_without_suspects(spark, tangled)) == unchanged
     assert rows(outlook.team_rank_odds(spark, tangled), "team", "points") == [row[:2] for row in published]
+    # Without bob, both rows of dee also come third on m1 and m5.
     assert rows(transfers.standings_after_edits(spark, tangled)) == [
-        ("blue", 14, 8, 2, 2),
+        ("blue", 14, 12, 2, 2),
         ("gold", 0, 6, 3, 3),
         ("green", 0, 0, 3, 4),
-        ("red", 19, 13, 1, 1),
+        ("red", 19, 17, 1, 1),
     ]
 
 

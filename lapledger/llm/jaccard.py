@@ -25,6 +25,7 @@ from lapledger.storage.folders import materialize
 
 # About this many texts of a crowded cell join each of its blocks, and tie the blocks' groups together.
 SEEDS = 8
+BLOCK_TEXTS = 16 * SEEDS
 BATCH_ROWS = 10_000
 TILE = ["cell", "block", "other_block"]
 
@@ -38,6 +39,7 @@ class JaccardJoin:
     is one shingle. A null text, or one without words, has none and links with nothing. Equal texts are one node, named
     by their lowest integer `key`. Rows that share a key are one document, and a row without a key links with nothing.
     Other columns are ignored. `chunk_bytes` is about how much text, or how much of the sets, a task holds at a time.
+    A crowd of near copies is spread over tasks in blocks of about `block_texts`. Neither changes the result.
     """
 
     def __init__(
@@ -48,6 +50,7 @@ class JaccardJoin:
         width: int = 5,
         percent: int = 80,
         chunk_bytes: int = CHUNK_BYTES,
+        block_texts: int = BLOCK_TEXTS,
     ):
         if not 0 < percent <= 100 or width < 1:
             raise ValueError("The percentage must be between 1 and 100, and the width at least 1.")
@@ -59,9 +62,10 @@ class JaccardJoin:
         self._sets = materialize(ordered_sets(texts, total_bytes, width, percent, chunk_bytes))
         self._linkable = self._sets.where("node IS NOT NULL AND matches > 0").select(*OrderedSet._fields)
         self._visits = materialize(cell_visits(self._linkable, percent))
-        blocks = F.expr(f"int(least(ceil(sum(bytes) / {chunk_bytes}), ceil(count(*) / {SEEDS}))) AS blocks")
-        cells = self._visits.groupBy("cell").agg(blocks, F.count("*").alias("visitors"))
-        self._crowded = materialize(cells.where("blocks > 1"))
+        fewest = F.expr(f"int(least(ceil(sum(bytes) / {chunk_bytes}), ceil(count(*) / {SEEDS}))) AS fewest_blocks")
+        cells = self._visits.groupBy("cell").agg(fewest, F.count("*").alias("visitors"))
+        blocks = f"int(greatest(fewest_blocks, ceil(visitors / {block_texts}))) AS blocks"
+        self._crowded = materialize(cells.selectExpr("*", blocks).where("blocks > 1"))
 
     def members(self) -> DataFrame:
         """Every input row as `doc_id`, with its `n_shingles` and the `node` that stands for all copies of its text."""
@@ -70,7 +74,9 @@ class JaccardJoin:
 
     def links(self) -> DataFrame:
         """All links between nodes, as `source` below `target` with their `similarity`. A group has up to its square."""
-        visits = self._in_blocks().withColumn("partner", F.expr("explode(sequence(0, blocks - 1))"))
+        # Here every block meets every other, so the largest blocks that fit a task shuffle least.
+        visits = _in_blocks(self._sized_visits(), "fewest_blocks")
+        visits = visits.withColumn("partner", F.expr("explode(sequence(0, blocks - 1))"))
         sides = "least(block, partner) AS block", "greatest(block, partner) AS other_block"
         tiles = visits.selectExpr("cell", *sides, "node", "false AS is_seed")
         return self._search(tiles, _links, "source long, target long, similarity double").drop("cell").distinct()
@@ -84,7 +90,7 @@ class JaccardJoin:
         """
         is_seed = F.expr(f"blocks > 1 AND (is_host OR pmod(xxhash64(node), visitors) < {SEEDS})")
         joins = "explode(if(is_seed, sequence(0, blocks - 1), array(block))) AS block"
-        visits = self._in_blocks().withColumn("is_seed", is_seed)
+        visits = _in_blocks(self._sized_visits(), "blocks").withColumn("is_seed", is_seed)
         found = "source long, target long, seed long"
         tiles = visits.selectExpr("cell", joins, "0 AS other_block", "node", "is_seed")
         groups = materialize(self._search(tiles, _groups, found))
@@ -93,23 +99,27 @@ class JaccardJoin:
         labelled = skew_join(self.members(), connected_components(groups), "node", "left")
         return labelled.selectExpr("doc_id", "n_shingles", "coalesce(component, node) AS component_id")
 
-    def _in_blocks(self) -> DataFrame:
-        visits = skew_join(self._visits, self._crowded, "cell", "left").fillna({"blocks": 1})
-        return visits.withColumn("block", F.expr("pmod(hash(node), blocks)"))
+    def _sized_visits(self) -> DataFrame:
+        return skew_join(self._visits, self._crowded, "cell", "left").fillna({"blocks": 1, "fewest_blocks": 1})
 
     def _against_strays(self, groups: DataFrame) -> DataFrame:
-        """Tiles in which each block of a crowded cell meets each block of the texts outside its largest group."""
+        """Tiles in which each block of a crowded cell meets each block of the texts outside its largest group.
+
+        These strays travel to every block. So blocks stay small only while that at most doubles the cell's rows.
+        """
         seeded = groups.where("seed IS NOT NULL").selectExpr("cell", "seed", "target AS node")
         sizes = seeded.groupBy("cell", "seed").count()
         largest = sizes.groupBy("cell").agg(F.expr("max(struct(count, seed)).seed AS seed"))
         settled = skew_join(seeded, largest, ["cell", "seed"]).select("cell", "node")
-        visits = self._in_blocks().where("blocks > 1")
+        visits = skew_join(self._visits, self._crowded, "cell")
         strays = materialize(visits.join(settled.distinct(), ["cell", "node"], "left_anti"))
-        shares = strays.groupBy("cell").agg(F.expr("int(ceil(count(*) / max(visitors) * max(blocks))) AS stray_blocks"))
-        everyone = skew_join(visits, shares, "cell").selectExpr(
+        stray_blocks = F.expr("int(ceil(count(*) / max(visitors) * max(fewest_blocks))) AS stray_blocks")
+        shares = strays.groupBy("cell").agg(stray_blocks, F.count("*").alias("strays"))
+        blocks = "int(greatest(fewest_blocks, least(blocks, visitors div strays)))"
+        everyone = _in_blocks(skew_join(visits, shares, "cell"), blocks).selectExpr(
             "cell", "block", "explode(sequence(0, stray_blocks - 1)) AS other_block", "node"
         )
-        outsiders = skew_join(strays, shares, "cell").selectExpr(
+        outsiders = _in_blocks(skew_join(strays, shares, "cell"), blocks).selectExpr(
             "cell", "explode(sequence(0, blocks - 1))", "int(pmod(xxhash64(node), stray_blocks))", "node"
         )
         return everyone.union(outsiders).distinct().withColumn("is_seed", F.lit(False))
@@ -182,6 +192,11 @@ def drop_near_copies(documents: DataFrame, text: str = "text", key: str = "doc_i
     return kept.drop(name, mark)
 
 
+def _in_blocks(visits: DataFrame, blocks: str) -> DataFrame:
+    """Deal each cell's visits by hash into as many `blocks` as an expression says."""
+    return visits.withColumn("blocks", F.expr(blocks)).withColumn("block", F.expr("pmod(hash(node), blocks)"))
+
+
 def _links(sets: list[OrderedSet], _: list[bool], percent: int) -> Iterator[tuple]:
     for first, second, similarity in all_links(sets, percent):
         if sets[first].node != sets[second].node:

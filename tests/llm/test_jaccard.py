@@ -60,13 +60,20 @@ def test_links_and_components_equal_those_of_all_pairs(spark, width, percent):
     assert rows(join.links()) == [(a, b, both / any_) for a, b, both, any_ in pairs if 100 * both >= percent * any_]
 
 
+def test_small_blocks_lose_no_link_of_a_chain(spark):
+    texts = tangle(seed=7)
+    join = JaccardJoin(documents(spark, texts), block_texts=4)
+    assert rows(join.components()) == plain_components([plain_shingles(text) for text in texts])
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
-def test_a_crowd_of_near_copies_is_joined_at_linear_cost(spark):
+@pytest.mark.parametrize("sizes", [{"chunk_bytes": 100_000, "block_texts": 1000}, {"block_texts": 64}])
+def test_a_crowd_of_near_copies_is_joined_at_linear_cost(spark, sizes):
     draw = random.Random(1)
     original = prose(draw, 200)
     texts = [*(edited(draw, original, 1) for _ in range(600)), *["just a copy"] * 600]
     texts += [prose(draw, 30) for _ in range(600)]
-    join = JaccardJoin(documents(spark, texts), chunk_bytes=100_000)
+    join = JaccardJoin(documents(spark, texts), **sizes)
     with mock.patch.object(join, "_search", wraps=join._search) as search:
         labels = [label for _, label in rows(join.components(), "doc_id", "component_id")]
     assert labels == [0] * 600 + [600] * 600 + list(range(1200, 1800))

@@ -60,15 +60,20 @@ def record_order() -> Column:
 
 
 def best_records(records: DataFrame, **also: Column) -> DataFrame:
-    """Each account's best record on each map. `also` names further aggregates over the pair's records."""
+    """Each account's best record on each map. `also` names further aggregates over the pair's records.
+
+    Spark finds the least struct by sorting on the key, and is fast only where the first eight bytes of two keys
+    differ. All rows of a map agree in those, so a hash of the pair goes first.
+    """
     extras = [aggregate.alias(name) for name, aggregate in also.items()]
     return (
-        records.groupBy(BEST_KEY)
+        records.groupBy(F.xxhash64(*BEST_KEY).alias("pair_hash"), *BEST_KEY)
         .agg(F.min(record_order()).alias("best"), *extras)
         .selectExpr(*BEST_KEY, "best.record_time", "best.driven_at", "~best.inverted_medal AS record_medal", *also)
     )
 
 
-def best_times(records: DataFrame) -> DataFrame:
+def best_times(records: DataFrame, **also: Column) -> DataFrame:
     """Only the time of each best. This aggregates by hashing, where `best_records` has to sort."""
-    return records.groupBy(BEST_KEY).agg(F.min("record_time").alias("record_time"))
+    extras = [aggregate.alias(name) for name, aggregate in also.items()]
+    return records.groupBy(BEST_KEY).agg(F.min("record_time").alias("record_time"), *extras)

@@ -18,6 +18,10 @@ INPUT_SCHEMAS = {
     "landed_responses": "response_id bigint, endpoint string, fetched_at timestamp, http_status int, body string",
     "team_edits": "edit_id bigint, edited_at timestamp, edit_kind string, username string, team string",
     "erasure_requests": "request_id bigint, requested_at timestamp, account_id string",
+    "referee_verdicts": (
+        "verdict_id bigint, decided_at timestamp, map_id string, account_id string, record_time bigint, verdict string"
+    ),
+    "map_tags": "map_id string, tag string",
 }
 
 # The field of a response that holds its list, by endpoint. A records response is the list itself.

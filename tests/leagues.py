@@ -38,6 +38,15 @@ COLUMNS = {
     },
     "team_edits": {"edit_id": NUMBER, "edited_at": INSTANT, "edit_kind": TEXT, "username": TEXT, "team": TEXT},
     "erasure_requests": {"request_id": NUMBER, "requested_at": INSTANT, "account_id": TEXT},
+    "referee_verdicts": {
+        "verdict_id": NUMBER,
+        "decided_at": INSTANT,
+        "map_id": TEXT,
+        "account_id": TEXT,
+        "record_time": NUMBER,
+        "verdict": TEXT,
+    },
+    "map_tags": {"map_id": TEXT, "tag": TEXT},
 }
 JUNE = datetime(2024, 6, 1, 10, tzinfo=UTC)
 
@@ -208,6 +217,8 @@ def messy_league(seed: int) -> dict[str, list[tuple]]:
     listed_names = [*USERNAMES, *draw.choices(USERNAMES, k=8), " USER1", "É", "ghost", "", None]
     edited_names = [*USERNAMES[:6], "user0", "user0", "ghost", "newcomer", "", None]
     kinds = ["set", "set", "set", "remove", "rename"]
+    reviewed = [(*row[:2], (row[3] or {}).get("time_ms")) for row in records[:150]]
+    verdicts = ["cheated", "cheated", "clean", "clean", "undecided", None]
     return {
         "race_records": with_repeats(records) + refetched,
         "team_list": with_repeats([(name, draw.choice(TEAMS)) for name in listed_names]),
@@ -231,4 +242,8 @@ def messy_league(seed: int) -> dict[str, list[tuple]]:
             ]
         ),
         "erasure_requests": [(number, JUNE, who) for number, who in enumerate(["p3", "p3", "p8", "", None, "nobody"])],
+        "referee_verdicts": with_repeats(
+            [(number, _instant(draw), *draw.choice(reviewed), draw.choice(verdicts)) for number in range(300)]
+        ),
+        "map_tags": with_repeats([(map_id, draw.choice(["ice", "dirt", "Dirt", "", None])) for map_id in MAPS[:-5]]),
     }

@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 from lapledger.llm.arrays import Lists
 
 SLICE_BYTES = 1 << 20
+BATCH_BYTES = 4 * SLICE_BYTES
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 TOKENIZER_VARIABLE = "TOKENIZER_DIR"
 
 
@@ -23,12 +25,17 @@ def whole_text(column: str) -> Column:
 
 
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
-    """Consecutive runs of whole texts with about `size` bytes each. A longer text is a run by itself."""
+    """Consecutive runs of whole texts with about `size` bytes each. A longer text is a run by itself.
+
+    After the last, Arrow gives back the memory that the work on them has freed. A worker lives on from job to job,
+    and would otherwise carry each one's peak into the next.
+    """
     offsets, first = Lists.of_bytes(texts).offsets, 0
     while first < len(texts):
         end = max(int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1, first + 1)
         yield texts[first:end]
         first = end
+    pa.default_memory_pool().release_unused()
 
 
 def with_text_columns(
@@ -40,7 +47,7 @@ def with_text_columns(
     so a task's memory follows the longest text and not the partition. It is broadcast with the model that it is a
     method of, whose size the caller must bound, and lives on in each worker from task to task.
     """
-    expose_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     shared = rows.sparkSession.sparkContext.broadcast(compute)
     result = StructType.fromDDL(schema)
     fields = list(to_arrow_type(result))
@@ -74,8 +81,14 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def expose_package(spark: SparkSession) -> None:
-    """Let workers on this machine import the library from where it lies. Other machines get it by `--py-files`."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Let workers on this machine import the library from where it lies. Other machines get it by `--py-files`.
+
+    Unless the session's owner has chosen a size, its Arrow batches are from now on cut at `BATCH_BYTES`. Every running
+    task holds several copies of a batch outside the heap, and whole documents fill Spark's default of 64 MB.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     environment, root = spark.sparkContext.environment, str(Path(__file__).resolve().parents[2])
     paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
     if root not in paths:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.llm.arrays import LETTERS, Lists, factorize, find
-from lapledger.llm.columns import expose_package, slices, whole_text, with_text_columns
+from lapledger.llm.columns import prepare_workers, slices, whole_text, with_text_columns
 from lapledger.operators.ordering import top_k
 
 UNDETERMINED = "und"
@@ -163,7 +163,7 @@ def train_languages(
                     grams, counts = pc.value_counts(byte_grams(texts, order).values).flatten()
                     yield pa.record_batch([pa.repeat(language, len(grams)), grams, counts], ["lang", "gram", "n"])
 
-    expose_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     partial = labelled.where(F.col("draw") <= last_draw).mapInArrow(count_grams, "lang string, gram long, n long")
     totals = partial.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     kept = top_k(totals, ["lang"], [F.desc("n"), "gram"], max_grams // len(last_draws)).drop("position").toArrow()

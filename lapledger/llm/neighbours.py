@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.llm.arrays import Lists
-from lapledger.llm.columns import expose_package
+from lapledger.llm.columns import prepare_workers
 from lapledger.operators.ordering import top_k
 
 
@@ -107,7 +107,7 @@ def nearest_neighbours(
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         return _search_tile(shard.sort_by("key"), block, k, settings)
 
-    expose_package(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     tiles = tiled(indexed, "shard", shards, "block", blocks).cogroup(tiled(asked, "block", blocks, "shard", shards))
     found = tiles.applyInArrow(search, "query_id long, vec_id long, score double")
     best = top_k(found, ["query_id"], ["score", "vec_id"], k, "rank")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from lapledger.llm.arrays import Lists, byte_classes, offsets_of, split_words
-from lapledger.llm.columns import expose_package, with_text_columns
+from lapledger.llm.columns import prepare_workers, with_text_columns
 from lapledger.llm.piece_model import BPE, MODEL_TYPE, NO_NORMALIZER, SPACE_MARK, TRAINER_SPEC, Normalizer, settings
 from lapledger.llm.tokens import WordCache
 
@@ -107,7 +107,7 @@ def encode_pieces(documents: DataFrame, codec: PieceCodec, text: str = "text", d
 
 def decode_pieces(sequences: DataFrame, codec: PieceCodec, ids: str = "ids") -> DataFrame:
     """Add the `decoded` text of each array of ids. Null ids are skipped, and a null array gives an empty text."""
-    expose_package(sequences.sparkSession)
+    prepare_workers(sequences.sparkSession)
     shared = sequences.sparkSession.sparkContext.broadcast(codec)
 
     def decoded(lists: pa.Array) -> pa.Array:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.llm.arrays import PUNCTUATION, WHITE_SPACE, Lists, byte_classes, extend_hashes, factorize, split_words
-from lapledger.llm.columns import expose_package, slices, whole_text, with_text_columns
+from lapledger.llm.columns import prepare_workers, slices, whole_text, with_text_columns
 
 IS_SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 # The first byte of every character that is not white space.
@@ -94,7 +94,7 @@ def fit_quality(
         used = np.flatnonzero(counts.any(axis=0))
         yield pa.record_batch({"bucket": used, "raw": counts.sum(axis=0)[used], "target": counts[1, used]})
 
-    expose_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     partial = marked.mapInArrow(count_buckets, "bucket long, raw long, target long")
     totals = partial.groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toArrow()
     raw, target = (np.bincount(totals["bucket"].to_numpy(), totals[name], buckets) for name in ("raw", "target"))

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger.llm.arrays import Lists, offsets_of
-from lapledger.llm.columns import expose_package, slices, whole_text
+from lapledger.llm.columns import prepare_workers, slices, whole_text
 from lapledger.llm.tokens import ID_TYPE, TextEncoder, pack_ids
 from lapledger.storage.folders import exists, is_complete, qualified, replacing
 
@@ -86,7 +86,7 @@ def write_records(
     spark = documents.sparkSession
     if exists(spark, folder):
         raise FileExistsError(f"{folder} exists already.")
-    expose_package(spark)
+    prepare_workers(spark)
     location, shared = qualified(spark, folder), spark.sparkContext.broadcast(encoder)
     id_type = "<u2" if encoder.largest_id < 1 << 16 else "<u4"
 
@@ -183,7 +183,7 @@ def _shards(spark: SparkSession, folder: str) -> DataFrame:
     """The manifest with the `start` of each shard, one shard to a task. It has at most a row per writing task."""
     if not is_complete(spark, f"{folder}/manifest"):
         raise FileNotFoundError(f"{folder} holds no complete dataset.")
-    expose_package(spark)
+    prepare_workers(spark)
     shards = sorted(spark.read.schema(MANIFEST).json(f"{folder}/manifest").collect())
     starts = accumulate((shard.n_tokens for shard in shards), initial=0)
     listed = spark.createDataFrame([(*shard, start) for shard, start in zip(shards, starts)], f"{MANIFEST}, start long")

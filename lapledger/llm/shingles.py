@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.llm.arrays import Lists, extend_hashes, factorize, offsets_of, split_words, to_list
-from lapledger.llm.columns import expose_package, slices
+from lapledger.llm.columns import prepare_workers, slices
 from lapledger.llm.prefixes import cheapest_matches
 from lapledger.session import fixed_partitions
 
@@ -51,7 +51,7 @@ def ordered_sets(texts: DataFrame, total_bytes: int, width: int, percent: int, c
     but is never too low.
     """
     spark = texts.sparkSession
-    expose_package(spark)
+    prepare_workers(spark)
     chunks = max(math.ceil(total_bytes / chunk_bytes), fixed_partitions(spark))
 
     def count(chunk: pa.Table) -> pa.Table:

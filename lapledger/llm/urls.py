@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 
 from lapledger.llm.columns import unused_name
 from lapledger.operators.joins import skew_join
-from lapledger.operators.ordering import top_k
 from lapledger.storage.folders import materialize
 
-ALLOW, BLOCK = "allow", "block"
+VERDICTS = ALLOW, BLOCK = "allow", "block"
 URL_PARTS = r"://([^/?#]*)([^?#]*)\??([^#]*)"
 NOT_LETTERS = r"[^\p{L}]+"
 MINED_RULES = "tokens array<string>, anchor string, verdict string, confidence double, support long"
@@ -63,36 +62,25 @@ def mine_rules(
     """The combinations of `tokens` that predict a `verdict`, from all URLs whose flag `blocked` is not null.
 
     A rule needs `min_confidence`, and the support of `min_count` URLs and of the share `min_support` of all. A URL
-    counts once for each verdict that it has. As FP-growth lists every subset of a frequent basket, a URL is fitted
-    with at most `max_tokens` of its frequent tokens, the rarest. A rule that is no more confident than one with a
-    token less could never decide, and is pruned. `anchor` is the rule's rarest token, under which it is indexed.
+    counts once for each verdict that it has. As FP-growth lists every subset of a frequent basket, a URL with more
+    than `max_tokens` frequent tokens is mined as overlapping baskets of that many, from rare to common. So each of its
+    tokens takes part, but it proposes only combinations of tokens that share a basket. Support and confidence are
+    then counted exactly, over all tokens of all URLs. A rule that is no more confident than one with a token less
+    could never decide, and is pruned. `anchor` is the rule's rarest token, under which it is indexed.
     """
     verdict = F.when(F.col(blocked), BLOCK).when(~F.col(blocked), ALLOW)
     examples = labelled.select(F.col(url).alias("url"), verdict.alias("verdict")).dropna().distinct()
     examples = materialize(examples.withColumn("tokens", url_tokens("url")))
-    total = examples.count()
-    least = max(min_count, min_support * total)
+    least = max(min_count, min_support * examples.count())
     tokens = examples.select("url", "verdict", F.explode("tokens").alias("token"))
     frequent = materialize(tokens.groupBy("token").count().where(F.col("count") >= least))
-    rarest = top_k(skew_join(tokens, frequent, "token"), ["url", "verdict"], ["count", "token"], max_tokens)
-    items = F.array_append(F.collect_list("token"), F.col("verdict")).alias("items")
-    baskets = materialize(rarest.groupBy("url", "verdict").agg(items).select("items"))
-    if not (size := baskets.count()):
+    rare_first = F.expr("sort_array(collect_list(struct(count, token))).token AS tokens")
+    urls = materialize(skew_join(tokens, frequent, "token").groupBy("url", "verdict").agg(rare_first).drop("url"))
+    if urls.isEmpty():
         return labelled.sparkSession.range(0).select(F.inline(F.array().cast(f"array<struct<{MINED_RULES}>>")))
-    itemsets = FPGrowth(minSupport=(least - 1e-6) / size).fit(baskets).freqItemsets
-
-    # An itemset lists its items from the rarest to the most frequent.
-    antecedent = F.array_except("items", F.array(F.lit(ALLOW), F.lit(BLOCK)))
-    counts = [F.sum(F.when(F.array_contains("items", v), F.col("freq"))).alias(v) for v in (ALLOW, BLOCK)]
-    combinations = itemsets.groupBy(F.sort_array(antecedent).alias("tokens")).agg(
-        F.min(F.get(antecedent, 0)).alias("anchor"), F.max("freq").alias("covered"), *counts
-    )
-    rules = materialize(
-        combinations.unpivot(["tokens", "anchor", "covered"], [ALLOW, BLOCK], "verdict", "support")
-        .selectExpr("tokens", "anchor", "verdict", "support / covered AS confidence", "support")
-        .where((F.size("tokens") > 0) & (F.col("confidence") >= min_confidence))
-    )
-    return materialize(_without_redundant(rules))
+    rules = _counted_rules(urls, _frequent_combinations(urls, least, max_tokens))
+    strong = materialize(rules.where((F.col("support") >= least) & (F.col("confidence") >= min_confidence)))
+    return materialize(_without_redundant(strong))
 
 
 def judge_urls(
@@ -124,6 +112,37 @@ def _url_part(url: str, part: int) -> Column:
     return F.coalesce(F.regexp_extract(url, URL_PARTS, part), F.lit(""))
 
 
+def _frequent_combinations(urls: DataFrame, least: float, max_tokens: int) -> DataFrame:
+    """The sorted `tokens` that FP-growth finds together with one verdict in `least` baskets, and their `anchor`."""
+    step = max(max_tokens // 2, 1)
+    firsts = f"explode(sequence(1, greatest(size(tokens) - {max_tokens - step}, 1), {step})) AS first"
+    items = f"array_append(slice(tokens, first, {max_tokens}), verdict) AS items"
+    baskets = urls.selectExpr("*", firsts).selectExpr(items)
+    itemsets = FPGrowth(minSupport=(least - 1e-6) / baskets.count()).fit(baskets).freqItemsets
+    # An itemset lists its items from the rarest to the most frequent.
+    split = itemsets.withColumn("antecedent", F.array_except("items", F.lit(list(VERDICTS))))
+    with_verdict = split.where("size(antecedent) BETWEEN 1 AND size(items) - 1")
+    return with_verdict.groupBy(F.sort_array("antecedent").alias("tokens")).agg(F.expr("min(antecedent[0]) AS anchor"))
+
+
+def _counted_rules(urls: DataFrame, combinations: DataFrame) -> DataFrame:
+    """Each combination with each verdict, as `MINED_RULES`. URLs with the same frequent tokens are looked up once."""
+    tallies = urls.groupBy("tokens").agg(*(F.count_if(F.col("verdict") == each).alias(each) for each in VERDICTS))
+    fitting = _fitting_rules(tallies, combinations.selectExpr("anchor", "struct(tokens) AS rule"))
+    totals = fitting.groupBy("rule", "anchor").agg(*(F.sum(each).alias(each) for each in VERDICTS))
+    return (
+        totals.withColumn("covered", F.col(ALLOW) + F.col(BLOCK))
+        .unpivot(["rule", "anchor", "covered"], list(VERDICTS), "verdict", "support")
+        .selectExpr("rule.tokens", "anchor", "verdict", "support / covered AS confidence", "support")
+    )
+
+
+def _fitting_rules(token_sets: DataFrame, index: DataFrame) -> DataFrame:
+    """Look up each of the `tokens` in an index by `anchor`, and keep each `rule` whose other tokens are there too."""
+    probed = skew_join(token_sets.selectExpr("*", "explode(tokens) AS anchor"), index, "anchor")
+    return probed.where("size(array_except(rule.tokens, tokens)) = 0")
+
+
 def _without_redundant(rules: DataFrame) -> DataFrame:
     shorter = rules.selectExpr("*", "explode(transform(tokens, token -> array_remove(tokens, token))) AS parent")
     parents = rules.selectExpr("tokens AS parent", "verdict", "confidence AS parent_confidence")
@@ -133,12 +152,10 @@ def _without_redundant(rules: DataFrame) -> DataFrame:
 
 
 def _best_rules(token_sets: DataFrame, mined: DataFrame) -> DataFrame:
-    """Look up each token in an index of the rules by anchor, and keep the first rule whose other tokens are there."""
+    """For each set of tokens, the first of the rules that fit it."""
     order = ["-confidence AS doubt", f"verdict = '{ALLOW}' AS allows", "-support AS scarcity"]
     index = mined.selectExpr("anchor", f"struct({', '.join(order)}, tokens, verdict, confidence) AS rule")
-    probed = skew_join(token_sets.selectExpr("tokens", "explode(tokens) AS anchor"), index, "anchor")
-    fitting = probed.where("size(array_except(rule.tokens, tokens)) = 0")
-    return fitting.groupBy("tokens").agg(F.min("rule"))
+    return _fitting_rules(token_sets, index).groupBy("tokens").agg(F.min("rule"))
 
 
 def _longest_listed(listed: Sequence[ListedRule]) -> Column:

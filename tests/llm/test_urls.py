@@ -78,7 +78,14 @@ def test_the_longest_listed_rule_goes_before_any_mined_one(spark, mined):
 def test_a_long_common_path_does_not_explode_the_search(spark):
     path = "/".join(first + second for first in "abcdef" for second in "ghijklm")
     labelled = spark.createDataFrame([(f"http://a.test/{path}/{number}", True) for number in range(30)], LABELLED)
-    assert rows(mine_rules(labelled).selectExpr("size(tokens)", "verdict")) == [(1, "block")] * 10
+    assert rows(mine_rules(labelled).selectExpr("size(tokens)", "verdict")) == [(1, "block")] * 44
+
+
+def test_the_common_tokens_of_long_urls_count_against_a_rule(spark):
+    long = [(f"http://a.test/{'/'.join('bcdefghijklmn')}/{number}", True) for number in range(30)]
+    short = [(f"http://a.test/{number}", False) for number in range(90)]
+    found = mine_rules(spark.createDataFrame(long + short, LABELLED)).where("verdict = 'allow'")
+    assert rows(found, "tokens", "confidence", "support") == [(["host:a"], 0.75, 90), (["host:test"], 0.75, 90)]
 
 
 def test_without_labels_there_are_no_rules(spark):

@@ -6,7 +6,7 @@ as it is, and a trainer reads it with `numpy.frombuffer`.
 
 import json
 from array import array
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cached_property
 from itertools import islice
 
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lapledger.llm.arrays import LETTERS, PUNCTUATION, Lists, Words, offsets_of, split_words, to_list
+from lapledger.llm.arrays import LETTERS, PUNCTUATION, Lists, Words, split_words, to_list
 from lapledger.llm.columns import with_text_columns
 
 CACHED_WORDS = 500_000
@@ -39,6 +39,8 @@ WORDWISE_STEPS = [
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
 WORDWISE_MARKERS = {"<|startoftext|>", "<|endoftext|>"}
+# The Latin, Greek and Cyrillic letters. No two of them compose, so a word of these is prepared letter by letter.
+ALPHABETS = [letter for letter in map(chr, range(0x530)) if letter.isalpha()]
 IS_LETTER = np.isin(np.arange(256), list(LETTERS))
 ENDS_WORD = np.isin(np.arange(256), list(PUNCTUATION.replace(b"|", b"")))
 
@@ -106,10 +108,22 @@ class TextEncoder:
     def _cache(self) -> WordCache:
         return WordCache(self._encode_words)
 
-    def _encode_words(self, words: list[bytes]) -> list[list[int]]:
-        encoding = self._library.encode([word.decode() for word in words], None, True, add_special_tokens=False)
-        ids, offsets = encoding.ids, offsets_of(np.bincount(np.array(encoding.word_ids, int), minlength=len(words)))
-        return [ids[start:end] for start, end in zip(offsets.tolist(), offsets[1:].tolist())]
+    @cached_property
+    def _prepared_letters(self) -> dict[str, str]:
+        """What the library makes of each letter before it merges them, for those at which it does not split a word."""
+        normalize, split = self._library.normalizer.normalize_str, self._library.pre_tokenizer.pre_tokenize_str
+        prepared = {letter: split(normalize(f"a{letter}a")) for letter in ALPHABETS}
+        return {letter: parts[0][0][1:-1] for letter, parts in prepared.items() if len(parts) == 1}
+
+    def _encode_words(self, words: list[bytes]) -> Iterator[list[int]]:
+        """A word of plain letters goes straight to the merges, which take only a third of the library's time."""
+        merge, letters = self._library.model.tokenize, set(self._prepared_letters)
+        prepared = str.maketrans(self._prepared_letters)
+        for word in map(bytes.decode, words):
+            if letters.issuperset(word):
+                yield [token.id for token in merge(word.translate(prepared))]
+            else:
+                yield self._library.encode(word, add_special_tokens=False).ids
 
 
 def tokenize(documents: DataFrame, encoder: TextEncoder, text: str = "text") -> DataFrame:

@@ -62,15 +62,6 @@ def member_favorites(favorites: DataFrame, roster: DataFrame) -> DataFrame:
     )
 
 
-def build_catalog(
-    official: DataFrame, favorites: DataFrame | None = None, roster: DataFrame | None = None
-) -> DataFrame:
-    """The official maps, and the members' favorites when a roster says who the members are. Repeats stay."""
-    if favorites is None or roster is None:
-        return official
-    return official.unionByName(member_favorites(favorites, roster))
-
-
 def first_maps(catalog: DataFrame, max_maps: int | None) -> DataFrame:
     """The catalog cut to `max_maps` rows, if that is given. Favorites go first, then training maps."""
     return catalog if max_maps is None else catalog.orderBy(CATALOG_ORDER).limit(max_maps)

@@ -6,7 +6,7 @@ Queries that store something do so in a subfolder of `out`; without one they use
 from collections.abc import Callable, Mapping
 from dataclasses import KW_ONLY, dataclass, field
 from datetime import datetime
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +21,7 @@ from lapledger.league.standings import campaign_standings
 from lapledger.league.summaries import summarize_catalog
 from lapledger.operators.joins import skew_join
 from lapledger.operators.ordering import number_rows
+from lapledger.session import side_by_side
 from lapledger.sources.tables import read_table
 from lapledger.storage.csv_files import Cached, read_through, store_csv
 from lapledger.storage.folders import materialize, output_folder
@@ -95,13 +96,22 @@ class League:
         """The official maps from the inputs, whatever is stored."""
         return catalogs.campaign_maps(self.campaigns, self.table("map_details"))
 
+    @cached_property
+    def official_rows(self) -> DataFrame:
+        """The official maps as a table on storage."""
+        return self.official.rows if self.store else materialize(self.official.rows)
+
+    def _with_favorites(self) -> DataFrame:
+        """Only the favorites need the roster, so the official maps are built beside it. Repeats stay."""
+        official, roster = side_by_side(self.spark, partial(getattr, self), ["official_rows", "roster"])
+        favorites = catalogs.member_favorites(self.table("favorite_list"), roster)
+        return official.unionByName(favorites if self.store else materialize(favorites))
+
     @cached_property
     def catalog(self) -> DataFrame:
         """The maps that count. Favorites are read anew even when the official maps are stored."""
-        members = (self.table("favorite_list"), self.roster) if self.favorites else ()
-        whole = catalogs.build_catalog(self.official.rows, *members)
-        whole = materialize(whole) if self.store is None else store_csv(whole, f"{self.store}/catalog")
-        return catalogs.first_maps(whole, self.max_maps)
+        whole = self._with_favorites() if self.favorites else self.official_rows
+        return catalogs.first_maps(store_csv(whole, f"{self.store}/catalog") if self.store else whole, self.max_maps)
 
     @cached_property
     def records(self) -> DataFrame:

@@ -1,6 +1,7 @@
 """Work folders on storage that every executor can reach, and results kept there to survive a lost executor."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Mapping
 from typing import Self
@@ -13,6 +14,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SUCCESS_MARK = "_SUCCESS"
 REPLACED = "_replaced"
 
+_choosing_root = threading.Lock()
+
 
 def shared_root(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`.
@@ -20,11 +23,12 @@ def shared_root(spark: SparkSession) -> str:
     Only a local session may leave the setting out, and then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not configured and not is_local(spark):
-            raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="lapledger-"))
+    with _choosing_root:
+        if context.getCheckpointDir() is None:
+            configured = spark.conf.get(CHECKPOINT_SETTING, None)
+            if not configured and not is_local(spark):
+                raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
+            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="lapledger-"))
     return context.getCheckpointDir()
 
 

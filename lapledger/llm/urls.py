@@ -5,7 +5,8 @@ The mined rules form a classifier as in Liu, Hsu and Ma, "Integrating Classifica
 """
 
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
@@ -62,11 +63,12 @@ def mine_rules(
     """The combinations of `tokens` that predict a `verdict`, from all URLs whose flag `blocked` is not null.
 
     A rule needs `min_confidence`, and the support of `min_count` URLs and of the share `min_support` of all. A URL
-    counts once for each verdict that it has. As FP-growth lists every subset of a frequent basket, a URL with more
-    than `max_tokens` frequent tokens is mined as overlapping baskets of that many, from rare to common. So each of its
-    tokens takes part, but it proposes only combinations of tokens that share a basket. Support and confidence are
-    then counted exactly, over all tokens of all URLs. A rule that is no more confident than one with a token less
-    could never decide, and is pruned. `anchor` is the rule's rarest token, under which it is indexed.
+    counts once for each verdict that it has. A rule that is no more confident than one with a token less could never
+    decide, and is pruned. Every other rule is found, with its support and confidence over all tokens of all URLs.
+    `anchor` is the token under which it is indexed, a rare one.
+
+    As FP-growth lists every subset of a frequent basket, it gets the URLs with up to `max_tokens` frequent tokens, and
+    the combinations in longer ones are grown token by token. So `max_tokens` divides the work, and changes no rule.
     """
     verdict = F.when(F.col(blocked), BLOCK).when(~F.col(blocked), ALLOW)
     examples = labelled.select(F.col(url).alias("url"), verdict.alias("verdict")).dropna().distinct()
@@ -78,7 +80,13 @@ def mine_rules(
     urls = materialize(skew_join(tokens, frequent, "token").groupBy("url", "verdict").agg(rare_first).drop("url"))
     if urls.isEmpty():
         return labelled.sparkSession.range(0).select(F.inline(F.array().cast(f"array<struct<{MINED_RULES}>>")))
-    rules = _counted_rules(urls, _frequent_combinations(urls, least, max_tokens))
+    counts = (F.count_if(F.col("verdict") == each).alias(each) for each in VERDICTS)
+    tallies = materialize(urls.groupBy("tokens").agg(*counts))
+    in_short = _frequent_combinations(urls.where(F.size("tokens") <= max_tokens), least)
+    proposed = [*in_short, *_grown_combinations(tallies, least, max_tokens)]
+    combinations = reduce(lambda so_far, more: so_far.union(more), proposed)
+    anchored = combinations.groupBy(F.sort_array("items").alias("tokens")).agg(F.expr("min(items[0]) AS anchor"))
+    rules = _counted_rules(tallies, anchored)
     strong = materialize(rules.where((F.col("support") >= least) & (F.col("confidence") >= min_confidence)))
     return materialize(_without_redundant(strong))
 
@@ -112,22 +120,49 @@ def _url_part(url: str, part: int) -> Column:
     return F.coalesce(F.regexp_extract(url, URL_PARTS, part), F.lit(""))
 
 
-def _frequent_combinations(urls: DataFrame, least: float, max_tokens: int) -> DataFrame:
-    """The sorted `tokens` that FP-growth finds together with one verdict in `least` baskets, and their `anchor`."""
-    step = max(max_tokens // 2, 1)
-    firsts = f"explode(sequence(1, greatest(size(tokens) - {max_tokens - step}, 1), {step})) AS first"
-    items = f"array_append(slice(tokens, first, {max_tokens}), verdict) AS items"
-    baskets = urls.selectExpr("*", firsts).selectExpr(items)
-    itemsets = FPGrowth(minSupport=(least - 1e-6) / baskets.count()).fit(baskets).freqItemsets
-    # An itemset lists its items from the rarest to the most frequent.
-    split = itemsets.withColumn("antecedent", F.array_except("items", F.lit(list(VERDICTS))))
-    with_verdict = split.where("size(antecedent) BETWEEN 1 AND size(items) - 1")
-    return with_verdict.groupBy(F.sort_array("antecedent").alias("tokens")).agg(F.expr("min(antecedent[0]) AS anchor"))
+def _frequent_combinations(urls: DataFrame, least: float) -> Iterator[DataFrame]:
+    """The tokens that FP-growth finds together with one verdict in `least` URLs, as `items` from rare to common."""
+    baskets = urls.selectExpr("array_append(tokens, verdict) AS items")
+    if (total := baskets.count()) and total >= least:
+        itemsets = FPGrowth(minSupport=(least - 1e-6) / total).fit(baskets).freqItemsets
+        split = itemsets.withColumn("antecedent", F.array_except("items", F.lit(list(VERDICTS))))
+        yield split.where("size(antecedent) BETWEEN 1 AND size(items) - 1").selectExpr("antecedent AS items")
+
 
+def _grown_combinations(tallies: DataFrame, least: float, max_tokens: int) -> Iterator[DataFrame]:
+    """Size by size, the frequent `items` that occur in a URL of over `max_tokens` tokens, from rare to common.
 
-def _counted_rules(urls: DataFrame, combinations: DataFrame) -> DataFrame:
+    A token adds no confidence to a combination if it excludes none of its URLs, or if these all have one verdict. The
+    same then holds in every larger combination, so the search leaves those out and loses no rule.
+    """
+    is_long = F.size("tokens") > max_tokens
+    found = tallies.withColumn("items", F.explode(F.transform("tokens", lambda token: F.array(token))))
+    if tallies.where(is_long).isEmpty():
+        yield found.select("items").limit(0)
+        return
+
+    def frequent(found: DataFrame) -> DataFrame:
+        sums = (F.sum(each).alias(each) for each in VERDICTS)
+        totals = found.groupBy("items").agg(*sums, F.bool_or(is_long).alias("in_long"))
+        supported = totals.where(F.col("in_long") & (F.greatest(*VERDICTS) >= least))
+        return supported.selectExpr("items", f"{ALLOW} + {BLOCK} AS covered", f"least({ALLOW}, {BLOCK}) > 0 AS mixed")
+
+    level = materialize(frequent(found))
+    yield level.select("items")
+    while not (growing := level.where("mixed")).isEmpty():
+        fitting = _fitting_rules(tallies, growing.selectExpr("items[0] AS anchor", "struct(items AS tokens) AS rule"))
+        later = "slice(tokens, int(array_position(tokens, element_at(rule.tokens, -1))) + 1, size(tokens))"
+        found = fitting.selectExpr("*", f"explode({later}) AS added")
+        grown = frequent(found.withColumn("items", F.expr("array_append(rule.tokens, added)")))
+        shorter = grown.selectExpr("*", "explode(transform(items, item -> array_remove(items, item))) AS parent")
+        parents = growing.selectExpr("items AS parent", "covered AS parent_covered")
+        narrower = skew_join(shorter, parents, "parent").where("covered < parent_covered")
+        level = materialize(narrower.groupBy(*grown.columns).count().where("count = size(items)").drop("count"))
+        yield level.select("items")
+
+
+def _counted_rules(tallies: DataFrame, combinations: DataFrame) -> DataFrame:
     """Each combination with each verdict, as `MINED_RULES`. URLs with the same frequent tokens are looked up once."""
-    tallies = urls.groupBy("tokens").agg(*(F.count_if(F.col("verdict") == each).alias(each) for each in VERDICTS))
     fitting = _fitting_rules(tallies, combinations.selectExpr("anchor", "struct(tokens) AS rule"))
     totals = fitting.groupBy("rule", "anchor").agg(*(F.sum(each).alias(each) for each in VERDICTS))
     return (

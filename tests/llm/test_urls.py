@@ -88,6 +88,43 @@ def test_the_common_tokens_of_long_urls_count_against_a_rule(spark):
     assert rows(found, "tokens", "confidence", "support") == [(["host:a"], 0.75, 90), (["host:test"], 0.75, 90)]
 
 
+def plain_rules(labelled):
+    counts = Counter()
+    for (page, blocked), copies in Counter((url.rpartition("/")[0], blocked) for url, blocked in labelled).items():
+        _, host, suffix, *path = re.findall("[a-z]+", page)
+        tokens = sorted({f"host:{host}", f"host:{suffix}", *(f"path:{word}" for word in path)})
+        for size in range(1, len(tokens) + 1):
+            counts.update({(some, "block" if blocked else "allow"): copies for some in combinations(tokens, size)})
+    shares = {rule: count / (counts[rule[0], "block"] + counts[rule[0], "allow"]) for rule, count in counts.items()}
+    strong = {rule: share for rule, share in shares.items() if share >= 0.7 and counts[rule] >= 20}
+    return sorted(
+        (list(tokens), verdict, share, counts[tokens, verdict])
+        for (tokens, verdict), share in strong.items()
+        if all(share > strong.get((fewer, verdict), 0) for fewer in combinations(tokens, len(tokens) - 1))
+    )
+
+
+def test_the_rarest_and_a_common_token_of_long_urls_make_a_rule(spark):
+    slug = "-".join("abcdefghijkl")
+    kinds = [("games", f"win/{slug}", 30), ("news", f"win/{slug}", 30), ("games", slug, 60), ("games", "read", 90)]
+    labelled = [
+        (f"http://{host}.test/{path}/{number}", host == "games" and "win" in path)
+        for host, path, count in kinds
+        for number in range(count)
+    ]
+    found = mine_rules(pages := spark.createDataFrame(labelled, LABELLED))
+    assert (["host:games", "path:win"], "block", 1, 30) in plain_rules(labelled) == rows(found.drop("anchor"))
+    assert set(rows(judge_urls(pages, found), "blocked", "verdict")) == {(True, "block"), (False, "allow")}
+
+
+def test_short_and_long_urls_support_a_rule_together(spark):
+    draw = random.Random(3)
+    paths = ["/".join(word for word in "bcdefgh" if draw.random() < 0.6) for _ in range(400)]
+    labelled = [(f"http://a.test/{path}/{n}", ("b/c/d" in path) != (n % 9 == 0)) for n, path in enumerate(paths)]
+    found = mine_rules(spark.createDataFrame(labelled, LABELLED), max_tokens=6)
+    assert rows(found.drop("anchor")) == plain_rules(labelled)
+
+
 def test_without_labels_there_are_no_rules(spark):
     nothing = spark.createDataFrame([], LABELLED)
     assert (mined := mine_rules(nothing)).isEmpty() and judge_urls(nothing, mined).isEmpty()

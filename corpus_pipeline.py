@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lapledger.llm.columns import keep_where
 from lapledger.llm.jaccard import drop_near_copies
-from lapledger.llm.language import identify_languages, train_languages
+from lapledger.llm.language import fits_language, identify_languages, train_languages
 from lapledger.llm.quality import fit_quality, judge_quality
 from lapledger.llm.queries import packing_manifest, word_encoder
 from lapledger.llm.tables import read_corpus_table, trusted_documents
@@ -21,10 +21,12 @@ MIN_LANGUAGE_SCORE = 0.65
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents without a letter, and those that cannot be given to one of the labelled languages.
 
-    If no document has a `lang`, no language is known and none stays.
+    One language must be clearly the likeliest, and must compress the text as it does its own. If no document has a
+    `lang`, no language is known and none stays.
     """
     model = train_languages(docs)
-    return keep_where(docs, lambda texts: identify_languages(texts, model), F.col("score") >= MIN_LANGUAGE_SCORE)
+    is_known = (F.col("score") >= MIN_LANGUAGE_SCORE) & fits_language(model)
+    return keep_where(docs, lambda texts: identify_languages(texts, model), is_known)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

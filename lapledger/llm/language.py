@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.llm.arrays import LETTERS, Lists, factorize, find
@@ -68,6 +68,13 @@ class ContextTree:
             self.levels.append(Level(contexts, np.log2(weights), escape_bits, own, -np.log2(own_counts)))
             shorter_counts, shorter_weights = own_counts, weights
 
+    @property
+    def byte_entropy(self) -> float:
+        """The bits per byte that the language needs without contexts. Only its own texts get cheaper with them."""
+        bits = self.levels[0].symbol_bits
+        counts = np.exp2(-bits)
+        return float(np.average(bits, weights=counts) + np.log2(counts.sum()))
+
     def code_lengths(self, grams: np.ndarray) -> np.ndarray:
         """The bits for the last byte of each gram, escaping from its longest known context until one has the byte."""
         bits, entered, pending = np.zeros(len(grams)), np.zeros(len(grams), bool), np.arange(len(grams))
@@ -184,6 +191,16 @@ def identify_languages(documents: DataFrame, model: LanguageModel, text: str = "
     return with_text_columns(documents, text, model.predict, "lang_pred string, score double, bits_per_byte double")
 
 
+def fits_language(model: LanguageModel) -> Column:
+    """Whether an identified text needs no more bits per byte than the `byte_entropy` of its predicted language.
+
+    The posterior only compares the learned languages, and is near 1 for any long text, even one in none of them.
+    """
+    bounds = {UNDETERMINED: -math.inf} | {language: tree.byte_entropy for language, tree in model.trees.items()}
+    bound = F.create_map(*(F.lit(value) for pair in bounds.items() for value in pair))[F.col("lang_pred")]
+    return F.col("bits_per_byte") <= bound
+
+
 def _last_bytes(grams: np.ndarray, count: int) -> np.ndarray:
     return grams & ((1 << 8 * count) - 1)
 

@@ -10,6 +10,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -141,6 +142,18 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, small_season
     assert [row[0] for row in packed if row[1] == 0] == [row[0] for row in single]
 
 
+def test_long_texts_in_no_labelled_language_are_dropped(spark, small_season):
+    # These texts are made up for the test: an unlearned script, an unlearned language and gibberish.
+    foreign = ["слово за словом " * 99, "hyvää huomenta kaikille ystäville " * 99, "qzx wvk jjq xkcd " * 99]
+    given = spark.read.parquet(f"{small_season}/documents.parquet")
+    held_out = F.col("doc_id") % 10 == 0
+    clean = [text for (text,) in rows(given.where(held_out), "text") if len(text.split()) >= 20]
+    unlabelled = documents(spark, foreign + clean, doc_id=range(-len(foreign + clean), 0))
+    docs = given.where(~held_out).unionByName(unlabelled, allowMissingColumns=True)
+    kept = corpus_pipeline.keep_known_languages(spark, docs, small_season)
+    assert clean and [text for (text,) in rows(kept.where("doc_id < 0"), "text")] == clean
+
+
 def test_empty_tables_give_empty_results(spark, season, tmp_path):
     for table in TABLES:
         pq.write_table(pq.read_schema(f"{season}/{table}.parquet").empty_table(), tmp_path / f"{table}.parquet")

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from lapledger.llm.columns import keep_where
 from lapledger.llm.jaccard import drop_near_copies
 from lapledger.llm.language import fits_language, identify_languages, train_languages
+from lapledger.llm.packing import cut_pieces, pack_pieces
 from lapledger.llm.quality import fit_quality, judge_quality
-from lapledger.llm.queries import packing_manifest, word_encoder
+from lapledger.llm.queries import word_encoder
 from lapledger.llm.tables import read_corpus_table, trusted_documents
+from lapledger.llm.tokens import tokenize
 from lapledger.storage.folders import new_folder, store_parquet
 
 MIN_LANGUAGE_SCORE = 0.65
@@ -41,8 +43,12 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the documents and place their pieces in sequences of 4,096 tokens."""
-    return packing_manifest(docs, word_encoder())
+    """Encode the documents and place their pieces in sequences of 4,096 tokens.
+
+    Each piece keeps its token `ids`, so `assemble_sequences` makes one row per sequence from the result alone.
+    """
+    pieces = cut_pieces(tokenize(docs, word_encoder()))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")))
 
 
 STAGES = [

@@ -17,6 +17,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from lapledger.llm import queries
 from lapledger.llm.columns import read_tokenizer_file
+from lapledger.llm.packing import assemble_sequences
 from lapledger.storage.folders import materialize
 from tests.compare import rows
 from tests.llm.corpora import ODD_TEXTS, documents, with_clashes
@@ -154,6 +155,15 @@ def test_long_texts_in_no_labelled_language_are_dropped(spark, small_season):
     assert clean and [text for (text,) in rows(kept.where("doc_id < 0"), "text")] == clean
 
 
+def test_the_last_stage_holds_every_token_in_its_sequence(spark, season, token_ids):
+    docs = spark.read.parquet(f"{season}/documents.parquet")
+    placed = materialize(corpus_pipeline.pack_sequences(spark, docs, season))
+    sequences, found = dict(rows(assemble_sequences(placed), "sequence_id", "ids")), {}
+    for key, _, sequence, offset, length in rows(placed, "doc_id", "piece", "sequence_id", "offset", "length"):
+        found.setdefault(key, []).extend(np.frombuffer(sequences[sequence], "<u4")[offset : offset + length].tolist())
+    assert found == token_ids
+
+
 def test_empty_tables_give_empty_results(spark, season, tmp_path):
     for table in TABLES:
         pq.write_table(pq.read_schema(f"{season}/{table}.parquet").empty_table(), tmp_path / f"{table}.parquet")

@@ -70,7 +70,8 @@ def _content_roots(nodes: list[Node], density: dict[Node, float]) -> set[Node]:
 
     The threshold is the lowest density on the way from that subtree up to the body. Every node that can be reached
     from the body without falling below it offers the subtree of greatest sum under each of its children. Those built
-    like the first are further sections of the article, while a dense notice or sidebar is not.
+    like the first are further sections of the article, and so is every sibling of a section that reaches the
+    threshold, whatever its tag and class.
     """
     sums = {node: sum(density[child] for child in node.children) for node in nodes}
     peaks: dict[Node, Node] = {}
@@ -89,6 +90,7 @@ def _content_roots(nodes: list[Node], density: dict[Node, float]) -> set[Node]:
         if density[node] >= threshold and node not in roots:
             roots.update(part for child in node.children if _are_alike(part := whole_texts[peaks[child]], main))
             reached += node.children
+    roots |= {node for node in _siblings(roots, nodes) if density[node] >= threshold and not _is_margin(node)}
     return roots | _headings_before(roots, nodes)
 
 
@@ -117,6 +119,22 @@ def _are_alike(node: Node, other: Node) -> bool:
     return is_named and (node.parent is other.parent or node.parent.parent is other.parent.parent)
 
 
+def _siblings(roots: set[Node], nodes: list[Node]) -> list[Node]:
+    """The nodes beside a section, or beside a wrapper that adds only headings to it. `article` and `main` are whole."""
+    sections, parents = set(roots), set()
+    for node in reversed(nodes[1:]):
+        if node in sections and node.tag not in ("article", "main") and node.parent not in parents:
+            parents.add(node.parent)
+            if all(other is node or other.tag in HEADINGS or not other.chars for other in node.parent.children):
+                sections.add(node.parent)
+    return [node for node in nodes if node.parent in parents]
+
+
+def _is_margin(node: Node) -> bool:
+    """Whether it is a menu, or a column of a layout table with just one loose line, like a notice."""
+    return _is_link_list(node) or (node.tag == "td" and [child.tag for child in node.children] == [""])
+
+
 def _headings_before(roots: set[Node], nodes: list[Node]) -> set[Node]:
     """The headings that stand beside a content subtree and ahead of it. They are too short ever to be dense."""
     headings, parents = set(), set()

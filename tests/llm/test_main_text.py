@@ -53,6 +53,24 @@ def test_the_article_is_found_whole_and_alone(layout, seed):
     assert main_text(page) == " ".join(" ".join([title, *blocks]).split())
 
 
+@pytest.mark.parametrize(
+    "sections",
+    [
+        "<div>{}</div><div>{}</div>",
+        "<div class=lead>{}</div><div class=body>{}</div>",
+        "<section>{}</section><div><div class=inner>{}</div></div>",
+        "<table><tr><td>{}<td>{}</table>",
+    ],
+)
+def test_dense_sections_are_kept_whatever_their_class(sections):
+    draw = random.Random(1)
+    blocks = [prose(draw, size) for size in (70, 60, 90, 80, 100)]
+    first, rest = ("".join(f"<p>{block}</p>" for block in part) for part in (blocks[:2], blocks[2:]))
+    links = "".join(f"<li><a href='/{n}'>{prose(draw, 3)}</a>" for n in range(8))
+    page = f"<div><ul>{links}</ul></div><div>{sections.format(first, rest)}<ul>{links}</ul></div>"
+    assert main_text(page) == " ".join(" ".join(blocks).split())
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [

@@ -35,6 +35,7 @@ UNKNOWN = "unknown"
 WORDS_ONLY = byte_classes(WHITE_SPACE + PUNCTUATION)
 # A line break continues a paragraph where it only wraps a sentence: after a word or a comma, and before more text.
 PARAGRAPH_END = r"\n(?:(?<![A-Za-z0-9,]\n)(?<![A-Za-z0-9,]\r\n)|(?=[ \t\r]*\n))"
+COPYRIGHT_LINE = "Copyright 2020 The Authors. All rights reserved."
 MIN_SIMILARITY = 0.8
 CALIBRATION_FOLDS = 5
 FINDINGS = (
@@ -58,6 +59,8 @@ class Templates:
         # Wording that many families share says little, and a template is matched mainly by what sets it apart.
         self.shares = holds / families[:, None]
         self.shares /= self.shares.sum(axis=0)
+        self.sizes = holds.sum(axis=0)
+        self.in_copyright_line = self.similarities(self.features(pa.array([COPYRIGHT_LINE])).values) == 1
 
     def features(self, paragraphs: pa.Array) -> Lists:
         """The distinct features of each paragraph. They are not counted, so no length of prose drowns a notice."""
@@ -99,14 +102,42 @@ class LicenceModel:
         findings: list[list[tuple]] = [[] for _ in range(len(texts))]
         for paragraph in np.flatnonzero(predicted):
             own = features.values[features.offsets[paragraph] : features.offsets[paragraph + 1]]
-            family, owner = predicted[paragraph], np.searchsorted(data.offsets, edges[paragraph], "right") - 1
-            similarity = float(self.templates.similarities(own)[self.templates.class_of == family].max())
+            owner = np.searchsorted(data.offsets, edges[paragraph], "right") - 1
             padded = content[edges[paragraph] : edges[paragraph + 1]]
             start = edges[paragraph + 1] - data.offsets[owner] - len(padded.lstrip())
-            verdict = probabilities[paragraph, family], similarity, similarity >= self.min_similarity
-            findings[owner].append((self.templates.classes[family], start, start + len(padded.strip()), *verdict))
+            for family, verdict in self._notices(own, probabilities[paragraph]).items():
+                findings[owner].append((self.templates.classes[family], start, start + len(padded.strip()), *verdict))
         return [findings]
 
+    def _notices(self, features: np.ndarray, probabilities: np.ndarray) -> dict[int, tuple[float, float, bool]]:
+        """The families in one paragraph, each with its probability, its similarity and whether that confirms it.
+
+        The matching templates take their wording out of the paragraph, the closest first. One counts if it still
+        matches by the wording that none before it took, so a notice does not also pass for its look-alikes. Unless
+        its family is the likeliest, the paragraph is classified again without the wording of the other templates.
+        """
+        templates, likeliest = self.templates, probabilities.argmax()
+        similarities, is_likeliest = templates.similarities(features), templates.class_of == likeliest
+        matching = np.flatnonzero((similarities >= self.min_similarity) & (is_likeliest | ~templates.in_copyright_line))
+        in_notices = templates.shares[np.ix_(features, matching)].any(axis=1)
+        taken, found = np.zeros(len(features), bool), {}
+        for template in sorted(matching, key=lambda each: (-similarities[each], -templates.sizes[each])):
+            family, shares = templates.class_of[template], templates.shares[features, template]
+            left, missing = shares[~taken].sum(), 1 - similarities[template]
+            if family in found or left < self.min_similarity * (left + missing) - 1e-9 or not left:
+                continue
+            alone = features[(shares > 0) | ~in_notices]
+            chances = probabilities if family == likeliest else self._probabilities_of(alone)
+            if chances.argmax() == family:
+                found[family] = chances[family], float(similarities[template]), True
+                taken |= shares > 0
+        if (closest := float(similarities[is_likeliest].max())) < self.min_similarity:
+            found[likeliest] = probabilities[likeliest], closest, False
+        return found
+
+    def _probabilities_of(self, features: np.ndarray) -> np.ndarray:
+        return self.probabilities(Lists(features, np.array([0, len(features)])))[0]
+
 
 def train_licences(
     documents: DataFrame,
@@ -163,10 +194,11 @@ def calibrate(labels: np.ndarray, logits: np.ndarray) -> tuple[float, float]:
 def scan_licences(documents: DataFrame, model: LicenceModel, text: str = "text") -> DataFrame:
     """Add the `findings` in all paragraphs of each text, and the sorted families of the confirmed ones as `licences`.
 
-    A finding is a paragraph for which some family is likelier than `unknown`. It has the likeliest family (of equals
-    the first by name), its span in the text's UTF-8 bytes, and its similarity to that family's closest template,
-    which decides whether it is `confirmed`. A null or empty text has empty arrays. Every row is kept, and columns
-    with the new names are replaced.
+    A paragraph for which some family is likelier than `unknown` has a finding for each family whose notice it holds.
+    A finding has the paragraph's span in the text's UTF-8 bytes, and the similarity to the family's template, which
+    decides whether it is `confirmed`; only the likeliest family is also listed unconfirmed. "All rights reserved"
+    beside a licence belongs to its copyright line. A null or empty text has empty arrays. Every row is kept, and
+    columns with the new names are replaced.
     """
     confirmed = "sort_array(array_distinct(filter(findings, finding -> finding.confirmed).family))"
     return with_text_columns(documents, text, model.scan, FINDINGS).withColumn("licences", F.expr(confirmed))
@@ -194,7 +226,7 @@ def _vary(family: str, wording: str, prose: list[str], chance: random.Random) ->
     if len(words) > 3 and chance.random() < 0.5:
         del words[chance.choice([place for place, word in enumerate(words) if place == 0 or word.islower()])]
     if family != UNKNOWN and chance.random() < 0.2:
-        words.insert(0, "Copyright 2020 The Authors. All rights reserved.")
+        words.insert(0, COPYRIGHT_LINE)
     before, after = (" ".join(chance.choices(prose, k=chance.randrange(3))) if prose else "" for _ in range(2))
     return " ".join([before, *words, after])
 

@@ -37,6 +37,18 @@ def test_unseen_wordings_get_their_family_and_near_misses_none(spark, model):
     assert dict(rows(scan_licences(documents(spark, list(UNSEEN)), model), "text", "licences")) == UNSEEN
 
 
+def test_every_notice_of_a_paragraph_is_reported(spark, model):
+    tag = "SPDX-License-Identifier:"
+    expected = {
+        f"{tag} MIT\n{tag} Apache-2.0": ["Apache", "MIT"],
+        f"{tag} ISC\n{tag} MPL-2.0\n{tag} LGPL-3.0-or-later": ["ISC", "LGPL", "MPL"],
+        "Released under the MIT License. Licensed under CC BY-NC 4.0.": ["CC-BY-NC", "MIT"],
+        "Licensed under CC BY 4.0. Licensed under CC BY-SA 4.0.": ["CC-BY", "CC-BY-SA"],
+        "Released under the MIT License. Licensed under the Expat License.": ["MIT"],
+    }
+    assert dict(rows(scan_licences(documents(spark, list(expected)), model), "text", "licences")) == expected
+
+
 def test_a_notice_is_found_with_its_span_at_the_end_of_a_long_text(spark, model):
     notice = "Released under the MIT License."
     texts = [f"é {long_text()}.\n {notice}\n", *ODD_TEXTS]

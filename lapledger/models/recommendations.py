@@ -9,15 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger.league.records import BEST_KEY
+from lapledger.operators.codes import IdCodes
 from lapledger.operators.graph import connected_components
 from lapledger.operators.joins import skew_join
 from lapledger.operators.ordering import number_within, top_k
 from lapledger.plans.league import League
+from lapledger.session import fixed_partitions
 from lapledger.storage.folders import checkpoint, materialize
 
 SERIES_LEVELS = 3
 # Each wider level of series says this many times less about what a player likes.
 LEVEL_DISCOUNT = 4
+LEVELS = range(SERIES_LEVELS + 1)
+# How many places of a series' chart are fetched together.
+PAGE_PLACES = 32
 
 
 def first_visits(records: DataFrame) -> DataFrame:
@@ -32,58 +37,95 @@ def map_series(histories: DataFrame, levels: int = SERIES_LEVELS) -> DataFrame:
     all maps.
     """
     later = histories.selectExpr("account_id", "maps_ago + 1 AS maps_ago", "map_id AS next_map")
-    both_ways = "stack(2, map_id, next_map, next_map, map_id) AS (source, target)"
-    moves = histories.join(later, ["account_id", "maps_ago"]).selectExpr(both_ways, "1L AS moves")
+    pairs = histories.join(later, ["account_id", "maps_ago"])
+    pairs = pairs.selectExpr("map_id AS source", "next_map AS target", "1L AS moves")
     maps = histories.groupBy("map_id").agg(F.count("*").alias("players")).withColumn("series", F.array("map_id"))
     for _ in range(levels):
-        between = moves.where("source <> target").groupBy("source", "target")
-        moves = materialize(between.agg(F.sum("moves").alias("moves")))
+        one_way = pairs.selectExpr("least(source, target) AS source", "greatest(source, target) AS target", "moves")
+        between = one_way.where("source <> target").groupBy("source", "target")
+        pairs = materialize(between.agg(F.sum("moves").alias("moves")))
+        moves = pairs.selectExpr("stack(2, source, target, target, source) AS (source, target)", "moves")
         traffic = moves.groupBy("target").agg(F.sum("moves").alias("traffic"))
         closest = F.expr("max(struct(moves / sqrt(traffic), target)).target AS target")
         joined = connected_components(skew_join(moves, traffic, "target").groupBy("source").agg(closest))
         for end in ("source", "target"):
-            moves = skew_join(moves, joined.toDF(end, "joined"), end).drop(end).withColumnRenamed("joined", end)
+            pairs = skew_join(pairs, joined.toDF(end, "joined"), end).drop(end).withColumnRenamed("joined", end)
         maps = skew_join(maps.withColumn("node", F.element_at("series", -1)), joined, "node", "left")
         maps = maps.selectExpr("map_id", "players", "array_append(series, coalesce(component, node)) AS series")
-    levelled = f"posexplode(array_append(slice(series, 2, {levels}), '')) AS (level, series)"
+    levelled = f"posexplode(array_append(slice(series, 2, {levels}), NULL)) AS (level, series)"
     return maps.selectExpr("map_id", "players", levelled)
 
 
+def _by_level(rows: DataFrame) -> DataFrame:
+    """Each row with the columns of `_chart_places` once per `level`, with its `series` and `place` there."""
+    cells = ", ".join(f"{level}, series_{level}, place_{level}" for level in LEVELS)
+    return rows.selectExpr("*", f"stack({len(LEVELS)}, {cells}) AS (level, series, place)")
+
+
+def _chart_places(members: DataFrame) -> DataFrame:
+    """One row per map. For each level N: its `series_N`, its `place_N` there by players, and their `all_players_N`."""
+    series = ["level", "series"]
+    charts = number_within(members, series, [F.desc("players"), "map_id"], "place")
+    charts = skew_join(charts, members.groupBy(series).agg(F.sum("players").alias("all_players")), series)
+    cell = "max({0}) FILTER (WHERE level = {1}) AS {0}_{1}"
+    cells = (F.expr(cell.format(name, level)) for name in ("series", "place", "all_players") for level in LEVELS)
+    return charts.groupBy("map_id", "players").agg(*cells)
+
+
+def _open_places(driven: DataFrame, picks: int) -> DataFrame:
+    """Per account and series, the first `places` it has not driven, and its `taste_N` for this and the wider series."""
+    # Tastes and scores are whole numbers, which add up the same in any order and so keep ties stable.
+    taste = "sum(ceil(1e12 / pow(maps_ago + 1, 2))) OVER (PARTITION BY account_id, series_{0}) AS taste_{0}"
+    tastes = (F.expr(f"max(if(level <= {level}, taste_{level}, 0)) AS taste_{level}") for level in LEVELS)
+    places = f"slice(array_except(sequence(0L, count(*) + {picks - 1}), collect_list(place)), 1, {picks}) AS places"
+    by_account = driven.repartition(fixed_partitions(driven.sparkSession), "account_id")
+    weighed = _by_level(by_account.selectExpr("*", *map(taste.format, LEVELS)))
+    return weighed.groupBy("account_id", "level", "series").agg(*tastes, F.expr(places))
+
+
 def recommend(visits: DataFrame, accounts: DataFrame, picks: int = 10) -> DataFrame:
     """For each of the accounts, the `picks` maps that it has not driven and that score highest over their series.
 
-    An account with n maps in a series finds that series' best new ones among the n + `picks` most played. Each of
-    its maps therefore brings one of those along, and no account is compared with the whole catalog.
+    Series nest, so a map's whole score is known in the narrowest of its series that the account has driven in, and
+    it can only be picked if it is among that series' `picks` most played new maps. Each series therefore scores just
+    those, and no account is compared with the whole catalog. A wider series knows a part of the score at most.
     """
-    series = ["level", "series"]
     numbered = number_within(visits, ["account_id"], [F.desc("first_driven"), F.desc("map_id")], "maps_ago")
     histories = materialize(numbered.select("account_id", "map_id", "maps_ago"))
-    members = materialize(map_series(histories))
-    charts = number_within(members, series, [F.desc("players"), "map_id"], "place")
-    charts = materialize(skew_join(charts, members.groupBy(series).agg(F.sum("players").alias("all_players")), series))
-    asked = skew_join(skew_join(histories, accounts.select("account_id"), "account_id", "left_semi"), members, "map_id")
-    # Tastes and scores are whole numbers, which add up the same in any order and so keep ties stable.
-    taste = F.expr("sum(ceil(1e12 / pow(maps_ago + 1, 2))) AS taste")
-    tastes = materialize(asked.groupBy("account_id", *series).agg(taste, F.count("*").alias("driven")))
-    wanted = tastes.withColumn("place", F.expr(f"explode(sequence(0, driven + {picks - 1}))"))
-    offered = skew_join(wanted, charts, [*series, "place"]).select(BEST_KEY).distinct()
-    in_series = skew_join(offered.join(histories, BEST_KEY, "left_anti"), charts, "map_id")
-    score = F.expr(f"sum(ceil(taste * (players / all_players) / pow({LEVEL_DISCOUNT}, level))) AS score")
-    candidates = skew_join(in_series, tastes, ["account_id", *series]).groupBy(BEST_KEY).agg(score)
+    maps = materialize(_chart_places(materialize(map_series(histories))))
+    pages = _by_level(maps).groupBy("level", "series", F.expr(f"place div {PAGE_PLACES} AS page"))
+    totals = (F.expr(f"max(all_players_{level}) AS all_players_{level}") for level in LEVELS)
+    pages = pages.agg(F.expr("collect_list(struct(place, map_id, players)) AS chart"), *totals)
+    driven = skew_join(skew_join(histories, accounts.select("account_id"), "account_id", "left_semi"), maps, "map_id")
+    page = F.expr(f"explode(array_distinct(transform(places, place -> place div {PAGE_PLACES})))")
+    opened = skew_join(_open_places(driven, picks).withColumn("page", page), pages, ["level", "series", "page"])
+    share = "ceil(taste_{0} * (players / all_players_{0}) / pow({1}, {0}))"
+    score = " + ".join(share.format(level, LEVEL_DISCOUNT) for level in LEVELS)
+    candidates = (
+        opened.selectExpr("*", "inline(chart)")
+        .where("array_contains(places, place)")
+        .selectExpr(*BEST_KEY, f"{score} AS score")
+        .repartition(fixed_partitions(visits.sparkSession), "account_id")
+        .groupBy(BEST_KEY)
+        .agg(F.max("score").alias("score"))
+    )
     best = top_k(candidates, ["account_id"], [F.desc("score"), "map_id"], picks, "pick")
     return best.select("account_id", "pick", "map_id")
 
 
 def backtest_recommendations(records: DataFrame, min_maps: int = 5) -> DataFrame:
     """Hide the newest map of each account with `min_maps` maps, recommend without it, and show it beside the picks."""
-    visits = checkpoint(first_visits(records))
+    codes = IdCodes.covering(records)
+    visits = checkpoint(codes.to_ranks(first_visits(codes.encode(records)), "map_id"))
     hidden = checkpoint(
         visits.groupBy("account_id")
         .agg(F.expr("max(struct(first_driven, map_id)).map_id AS map_id"), F.count("*").alias("maps"))
         .where(F.col("maps") >= min_maps)
     )
-    picked = recommend(visits.join(hidden, BEST_KEY, "left_anti"), hidden)
-    return picked.join(hidden.selectExpr("account_id", "map_id AS held_out_map"), "account_id")
+    picked = codes.from_ranks(recommend(visits.join(hidden, BEST_KEY, "left_anti"), hidden), "map_id")
+    held_out = hidden.selectExpr("account_id", "account_id AS account", "map_id AS held_out_map")
+    named = picked.join(codes.decode(codes.from_ranks(held_out, "held_out_map"), "account"), "account_id")
+    return named.selectExpr("account AS account_id", "pick", "map_id", "held_out_map")
 
 
 def recommend_maps(spark: SparkSession, data_dir: str) -> DataFrame:

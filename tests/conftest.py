@@ -16,7 +16,7 @@ settings.load_profile("spark")
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A session far from UTC, with half-hour daylight saving, so that any use of local time shows."""
     session = build_session(
         "local[*]",
@@ -24,6 +24,7 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Australia/Lord_Howe",
             "spark.driver.memory": "6g",
+            "spark.local.dir": str(tmp_path_factory.mktemp("scratch")),
             "spark.ui.showConsoleProgress": "false",
         },
     )

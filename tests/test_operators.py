@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lapledger.operators.codes import IdCodes
 from lapledger.operators.graph import connected_components, page_rank, shortest_distances
 from lapledger.operators.joins import for_each_label, join_static, skew_join
 from lapledger.operators.ordering import Running, as_of, number_rows, number_within, over_earlier_rows, top_k
@@ -176,3 +177,19 @@ def test_page_rank_with_repeated_edges_and_nodes_without_any(spark):
     found = page_rank(node_table, spark.createDataFrame(edges, "source string, target string"), iterations=3)
     assert dict(rows(found, "node", "rank")) == pytest.approx(ranks, rel=1e-12)
     assert rows(found, "node", "links_in") == [("a", 1), ("b", 2), ("c", 2), ("d", 0), ("e", 0)]
+
+
+def test_codes_give_back_their_ids_and_ranks_sort_like_them(table):
+    ids = table.selectExpr("serial", "key AS map_id")
+    codes = IdCodes.covering(ids)
+    ranked = codes.to_ranks(codes.encode(ids), "map_id")
+    ranks = {key: rank for rank, key in enumerate(sorted({key for _, key, _ in DATA} - {None}), start=1)}
+    assert rows(ranked) == [(serial, ranks.get(key)) for serial, key, _ in DATA]
+    assert rows(codes.decode(codes.encode(ids), "map_id")) == rows(codes.from_ranks(ranked, "map_id")) == rows(ids)
+
+
+def test_ids_that_share_a_hash_get_different_codes(table, monkeypatch):
+    code = IdCodes.code
+    monkeypatch.setattr(IdCodes, "code", lambda codes, name: code(codes, name) if codes.attempt else F.length(name))
+    ids = table.selectExpr("key AS map_id").distinct()
+    assert IdCodes.covering(ids).encode(ids).distinct().count() == ids.count()

@@ -10,6 +10,9 @@ from pathlib import Path
 import pytest
 
 from lapledger.models.recommendations import recommend_maps
+from lapledger.plans.erasure import erase_accounts
+from lapledger.plans.league import League
+from lapledger.plans.refresh import Home
 from tests.compare import rows
 from tests.leagues import JUNE, playlist, record, write_league
 
@@ -61,3 +64,11 @@ def test_recommendations_carry_no_id_text_with_their_candidates(spark, long_ids,
     with shuffling_at_most(ONE_ID_PER_ROW):
         picks = rows(recommend_maps(spark, long_ids), "map_id", "account_id")
     assert len(set(picks)) == 10 * len(ACCOUNTS) and {map_id for map_id, _ in picks} <= set(MAPS)
+
+
+def test_erasing_a_few_accounts_shuffles_no_stored_rows(spark, long_ids, tmp_path, shuffling_at_most):
+    League(spark, long_ids).bests.write.parquet(f"{tmp_path}/personal_bests")
+    with shuffling_at_most(ONE_ID_PER_ROW / 20):
+        erase_accounts(Home(spark, str(tmp_path)), spark.createDataFrame([ACCOUNTS[:1]], "account_id string"))
+    left = rows(spark.read.parquet(f"{tmp_path}/personal_bests"), "map_id", "account_id")
+    assert left == sorted(pair for pair in DRIVEN if pair[1] != ACCOUNTS[0])

@@ -9,10 +9,12 @@ from pathlib import Path
 
 import pytest
 
+from lapledger.league import schemas
 from lapledger.models.recommendations import recommend_maps
 from lapledger.plans.erasure import erase_accounts
 from lapledger.plans.league import League
 from lapledger.plans.refresh import Home
+from lapledger.storage.versioned import KeyedTable
 from tests.compare import rows
 from tests.leagues import JUNE, playlist, record, write_league
 
@@ -72,3 +74,10 @@ def test_erasing_a_few_accounts_shuffles_no_stored_rows(spark, long_ids, tmp_pat
         erase_accounts(Home(spark, str(tmp_path)), spark.createDataFrame([ACCOUNTS[:1]], "account_id string"))
     left = rows(spark.read.parquet(f"{tmp_path}/personal_bests"), "map_id", "account_id")
     assert left == sorted(pair for pair in DRIVEN if pair[1] != ACCOUNTS[0])
+
+
+def test_a_table_of_one_part_is_written_without_a_shuffle(spark, long_ids, tmp_path, shuffling_at_most):
+    table = KeyedTable(spark, str(tmp_path), schemas.DRIVES, [])
+    with shuffling_at_most(0):
+        table.replace(League(spark, long_ids).records)
+    assert rows(table.read(), "map_id", "account_id") == sorted(DRIVEN)

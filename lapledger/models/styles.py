@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger.models.pace import PLAUSIBLE_DEVIATION, PaceModel
-from lapledger.operators.regression import ridge_per_group
-from lapledger.operators.salting import prepartitioned
+from lapledger.operators.codes import IdCodes
+from lapledger.operators.regression import ridge_over_edges
 from lapledger.plans.league import League
 from lapledger.storage.folders import checkpoint
 
@@ -27,22 +27,28 @@ def unexpected_edges(times: DataFrame) -> DataFrame:
     return gains.selectExpr("map_id", "account_id", f"if(abs(gain) > {PLAUSIBLE_DEVIATION}, 0, {edge}) AS edge")
 
 
-def style_vectors(times: DataFrame, dimensions: int = 6, iterations: int = 6) -> DataFrame:
-    """Per map, its `players` and a `style` of length 1, or all zeros if its times hold no surprise."""
+def style_vectors(
+    times: DataFrame, dimensions: int = 6, iterations: int = 6, codes: IdCodes | None = None
+) -> DataFrame:
+    """Per map, its `players` and a `style` of length 1, or all zeros if its times hold no surprise.
+
+    Times that are encoded already come with their `codes`.
+    """
     axes = [f"axis_{index}" for index in range(dimensions)]
-    edges = checkpoint(unexpected_edges(checkpoint(times)))
-    maps = edges.groupBy("map_id").agg(F.count("*").alias("size"))
-    maps = maps.withColumns({axis: F.expr(f"hash(map_id, '{axis}') / pow(2, 31)") for axis in axes})
+    codes = codes or IdCodes.covering(times)
+    edges = checkpoint(unexpected_edges(checkpoint(codes.encode(times))))
+    maps = codes.decode(edges.groupBy("map_id").agg(F.count("*").alias("size")), "map_id")
+    maps = codes.encode(maps.withColumns({axis: F.expr(f"hash(map_id, '{axis}') / pow(2, 31)") for axis in axes}))
     with (
-        prepartitioned(edges, "map_id", salt_by="account_id") as with_map,
-        prepartitioned(edges, "account_id", salt_by="map_id") as with_account,
+        ridge_over_edges(edges, "account_id", "map_id", axes, "edge", PENALTY) as fit_tastes,
+        ridge_over_edges(edges, "map_id", "account_id", axes, "edge", PENALTY) as fit_styles,
     ):
         for _ in range(iterations):
-            tastes = ridge_per_group(with_map(maps), "account_id", axes, "edge", PENALTY)
-            maps = checkpoint(ridge_per_group(with_account(tastes), "map_id", axes, "edge", PENALTY))
+            maps = fit_styles(fit_tastes(maps))
     length = F.sqrt(F.expr(" + ".join(f"{axis} * {axis}" for axis in axes)))
     unit = ", ".join(f"coalesce(try_divide({axis}, length), 0)" for axis in axes)
-    return maps.withColumn("length", length).selectExpr("map_id", "size AS players", f"array({unit}) AS style")
+    styles = maps.withColumn("length", length).selectExpr("map_id", "size AS players", f"array({unit}) AS style")
+    return codes.decode(styles, "map_id")
 
 
 def maps_like(styles: DataFrame, map_id: str, count: int = 10) -> DataFrame:
@@ -57,4 +63,5 @@ def maps_like(styles: DataFrame, map_id: str, count: int = 10) -> DataFrame:
 
 def map_style_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """A short vector per map; maps that the same players do unusually well on point the same way."""
-    return style_vectors(League(spark, data_dir).times)
+    league = League(spark, data_dir)
+    return style_vectors(league.coded_times(league.record_codes), codes=league.record_codes)

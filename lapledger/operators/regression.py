@@ -1,29 +1,73 @@
 """Many small regressions at once, one per group."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapledger.operators.salting import MIN_CROWDED_ROWS, crowded_keys, layout_partitions
+from lapledger.storage.folders import checkpoint, materialize
 
-def ridge_per_group(rows: DataFrame, key: str, features: Sequence[str], target: str, penalty: float) -> DataFrame:
+
+def ridge_per_group(
+    rows: DataFrame, key: str | Sequence[str], features: Sequence[str], target: str, penalty: float
+) -> DataFrame:
     """Each group's `size` and its ridge coefficients for a few features, under the features' names.
 
     Only the sums of the normal equations are shuffled. They are solved in column expressions by Gaussian
     elimination, which needs no pivoting because a positive `penalty` makes the system positive definite.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     last = len(features)
     terms = [*features, target]
     cells = [(row, column) for row in range(last) for column in range(row, last + 1)]
     sums = (f"sum({terms[i]} * {terms[j]}) + {penalty if i == j else 0}D AS m_{i}_{j}" for i, j in cells)
-    system = rows.groupBy(key).agg(F.count("*").alias("size"), *map(F.expr, sums))
+    system = rows.groupBy(keys).agg(F.count("*").alias("size"), *map(F.expr, sums))
     for pivot in range(last - 1):
         reduced = (
             f"m_{i}_{j} - m_{pivot}_{i} * m_{pivot}_{j} / m_{pivot}_{pivot} AS m_{i}_{j}" if i > pivot else f"m_{i}_{j}"
             for i, j in cells
         )
-        system = system.selectExpr(key, "size", *reduced)
+        system = system.selectExpr(*keys, "size", *reduced)
     for pivot in reversed(range(last)):
         known = "".join(f" - m_{pivot}_{j} * {features[j]}" for j in range(pivot + 1, last))
         system = system.selectExpr("*", f"(m_{pivot}_{last}{known}) / m_{pivot}_{pivot} AS {features[pivot]}")
-    return system.select(key, "size", *features)
+    return system.select(*keys, "size", *features)
+
+
+@contextmanager
+def ridge_over_edges(
+    edges: DataFrame,
+    key: str,
+    other: str,
+    features: Sequence[str],
+    target: str,
+    penalty: float,
+    min_rows: int = MIN_CROWDED_ROWS,
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a function from the features of each `other` to `ridge_per_group` over the edges of each `key`.
+
+    The edges are cached in blocks that hold whole keys. Features go once to each block that needs them and are
+    summed there, so the much wider normal equations are not shuffled. Only a crowded key is dealt over all blocks,
+    and its sums are brought together. `edges` should be a checkpoint or a stored table, and have no null ends.
+    """
+    blocks = layout_partitions(edges)
+    crowded = list(crowded_keys(edges, key, blocks, min_rows))
+    is_crowded = F.col(key).isin(crowded)
+    dealt = edges.withColumn("_block", F.pmod(F.when(is_crowded, F.hash(other)).otherwise(F.hash(key)), blocks))
+    laid_out = dealt.repartitionById(blocks, "_block").sortWithinPartitions(other, "_block").persist()
+
+    def solve(values: DataFrame) -> DataFrame:
+        sent = routes.join(values, other).select(other, *features, F.explode("_blocks").alias("_block"))
+        met = laid_out.join(sent.repartitionById(blocks, "_block").hint("merge"), [other, "_block"])
+        solved = ridge_per_group(met.where(~is_crowded), [key, "_block"], features, target, penalty).drop("_block")
+        if crowded:
+            solved = solved.unionByName(ridge_per_group(met.where(is_crowded), key, features, target, penalty))
+        return checkpoint(solved)
+
+    try:
+        routes = materialize(laid_out.groupBy(other).agg(F.collect_set("_block").alias("_blocks")))
+        yield solve
+    finally:
+        laid_out.unpersist()

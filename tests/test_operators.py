@@ -14,7 +14,7 @@ from lapledger.operators.graph import connected_components, page_rank, shortest_
 from lapledger.operators.joins import for_each_label, join_static, skew_join
 from lapledger.operators.ordering import Running, as_of, number_rows, number_within, over_earlier_rows, top_k
 from lapledger.operators.ranks import quantiles, with_rank
-from lapledger.operators.regression import ridge_per_group
+from lapledger.operators.regression import ridge_over_edges, ridge_per_group
 from lapledger.operators.salting import crowded_keys, prepartitioned
 from tests.compare import rows
 
@@ -193,3 +193,12 @@ def test_ids_that_share_a_hash_get_different_codes(table, monkeypatch):
     monkeypatch.setattr(IdCodes, "code", lambda codes, name: code(codes, name) if codes.attempt else F.length(name))
     ids = table.selectExpr("key AS map_id").distinct()
     assert IdCodes.covering(ids).encode(ids).distinct().count() == ids.count()
+
+
+@pytest.mark.parametrize("min_rows", [60, 1000])
+def test_ridge_in_blocks_equals_ridge_over_a_join_with_and_without_a_crowded_key(spark, table, min_rows):
+    edges = table.dropna().selectExpr("key", "serial % 23 AS other", "sin(serial) AS y")
+    values = spark.range(23).selectExpr("id AS other", "cos(id) AS a", "sqrt(id) AS b")
+    expected = rows(ridge_per_group(edges.join(values, "other"), "key", ["a", "b"], "y", 0.5))
+    with ridge_over_edges(edges, "key", "other", ["a", "b"], "y", 0.5, min_rows) as solve:
+        assert rows(solve(values)) == [pytest.approx(row) for row in expected]

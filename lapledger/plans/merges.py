@@ -17,7 +17,7 @@ from lapledger.league.roster import named_lines
 from lapledger.league.scoring import LEAGUE_RULE, PointsRule, score_league
 from lapledger.league.season import LAST_MONTH_START
 from lapledger.league.standings import player_totals
-from lapledger.operators.joins import skew_join
+from lapledger.operators.joins import sieve, skew_join
 from lapledger.plans.league import League
 from lapledger.plans.loads import landed_records
 from lapledger.sources.responses import unwrap
@@ -57,7 +57,8 @@ def _with_outcomes(table: KeyedTable, outcomes: DataFrame) -> DataFrame:
 def merge_bests(table: KeyedTable, records: DataFrame) -> DataFrame:
     """Store the records that are new or better than the stored best. Returns their keys and outcomes."""
     arrived = materialize(best_records(records))
-    held = table.read().join(arrived, BEST_KEY, "left_semi").select(*BEST_KEY, record_order().alias("held"))
+    rivals, _ = sieve(table.read(), arrived, BEST_KEY)
+    held = rivals.select(*BEST_KEY, record_order().alias("held"))
     better = arrived.join(held, BEST_KEY, "left").where(F.isnull("held") | (record_order() < F.col("held")))
     return _upsert_changes(table, better)
 

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from lapledger.functions.instants import MICROS_PER_DAY
 from lapledger.functions.integers import floor_div
-from lapledger.operators.joins import skew_join
+from lapledger.operators.joins import sieve, skew_join
 from lapledger.session import fixed_partitions
 from lapledger.storage.folders import Draft, children, exists, read_note, replacing, store_parquet, write_note
 
@@ -108,11 +108,19 @@ class VersionedFolder:
             return self.spark.read.schema(self.schema).parquet(*paths)
         return self.spark.createDataFrame([], self.fields).limit(0)
 
-    def _write(self, rows: DataFrame, version: int, layout: Layout, replaced: Iterable[str]) -> None:
-        """Store the rows, which take the place of what the `replaced` parts held and add to the other parts."""
-        dealt = rows.select(*self.fields.names, self._part(layout).alias("part"))
+    def _write(
+        self, rows: DataFrame, version: int, layout: Layout, replaced: Iterable[str], copied: DataFrame | None = None
+    ) -> None:
+        """Store the rows, which take the place of what the `replaced` parts held and add to the other parts.
+
+        The `copied` rows are stored with them. They come straight from the table's files, and need no shuffle.
+        """
+        columns = [*self.fields.names, self._part(layout).alias("part")]
+        dealt = rows.select(columns)
         if self.bucket_by or self.dated_by:
             dealt = dealt.hint("rebalance", "part")
+        if copied is not None:
+            dealt = dealt.union(copied.select(columns))
         replacing(dealt).parquet(f"{self.folder}/version={version}", partitionBy="part")
         parts = {part: layout.parts[part] for part in layout.parts.keys() - set(replaced)}
         parts |= {part: [*parts.get(part, ()), version] for part in self._written_parts(version)}
@@ -136,6 +144,9 @@ class AppendLog(VersionedFolder):
 class KeyedTable(VersionedFolder):
     """A table in which a write replaces all rows of the keys it names. It is bucketed by the keys, or some of them."""
 
+    # An upsert may add a file to each part. Beyond this many on average, it gathers the rows of its parts anew.
+    MAX_FILES_PER_PART = 8
+
     def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], **layout):
         super().__init__(spark, folder, schema, **{"bucket_by": keys, **layout})
         self.keys = list(keys)
@@ -162,5 +173,8 @@ class KeyedTable(VersionedFolder):
         with Draft(self.spark, self.folder) as draft:
             changes = store_parquet(changes, draft.folder)
             touched = self._parts_of(changes, layout)
-            kept = skew_join(self._scan(layout, touched), changes.select(self.keys).distinct(), self.keys, "left_anti")
-            self._write(kept.union(changes.where("NOT deleted").drop("deleted")), version, layout, touched)
+            held, copied = self._scan(layout, touched), None
+            if len(held.inputFiles()) < self.MAX_FILES_PER_PART * len(touched):
+                held, copied = sieve(held, changes, self.keys)
+            kept = skew_join(held, changes.select(self.keys).distinct(), self.keys, "left_anti")
+            self._write(kept.union(changes.where("NOT deleted").drop("deleted")), version, layout, touched, copied)

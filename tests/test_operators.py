@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lapledger.operators.codes import IdCodes
 from lapledger.operators.graph import connected_components, page_rank, shortest_distances
-from lapledger.operators.joins import for_each_label, join_static, skew_join
+from lapledger.operators.joins import for_each_label, join_static, sieve, skew_join
 from lapledger.operators.ordering import Running, as_of, number_rows, number_within, over_earlier_rows, top_k
 from lapledger.operators.ranks import quantiles, with_rank
 from lapledger.operators.regression import ridge_over_edges, ridge_per_group
@@ -202,3 +202,11 @@ def test_ridge_in_blocks_equals_ridge_over_a_join_with_and_without_a_crowded_key
     expected = rows(ridge_per_group(edges.join(values, "other"), "key", ["a", "b"], "y", 0.5))
     with ridge_over_edges(edges, "key", "other", ["a", "b"], "y", 0.5, min_rows) as solve:
         assert rows(solve(values)) == [pytest.approx(row) for row in expected]
+
+
+@pytest.mark.parametrize("words", [1, 1000])
+def test_a_sieve_loses_no_row_and_no_match_however_full_it_is(table, words):
+    wanted = table.where("serial % 10 = 0")
+    possible, others = map(rows, sieve(table, wanted.selectExpr("int(serial)", "key"), ["serial", "key"], words))
+    assert sorted(possible + others) == DATA and set(rows(wanted)) <= set(possible)
+    assert words == 1 or len(possible) < 50

@@ -11,6 +11,7 @@ import pytest
 
 from lapledger.league import schemas
 from lapledger.models.recommendations import recommend_maps
+from lapledger.plans import merges
 from lapledger.plans.erasure import erase_accounts
 from lapledger.plans.league import League
 from lapledger.plans.refresh import Home
@@ -81,3 +82,11 @@ def test_a_table_of_one_part_is_written_without_a_shuffle(spark, long_ids, tmp_p
     with shuffling_at_most(0):
         table.replace(League(spark, long_ids).records)
     assert rows(table.read(), "map_id", "account_id") == sorted(DRIVEN)
+
+
+def test_merging_one_record_shuffles_few_of_the_stored_bests(spark, long_ids, tmp_path, shuffling_at_most):
+    table = merges.stored_table(spark, str(tmp_path), "personal_bests", lambda: League(spark, long_ids).bests)
+    with shuffling_at_most(ONE_ID_PER_ROW / 20):
+        merges.merge_bests(table, spark.createDataFrame([(*DRIVEN[0], 1, JUNE, 4)], schemas.PERSONAL_BESTS))
+    assert table.read().count() == len(DRIVEN)
+    assert rows(table.read().where("record_time = 1"), "map_id", "account_id") == DRIVEN[:1]

@@ -10,6 +10,7 @@ from pathlib import Path
 import pytest
 
 from lapledger.league import schemas
+from lapledger.league.season import AFTER_SEASON
 from lapledger.models.recommendations import recommend_maps
 from lapledger.plans import merges
 from lapledger.plans.erasure import erase_accounts
@@ -90,3 +91,9 @@ def test_merging_one_record_shuffles_few_of_the_stored_bests(spark, long_ids, tm
         merges.merge_bests(table, spark.createDataFrame([(*DRIVEN[0], 1, JUNE, 4)], schemas.PERSONAL_BESTS))
     assert table.read().count() == len(DRIVEN)
     assert rows(table.read().where("record_time = 1"), "map_id", "account_id") == DRIVEN[:1]
+
+
+def test_scoring_a_past_run_carries_no_id_text_with_its_bests(spark, long_ids, shuffling_at_most):
+    with shuffling_at_most(ONE_ID_PER_ROW):
+        scored = rows(League(spark, long_ids).scored(fetched_before=AFTER_SEASON), "map_id", "player_id", "points")
+    assert [row[:2] for row in scored] == sorted(DRIVEN)

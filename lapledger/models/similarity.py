@@ -11,9 +11,12 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapledger.operators.joins import skew_join
+from lapledger.functions.evaluation import once
+from lapledger.operators.codes import IdCodes
+from lapledger.operators.joins import sieve, skew_join
 from lapledger.operators.ordering import top_k
 from lapledger.plans.league import League
+from lapledger.session import fixed_partitions
 from lapledger.storage.folders import checkpoint
 
 MIN_OVERLAP = Fraction(3, 5)
@@ -30,28 +33,32 @@ def _is_enough(shared: str, min_overlap: Fraction) -> str:
     return f"({shared}) * {min_overlap.denominator} >= (maps + match_maps - ({shared})) * {min_overlap.numerator}"
 
 
-def band_buckets(sets: DataFrame, min_overlap: Fraction = MIN_OVERLAP) -> DataFrame:
-    """Each account's `bucket` in every band in which it has company, with the bucket's `count` of accounts."""
+def band_buckets(sets: DataFrame, min_overlap: Fraction = MIN_OVERLAP, map_hash: str = "xxhash64(map_id)") -> DataFrame:
+    """Each account's `bucket` in every band in which it has company, with the bucket's `count` of accounts.
+
+    An account's maps are brought together first, so that its hundreds of MinHash values are never shuffled.
+    """
     agreement = float(min_overlap) ** BAND_WIDTH
     bands = math.ceil(math.log(MISS_RATE, 1 - agreement)) if agreement < 1 else 1
     lowest = ", ".join(f"min(xxhash64(map_hash, band, {place}))" for place in range(BAND_WIDTH))
-    banded = sets.selectExpr("account_id", "xxhash64(map_id) AS map_hash").selectExpr(
-        "*", f"explode(sequence(1, {bands})) AS band"
+    banded = (
+        sets.selectExpr("account_id", f"{map_hash} AS map_hash")
+        .repartition(fixed_partitions(sets.sparkSession), "account_id")
+        .selectExpr("*", f"explode(sequence(1, {bands})) AS band")
     )
     buckets = checkpoint(banded.groupBy("account_id", "band").agg(F.expr(f"xxhash64({lowest}) AS bucket")).drop("band"))
-    return skew_join(buckets, buckets.groupBy("bucket").count().where("count > 1"), "bucket")
+    shared = checkpoint(buckets.groupBy("bucket").count().where("count > 1"))
+    in_company, _ = sieve(buckets, shared, ["bucket"])
+    return skew_join(in_company, shared, "bucket")
 
 
-def _verify(candidates: DataFrame, sets: DataFrame, min_overlap: Fraction) -> DataFrame:
+def _verify(candidates: DataFrame, min_overlap: Fraction) -> DataFrame:
     """The candidates that really match, with their exact overlap."""
     return (
-        skew_join(sets.select("account_id", "map_id"), candidates, "account_id")
-        .join(sets.selectExpr("account_id AS match_id", "map_id"), ["match_id", "map_id"])
-        .groupBy("account_id", "match_id", "maps", "match_maps")
-        .agg(F.count("*").alias("shared_maps"))
+        candidates.withColumn("shared_maps", once(F.expr("bigint(size(array_intersect(map_set, match_set)))")))
         .where(_is_enough("shared_maps", min_overlap))
         .withColumn("overlap", F.expr("shared_maps / (maps + match_maps - shared_maps)"))
-        .drop("maps", "match_maps")
+        .select("account_id", "match_id", "shared_maps", "overlap")
     )
 
 
@@ -61,46 +68,57 @@ def similar_accounts(
     min_maps: int = 10,
     min_overlap: Fraction = MIN_OVERLAP,
     first_wave: int = FIRST_WAVE,
+    codes: IdCodes | None = None,
 ) -> DataFrame:
     """`matches` matching accounts for each account, or all it has. `visits` has one row per account and map.
 
     The accounts in a bucket are met in waves of growing size, and an account stops searching once it has its
     matches. A crowd of look-alikes is thus done after one small wave, and no bucket is cut short for the others.
+    Accounts bring their sets along, so a pair is checked where it meets and only true matches are shuffled.
+    Visits that are encoded already come with their `codes`.
     """
-    sizes = visits.groupBy("account_id").agg(
-        F.count("*").alias("maps"), F.expr("bit_or(shiftleft(1L, pmod(hash(map_id), 64))) AS mask")
+    codes = codes or IdCodes.covering(visits)
+    mask = F.expr("bit_or(shiftleft(1L, pmod(hash(map_id), 64))) AS mask")
+    profiles = (
+        codes.encode(visits)
+        .groupBy("account_id")
+        .agg(F.count("*").alias("maps"), mask, F.expr("sort_array(collect_list(map_id)) AS map_set"))
+        .where(F.col("maps") >= min_maps)
     )
-    sizes = checkpoint(sizes.where(F.col("maps") >= min_maps))
-    sets = checkpoint(skew_join(visits.select("account_id", "map_id"), sizes, "account_id", "left_semi"))
-    listed = checkpoint(band_buckets(sets, min_overlap).join(sizes, "account_id"))
+    drawn = codes.decode(profiles.withColumn("lot", F.col("account_id")), "lot").withColumn("lot", F.hash("lot"))
+    profiles = checkpoint(codes.to_ranks(drawn, "account_id"))
+    sets = profiles.selectExpr("account_id", "explode(map_set) AS map_id")
+    listed = checkpoint(band_buckets(sets, min_overlap, map_hash="map_id").join(profiles, "account_id"))
     index = listed.selectExpr(
         "bucket",
         "account_id AS match_id",
         "maps AS match_maps",
         "mask AS match_mask",
-        "floor(count * (hash(account_id) / pow(2, 32) + 0.5D)) AS turn",
+        "map_set AS match_set",
+        "floor(count * (lot / pow(2, 32) + 0.5D)) AS turn",
     )
     last_turn = index.selectExpr("coalesce(max(turn), 0)").first()[0]
 
     def meet(searching: DataFrame, start: int, end: int) -> DataFrame:
         wave = index.where(F.col("turn").between(start, end - 1))
         possible = f"account_id <> match_id AND {_is_enough(MOST_SHARED, min_overlap)}"
-        candidates = skew_join(searching.drop("count"), wave, "bucket").where(possible)
-        return _verify(candidates.select("account_id", "match_id", "maps", "match_maps").distinct(), sets, min_overlap)
+        return _verify(skew_join(searching, wave, "bucket").where(possible), min_overlap)
 
     def closest(found: DataFrame) -> DataFrame:
-        return checkpoint(top_k(found, ["account_id"], [F.desc("overlap"), "match_id"], matches))
+        return checkpoint(top_k(found.distinct(), ["account_id"], [F.desc("overlap"), "match_id"], matches))
 
-    met = first_wave
-    kept = closest(meet(listed, 0, met))
+    searching, met = listed, first_wave
+    kept = closest(meet(searching, 0, met))
     while met <= last_turn:
         served = kept.where(F.col("position") == matches).select("account_id")
-        found = meet(skew_join(listed, served, "account_id", "left_anti"), met, met * WAVE_GROWTH)
-        kept = closest(kept.drop("position").unionByName(found).distinct())
+        searching = checkpoint(skew_join(searching.where(F.col("count") > met), served, "account_id", "left_anti"))
+        found = meet(searching, met, met * WAVE_GROWTH)
+        kept = closest(kept.drop("position").unionByName(found))
         met *= WAVE_GROWTH
-    return kept.drop("position")
+    return codes.from_ranks(kept.drop("position"), "account_id", "match_id")
 
 
 def similar_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to five opponents for each player with ten maps or more, sharing at least 60% of their joint maps."""
-    return similar_accounts(League(spark, data_dir).times)
+    league = League(spark, data_dir)
+    return similar_accounts(league.coded_times(league.record_codes), codes=league.record_codes)

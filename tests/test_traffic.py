@@ -12,6 +12,7 @@ import pytest
 from lapledger.league import schemas
 from lapledger.league.season import AFTER_SEASON
 from lapledger.models.recommendations import recommend_maps
+from lapledger.models.similarity import similar_accounts
 from lapledger.plans import merges
 from lapledger.plans.erasure import erase_accounts
 from lapledger.plans.league import League
@@ -97,3 +98,10 @@ def test_scoring_a_past_run_carries_no_id_text_with_its_bests(spark, long_ids, s
     with shuffling_at_most(ONE_ID_PER_ROW):
         scored = rows(League(spark, long_ids).scored(fetched_before=AFTER_SEASON), "map_id", "player_id", "points")
     assert [row[:2] for row in scored] == sorted(DRIVEN)
+
+
+def test_look_alikes_are_checked_without_a_row_per_pair_and_map(spark, shuffling_at_most):
+    twins = [(map_id, account) for account in ACCOUNTS for map_id in MAPS[:20]]
+    with shuffling_at_most(ONE_ID_PER_ROW / 2):
+        found = rows(similar_accounts(spark.createDataFrame(twins, "map_id string, account_id string")))
+    assert [row[2:] for row in found] == [(20, 1.0)] * 5 * len(ACCOUNTS)

@@ -16,7 +16,7 @@ from lapledger.models.similarity import similar_accounts
 from lapledger.plans import merges
 from lapledger.plans.erasure import erase_accounts
 from lapledger.plans.league import League
-from lapledger.plans.refresh import Home
+from lapledger.plans.refresh import Home, refresh
 from lapledger.storage.versioned import KeyedTable
 from tests.compare import rows
 from tests.leagues import JUNE, playlist, record, write_league
@@ -105,3 +105,9 @@ def test_look_alikes_are_checked_without_a_row_per_pair_and_map(spark, shuffling
     with shuffling_at_most(ONE_ID_PER_ROW / 2):
         found = rows(similar_accounts(spark.createDataFrame(twins, "map_id string, account_id string")))
     assert [row[2:] for row in found] == [(20, 1.0)] * 5 * len(ACCOUNTS)
+
+
+def test_a_refresh_shuffles_less_than_the_ids_of_its_bests(spark, long_ids, tmp_path, shuffling_at_most):
+    with shuffling_at_most(2 * ONE_ID_PER_ROW):
+        report = refresh(spark, long_ids, str(tmp_path))
+    assert report.succeeded and report.records == len(DRIVEN)

@@ -17,6 +17,7 @@ from lapledger.league.roster import named_lines
 from lapledger.league.scoring import LEAGUE_RULE, PointsRule, score_league
 from lapledger.league.season import LAST_MONTH_START
 from lapledger.league.standings import player_totals
+from lapledger.operators.codes import IdCodes
 from lapledger.operators.joins import sieve, skew_join
 from lapledger.plans.league import League
 from lapledger.plans.loads import landed_records
@@ -86,21 +87,24 @@ def rescore_maps(
     The stored rows already hold every member's best, so the history of records is not read.
     """
     arrived = materialize(best_records(records))
-    before = skew_join(table.read(), arrived.select("map_id").distinct(), "map_id", "left_semi")
+    before = materialize(skew_join(table.read(), arrived.select("map_id").distinct(), "map_id", "left_semi"))
     held = before.withColumnsRenamed({"player_id": "account_id", "timestamp": "driven_at"}).select(arrived.columns)
-    after = materialize(score_league(best_records(held.unionByName(arrived)), catalog, roster, rule))
+    known = held.unionByName(arrived)
+    codes = IdCodes.covering(known, catalog, roster)
+    after = materialize(score_league(best_records(codes.encode(known)), catalog, roster, rule, codes))
     table.upsert(after)
 
     def per_player(scored: DataFrame, age: str) -> DataFrame:
-        pairs = scored.groupBy("map_id", "player_id")
+        pairs = codes.encode(scored).groupBy("map_id", "player_id")
         return pairs.agg(F.min("record_time").alias(f"{age}_time"), F.sum("points").alias(f"{age}_points"))
 
-    return (
+    changed = (
         per_player(after, "new")
         .join(per_player(before, "old"), ["map_id", "player_id"], "left")
         .where("NOT (old_time <=> new_time AND old_points <=> new_points)")
         .select("map_id", "player_id", "old_time", "new_time", "old_points", "new_points")
     )
+    return codes.decode(changed, "map_id", "player_id")
 
 
 def totals_changes(published: DataFrame, totals: DataFrame) -> DataFrame:

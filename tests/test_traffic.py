@@ -111,3 +111,11 @@ def test_a_refresh_shuffles_less_than_the_ids_of_its_bests(spark, long_ids, tmp_
     with shuffling_at_most(2 * ONE_ID_PER_ROW):
         report = refresh(spark, long_ids, str(tmp_path))
     assert report.succeeded and report.records == len(DRIVEN)
+
+
+def test_rescoring_compares_old_and_new_points_without_id_text(spark, long_ids, tmp_path, shuffling_at_most):
+    league = League(spark, long_ids)
+    table = merges.stored_table(spark, str(tmp_path), "map_records", league.scored)
+    changed = merges.rescore_maps(table, league.records, league.catalog, league.roster)
+    with shuffling_at_most(ONE_ID_PER_ROW / 4):
+        assert rows(changed) == []

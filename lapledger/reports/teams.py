@@ -1,5 +1,6 @@
 """How the teams compare: overall, by medals, head to head and month by month."""
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,8 +15,11 @@ from lapledger.league.scoring import LEAGUE_RULE, count_ahead, listing_counts, m
 from lapledger.league.season import SEASON_MONTHS, SEASON_START
 from lapledger.operators.joins import for_each_label, skew_join
 from lapledger.plans.league import League, campaign_stats
+from lapledger.session import fixed_partitions
+from lapledger.storage.folders import materialize
 
 MEDALS = (4, 3, 2, 1, 0)
+FACINGS_PER_TASK = 1_000_000
 ROLLUP_COLUMNS = ("campaign", "team", "map_level")
 ROLLUP_GRAINS = {
     "campaign_team_level": ("campaign", "team", "map_level"),
@@ -81,6 +85,22 @@ def count_medals(bests: DataFrame, catalog: DataFrame, roster: DataFrame) -> Dat
     return counts.withColumn("medal_rank", F.rank().over(by_medals).cast("bigint"))
 
 
+def facings(cells: DataFrame, per_task: int = FACINGS_PER_TASK) -> DataFrame:
+    """Each cell of a map, team and second once per `opponent` on its map. One cell of a team there `is_fastest`.
+
+    Adaptive execution would size the partitions before the cells are repeated. They are sized here by what comes
+    out, about `per_task` rows, so a larger league takes more tasks and not larger ones.
+    """
+    size, teams = cells.agg(F.count("*"), F.count_distinct("team")).first()
+    tasks = max(fixed_partitions(cells.sparkSession), math.ceil(size * teams / per_task))
+    by_map = cells.repartition(tasks, "map_id").selectExpr(
+        "*",
+        "second = min(second) OVER (PARTITION BY map_id, team) AS is_fastest",
+        "collect_set(team) OVER (PARTITION BY map_id) AS teams",
+    )
+    return by_map.selectExpr(*cells.columns, "is_fastest", "explode(teams) AS opponent")
+
+
 def count_duels(entries: DataFrame) -> DataFrame:
     """Wins, draws and losses of every team against every other, over all pairs of their entries on shared maps.
 
@@ -91,16 +111,16 @@ def count_duels(entries: DataFrame) -> DataFrame:
     theirs = F.expr("sum(if(team = opponent, size, 0))")
     not_faster = Window.partitionBy("map_id", "opponent").orderBy(F.desc("second"))
     slower = not_faster.rangeBetween(Window.unboundedPreceding, -1)
-    per_map = (
-        cells.withColumn("teams", F.expr("collect_set(team) OVER (PARTITION BY map_id)"))
-        .selectExpr(*cells.columns, "explode(teams) AS opponent")
+    pairs = (
+        facings(materialize(cells))
         .withColumns({"not_faster": theirs.over(not_faster), "slower": F.coalesce(theirs.over(slower), F.lit(0))})
         .where("team <> opponent")
-        .groupBy("map_id", "team", "opponent")
-        .agg(F.expr("sum(size * slower) AS wins"), F.expr("sum(size * (not_faster - slower)) AS draws"))
-    )
-    pairs = per_map.groupBy("team", "opponent").agg(
-        F.count("*").alias("maps"), F.sum("wins").alias("wins"), F.sum("draws").alias("draws")
+        .groupBy("team", "opponent")
+        .agg(
+            F.expr("count_if(is_fastest) AS maps"),
+            F.expr("sum(size * slower) AS wins"),
+            F.expr("sum(size * (not_faster - slower)) AS draws"),
+        )
     )
     decided = "sum(wins) OVER (PARTITION BY least(team, opponent), greatest(team, opponent))"
     return pairs.withColumn("losses", F.expr(f"{decided} - wins"))
@@ -166,8 +186,9 @@ def medal_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def team_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wins, draws and losses between every two teams, over all duels of their players on catalog maps."""
     league = League(spark, data_dir)
-    entries = skew_join(league.times, account_teams(league.roster), "account_id")
-    return count_duels(skew_join(entries, listing_counts(league.catalog), "map_id"))
+    codes = league.scoring_codes
+    entries = skew_join(league.coded_times(codes), account_teams(codes.encode(league.roster)), "account_id")
+    return count_duels(skew_join(entries, listing_counts(codes.encode(league.catalog)), "map_id"))
 
 
 def standings_history(spark: SparkSession, data_dir: str, start: date = SEASON_START) -> DataFrame:

@@ -3,6 +3,7 @@
 import json
 import os
 import random
+from collections import Counter
 from contextlib import contextmanager, suppress
 from datetime import timedelta
 from pathlib import Path
@@ -17,6 +18,7 @@ from lapledger.plans import merges
 from lapledger.plans.erasure import erase_accounts
 from lapledger.plans.league import League
 from lapledger.plans.refresh import Home, refresh
+from lapledger.reports.teams import facings
 from lapledger.storage.versioned import KeyedTable
 from tests.compare import rows
 from tests.leagues import JUNE, playlist, record, write_league
@@ -119,3 +121,10 @@ def test_rescoring_compares_old_and_new_points_without_id_text(spark, long_ids,
     changed = merges.rescore_maps(table, league.records, league.catalog, league.roster)
     with shuffling_at_most(ONE_ID_PER_ROW / 4):
         assert rows(changed) == []
+
+
+@pytest.mark.parametrize("maps", [200, 800])
+def test_more_maps_give_more_tasks_of_duels_and_not_larger_ones(spark, maps):
+    cells = spark.range(maps * 8).selectExpr("id div 8 AS map_id", "string(id % 8) AS team", "id % 5 AS second")
+    tasks = Counter(rows(facings(cells, per_task=1600).selectExpr("spark_partition_id()")))
+    assert tasks.total() == maps * 64 and max(tasks.values()) < 2 * 1600

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from lapledger.functions.instants import MICROS_PER_DAY
+from lapledger.functions.integers import floor_div
 from lapledger.league import schemas
 from lapledger.league.membership import usable_edits
 from lapledger.league.records import DRIVE_KEY, valid_records
 from lapledger.league.roster import resolve_names
-from lapledger.operators.joins import skew_join
+from lapledger.operators.joins import sieve, skew_join
 from lapledger.operators.ordering import Running, over_earlier_rows
 from lapledger.sources.tables import read_table
 from lapledger.storage.folders import checkpoint, materialize
@@ -19,6 +20,21 @@ from lapledger.streaming.live import MergedTable, backfill
 WEEK_END = f"timestamp_micros(unix_micros(edited_at) + {7 * MICROS_PER_DAY})"
 
 
+def drives_near(transfers: DataFrame, drives: DataFrame) -> DataFrame:
+    """Distinct drives of the transfers' accounts: all those of a transfer's first week, and few others.
+
+    The drives are thinned out before any shuffle, and dealt evenly before the join. Joined as they come, many small
+    log files and the few large partitions of a batch would be shared out among the tasks by number, not by size.
+    """
+
+    def in_week(rows: DataFrame, instant: str) -> DataFrame:
+        return rows.withColumn("week", floor_div(F.unix_micros(F.expr(instant)), 7 * MICROS_PER_DAY))
+
+    weeks = in_week(transfers, "edited_at").union(in_week(transfers, WEEK_END))
+    near, _ = sieve(in_week(drives, "driven_at"), weeks, ["account_id", "week"])
+    return skew_join(near.drop("week").distinct(), transfers.select("account_id").distinct(), "account_id")
+
+
 def first_weeks(transfers: DataFrame, drives: DataFrame) -> DataFrame:
     """Add to each transfer the number of its account's `drives` in the week from `edited_at`, and the `first_drive`.
 
@@ -79,7 +95,7 @@ class TransferDebuts(MergedTable):
         due = checkpoint(new_transfers.unionByName(touched.select(new_transfers.columns)).distinct())
         weeks = due.select("account_id", periods_between("edited_at", WEEK_END).alias("driven_at"))
         recent = self.drives.read(before=batch_id, near=weeks).unionByName(new_drives)
-        drives = skew_join(recent, due.select("account_id").distinct(), "account_id").distinct()
+        drives = drives_near(due, recent)
         self.debuts.upsert(first_weeks(due, drives).withColumnRenamed("account_id", "player_id"), batch_id)
 
     def read(self) -> DataFrame:

@@ -11,6 +11,7 @@ from pathlib import Path
 import pytest
 
 from lapledger.league import schemas
+from lapledger.league.records import DRIVE_KEY
 from lapledger.league.season import AFTER_SEASON
 from lapledger.models.recommendations import recommend_maps
 from lapledger.models.similarity import similar_accounts
@@ -20,6 +21,7 @@ from lapledger.plans.league import League
 from lapledger.plans.refresh import Home, refresh
 from lapledger.reports.teams import facings
 from lapledger.storage.versioned import KeyedTable
+from lapledger.streaming.debuts import drives_near
 from tests.compare import rows
 from tests.leagues import JUNE, playlist, record, write_league
 
@@ -128,3 +130,11 @@ def test_more_maps_give_more_tasks_of_duels_and_not_larger_ones(spark, maps):
     cells = spark.range(maps * 8).selectExpr("id div 8 AS map_id", "string(id % 8) AS team", "id % 5 AS second")
     tasks = Counter(rows(facings(cells, per_task=1600).selectExpr("spark_partition_id()")))
     assert tasks.total() == maps * 64 and max(tasks.values()) < 2 * 1600
+
+
+def test_drives_far_from_a_transfer_reach_no_shuffle(spark, long_ids, shuffling_at_most):
+    moves = [(ACCOUNTS[0], JUNE - timedelta(6)), *((account, JUNE + timedelta(60)) for account in ACCOUNTS)]
+    transfers = spark.createDataFrame(moves, "account_id string, edited_at timestamp")
+    with shuffling_at_most(ONE_ID_PER_ROW / 10):
+        near = rows(drives_near(transfers, League(spark, long_ids).records.select(DRIVE_KEY)), "map_id", "account_id")
+    assert near == sorted(pair for pair in DRIVEN if pair[1] == ACCOUNTS[0])

@@ -7,6 +7,7 @@ from lapledger.functions.instants import MICROS_PER_SECOND
 from lapledger.functions.integers import floor_div
 from lapledger.league import schemas
 from lapledger.league.records import DRIVE_KEY, valid_records
+from lapledger.operators.joins import sieve
 from lapledger.storage.folders import checkpoint
 from lapledger.storage.versioned import AppendLog, KeyedTable, periods_between
 from lapledger.streaming.live import MergedTable, backfill
@@ -79,7 +80,8 @@ class PlaySessions(MergedTable):
     def _count(sessions: DataFrame, drives: DataFrame) -> DataFrame:
         """Add the sessions' distinct drives and maps. The log repeats a drive that came in several batches."""
         slots = sessions.withColumn("slot", F.explode(F.sequence(_slot("started_at"), _slot("ended_at"))))
-        members = drives.withColumn("slot", _slot("driven_at")).join(slots, ["account_id", "slot"]).distinct()
+        nearby, _ = sieve(drives.withColumn("slot", _slot("driven_at")), slots, ["account_id", "slot"])
+        members = nearby.join(slots, ["account_id", "slot"]).distinct()
         return members.groupBy(sessions.columns).agg(
             F.count("*").alias("drives"), F.count_distinct("map_id").alias("maps")
         )

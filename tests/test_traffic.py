@@ -22,6 +22,7 @@ from lapledger.plans.refresh import Home, refresh
 from lapledger.reports.teams import facings
 from lapledger.storage.versioned import KeyedTable
 from lapledger.streaming.debuts import drives_near
+from lapledger.streaming.sessions import PlaySessions
 from tests.compare import rows
 from tests.leagues import JUNE, playlist, record, write_league
 
@@ -138,3 +139,11 @@ def test_drives_far_from_a_transfer_reach_no_shuffle(spark, long_ids, shuffling_
     with shuffling_at_most(ONE_ID_PER_ROW / 10):
         near = rows(drives_near(transfers, League(spark, long_ids).records.select(DRIVE_KEY)), "map_id", "account_id")
     assert near == sorted(pair for pair in DRIVEN if pair[1] == ACCOUNTS[0])
+
+
+def test_recounting_a_session_leaves_the_other_logged_drives_where_they_are(spark, long_ids, shuffling_at_most):
+    span = (ACCOUNTS[0], JUNE, JUNE + timedelta(minutes=59))
+    session = spark.createDataFrame([span], "account_id string, started_at timestamp, ended_at timestamp")
+    with shuffling_at_most(ONE_ID_PER_ROW / 10):
+        counted = PlaySessions._count(session, League(spark, long_ids).records.select(DRIVE_KEY))
+        assert rows(counted, "drives", "maps") == [(60, 60)]

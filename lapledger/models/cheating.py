@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapledger.league.records import BEST_KEY, DRIVE_KEY, best_times
+from lapledger.league.records import BEST_KEY, DRIVE_KEY, best_times, distinct_drives
 from lapledger.league.summaries import map_leaders
 from lapledger.operators.joins import skew_join
 from lapledger.operators.ordering import Running, new_lows, over_earlier_rows
@@ -99,4 +99,6 @@ def risk_scores(counts: DataFrame) -> DataFrame:
 
 def cheat_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account scored for likely cheating from the pattern of its times, improvements and sessions."""
-    return risk_scores(signal_counts(League(spark, data_dir).drives))
+    league = League(spark, data_dir)
+    counts = signal_counts(distinct_drives(league.record_codes.encode(league.records)))
+    return risk_scores(league.record_codes.decode(counts, "account_id"))

@@ -13,6 +13,7 @@ import pytest
 from lapledger.league import schemas
 from lapledger.league.records import DRIVE_KEY
 from lapledger.league.season import AFTER_SEASON
+from lapledger.models.cheating import cheat_risk_scores
 from lapledger.models.recommendations import recommend_maps
 from lapledger.models.similarity import similar_accounts
 from lapledger.plans import merges
@@ -147,3 +148,9 @@ def test_recounting_a_session_leaves_the_other_logged_drives_where_they_are(spar
     with shuffling_at_most(ONE_ID_PER_ROW / 10):
         counted = PlaySessions._count(session, League(spark, long_ids).records.select(DRIVE_KEY))
         assert rows(counted, "drives", "maps") == [(60, 60)]
+
+
+def test_screening_sorts_drives_without_id_text(spark, long_ids, shuffling_at_most):
+    with shuffling_at_most(ONE_ID_PER_ROW):
+        found = rows(cheat_risk_scores(spark, long_ids), "account_id", "drives")
+    assert dict(found) == Counter(account for _, account in DRIVEN)

@@ -20,6 +20,7 @@ from lapledger.plans import merges
 from lapledger.plans.erasure import erase_accounts
 from lapledger.plans.league import League
 from lapledger.plans.refresh import Home, refresh
+from lapledger.reports.referees import screening_hit_rates
 from lapledger.reports.teams import facings
 from lapledger.storage.versioned import KeyedTable
 from lapledger.streaming.debuts import drives_near
@@ -154,3 +155,9 @@ def test_screening_sorts_drives_without_id_text(spark, long_ids, shuffling_at_mo
     with shuffling_at_most(ONE_ID_PER_ROW):
         found = rows(cheat_risk_scores(spark, long_ids), "account_id", "drives")
     assert dict(found) == Counter(account for _, account in DRIVEN)
+
+
+def test_hit_rates_need_no_id_text_per_drive(spark, long_ids, shuffling_at_most):
+    with shuffling_at_most(ONE_ID_PER_ROW):
+        bands = rows(screening_hit_rates(spark, long_ids), "lowest_risk", "accounts")
+    assert sum(accounts for _, accounts in bands) == len(ACCOUNTS)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lapledger.league.records import best_times
 from lapledger.league.scoring import member_entries, score_entries
 from lapledger.models.cheating import cheat_risk_scores
+from lapledger.operators.codes import IdCodes
 from lapledger.operators.joins import skew_join
 from lapledger.plans.league import League
 from lapledger.reports.outlook import compare_totals, team_points_by_map
@@ -56,10 +57,13 @@ def referee_rulings(spark: SparkSession, data_dir: str) -> DataFrame:
 def standings_after_rulings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The teams' points and ranks once the times ruled cheated are struck, and each player's next best counts."""
     league = League(spark, data_dir)
-    times = materialize(times_before_and_after(league.records, referee_rulings(spark, data_dir)))
+    rulings = referee_rulings(spark, data_dir)
+    codes = IdCodes.covering(league.fetched, rulings, league.catalog, league.roster, keep_book=False)
+    records, rulings, catalog, roster = map(codes.encode, (league.records, rulings, league.catalog, league.roster))
+    times = materialize(times_before_and_after(records, rulings))
     upheld = times.selectExpr("map_id", "account_id", "upheld_time AS record_time").dropna()
-    scorings = (score_entries(member_entries(bests, league.roster), league.catalog) for bests in (times, upheld))
-    return compare_totals(*(team_points_by_map(scored, league.roster) for scored in scorings))
+    scorings = (score_entries(member_entries(bests, roster), catalog) for bests in (times, upheld))
+    return compare_totals(*(team_points_by_map(scored, roster) for scored in scorings))
 
 
 def screening_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from lapledger.plans import merges
 from lapledger.plans.erasure import erase_accounts
 from lapledger.plans.league import League
 from lapledger.plans.refresh import Home, refresh
-from lapledger.reports.referees import screening_hit_rates
+from lapledger.reports.referees import screening_hit_rates, standings_after_rulings
 from lapledger.reports.teams import facings
 from lapledger.storage.versioned import KeyedTable
 from lapledger.streaming.debuts import drives_near
@@ -161,3 +161,9 @@ def test_hit_rates_need_no_id_text_per_drive(spark, long_ids, shuffling_at_most)
     with shuffling_at_most(ONE_ID_PER_ROW):
         bands = rows(screening_hit_rates(spark, long_ids), "lowest_risk", "accounts")
     assert sum(accounts for _, accounts in bands) == len(ACCOUNTS)
+
+
+def test_standings_after_rulings_are_scored_without_id_text(spark, long_ids, shuffling_at_most):
+    with shuffling_at_most(ONE_ID_PER_ROW):
+        totals = rows(standings_after_rulings(spark, long_ids), "points", "new_points")
+    assert len(totals) == 4 and all(points == new_points > 0 for points, new_points in totals)

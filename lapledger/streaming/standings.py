@@ -7,8 +7,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from lapledger.league import schemas
 from lapledger.league.records import DRIVE_KEY, best_times, valid_records
 from lapledger.league.roster import account_teams
-from lapledger.league.scoring import member_entries, score_entries
+from lapledger.league.scoring import score_members
 from lapledger.league.standings import fill_standings, standings_grid
+from lapledger.operators.codes import IdCodes
 from lapledger.operators.joins import join_static, skew_join
 from lapledger.plans.league import League
 from lapledger.storage.folders import checkpoint, materialize
@@ -38,13 +39,15 @@ class LiveStandings(MergedTable):
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         league = self.league
-        arrived = checkpoint(best_times(valid_records(batch)))
+        arrived = valid_records(batch).select("map_id", "account_id", "record_time")
         listed = skew_join(league.catalog, arrived.select("map_id").distinct(), "map_id")
         touched = checkpoint(listed.select(self.scorers.keys).distinct())
         scorers = skew_join(self.scorers.read(before=batch_id, near=touched), touched, self.scorers.keys)
-        held = scorers.selectExpr("map_id", "player_id AS account_id", "record_time")
-        entries = member_entries(best_times(held.unionByName(arrived)), league.roster)
-        self.scorers.upsert(score_entries(entries, league.catalog, league.rule).where("points > 0"), batch_id)
+        held = checkpoint(scorers.selectExpr("map_id", "player_id AS account_id", "record_time"))
+        codes = IdCodes.covering(league.catalog, league.roster, held, batch, keep_book=False)
+        times = checkpoint(best_times(codes.encode(held.unionByName(arrived))))
+        scored = score_members(times, league.catalog, league.roster, league.rule, codes)
+        self.scorers.upsert(scored.where("points > 0"), batch_id)
         if self.standings.has(batch_id):
             return
         if self._has_whole_grid:

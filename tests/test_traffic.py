@@ -25,6 +25,7 @@ from lapledger.reports.teams import facings
 from lapledger.storage.versioned import KeyedTable
 from lapledger.streaming.debuts import drives_near
 from lapledger.streaming.sessions import PlaySessions
+from lapledger.streaming.standings import LiveStandings
 from tests.compare import rows
 from tests.leagues import JUNE, playlist, record, write_league
 
@@ -167,3 +168,11 @@ def test_standings_after_rulings_are_scored_without_id_text(spark, long_ids, shu
     with shuffling_at_most(ONE_ID_PER_ROW):
         totals = rows(standings_after_rulings(spark, long_ids), "points", "new_points")
     assert len(totals) == 4 and all(points == new_points > 0 for points, new_points in totals)
+
+
+def test_a_batch_of_live_standings_is_scored_without_id_text(spark, long_ids, shuffling_at_most):
+    league = League(spark, long_ids)
+    live = LiveStandings(league)
+    with shuffling_at_most(ONE_ID_PER_ROW):
+        live.merge(league.table("race_records"), 0)
+    assert live.read().where("points > 0").count() == 4

@@ -88,9 +88,10 @@ def open_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def standings_without_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the teams' points and ranks would change if the referees struck all implausibly fast times."""
     league = League(spark, data_dir)
-    entries = member_entries(best_times(credible_records(league.records)), league.roster)
-    scorings = league.scored_times, score_entries(entries, league.catalog)
-    return compare_totals(*(team_points_by_map(scored, league.roster) for scored in scorings))
+    records, catalog, roster = map(league.scoring_codes.encode, (league.records, league.catalog, league.roster))
+    times = best_times(records), best_times(credible_records(records))
+    scorings = (score_entries(member_entries(bests, roster), catalog) for bests in times)
+    return compare_totals(*(team_points_by_map(scored, roster) for scored in scorings))
 
 
 def team_rank_odds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ from lapledger.plans import merges
 from lapledger.plans.erasure import erase_accounts
 from lapledger.plans.league import League
 from lapledger.plans.refresh import Home, refresh
+from lapledger.reports.outlook import standings_without_suspects
 from lapledger.reports.referees import screening_hit_rates, standings_after_rulings
 from lapledger.reports.teams import facings
 from lapledger.storage.versioned import KeyedTable
@@ -176,3 +177,9 @@ def test_a_batch_of_live_standings_is_scored_without_id_text(spark, long_ids, sh
     with shuffling_at_most(ONE_ID_PER_ROW):
         live.merge(league.table("race_records"), 0)
     assert live.read().where("points > 0").count() == 4
+
+
+def test_standings_without_suspects_are_scored_without_id_text(spark, long_ids, shuffling_at_most):
+    with shuffling_at_most(ONE_ID_PER_ROW):
+        totals = rows(standings_without_suspects(spark, long_ids), "points", "new_points")
+    assert len(totals) == 4 and all(points == new_points > 0 for points, new_points in totals)

@@ -17,6 +17,7 @@ from lapledger.models.cheating import cheat_risk_scores
 from lapledger.models.recommendations import recommend_maps
 from lapledger.models.similarity import similar_accounts
 from lapledger.plans import merges
+from lapledger.plans.archive import snapshot_restore
 from lapledger.plans.erasure import erase_accounts
 from lapledger.plans.league import League
 from lapledger.plans.refresh import Home, refresh
@@ -183,3 +184,8 @@ def test_standings_without_suspects_are_scored_without_id_text(spark, long_ids,
     with shuffling_at_most(ONE_ID_PER_ROW):
         totals = rows(standings_without_suspects(spark, long_ids), "points", "new_points")
     assert len(totals) == 4 and all(points == new_points > 0 for points, new_points in totals)
+
+
+def test_archived_summaries_shuffle_less_than_the_ids_of_their_bests(spark, long_ids, shuffling_at_most):
+    with shuffling_at_most(2 * ONE_ID_PER_ROW):
+        assert snapshot_restore(spark, long_ids).where("best_time IS NOT NULL").count() == len(MAPS)

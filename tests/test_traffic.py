@@ -14,6 +14,7 @@ from lapledger.league import schemas
 from lapledger.league.records import DRIVE_KEY
 from lapledger.league.season import AFTER_SEASON
 from lapledger.models.cheating import cheat_risk_scores
+from lapledger.models.network import player_prestige
 from lapledger.models.recommendations import recommend_maps
 from lapledger.models.similarity import similar_accounts
 from lapledger.plans import merges
@@ -189,3 +190,9 @@ def test_standings_without_suspects_are_scored_without_id_text(spark, long_ids,
 def test_archived_summaries_shuffle_less_than_the_ids_of_their_bests(spark, long_ids, shuffling_at_most):
     with shuffling_at_most(2 * ONE_ID_PER_ROW):
         assert snapshot_restore(spark, long_ids).where("best_time IS NOT NULL").count() == len(MAPS)
+
+
+def test_prestige_is_passed_on_without_id_text(spark, long_ids, shuffling_at_most):
+    with shuffling_at_most(ONE_ID_PER_ROW):
+        found = dict(rows(player_prestige(spark, long_ids), "account_id", "prestige"))
+    assert found.keys() == set(ACCOUNTS) and sum(found.values()) == pytest.approx(1)

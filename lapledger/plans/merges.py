@@ -52,7 +52,9 @@ def _upsert_changes(table: KeyedTable, changed: DataFrame) -> DataFrame:
 
 
 def _with_outcomes(table: KeyedTable, outcomes: DataFrame) -> DataFrame:
-    return table.read().join(outcomes, table.keys, "left").fillna({"outcome": "unchanged"})
+    touched, others = sieve(table.read(), outcomes, table.keys)
+    labelled = touched.join(outcomes, table.keys, "left").unionByName(others, allowMissingColumns=True)
+    return labelled.fillna({"outcome": "unchanged"})
 
 
 def merge_bests(table: KeyedTable, records: DataFrame) -> DataFrame:

@@ -196,3 +196,9 @@ def test_prestige_is_passed_on_without_id_text(spark, long_ids, shuffling_at_mos
     with shuffling_at_most(ONE_ID_PER_ROW):
         found = dict(rows(player_prestige(spark, long_ids), "account_id", "prestige"))
     assert found.keys() == set(ACCOUNTS) and sum(found.values()) == pytest.approx(1)
+
+
+def test_unchanged_bests_get_their_outcome_without_a_shuffle(spark, long_ids, shuffling_at_most):
+    merged = merges.merge_landed_records(spark, long_ids)
+    with shuffling_at_most(ONE_ID_PER_ROW / 20):
+        assert rows(merged, "map_id", "account_id", "outcome") == sorted((*pair, "unchanged") for pair in DRIVEN)

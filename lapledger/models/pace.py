@@ -89,7 +89,8 @@ def backtest_times(bests: DataFrame, cut: datetime = HOLDOUT_START, min_bests: i
 
 def skill_difficulty_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each map takes, apart from how fast each player is, although players race different maps."""
-    return skill_and_difficulty(League(spark, data_dir).times)
+    league = League(spark, data_dir)
+    return league.record_codes.decode(skill_and_difficulty(league.coded_times(league.record_codes)), "entity_id")
 
 
 def predict_record_time(spark: SparkSession, data_dir: str, cut: datetime = HOLDOUT_START) -> DataFrame:

@@ -15,6 +15,7 @@ from lapledger.league.records import DRIVE_KEY
 from lapledger.league.season import AFTER_SEASON
 from lapledger.models.cheating import cheat_risk_scores
 from lapledger.models.network import player_prestige
+from lapledger.models.pace import skill_difficulty_fit
 from lapledger.models.recommendations import recommend_maps
 from lapledger.models.similarity import similar_accounts
 from lapledger.plans import merges
@@ -202,3 +203,9 @@ def test_unchanged_bests_get_their_outcome_without_a_shuffle(spark, long_ids, sh
     merged = merges.merge_landed_records(spark, long_ids)
     with shuffling_at_most(ONE_ID_PER_ROW / 20):
         assert rows(merged, "map_id", "account_id", "outcome") == sorted((*pair, "unchanged") for pair in DRIVEN)
+
+
+def test_skill_and_difficulty_are_fitted_without_id_text(spark, long_ids, shuffling_at_most):
+    with shuffling_at_most(ONE_ID_PER_ROW):
+        found = dict(rows(skill_difficulty_fit(spark, long_ids), "entity_id", "bests"))
+    assert found == Counter(entity for pair in DRIVEN for entity in pair)

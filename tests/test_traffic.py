@@ -19,7 +19,7 @@ from lapledger.models.pace import skill_difficulty_fit
 from lapledger.models.recommendations import recommend_maps
 from lapledger.models.similarity import similar_accounts
 from lapledger.plans import merges
-from lapledger.plans.archive import snapshot_restore
+from lapledger.plans.archive import snapshot_archive, snapshot_restore
 from lapledger.plans.erasure import erase_accounts
 from lapledger.plans.league import League
 from lapledger.plans.refresh import Home, refresh
@@ -209,3 +209,10 @@ def test_skill_and_difficulty_are_fitted_without_id_text(spark, long_ids, shuffl
     with shuffling_at_most(ONE_ID_PER_ROW):
         found = dict(rows(skill_difficulty_fit(spark, long_ids), "entity_id", "bests"))
     assert found == Counter(entity for pair in DRIVEN for entity in pair)
+
+
+def test_a_backfill_shuffles_each_best_once_for_all_its_runs(spark, long_ids, shuffling_at_most):
+    earlier_runs = [AFTER_SEASON - timedelta(2), AFTER_SEASON - timedelta(1)]
+    with shuffling_at_most(ONE_ID_PER_ROW):
+        growth = rows(snapshot_archive(spark, long_ids, earlier_runs=earlier_runs), "records", "played_maps")
+    assert growth == [(len(DRIVEN), len(MAPS))] * 3

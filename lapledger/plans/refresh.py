@@ -16,6 +16,7 @@ from lapledger.league.scoring import LEAGUE_RULE, PointsRule
 from lapledger.league.season import CLOSING_RUN
 from lapledger.league.standings import campaign_standings
 from lapledger.league.summaries import summarize_catalog
+from lapledger.operators.codes import IdCodes
 from lapledger.plans.league import League, map_stats
 from lapledger.session import side_by_side
 from lapledger.storage.conform import MAX_TEXT_LENGTH, conform, mark_too_long, require_fit
@@ -27,6 +28,7 @@ log = logging.getLogger(__name__)
 
 PUBLISHED_TABLES = ("map_records", "map_stats", "campaign_stats", "player_data")
 ARCHIVED_TABLES = {"map_records": schemas.MAP_RECORDS, "map_stats": schemas.MAP_STATS}
+PARQUET_CODEC = "spark.sql.parquet.compression.codec"
 
 
 @dataclass(frozen=True)
@@ -91,11 +93,18 @@ class Publication(ExitStack):
         self._drafts: dict[str, Draft] = {}
         self._schemas: dict[str, str] = {}
 
-    def compute(self, scored: DataFrame, catalog: DataFrame, roster: DataFrame, rule: PointsRule = LEAGUE_RULE) -> None:
+    def compute(
+        self,
+        scored: DataFrame,
+        catalog: DataFrame,
+        roster: DataFrame,
+        rule: PointsRule = LEAGUE_RULE,
+        codes: IdCodes | None = None,
+    ) -> None:
         """Write the drafts. A column of a type that a target cannot take raises TypeError."""
         self._stage("map_records", scored)
         derived = {
-            "map_stats": summarize_catalog(self.scored, catalog, rule),
+            "map_stats": summarize_catalog(self.scored, catalog, rule, codes=codes),
             "campaign_stats": campaign_standings(self.scored, catalog, roster),
             "player_data": roster,
         }
@@ -135,7 +144,9 @@ class Publication(ExitStack):
         rows, spark = conform(rows), self.home.spark
         parent = self.target.folder if isinstance(self.target, FolderTarget) else shared_root(spark)
         self._drafts[table], self._schemas[table] = self.enter_context(Draft(spark, parent)), rows.schema.toDDL()
-        replacing(rows).parquet(self._drafts[table].folder)
+        # Ids are most of a table, and Spark's default codec cannot shorten text that does not repeat.
+        codec = spark.conf.get(PARQUET_CODEC, None) or "zstd"
+        replacing(rows).option("compression", codec).parquet(self._drafts[table].folder)
 
 
 def refresh(
@@ -171,7 +182,7 @@ def refresh(
     counts, quarantined, error = [0, 0, 0], {}, None
     try:
         with Publication(home, target) as run:
-            run.compute(league.scored(fetched_before), catalog, roster, league.rule)
+            run.compute(league.scored(fetched_before), catalog, roster, league.rule, league.scoring_codes)
             counts = side_by_side(spark, lambda rows: rows.count(), [roster, catalog, run.scored])
             for table in PUBLISHED_TABLES if max_length is not None and not quarantine else ():
                 require_fit(table, run.read(table), max_length)

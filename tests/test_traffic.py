@@ -216,3 +216,9 @@ def test_a_backfill_shuffles_each_best_once_for_all_its_runs(spark, long_ids, sh
     with shuffling_at_most(ONE_ID_PER_ROW):
         growth = rows(snapshot_archive(spark, long_ids, earlier_runs=earlier_runs), "records", "played_maps")
     assert growth == [(len(DRIVEN), len(MAPS))] * 3
+
+
+def test_published_ids_take_less_room_than_their_text(spark, long_ids, tmp_path):
+    assert refresh(spark, long_ids, str(tmp_path)).players == len(ACCOUNTS)
+    stored = sum(file.stat().st_size for file in tmp_path.glob("tables/player_data/part-*"))
+    assert 0 < stored < 0.75 * len(ACCOUNTS) * ID_LENGTH

@@ -9,17 +9,19 @@ Three things are counted per account, each out of its chances to occur:
 Times are judged against the other times of their map, however few. A small field is a weak witness and weighs less.
 """
 
-from functools import reduce
+from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapledger.league.records import BEST_KEY, DRIVE_KEY, best_times, distinct_drives
 from lapledger.league.summaries import map_leaders
 from lapledger.operators.joins import skew_join
-from lapledger.operators.ordering import Running, new_lows, over_earlier_rows
+from lapledger.operators.ordering import Running, over_earlier_rows
+from lapledger.operators.salting import crowded_keys
 from lapledger.plans.league import League
 from lapledger.reports.estimates import RANK_ACCURACY
+from lapledger.session import fixed_partitions
 from lapledger.storage.folders import checkpoint
 
 # How much each signal's evidence counts. Clocks and uploads also cause overlaps, so those count least.
@@ -34,10 +36,44 @@ SUDDEN_SHARE = 0.8
 EVEN_RISK_EVIDENCE = 5.0
 
 
+def drives_in_turn(records: DataFrame, crowded: Collection = ()) -> DataFrame:
+    """Each drive once, with its account's `last_finish` before it, and its `previous_low` and `best` on the map.
+
+    One shuffle by account serves all of that. The `crowded` accounts, too large for a task, are scanned in slices.
+    """
+    order = ["driven_at", "record_time", "map_id"]
+    is_crowded = F.col("account_id").isin(list(crowded))
+    on_map = Window.partitionBy(*reversed(BEST_KEY)).orderBy(*order)
+    ordinary = distinct_drives(records.where(~is_crowded).repartition("account_id")).select(
+        *DRIVE_KEY,
+        F.lag("driven_at").over(Window.partitionBy("account_id").orderBy(*order)).alias("last_finish"),
+        F.min("record_time").over(on_map.rowsBetween(Window.unboundedPreceding, -1)).alias("previous_low"),
+        F.min("record_time").over(Window.partitionBy(*reversed(BEST_KEY))).alias("best"),
+    )
+    if not crowded:
+        return ordinary
+    drives = checkpoint(distinct_drives(records.where(is_crowded)).select(DRIVE_KEY))
+    sliced = over_earlier_rows(drives, ["account_id"], order, last_finish=Running.max("driven_at"))
+    sliced = over_earlier_rows(sliced, BEST_KEY, order, previous_low=Running.min("record_time"))
+    bests = best_times(drives).withColumnRenamed("record_time", "best")
+    return ordinary.unionByName(skew_join(sliced, bests, BEST_KEY))
+
+
 def signal_counts(drives: DataFrame) -> DataFrame:
-    """Per account, its `drives`, and for each signal its count, its `SIGNAL_weight`, and the weight of its chances."""
-    drives = checkpoint(drives.select(DRIVE_KEY))
-    times = best_times(drives)
+    """Per account, its `drives`, and for each signal its count, its `SIGNAL_weight`, and the weight of its chances.
+
+    The drives are those of `drives_in_turn`.
+    """
+    drives = checkpoint(
+        drives.selectExpr(
+            *BEST_KEY,
+            "record_time",
+            "record_time = best AND (previous_low IS NULL OR record_time < previous_low) AS is_best",
+            "if(record_time < previous_low, previous_low, NULL) AS beaten",
+            "unix_millis(driven_at) - unix_millis(last_finish) < record_time AS overlaps",
+        )
+    )
+    times = drives.where("is_best").select(*BEST_KEY, "record_time")
     cuts = F.percentile_approx("record_time", [0.25, 0.5], RANK_ACCURACY)
     # In a small field the leader is the quartile, and must not be the measure of their own time.
     norms = checkpoint(
@@ -51,19 +87,13 @@ def signal_counts(drives: DataFrame) -> DataFrame:
             f"rivals / (rivals + {HALF_WEIGHT_RIVALS}) AS weight",
         )
     )
-    gains = new_lows(drives, BEST_KEY, ["driven_at", "record_time"], "record_time").dropna(subset="previous_low")
-    in_turn = over_earlier_rows(
-        drives, ["account_id"], ["driven_at", "record_time", "map_id"], last_finish=Running.max("driven_at")
+    judged = skew_join(drives.where("is_best OR beaten IS NOT NULL"), norms, "map_id").selectExpr(
+        "account_id",
+        "weight",
+        f"if(is_best, record_time < {FAST_SHARE}D * quartile, NULL) AS fast_times",
+        f"if(beaten IS NOT NULL, record_time < {SUDDEN_SHARE}D * least(beaten, median), NULL) AS sudden_gains",
     )
-    is_fast = f"record_time < {FAST_SHARE}D * quartile"
-    is_sudden = f"record_time < {SUDDEN_SHARE}D * least(previous_low, median)"
-    overlaps = "unix_millis(driven_at) - unix_millis(last_finish) < record_time"
-    chances = [
-        skew_join(times, norms, "map_id").selectExpr("account_id", "weight", f"{is_fast} AS fast_times"),
-        skew_join(gains, norms, "map_id").selectExpr("account_id", "weight", f"{is_sudden} AS sudden_gains"),
-        in_turn.selectExpr("account_id", "1D AS weight", f"{overlaps} AS overlaps"),
-    ]
-    stacked = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), chances)
+    stacked = judged.unionByName(drives.selectExpr("account_id", "1D AS weight", "overlaps"), allowMissingColumns=True)
     return stacked.groupBy("account_id").agg(
         (F.count("overlaps") + 1).alias("drives"),
         *(F.count_if(signal).alias(signal) for signal in SIGNAL_WEIGHTS),
@@ -100,5 +130,8 @@ def risk_scores(counts: DataFrame) -> DataFrame:
 def cheat_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account scored for likely cheating from the pattern of its times, improvements and sessions."""
     league = League(spark, data_dir)
-    counts = signal_counts(distinct_drives(league.record_codes.encode(league.records)))
-    return risk_scores(league.record_codes.decode(counts, "account_id"))
+    codes = league.record_codes
+    accounts = codes.encode(league.fetched.select("account_id").dropna())
+    crowded = crowded_keys(accounts, "account_id", fixed_partitions(spark))
+    counts = signal_counts(drives_in_turn(codes.encode(league.records), crowded))
+    return risk_scores(codes.decode(counts, "account_id"))

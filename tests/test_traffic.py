@@ -222,3 +222,8 @@ def test_published_ids_take_less_room_than_their_text(spark, long_ids, tmp_path)
     assert refresh(spark, long_ids, str(tmp_path)).players == len(ACCOUNTS)
     stored = sum(file.stat().st_size for file in tmp_path.glob("tables/player_data/part-*"))
     assert 0 < stored < 0.75 * len(ACCOUNTS) * ID_LENGTH
+
+
+def test_two_archived_summaries_share_one_scoring(spark, long_ids, shuffling_at_most):
+    with shuffling_at_most(ONE_ID_PER_ROW * 0.6):
+        assert snapshot_restore(spark, long_ids).where("best_time IS NOT NULL").count() == len(MAPS)

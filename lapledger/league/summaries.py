@@ -48,8 +48,9 @@ def leaderboard_digests(
         F.sum("count").alias("field"),
     )
     listings = catalog.select(key.alias("board"), "map_id", "map_name", "campaign")
-    # All three are partitioned by map by now, so these joins shuffle nothing.
-    played = listings.withColumn("listings", F.count("*").over(board)).join(heads, "board").join(fields, "board")
+    counts = listings.groupBy("board").agg(F.count("*").alias("listings"))
+    # The aggregates are partitioned by map already, so these joins shuffle only the listings.
+    played = listings.join(counts, "board").join(heads, "board").join(fields, "board")
     copies, repeats = (F.lit(1), "listings") if per_listing else (F.col("listings"), "1")
     sizes = [f"coalesce(get(seconds, {place}).count, 0)" for place in range(rule.podium)]
     runs = [
